@@ -6,7 +6,7 @@ far less than hundreds of calls into the JVM. Only checked column names and numb
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 
 def as_double(column: str) -> str:
@@ -19,6 +19,11 @@ def as_metric(column: str) -> str:
     return f"nanvl({as_double(column)}, NULL)"
 
 
+def is_number(column: str) -> str:
+    """True if the ranking can use the column's value; Spark orders NaN above infinity."""
+    return f"{as_double(column)} <= double('Infinity')"
+
+
 def is_finite(value: str) -> str:
     """False for NaN and the infinities; Spark orders NaN above infinity."""
     return f"abs({value}) < double('Infinity')"
@@ -52,6 +57,12 @@ def weighted_sum(terms: Iterable[tuple[str, str]]) -> str:
     return " + ".join(f"{value} * {weight}" for value, weight in terms)
 
 
+def linear_function(intercept: float, slopes: Mapping[str, float]) -> str:
+    """The intercept plus every value times its slope."""
+    terms = ((f"({value})", double_literal(slope)) for value, slope in slopes.items())
+    return weighted_sum([("1D", double_literal(intercept)), *terms])
+
+
 def tiers_reached(score: str, cuts: str, tier_count: int) -> str:
     """How many entries of the array of tier cuts are at or below the score; equal cuts all count."""
     return " + ".join(f"CAST({score} >= {cuts}[{i}] AS INT)" for i in range(tier_count))

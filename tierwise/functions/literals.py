@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def constant(value: object, data_type: str) -> Column:
@@ -17,3 +18,11 @@ def constant(value: object, data_type: str) -> Column:
 def name_at(names: Sequence[str], position: Column | str) -> Column:
     """The name at a zero-based position, as ``posexplode`` numbers them."""
     return F.get(constant(list(names), "array<string>"), position)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A few rows, such as a model's weights, as a frame that needs no Python worker to be read."""
+    names = StructType.fromDDL(schema).names
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    listed = constant(records, f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

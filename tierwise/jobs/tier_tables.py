@@ -42,7 +42,7 @@ def merge_current_tiers(new_standings: DataFrame, table: VersionedTable, rules:
     days = new_standings.selectExpr(
         "*", "day_id AS first_day", "day_id AS last_day", "priority_class AS best_class"
     )
-    table.merge(summarise(days), lambda stored, new: summarise(stored.unionByName(new)))
+    table.merge(stage(summarise(days)), lambda stored, new: summarise(stored.unionByName(new)))
 
 
 def extend_tier_history(new_standings: DataFrame, table: VersionedTable) -> None:

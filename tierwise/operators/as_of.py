@@ -15,10 +15,11 @@ def with_state_before(
 ) -> DataFrame:
     """Add the columns of the key's latest state with a ``day_id`` before the event's day, or nulls.
 
-    ``states`` has one row per key and day. The search runs once per key and event day, so its
-    windows are bounded by the calendar however many events a key has.
+    ``states`` has one row per key and day; that day is added as ``state_day``. The search runs once
+    per key and event day, so its windows are bounded by the calendar however many events a key has.
     """
-    state = F.struct(*(name for name in states.columns if name not in keys))
+    details = [name for name in states.columns if name not in (*keys, "day_id")]
+    state = F.struct(F.col("day_id").alias("state_day"), *details)
     known_from = F.date_add("day_id", 1).alias("event_day")
     events = events.withColumn("event_day", event_day)
     asked = events.select(*keys, "event_day").dropna().distinct()

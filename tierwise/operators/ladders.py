@@ -113,8 +113,9 @@ def price_ladders(ladders: DataFrame, rules: RuleBook, fitted_divisors: bool = F
 
 
 def _exact_cuts(metrics: DataFrame, rules: RuleBook, by: Sequence[str], pcts: Column) -> DataFrame:
+    values = positive_values(metrics, rules, by)
     return (
-        exact_percentiles(positive_values(metrics, rules, by), [*by, "metric_no"], "value", pcts)
+        exact_percentiles(values, [*by, "metric_no"], "value", pcts, most_values=metrics.count())
         .select(*by, name_at(rules.cut_metrics, "metric_no").alias("metric"), *_CUT_NAMES)
         .withColumnsRenamed(_CUT_NAMES)
     )

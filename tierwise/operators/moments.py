@@ -33,24 +33,31 @@ class Moments:
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of the rows in which no column is null."""
-    width = len(columns)
-    pairs = pair_moments(rows.dropna(subset=list(columns)), F.lit("all"), columns)
-    count, mean, covariance = 0, np.zeros(width), np.zeros((width, width))
-    for pair in collect_bounded(pairs, "pairs of columns", limit=width * width):
-        count, mean[pair.a] = pair.n, pair.mean_a
+    return moments_by(rows, F.lit("all"), columns).get("all", _blank(0, len(columns)))
+
+
+def moments_by(rows: DataFrame, group: Column, columns: Sequence[str]) -> dict[str, Moments]:
+    """Like ``moments``, for each of a few text groups that has a complete row."""
+    found: dict[str, Moments] = {}
+    pairs = pair_moments(rows, group, columns, complete_only=True)
+    for pair in collect_bounded(pairs, "pairs of columns"):
+        summary = found.setdefault(pair.group, _blank(pair.n, len(columns)))
+        summary.mean[pair.a] = pair.mean_a
         if pair.both_vary:
-            covariance[pair.a, pair.b] = covariance[pair.b, pair.a] = pair.products / pair.n
-    return Moments(count, mean, covariance)
+            summary.covariance[[pair.a, pair.b], [pair.b, pair.a]] = pair.products / pair.n
+    return found
 
 
-def pair_moments(rows: DataFrame, group: Column, columns: Sequence[str]) -> DataFrame:
+def pair_moments(
+    rows: DataFrame, group: Column, columns: Sequence[str], complete_only: bool = False
+) -> DataFrame:
     """One row per text ``group`` and pair of column positions ``a <= b``. Values must be finite.
 
     Over the ``n`` rows where both are non-null: their means, the centred sums ``squares_a``,
     ``squares_b`` and ``products``, and ``both_vary``, which is exact where a sum of squares is not.
     """
     partials = rows.select(group.alias("group"), *columns).mapInPandas(
-        _task_summary(list(columns)), _PARTIAL
+        _task_summary(list(columns), complete_only), _PARTIAL
     )
     pair = Window.partitionBy("group", "a", "b")
     overall = {
@@ -69,7 +76,11 @@ def pair_moments(rows: DataFrame, group: Column, columns: Sequence[str]) -> Data
     return partials.withColumns(overall).groupBy("group", "a", "b").agg(*map(F.expr, merged))
 
 
-def _task_summary(columns: list[str]):
+def _blank(count: int, width: int) -> Moments:
+    return Moments(count, np.zeros(width), np.zeros((width, width)))
+
+
+def _task_summary(columns: list[str], complete_only: bool):
     """The function that a task runs. It is self-contained, so executors need not import us."""
     width = len(columns)
 
@@ -119,7 +130,7 @@ def _task_summary(columns: list[str]):
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, Sums] = {}
-        for batch in batches:
+        for batch in map(pd.DataFrame.dropna, batches) if complete_only else batches:
             values = batch[columns].to_numpy(dtype=float)
             for group, members in batch.groupby("group").indices.items():
                 if group not in sums:

@@ -34,26 +34,26 @@ def exact_percentiles(
     value: str,
     pcts: Column | Sequence[int],
     weight: str | None = None,
+    most_values: int | None = None,
 ) -> DataFrame:
     """One row per group and percentile: the ``by`` columns, ``pct``, ``total`` and ``value``.
 
     Percentile p is the smallest value at or below which lies p percent of the group's ``total``:
     its number of non-null values, or the sum of their positive, exact ``weight``. ``pcts`` may be
     an array column over ``by``, giving each group its own percentiles. Groups without values give
-    no rows. Keys must not be null, nor values NaN.
+    no rows. Keys must not be null, nor values NaN. ``most_values`` is a known bound on the size of
+    every group; if it is low enough to sort them, the histogram pass is saved.
     """
     wanted = pcts if isinstance(pcts, Column) else F.lit(list(pcts))
-    values = (
-        rows.selectExpr(*by, f"{value} AS value", f"{weight or '1L'} AS weight")
-        .where("value IS NOT NULL")
-        .withColumn("cell", F.expr(_COARSE_CELL))
-    )
-    cells, measured = _store_cells(
-        _histogram(values, by)
-        .withColumn("total", F.sum("weight").over(Window.partitionBy(*by)))
-        .withColumn("pct", F.explode(wanted))
-        .where(_HOLDS_PERCENTILE)
-    )
+    values = rows.selectExpr(*by, f"{value} AS value", f"{weight or '1L'} AS weight")
+    values = values.where("value IS NOT NULL")
+    if most_values is not None and most_values <= MAX_SORTED_VALUES:
+        counted = values.groupBy(*by, "value").agg(F.sum("weight").alias("weight"))
+        found = _at_percentiles(_with_weight_below(counted, by, "value"), by, wanted)
+        return found.select(*by, "pct", "total", "value")
+
+    values = values.withColumn("cell", F.expr(_COARSE_CELL))
+    cells, measured = _store_cells(_at_percentiles(_histogram(values, by), by, wanted))
     single_valued = cells.where("low = high").selectExpr(*by, "pct", "total", "low AS value")
     if measured["crowd"] == 0:
         return single_valued
@@ -88,6 +88,15 @@ def _with_weight_below(rows: DataFrame, by: Sequence[str], order: str) -> DataFr
     return rows.withColumn("below", F.sum("weight").over(so_far) - F.col("weight"))
 
 
+def _at_percentiles(parts: DataFrame, by: Sequence[str], pcts: Column) -> DataFrame:
+    """Of the ordered parts of whole groups, the one that holds each percentile."""
+    return (
+        parts.withColumn("total", F.sum("weight").over(Window.partitionBy(*by)))
+        .withColumn("pct", F.explode(pcts))
+        .where(_HOLDS_PERCENTILE)
+    )
+
+
 def _holding_percentile(rows: DataFrame) -> DataFrame:
     """The part of a searched cell that holds the percentile, given the weight below that cell."""
     return rows.withColumn("below", F.expr("skipped + below")).where(_HOLDS_PERCENTILE)

@@ -99,10 +99,13 @@ def per_metric(binned: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -
     def array_of(column_of: Callable[[str], str]) -> str:
         return f"array({', '.join(map(column_of, metrics))})"
 
-    lists = [f"{array_of(str)} v", f"{array_of(bin_column)} b", f"{array_of(points_column)} p"]
-    spread = binned.selectExpr(*keys, *lists).selectExpr("*", "posexplode(v) AS (metric_no, value)")
-    return spread.selectExpr(
-        *keys, "metric_no", "value", "get(b, metric_no) AS bin", "get(p, metric_no) AS points"
+    # Exploding a list of metrics would make Spark infer a filter on all of them at once, from which
+    # the optimizer derives exponentially many constraints. So the places are exploded instead.
+    lists = {"value": array_of(str), "bin": array_of(bin_column), "points": array_of(points_column)}
+    return (
+        binned.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in lists.items()))
+        .selectExpr("*", f"explode(sequence(0, {len(metrics) - 1})) AS metric_no")
+        .selectExpr(*keys, "metric_no", *(f"get({name}, metric_no) AS {name}" for name in lists))
     )
 
 

@@ -17,6 +17,7 @@ from tierwise.operators.lookup import Lookup
 from tierwise.rules import RuleBook
 
 REQUIRED_COLUMNS = (*ACCOUNT_DAY, *MEASURES)
+SMALL_TABLE_ROWS = 500_000
 
 
 def check_columns(profiles: DataFrame) -> DataFrame:
@@ -72,8 +73,15 @@ def as_metrics(profiles: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def rankable(profiles: DataFrame, rules: RuleBook) -> DataFrame:
-    """The rows that belong to a slice, with their metrics as the ranking sees them."""
-    return as_metrics(profiles.where("realm_code IS NOT NULL"), rules)
+    """The rows that belong to a slice, with their metrics as the ranking sees them.
+
+    A small table is often a single file and so a single task; its slices are dealt out to all cores.
+    A large one is never shuffled.
+    """
+    rows = profiles.where("realm_code IS NOT NULL")
+    if rows.count() <= SMALL_TABLE_ROWS:
+        rows = rows.repartition(*SLICE)
+    return as_metrics(rows, rules)
 
 
 def has_nan_metric(rules: RuleBook) -> Column:

@@ -49,7 +49,7 @@ class TierCuts:
             sketches = sketch_columns(scored, by, [score], "score_name", error)
             cuts = sketch_percentiles(sketches, by, rules.tier_pcts)
         else:
-            cuts = exact_percentiles(scored, by, score, rules.tier_pcts, weight)
+            cuts = exact_percentiles(scored, by, score, rules.tier_pcts, weight, scored.count())
         table = cuts.groupBy(*by).agg(
             F.max("total").alias("scored_rows"),
             F.sort_array(F.collect_list("value")).alias("tier_cuts"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.columns import ACCOUNT, ACCOUNT_DAY, LOAD_ORDER, OVERALL_SCORE, SLICE
+from tierwise.functions.formulas import is_number
 from tierwise.functions.rule_columns import metrics_in_use
 from tierwise.operators.as_of import with_state_before
 from tierwise.operators.latest import latest
@@ -34,8 +35,9 @@ def fill_gaps(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     ``from_history``, ``from_median`` and ``unfilled`` count a row's gaps by outcome. Rows without
     a gap pass through without a shuffle.
     """
-    metrics = rankable(profiles, rules).select(*_RECORD, "loaded_at", *rules.metrics)
-    marked = metrics.withColumn("gaps", _gap_mask(rules))
+    marked = rankable(profiles.withColumn("gaps", _gap_mask(rules)), rules)
+    marked = marked.select(*_RECORD, "loaded_at", *rules.metrics, "gaps")
+    metrics = marked.drop("gaps")
     gappy = stage(marked.where("gaps != 0"))
     needed = stage(_masked_values(gappy, rules).select(*ACCOUNT_DAY, "metric_no").distinct())
 
@@ -65,8 +67,8 @@ def fill_gaps(profiles: DataFrame, rules: RuleBook) -> DataFrame:
 
 def _gap_mask(rules: RuleBook) -> Column:
     """One bit per metric, in the rule book's order, set where the row has a gap."""
-    nulls = " | ".join(f"IF({m} IS NULL, {1 << i}, 0)" for i, m in enumerate(rules.metrics))
-    return F.expr(nulls).bitwiseAND(metrics_in_use(rules, rules.metrics))
+    bits = (f"IF({is_number(metric)}, 0, {1 << i})" for i, metric in enumerate(rules.metrics))
+    return F.expr(" | ".join(bits)).bitwiseAND(metrics_in_use(rules, rules.metrics))
 
 
 def _masked_values(rows: DataFrame, rules: RuleBook) -> DataFrame:

@@ -19,7 +19,7 @@ from tierwise.columns import (
 from tierwise.operators.ladders import fit_ladders
 from tierwise.operators.latest import latest
 from tierwise.operators.scorecard import Scorecard
-from tierwise.operators.snapshot import rankable
+from tierwise.operators.snapshot import on_newest_day, rankable
 from tierwise.operators.tiers import TierCuts
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import checkpoint, stage
@@ -108,3 +108,15 @@ def standings(profiles: DataFrame, rules: RuleBook, keep: Sequence[str] = ()) ->
     to carry along; metrics come as doubles.
     """
     return standings_and_tiers(profiles, rules, keep)[0]
+
+
+def newest_standings(profiles: DataFrame, rules: RuleBook, keep: Sequence[str] = ()) -> DataFrame:
+    """The standings of the newest snapshot day that have a score."""
+    return standings(on_newest_day(profiles), rules, keep).dropna(subset=rules.ranked_score)
+
+
+def scored_records(profiles: DataFrame, rules: RuleBook, keep: Sequence[str] = ()) -> DataFrame:
+    """Like ``standings`` without the class, which saves finding the tier cuts."""
+    scored = score_profiles(profiles, rules)
+    records = scored.select(*ACCOUNT_DAY, *LOAD_ORDER, rules.ranked_score, *keep)
+    return latest(records, ACCOUNT_DAY, LOAD_ORDER).drop(*LOAD_ORDER)

@@ -29,7 +29,7 @@ def with_priority(tickets: DataFrame, standings: DataFrame, day: Column | None =
     """
     known = standings.select(*ACCOUNT_DAY, OVERALL_SCORE, "priority_class")
     classed = with_state_before(tickets, F.to_date("opened_at") if day is None else day, known, ACCOUNT)
-    return classed.withColumnRenamed("day_id", "tier_day").fillna({"priority_class": NO_STATUS})
+    return classed.withColumnRenamed("state_day", "tier_day").fillna({"priority_class": NO_STATUS})
 
 
 def ticket_priority(tickets: DataFrame, standings: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,6 +13,8 @@ from tierwise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stage_scope: ContextVar[ExitStack | None] = ContextVar("stage_scope", default=None)
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
@@ -34,10 +39,21 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the copy is columnar, so later passes read only the columns they need.
     """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark, scope = rows.sparkSession, _stage_scope.get()
+    if scope is None:
+        folder = work_folder(spark, "stage")
+    else:
+        folder = scope.enter_context(files.passing_folder(spark, _shared_folder(spark), "tierwise"))
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Remove what is staged inside the block at its end, so that a stream does not pile it up."""
+    with ExitStack() as scope:
+        scope.callback(_stage_scope.reset, _stage_scope.set(scope))
+        yield
 
 
 def _shared_folder(spark: SparkSession) -> str:

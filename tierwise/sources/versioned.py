@@ -9,7 +9,7 @@ readers see the previous version. There must be only one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -22,7 +22,6 @@ from tierwise.errors import TableError
 from tierwise.functions.literals import constant
 from tierwise.operators.bounded import collect_bounded
 from tierwise.sources import files
-from tierwise.sources.scratch import stage
 from tierwise.sources.tables import FolderTable, restore_blanks
 
 Partition = tuple[str, ...]
@@ -75,7 +74,9 @@ class VersionedTable:
         ]
         reader = self.spark.read.schema(StructType([*schema, StructField("commit", StringType())]))
         folders = sorted({self._folder(commit) for commit, *_ in live})
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
+        if folders:
+            reader = reader.option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*folders)
         is_live = F.array_contains(
             constant(live, "array<array<string>>"), F.array("commit", *self.partition_by)
         )
@@ -106,13 +107,23 @@ class VersionedTable:
     ) -> None:
         """Rewrite only the partitions that ``changes`` touch, as ``combine(stored, changes)``.
 
-        A merge with the same ``tag`` as the last commit is a repeat after a stop, and is skipped.
+        ``changes`` are read twice, so store them first if they are costly. A merge with the same
+        ``tag`` as the last commit is a repeat after a stop, and is skipped.
         """
-        if tag is not None and tag == self.version().tag:
+        version = self.version()
+        if tag is not None and tag == version.tag:
             return
-        changes = stage(changes)
         touched = self.partitions_of(changes)
-        self.commit(combine(self.read(touched, changes.schema), changes), touched, tag)
+        if touched or version.schema is None:
+            self.commit(combine(self.read(touched, changes.schema), changes), touched, tag)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
+        """Merge in rows that replace those of the same keys. A key never changes partition."""
+
+        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return new.unionByName(stored.join(new.select(*keys), list(keys), "anti"))
+
+        self.merge(rows, replaced, tag)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the rows fall into."""

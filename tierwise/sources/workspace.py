@@ -1,0 +1,39 @@
+"""One folder for all the tables that a job writes."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from tierwise.columns import SLICE_PARTITIONS
+from tierwise.sources.scratch import work_folder
+from tierwise.sources.tables import FolderTable
+from tierwise.sources.versioned import VersionedTable
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """Tables by name, each in a sub-folder of ``folder``."""
+
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Workspace:
+        """A new, empty workspace on shared storage that lasts until the application ends."""
+        return cls(spark, work_folder(spark, "tables"))
+
+    def path(self, name: str) -> str:
+        """Where the named table lies."""
+        return f"{self.folder}/{name}"
+
+    def table(self, name: str, partition_by: tuple[str, ...] = SLICE_PARTITIONS) -> FolderTable:
+        """A plain table, whose partitions are replaced or added to."""
+        return FolderTable(self.spark, self.path(name), partition_by)
+
+    def versioned(
+        self, name: str, partition_by: tuple[str, ...] = SLICE_PARTITIONS
+    ) -> VersionedTable:
+        """A table that is merged into."""
+        return VersionedTable(self.spark, self.path(name), partition_by)
