@@ -1,0 +1 @@
+"""Column expressions: the ranking's arithmetic, its rules per row, and dates and times."""

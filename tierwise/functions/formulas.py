@@ -44,7 +44,7 @@ def bin_number(value: str, edges: Sequence[str]) -> str:
 
 
 def bin_points(bin_no: str, rule: str, divisor: str) -> str:
-    """What a bin earns under a rule struct. Under ``recency``, bin 1 is "never" and bin 0 invalid."""
+    """What a bin earns under a rule struct. For ``recency``, bin 1 is "never" and 0 is invalid."""
     return f"""
         CASE {rule}.points_rule
             WHEN 'linear' THEN try_divide({bin_no} - {rule}.bin_shift, {divisor})
@@ -64,5 +64,5 @@ def linear_function(intercept: float, slopes: Mapping[str, float]) -> str:
 
 
 def tiers_reached(score: str, cuts: str, tier_count: int) -> str:
-    """How many entries of the array of tier cuts are at or below the score; equal cuts all count."""
+    """How many of an array of tier cuts are at or below the score; equal cuts all count."""
     return " + ".join(f"CAST({score} >= {cuts}[{i}] AS INT)" for i in range(tier_count))

@@ -1,0 +1 @@
+"""Batch jobs that write tables and can be run again after a stop."""

@@ -40,11 +40,11 @@ def backfill(
     finished = finished_slices(ledger)
     run = (finished.agg(F.max("finished_in_run")).first()[0] or 0) + 1
     pending = checkpoint(slices_of(profiles).join(finished, list(SLICE), "anti"))
-    days = sorted(row.day_id for row in collect_bounded(pending.select("day_id").distinct(), "days"))
+    days = sorted(day for (day,) in collect_bounded(pending.select("day_id").distinct(), "days"))
 
     for start in range(0, len(days), days_per_step):
         step = select_slices(pending, days=days[start : start + days_per_step])
-        target.replace(rank_profiles(within_slices(profiles, step), rules, accuracy).rows)
+        rank_profiles(within_slices(profiles, step), rules, accuracy).publish(target)
         ledger.append(step.withColumn("finished_in_run", F.lit(run)))
     return days
 

@@ -103,7 +103,7 @@ def update_from_feed(
     accepted = load_feed(lines, archive, delivery)
     merge_feed(accepted, profiles, delivery)
     touched = profiles.partitions_of(accepted)
-    ranked = rank_profiles(profiles.read(touched), rules).rows
-    ranking.replace(ranked)
+    ranked = rank_profiles(profiles.read(touched), rules)
+    ranked.publish(ranking)
     ranking.withdraw(touched - profiles.version().commits.keys())
-    return ranking.read(ranked.schema)
+    return ranking.read(ranked.rows.schema)

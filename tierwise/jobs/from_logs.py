@@ -28,4 +28,4 @@ def publish_from_logs(
         logs.support_measures(warehouse.tickets, period),
     )
     stored = select_slices(profiles.replace(with_dt(built)), days=[day])
-    return select_slices(ranking.replace(rank_profiles(stored, rules).rows), days=[day])
+    return select_slices(rank_profiles(stored, rules).publish(ranking), days=[day])

@@ -20,7 +20,8 @@ def fit_and_store_cuts(
     source: Table, store: CutStore, rules: RuleBook, day: date, accuracy: Accuracy = EXACT
 ) -> None:
     """Learn every realm's edges and tier cuts from one day's profiles, and store them."""
-    store.save(rank_profiles(select_slices(read_profiles(source), days=[day]), rules, accuracy))
+    profiles = select_slices(read_profiles(source, store.table), days=[day])
+    store.save(rank_profiles(profiles, rules, accuracy))
 
 
 def publish_with_stored_cuts(

@@ -43,7 +43,7 @@ def publish_new_loads(
     newest = mark.first().loaded_through
     if newest:
         known = within_slices(profiles.where(F.col("loaded_at") <= moment(newest)), touched)
-        target.replace(rank_profiles(known, rules).rows)
+        rank_profiles(known, rules).publish(target)
         progress.append(mark)
     return touched.select(*SLICE)
 

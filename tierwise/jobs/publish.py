@@ -13,9 +13,15 @@ from pyspark.sql import DataFrame
 
 from tierwise.columns import ACCOUNT_DAY
 from tierwise.errors import DataError
-from tierwise.operators.snapshot import check_columns, has_nan_metric, newest_day, select_slices
+from tierwise.operators.snapshot import (
+    check_columns,
+    has_nan_metric,
+    newest_day,
+    select_slices,
+    with_dt,
+)
 from tierwise.plans.frozen import CutStore
-from tierwise.plans.ranking import APPROXIMATE, EXACT, Accuracy, rank_profiles
+from tierwise.plans.ranking import APPROXIMATE, EXACT, Accuracy, rank_profiles, standings
 from tierwise.rules import RuleBook
 from tierwise.sources.tables import Table, refuse_overlap
 
@@ -43,12 +49,14 @@ def publish_slices(
     written. ``cut_store`` receives the edges and tier cuts that were used.
     """
     profiles = select_slices(read_profiles(source, target), realms, days)
+    if cut_store:
+        refuse_overlap(source, cut_store.table)
     if stop_on_nan:
         _refuse_nan(profiles, rules)
     ranking = rank_profiles(profiles, rules, accuracy)
     if cut_store:
         cut_store.save(ranking)
-    return select_slices(target.replace(ranking.rows), realms, days)
+    return select_slices(ranking.publish(target), realms, days)
 
 
 def publish_realm_day(
@@ -75,6 +83,14 @@ def publish_latest_day(
     return publish_slices(source, target, rules, days=[day] if day else [], accuracy=accuracy)
 
 
+def publish_standings(
+    source: Table, target: Table, rules: RuleBook, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Publish one score and class per account, realm and day, for the given days or for all."""
+    profiles = select_slices(read_profiles(source, target), days=days)
+    return select_slices(target.replace(with_dt(standings(profiles, rules))), days=days)
+
+
 def _refuse_nan(profiles: DataFrame, rules: RuleBook) -> None:
     ranked = profiles.where("realm_code IS NOT NULL")
     example = ranked.where(has_nan_metric(rules)).select(*ACCOUNT_DAY).first()

@@ -39,40 +39,43 @@ def rank_realm_day(
     spark: SparkSession, folder: str, realm: str = "SEA", day: date = date(2017, 10, 1)
 ) -> DataFrame:
     """The daily job: rank one realm for one day, from a named table into a named table."""
-    warehouse = Warehouse(spark, folder)
+    data = Warehouse(spark, folder)
     source = CatalogTable(spark, f"profiles_{uuid4().hex}", partition_by=())
-    warehouse.profiles.createTempView(source.name)
+    data.profiles.createTempView(source.name)
     try:
-        return publish.publish_realm_day(source, _named_table(spark), warehouse.rules, realm, day)
+        return publish.publish_realm_day(source, _named_table(spark), data.rules, realm, day)
     finally:
         spark.catalog.dropTempView(source.name)
 
 
 def rank_all_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Rank every realm and day with exact cuts, and publish bins, points, scores and tiers."""
-    warehouse = Warehouse(spark, folder)
-    return publish.publish_slices(warehouse.profile_table, _table(spark, "ranking"), warehouse.rules)
+    data = Warehouse(spark, folder)
+    return publish.publish_slices(data.profile_table, _table(spark, "ranking"), data.rules)
 
 
 def approx_rank_all_slices(
-    spark: SparkSession, folder: str, accuracy: Accuracy = APPROXIMATE
+    spark: SparkSession,
+    folder: str,
+    metric_error: float = APPROXIMATE.metric_error,
+    tier_error: float = APPROXIMATE.tier_error,
 ) -> DataFrame:
     """Rank and publish every realm and day with approximate cuts, storing the cuts as well."""
-    warehouse = Warehouse(spark, folder)
+    data = Warehouse(spark, folder)
     return publish.publish_slices(
-        warehouse.profile_table,
+        data.profile_table,
         _table(spark, "ranking"),
-        warehouse.rules,
-        accuracy=accuracy,
+        data.rules,
+        accuracy=Accuracy(metric_error, tier_error),
         cut_store=CutStore(spark, work_folder(spark, "cuts")),
     )
 
 
 def rank_latest_day(spark: SparkSession, folder: str) -> DataFrame:
     """The nightly job: rank and publish all realms of the newest snapshot day."""
-    warehouse = Warehouse(spark, folder)
+    data = Warehouse(spark, folder)
     target = _table(spark, "ranking")
-    published = publish.publish_latest_day(warehouse.profile_table, target, warehouse.rules)
+    published = publish.publish_latest_day(data.profile_table, target, data.rules)
     return published.select("record_id", *ACCOUNT_DAY, *_RESULTS)
 
 
@@ -83,9 +86,9 @@ def backfill_with_restart(
     stopped_on: date = date(2017, 9, 28),
     last: date = date(2017, 10, 2),
 ) -> DataFrame:
-    """Backfill in two runs, the first ending with one day written but unrecorded; sum up each slice."""
-    warehouse = Warehouse(spark, folder)
-    source, rules = warehouse.profile_table, warehouse.rules
+    """Backfill in two runs, the first leaving one day written but unrecorded; sum up each slice."""
+    data = Warehouse(spark, folder)
+    source, rules = data.profile_table, data.rules
     target, ledger = _table(spark, "ranking"), _table(spark, "ledger", ())
 
     backfill(source, target, ledger, rules, first, stopped_on - timedelta(days=1))
@@ -105,9 +108,9 @@ def backfill_with_restart(
 def republish_late_rows(
     spark: SparkSession, folder: str, first_run_at: datetime = datetime(2017, 10, 2)
 ) -> DataFrame:
-    """Publish what was loaded by some time, catch up on the rest, and show each row's two classes."""
-    warehouse = Warehouse(spark, folder)
-    source, rules = warehouse.profile_table, warehouse.rules
+    """Publish what was loaded by some time, catch up on the rest, and compare the classes."""
+    data = Warehouse(spark, folder)
+    source, rules = data.profile_table, data.rules
     target, progress = _table(spark, "ranking"), _table(spark, "progress", ())
 
     publish_new_loads(source, target, progress, rules, loaded_before=first_run_at)
@@ -118,24 +121,25 @@ def republish_late_rows(
     final = target.read(_RANKED)
     compared = first_publication.join(final, "left")
     flagged = lookup(compared, touched.withColumn("republished", F.lit(True)), SLICE, "left")
-    return flagged.fillna({"republished": False}).select(*final.columns, "first_class", "republished")
+    flagged = flagged.fillna({"republished": False})
+    return flagged.select(*final.columns, "first_class", "republished")
 
 
 def rank_strict_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Publish only the slices that can be ranked soundly, and report on all."""
-    warehouse = Warehouse(spark, folder)
+    data = Warehouse(spark, folder)
     target, reports = _table(spark, "ranking"), _table(spark, "reports", ())
-    return validation.publish_sound_slices(warehouse.profile_table, target, reports, warehouse.rules)
+    return validation.publish_sound_slices(data.profile_table, target, reports, data.rules)
 
 
 def rank_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set bad rows aside and rank the rest; every input row comes back with a reason or a class."""
-    warehouse = Warehouse(spark, folder)
+    data = Warehouse(spark, folder)
     published, set_aside = validation.publish_valid_rows(
-        warehouse.profile_table,
+        data.profile_table,
         _table(spark, "ranking"),
         _versioned_table(spark, "quarantine", ("dt",)),
-        warehouse.rules,
+        data.rules,
     )
     return set_aside.select("record_id", *ACCOUNT_DAY, "reason").unionByName(
         published.select("record_id", *ACCOUNT_DAY, OVERALL_SCORE, "priority_class"),
@@ -147,8 +151,8 @@ def score_frozen_cuts(
     spark: SparkSession, folder: str, fitted_on: date = date(2017, 9, 30)
 ) -> DataFrame:
     """Fit and store cuts on one day, then score the later days against the stored copy."""
-    warehouse = Warehouse(spark, folder)
-    source, rules = warehouse.profile_table, warehouse.rules
+    data = Warehouse(spark, folder)
+    source, rules = data.profile_table, data.rules
     store, target = CutStore(spark, work_folder(spark, "cuts")), _table(spark, "scores")
     frozen_cuts.fit_and_store_cuts(source, store, rules, fitted_on)
     return frozen_cuts.publish_with_stored_cuts(source, target, store, rules, fitted_on)
@@ -161,29 +165,29 @@ def feed_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed's upserts and deletes to the stored profiles."""
-    warehouse = Warehouse(spark, folder)
+    data = Warehouse(spark, folder)
     profiles = _versioned_table(spark, "profiles")
-    feed.seed_profiles(warehouse.profiles, profiles)
-    feed.merge_feed(feed.load_feed(warehouse.feed, _archive(spark), _DELIVERY), profiles, _DELIVERY)
+    feed.seed_profiles(data.profiles, profiles)
+    feed.merge_feed(feed.load_feed(data.feed, _archive(spark), _DELIVERY), profiles, _DELIVERY)
     return profiles.read().drop("dt")
 
 
 def rank_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed, merge it into the profiles and publish the slices that it touches."""
-    warehouse = Warehouse(spark, folder)
+    data = Warehouse(spark, folder)
     profiles = _versioned_table(spark, "profiles")
-    feed.seed_profiles(warehouse.profiles, profiles)
+    feed.seed_profiles(data.profiles, profiles)
     published = feed.update_from_feed(
-        warehouse.feed, _archive(spark), profiles, _named_table(spark), warehouse.rules, _DELIVERY
+        data.feed, _archive(spark), profiles, _named_table(spark), data.rules, _DELIVERY
     )
     return published.select(*ACCOUNT_DAY, *_RESULTS)
 
 
 def rank_from_logs(spark: SparkSession, folder: str, day: date = date(2017, 10, 1)) -> DataFrame:
     """Build one day's profiles from the activity logs, and rank and publish them."""
-    warehouse = Warehouse(spark, folder)
+    data = Warehouse(spark, folder)
     profiles, ranking = _table(spark, "profiles"), _table(spark, "ranking")
-    published = publish_from_logs(warehouse, profiles, ranking, warehouse.rules, day)
+    published = publish_from_logs(data, profiles, ranking, data.rules, day)
     return published.select(*ACCOUNT_DAY, *_RESULTS)
 
 
@@ -197,20 +201,20 @@ def current_tier_upsert(
     spark: SparkSession, folder: str, loaded_through: date = date(2017, 10, 1)
 ) -> DataFrame:
     """Load the table of current tiers up to one day, then merge in the later days."""
-    warehouse = Warehouse(spark, folder)
-    table = _versioned_table(spark, "current-tiers", ("realm_code",))
-    all_days = stage(standings(warehouse.profiles, warehouse.rules))
+    data = Warehouse(spark, folder)
+    table = _versioned_table(spark, "current-tiers", tier_tables.CURRENT_PARTITIONS)
+    all_days = stage(standings(data.profiles, data.rules))
     is_initial = F.col("day_id") <= F.lit(loaded_through)
     for days in (all_days.where(is_initial), all_days.where(~is_initial)):
-        tier_tables.merge_current_tiers(days, table, warehouse.rules)
+        tier_tables.merge_current_tiers(days, table, data.rules)
     return table.read()
 
 
 def tier_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the tier periods of all days but the newest, then add that day to them."""
-    warehouse = Warehouse(spark, folder)
-    table = _versioned_table(spark, "tier-history", ("dt",))
-    all_days = stage(standings(warehouse.profiles, warehouse.rules))
+    data = Warehouse(spark, folder)
+    table = _versioned_table(spark, "tier-history", tier_tables.HISTORY_PARTITIONS)
+    all_days = stage(standings(data.profiles, data.rules))
     is_newest = F.col("day_id") == F.lit(newest_day(all_days))
     for days in (all_days.where(~is_newest), all_days.where(is_newest)):
         tier_tables.extend_tier_history(days, table)
@@ -219,9 +223,9 @@ def tier_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def tier_change_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export each day's tier changes, new and vanished accounts included, for the ticket system."""
-    warehouse = Warehouse(spark, folder)
+    data = Warehouse(spark, folder)
     export = _table(spark, "tier-changes", ("dt",))
-    return tier_tables.export_tier_changes(warehouse.profiles, export, warehouse.rules)
+    return tier_tables.export_tier_changes(data.profiles, export, data.rules)
 
 
 def _table(

@@ -4,7 +4,8 @@ WITH reasons AS (
         WHEN bool_or(raw IS NULL) THEN 'missing'
         WHEN bool_or(NOT isfinite(raw)) THEN 'not_finite'
         WHEN bool_or(raw < CASE WHEN starts_with(metric, 'days_since_') THEN -1 ELSE 0 END
-                     OR metric IN ('prop_of_mplayer_sessions_30d', 'rate_of_cs_inter_30d') AND raw > 1)
+                     OR metric IN ('prop_of_mplayer_sessions_30d', 'rate_of_cs_inter_30d')
+                        AND raw > 1)
             THEN 'out_of_range' END AS reason
     FROM ${profile_values} WHERE points_rule != 'off' GROUP BY row_no
 )

@@ -19,6 +19,8 @@ from tierwise.sources.scratch import checkpoint, stage
 from tierwise.sources.tables import FolderTable
 from tierwise.sources.versioned import VersionedTable
 
+CURRENT_PARTITIONS = ("realm_code",)
+HISTORY_PARTITIONS = ("dt",)
 NO_CHANGES = "none"
 
 

@@ -17,6 +17,9 @@ from tierwise.sources.scratch import checkpoint
 from tierwise.sources.tables import FolderTable, Table
 from tierwise.sources.versioned import VersionedTable
 
+# Not by realm, since a row may be set aside for having none.
+QUARANTINE_PARTITIONS = ("dt",)
+
 _STATUS = """
     CASE
         WHEN has_nan THEN 'nan_metric'
@@ -43,7 +46,8 @@ def publish_sound_slices(
         .join(ranking.tiers.table, list(SLICE), "left")
         .selectExpr(*SLICE, f"{_STATUS} AS status", "input_rows")
     )
-    published = target.replace(within_slices(ranking.rows, verdicts.where("status = 'published'")))
+    sound = within_slices(ranking.rows, verdicts.where("status = 'published'"))
+    published = target.replace(sound, gather=ranking.is_scattered)
     counts = published.groupBy(*SLICE).agg(F.count("*").alias("published_rows"))
     report = checkpoint(verdicts.join(counts, list(SLICE), "left").fillna(0, ["published_rows"]))
     reports.append(report.withColumn("reported_at", F.current_timestamp()))
@@ -64,14 +68,14 @@ def publish_valid_rows(
     quarantine.commit(bad_rows, replacing=quarantine.version().commits)
 
     ranking = rank_profiles(judged.where("reason IS NULL"), rules)
-    published = within_slices(target.replace(ranking.rows), ranking.ladders)
+    published = within_slices(ranking.publish(target), ranking.ladders)
     set_aside = quarantine.read()
     check_adds_up(profiles, published=published, quarantined=set_aside)
     return published, set_aside
 
 
 def rejection_reason(rules: RuleBook) -> Column:
-    """The first reason to set a profile row aside, or null. Metrics that are off are not checked."""
+    """The first reason to set a profile row aside, or null. Metrics that are off do not count."""
     return (
         F.when(F.isnull("realm_code"), "no_realm")
         .when(any_metric(rules, lambda metric: f"{as_double(metric)} IS NULL"), "missing")

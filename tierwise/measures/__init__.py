@@ -1,0 +1 @@
+"""Profile measures and outcomes, built from the activity logs."""

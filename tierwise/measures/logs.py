@@ -57,7 +57,9 @@ def play_measures(sessions: DataFrame, period: Period) -> DataFrame:
     measures = [
         "datediff(day_id, max(last_played)) AS days_since_last_login",
         f"{total('mplayer_battles', 7)} AS mplayer_battles_7d_cnt",
-        _ratio(total("mplayer_sessions", 30), total("sessions", 30), "prop_of_mplayer_sessions_30d"),
+        _ratio(
+            total("mplayer_sessions", 30), total("sessions", 30), "prop_of_mplayer_sessions_30d"
+        ),
     ]
     for n in (7, 30):
         minutes = f"60 * {total('timed_sessions', n)}"
@@ -74,7 +76,8 @@ def play_measures(sessions: DataFrame, period: Period) -> DataFrame:
 def social_measures(posts: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """Lifetime forum posts, and referrals, which count in the referrer's home realm."""
     written = period.events(posts, "posted_at", "post_id").where("spa_key IS NOT NULL").distinct()
-    invited = period.events(accounts.where("referrer_key != spa_key"), "registered_at", "referrer_key")
+    by_others = accounts.where("referrer_key != spa_key")
+    invited = period.events(by_others, "registered_at", "referrer_key")
     homes = accounts.where("realm_code IS NOT NULL").select(*ACCOUNT)
     referrals = (
         period.per_day(invited, "0L AS posts", "count(*) AS referrals", keys=["referrer_key"])
@@ -89,13 +92,10 @@ def social_measures(posts: DataFrame, accounts: DataFrame, period: Period) -> Da
 
 def support_measures(tickets: DataFrame, period: Period) -> DataFrame:
     """Recent tickets, and support interactions: openings and the replies that follow them."""
+    replies = "coalesce(filter(reply_times, reply -> reply >= opened_at), array())"
     interactions = (
         tickets.where("spa_key IS NOT NULL")
-        .selectExpr(
-            "ticket_id",
-            *ACCOUNT,
-            "array_prepend(nvl(filter(reply_times, t -> t >= opened_at), array()), opened_at) times",
-        )
+        .selectExpr("ticket_id", *ACCOUNT, f"array_prepend({replies}, opened_at) AS times")
         .distinct()
         .selectExpr(*ACCOUNT, "posexplode(times) AS (turn, happened_at)")
     )
@@ -121,7 +121,7 @@ def combine_measures(*parts: DataFrame) -> DataFrame:
 
 
 def _title_counts(sessions: DataFrame, period: Period) -> DataFrame:
-    """Different titles per account, counted without gathering them, as their number has no bound."""
+    """Different titles per account, counted without gathering them, as they may be any number."""
     keys = [*ACCOUNT, "title"]
     recent = F.col("event_day") > F.lit(period.first - timedelta(days=LONGEST_WINDOW_DAYS))
     events = period.events(sessions, "started_at", F.lower(F.trim("title")).alias("title"))

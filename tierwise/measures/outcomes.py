@@ -41,7 +41,7 @@ def with_outcomes(standings: DataFrame, *outcomes: DataFrame) -> DataFrame:
 def _next_week(
     events: DataFrame, time: str, first: date | None, last: date, sums: dict[str, str]
 ) -> DataFrame:
-    """Sum distinct events per account and snapshot day, ``first`` to ``last``, of the week before."""
+    """Sum distinct events per account for each snapshot day that they follow within a week."""
     earliest = F.lit(str(first or date.min)).cast("date")
     event_day = F.to_date(time)
     in_reach = (event_day > earliest) & (event_day <= F.lit(last + timedelta(days=WEEK_DAYS)))

@@ -10,28 +10,37 @@ from tierwise.measures import logs, referrals
 from tierwise.measures.windows import Period
 from tierwise.sources.warehouse import Warehouse
 
-_DAYS = Period(date(2017, 9, 24), date(2017, 10, 3))
+_FIRST = date(2017, 9, 24)
+_LAST = date(2017, 10, 3)
 
 
-def purchase_measures(spark: SparkSession, folder: str, period: Period = _DAYS) -> DataFrame:
+def purchase_measures(
+    spark: SparkSession, folder: str, first: date = _FIRST, last: date = _LAST
+) -> DataFrame:
     """Build the daily profile's five spending measures from the purchase log."""
-    return logs.purchase_measures(Warehouse(spark, folder).purchases, period)
+    return logs.purchase_measures(Warehouse(spark, folder).purchases, Period(first, last))
 
 
-def play_measures(spark: SparkSession, folder: str, period: Period = _DAYS) -> DataFrame:
+def play_measures(
+    spark: SparkSession, folder: str, first: date = _FIRST, last: date = _LAST
+) -> DataFrame:
     """Build the daily profile's session, battle and title measures from the session log."""
-    return logs.play_measures(Warehouse(spark, folder).sessions, period)
+    return logs.play_measures(Warehouse(spark, folder).sessions, Period(first, last))
 
 
-def social_measures(spark: SparkSession, folder: str, period: Period = _DAYS) -> DataFrame:
+def social_measures(
+    spark: SparkSession, folder: str, first: date = _FIRST, last: date = _LAST
+) -> DataFrame:
     """Build the daily profile's post and referral counts from the forum log and the register."""
     data = Warehouse(spark, folder)
-    return logs.social_measures(data.posts, data.accounts, period)
+    return logs.social_measures(data.posts, data.accounts, Period(first, last))
 
 
-def support_measures(spark: SparkSession, folder: str, period: Period = _DAYS) -> DataFrame:
+def support_measures(
+    spark: SparkSession, folder: str, first: date = _FIRST, last: date = _LAST
+) -> DataFrame:
     """Build the daily profile's four support measures from tickets and their replies."""
-    return logs.support_measures(Warehouse(spark, folder).tickets, period)
+    return logs.support_measures(Warehouse(spark, folder).tickets, Period(first, last))
 
 
 def referral_downline_value(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,11 @@ WITH deeds AS (
     SELECT spa_key, realm_code, paid_at::DATE AS done_on, amount, 0 AS sessions, 0 AS tickets
     FROM (SELECT DISTINCT * FROM purchases)
     UNION ALL
-    SELECT spa_key, realm_code, started_at::DATE, 0, 1, 0 FROM (SELECT DISTINCT * FROM game_sessions)
+    SELECT spa_key, realm_code, started_at::DATE, 0, 1, 0
+    FROM (SELECT DISTINCT * FROM game_sessions)
     UNION ALL
-    SELECT spa_key, realm_code, opened_at::DATE, 0, 0, 1 FROM (SELECT DISTINCT * FROM support_tickets)
+    SELECT spa_key, realm_code, opened_at::DATE, 0, 0, 1
+    FROM (SELECT DISTINCT * FROM support_tickets)
 ), totals AS (
     SELECT row_no, coalesce(sum(amount), 0) AS net_spend,
            coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS gross_spend,

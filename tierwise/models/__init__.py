@@ -1,0 +1 @@
+"""Models that are learned from the profiles and the ranking."""

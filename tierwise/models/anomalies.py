@@ -23,7 +23,7 @@ from tierwise.plans.ranking import standings
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import stage
 
-_LARGEST_VALUE = "1e9D"
+_SIGNED_LOG = "signum({0}) * log1p(IF(abs({0}) > 1e9D, 1e9D, abs({0})))"
 # Added to every variance, so that a small step in a metric that hardly varies is no alarm.
 _VARIANCE_FLOOR = 0.02
 
@@ -40,8 +40,8 @@ def profile_anomalies(
     """
     accounts = stage(standings(on_newest_day(profiles), rules, keep=rules.metrics))
     logs = {
-        m: F.when(is_on(rules, m), F.expr(f"signum({m}) * log1p(least(abs({m}), {_LARGEST_VALUE}))"))
-        for m in rules.metrics
+        metric: F.when(is_on(rules, metric), F.expr(_SIGNED_LOG.format(metric)))
+        for metric in rules.metrics
     }
     logged = accounts.withColumns(logs)
     # A metric that is off in a realm must not make all of that realm's rows incomplete.

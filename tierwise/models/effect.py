@@ -39,7 +39,8 @@ def priority_effect(
     """Per tier and ``outcome``, the effect of just reaching the tier on ``day``, over all realms.
 
     Compared are the accounts of the tier and of the class below it whose scores lie within
-    ``bandwidth`` of their realm's cut.
+    ``bandwidth`` of their realm's cut. Those exactly on it are left out: idle accounts heap up on
+    one score, and a heap on a cut has no like on the other side.
     """
     accounts, tiers = standings_and_tiers(select_slices(profiles, days=[day]), rules)
     followed = outcomes.with_outcomes(
@@ -52,7 +53,8 @@ def priority_effect(
         tiers.attach(followed)
         .selectExpr("*", "posexplode(tier_cuts) AS (tier_no, cut)")
         .withColumn("margin", F.col(OVERALL_SCORE) - F.col("cut"))
-        .where(F.expr("cs_class IN (tier_no, tier_no + 1)") & (F.abs("margin") <= bandwidth))
+        .where("cs_class IN (tier_no, tier_no + 1) AND margin != 0")
+        .where(F.abs("margin") <= bandwidth)
         .select(
             name_at(rules.labels[1:], "tier_no").alias("priority_class"),
             "margin",

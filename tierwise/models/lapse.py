@@ -57,7 +57,7 @@ class LapseModel:
         )
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``lapse_chance``, by the stored weights, to rows as ``account_measures`` gives them."""
+        """Add ``lapse_chance``, by the stored weights, to rows from ``account_measures``."""
         stored = self.spark.read.schema(_WEIGHTS).parquet(f"{self.folder}/weights")
         return rows.withColumn("lapse_chance", _chance(dict(collect_bounded(stored, "weights"))))
 
@@ -74,7 +74,7 @@ def account_measures(profiles: DataFrame, day: date) -> DataFrame:
 
 
 def lapse_examples(profiles: DataFrame, day: date) -> DataFrame:
-    """A day's accounts whose next week is known: ``lapsed`` if it had no session, and a ``role``."""
+    """A day's accounts whose next week is known, with a ``role``; ``lapsed`` if it had no play."""
     later = account_measures(profiles, day + timedelta(days=WEEK_DAYS))
     outcomes = later.selectExpr(*ACCOUNT, "sessions_7d_cnt = 0 AS lapsed").dropna()
     return account_measures(profiles, day).join(outcomes, list(ACCOUNT)).withColumn(

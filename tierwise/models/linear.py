@@ -1,4 +1,4 @@
-"""Linear models of the points. Spark reduces the rows to their moments; only those are solved here."""
+"""Linear models of the points, solved from the moments to which Spark reduces the rows."""
 
 from __future__ import annotations
 

@@ -1,0 +1 @@
+"""Frame-to-frame building blocks that hold up when one key has a large share of the rows."""

@@ -25,7 +25,7 @@ def descendant_totals(nodes: DataFrame) -> DataFrame:
     """Summarise the descendants of every ``node``, given its ``parent`` and non-null ``amount``.
 
     The result has ``node``, its numbers of ``children`` and ``descendants``, the ``depth`` of the
-    farthest and their summed ``amount``. An unknown parent ends a chain. The nodes of a loop descend
+    farthest and their summed ``amount``. An unknown parent ends a chain. Nodes on a loop descend
     from each other, but never from themselves.
     """
     state, has_loops = _double_until_settled(nodes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +14,19 @@ from tierwise.functions.literals import constant, name_at
 from tierwise.functions.rule_columns import is_on, rule_in_force
 from tierwise.operators.percentiles import exact_percentiles
 from tierwise.operators.sketches import FINEST_ERROR, sketch_columns, sketch_percentiles
-from tierwise.operators.snapshot import slices_of
+from tierwise.operators.snapshot import Snapshot
 from tierwise.rules import RuleBook
 
 CUT_KEY = (*SLICE, "metric", "cut_pct")
 _CUT_NAMES = {"pct": "cut_pct", "total": "positive_rows", "value": "cut_value"}
 
 
-def fit_ladders(metrics: DataFrame, rules: RuleBook, error: float = 0.0) -> DataFrame:
+def fit_ladders(snapshot: Snapshot, rules: RuleBook, error: float = 0.0) -> DataFrame:
     """The ladder of every slice and metric, learned from the slice's own rows."""
-    return build_ladders(slices_of(metrics), fit_cuts(metrics, rules, error), rules)
+    return build_ladders(snapshot.slices, fit_cuts(snapshot, rules, error), rules)
 
 
-def fit_cuts(metrics: DataFrame, rules: RuleBook, error: float = 0.0) -> DataFrame:
+def fit_cuts(snapshot: Snapshot, rules: RuleBook, error: float = 0.0) -> DataFrame:
     """Percentiles of every metric's positive values, for all slices and metrics at once.
 
     One row per slice, ``metric`` and ``cut_pct`` of its rule, with ``positive_rows`` and
@@ -33,22 +34,24 @@ def fit_cuts(metrics: DataFrame, rules: RuleBook, error: float = 0.0) -> DataFra
     ``positive_rows`` places off. Errors finer than a sketch can promise get exact cuts.
     """
     if error >= FINEST_ERROR and rules.cut_metrics:
-        return cuts_from_sketches(sketch_metrics(metrics, rules, error), rules)
+        return cuts_from_sketches(sketch_metrics(snapshot.rows, rules, error), rules)
     rule = rule_in_force(rules, name_at(rules.cut_metrics, "metric_no"))
-    return _exact_cuts(metrics, rules, SLICE, rule["cut_pcts"])
+    return _exact_cuts(snapshot, rules, SLICE, rule["cut_pcts"])
 
 
-def fit_pooled_cuts(metrics: DataFrame, rules: RuleBook) -> DataFrame:
+def fit_pooled_cuts(snapshot: Snapshot, rules: RuleBook) -> DataFrame:
     """Like ``fit_cuts``, but each day's values are pooled over the realms that use the metric."""
-    counted = metrics.withColumns({m: F.when(is_on(rules, m), F.col(m)) for m in rules.cut_metrics})
+    in_use = {metric: F.when(is_on(rules, metric), F.col(metric)) for metric in rules.cut_metrics}
+    counted = replace(snapshot, rows=snapshot.rows.withColumns(in_use))
     pcts = constant([rules.cut_pcts(m) for m in rules.cut_metrics], "array<array<int>>")
     pooled = _exact_cuts(counted, rules, ["day_id"], F.get(pcts, "metric_no"))
-    return wanted_cuts(slices_of(metrics), rules).join(pooled, ["day_id", "metric", "cut_pct"])
+    return wanted_cuts(snapshot.slices, rules).join(pooled, ["day_id", "metric", "cut_pct"])
 
 
 def sketch_metrics(metrics: DataFrame, rules: RuleBook, error: float) -> DataFrame:
     """One mergeable sketch of the positive values per slice and ``metric``."""
-    positive = metrics.selectExpr(*SLICE, *(f"IF({m} > 0, {m}, NULL) {m}" for m in rules.cut_metrics))
+    masked = (f"IF({metric} > 0, {metric}, NULL) AS {metric}" for metric in rules.cut_metrics)
+    positive = metrics.selectExpr(*SLICE, *masked)
     return sketch_columns(positive, SLICE, rules.cut_metrics, "metric", error)
 
 
@@ -112,10 +115,10 @@ def price_ladders(ladders: DataFrame, rules: RuleBook, fitted_divisors: bool = F
     return ruled.selectExpr(*SLICE, "metric", "edges", f"{points} AS points")
 
 
-def _exact_cuts(metrics: DataFrame, rules: RuleBook, by: Sequence[str], pcts: Column) -> DataFrame:
-    values = positive_values(metrics, rules, by)
+def _exact_cuts(snapshot: Snapshot, rules: RuleBook, by: Sequence[str], pcts: Column) -> DataFrame:
+    values = positive_values(snapshot.rows, rules, by)
     return (
-        exact_percentiles(values, [*by, "metric_no"], "value", pcts, most_values=metrics.count())
+        exact_percentiles(values, [*by, "metric_no"], "value", pcts, most_values=snapshot.size)
         .select(*by, name_at(rules.cut_metrics, "metric_no").alias("metric"), *_CUT_NAMES)
         .withColumnsRenamed(_CUT_NAMES)
     )

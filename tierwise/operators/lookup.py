@@ -35,6 +35,8 @@ class Lookup:
         """Join ``rows`` to the table. ``how`` is inner, left, semi or anti."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
+        if rows.isStreaming:
+            return rows.join(self.table, self.on, how)
         return _salted_join(rows, self.table, self.on, how)
 
 
@@ -75,14 +77,16 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
     if measured["size"] <= BROADCAST_BYTES:
         hot_keys = F.broadcast(hot_keys)
 
-    def with_shard(side: DataFrame, shard: str) -> DataFrame:
+    def with_shards(side: DataFrame) -> DataFrame:
         marked = side.join(hot_keys, F.struct(*on) == F.col("hot_key"), "left")
-        return marked.withColumn("shard", F.expr(shard)).drop("hot_key", "shards")
-
-    # Even identical rows must part, so the salt is a row counter. Every shard of a key meets the
-    # same table rows, so the salt that a row draws has no bearing on the result.
-    salted = with_shard(
-        rows, "pmod(xxhash64(monotonically_increasing_id()), coalesce(shards, 1))"
+        return marked.drop("hot_key").fillna({"shards": 1})
+
+    # Even identical rows must part, so the salt is a row counter. Sorting first makes a task that
+    # runs again after a lost executor deal its rows to the same shards as before.
+    salted = (
+        with_shards(rows)
+        .sortWithinPartitions(F.xxhash64(*rows.columns))
+        .withColumn("shard", F.expr("pmod(xxhash64(monotonically_increasing_id()), shards)"))
     )
-    repeated = with_shard(table, "explode(sequence(0, coalesce(shards, 1) - 1))")
-    return salted.join(repeated, [*on, "shard"], how).drop("shard")
+    repeated = with_shards(table).withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+    return salted.join(repeated.drop("shards"), [*on, "shard"], how).drop("shard", "shards")

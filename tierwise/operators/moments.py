@@ -60,8 +60,9 @@ def pair_moments(
         _task_summary(list(columns), complete_only), _PARTIAL
     )
     pair = Window.partitionBy("group", "a", "b")
+    size = F.sum("n").over(pair)
     overall = {
-        f"all_{side}": F.try_divide(F.expr(f"sum(n * mean_{side})").over(pair), F.sum("n").over(pair))
+        f"all_{side}": F.try_divide(F.expr(f"sum(n * mean_{side})").over(pair), size)
         for side in "ab"
     }
     merged = (

@@ -111,5 +111,5 @@ def _store_cells(cells: DataFrame) -> tuple[DataFrame, dict[str, int]]:
 def _inside(values: DataFrame, cells: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     """The values that fall into the cells, each with its cell's range and the weight below it."""
     on = [*by, "cell"]
-    searched = cells.drop("weight", "value_count").withColumnRenamed("below", "skipped")
+    searched = cells.drop("weight", "value_count", "skipped").withColumnRenamed("below", "skipped")
     return Lookup(searched, on, size).join(values.select(*on, "value", "weight"))

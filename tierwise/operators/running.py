@@ -57,7 +57,8 @@ def _before(
         name: combine(aggregate(value).over(earlier_rows), F.col(carried[name]))
         for name, value in values.items()
     }
-    return lookup(blocks, carries, keys, "left").withColumns(totals).drop("block", *carried.values())
+    totalled = lookup(blocks, carries, keys, "left").withColumns(totals)
+    return totalled.drop("block", *carried.values())
 
 
 def _earlier(by: Sequence[str], order: Order):

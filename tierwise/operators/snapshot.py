@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,24 @@ from tierwise.functions.rule_columns import any_metric
 from tierwise.operators.bounded import collect_bounded
 from tierwise.operators.lookup import Lookup
 from tierwise.rules import RuleBook
+from tierwise.sources.scratch import checkpoint_measuring
 
 REQUIRED_COLUMNS = (*ACCOUNT_DAY, *MEASURES)
 SMALL_TABLE_ROWS = 500_000
+FEWEST_ROWS_PER_FILE = 50_000
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Profile ``rows`` with their metrics as doubles, their stored ``slices`` and their number.
+
+    They are scattered if the tasks that read them each hold only small pieces of their slices.
+    """
+
+    rows: DataFrame
+    slices: DataFrame
+    size: int
+    is_scattered: bool
 
 
 def check_columns(profiles: DataFrame) -> DataFrame:
@@ -72,16 +88,27 @@ def as_metrics(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
-def rankable(profiles: DataFrame, rules: RuleBook) -> DataFrame:
-    """The rows that belong to a slice, with their metrics as the ranking sees them.
+def rankable(profiles: DataFrame, rules: RuleBook) -> Snapshot:
+    """Make the rows that have a realm ready for ranking, in one light pass over realm and day.
 
-    A small table is often a single file and so a single task; its slices are dealt out to all cores.
-    A large one is never shuffled.
+    A small table is often a single file and so a single task; its slices are dealt out to all
+    cores. A large one is not shuffled.
     """
     rows = profiles.where("realm_code IS NOT NULL")
-    if rows.count() <= SMALL_TABLE_ROWS:
-        rows = rows.repartition(*SLICE)
-    return as_metrics(rows, rules)
+    census = (
+        rows.select(*SLICE, F.spark_partition_id().alias("task"))
+        .groupBy(*SLICE)
+        .agg(F.expr("count(*) AS size"), F.expr("approx_count_distinct(task, 0.2D) AS pieces"))
+    )
+    splits = F.expr("sum(pieces - 1)")
+    census, found = checkpoint_measuring(census, size=F.sum("size"), splits=splits)
+    is_small = found["size"] <= SMALL_TABLE_ROWS
+    return Snapshot(
+        rows=as_metrics(rows.repartition(*SLICE) if is_small else rows, rules),
+        slices=census.select(*SLICE),
+        size=found["size"],
+        is_scattered=not is_small and found["splits"] * FEWEST_ROWS_PER_FILE > found["size"],
+    )
 
 
 def has_nan_metric(rules: RuleBook) -> Column:

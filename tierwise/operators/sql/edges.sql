@@ -5,7 +5,8 @@ WITH sorted AS (
     FROM ${input}
     GROUP BY ALL
 ), cut AS (
-    SELECT *, [positives[(pct * len(positives) + 99) // 100] FOR pct IN cut_pcts] AS cuts FROM sorted
+    SELECT *, [positives[(pct * len(positives) + 99) // 100] FOR pct IN cut_pcts] AS cuts
+    FROM sorted
 )
 SELECT *, list_sort(list_distinct([e FOR e IN fixed_edges || cuts IF isfinite(e)])) AS edges
 FROM cut

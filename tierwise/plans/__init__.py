@@ -1,0 +1 @@
+"""The ranking and its variants, put together from the operators."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import SLICE
 from tierwise.operators.scorecard import Scorecard
-from tierwise.operators.snapshot import as_metrics, select_slices, slices_of, with_dt
+from tierwise.operators.snapshot import as_metrics, select_slices, with_dt
 from tierwise.operators.tiers import TierCuts
 from tierwise.plans.ranking import Ranking
 from tierwise.rules import RuleBook
@@ -20,7 +20,6 @@ _LADDERS = """
     realm_code string, day_id date, metric string, edges array<double>, points array<double>,
     dt string
 """
-_TIER_CUTS = "realm_code string, day_id date, scored_rows bigint, tier_cuts array<double>, dt string"
 
 
 class FrozenCuts:
@@ -44,29 +43,35 @@ class FrozenCuts:
 
 @dataclass(frozen=True)
 class CutStore:
-    """Two readable Parquet tables under one folder, ``ladders`` and ``tier_cuts``, by slice."""
+    """A readable Parquet table with one row per slice and metric: its ``edges`` and ``points``.
+
+    A slice with scores has a further row, named after the ranked score, with its tier cuts.
+    """
 
     spark: SparkSession
     folder: str
 
+    @property
+    def table(self) -> FolderTable:
+        """The table, partitioned by day and realm."""
+        return FolderTable(self.spark, self.folder)
+
     def save(self, ranking: Ranking) -> None:
         """Store the cuts behind a ranking, replacing those of the same slices."""
-        self._table("ladders").replace(with_dt(ranking.ladders))
-        every_slice = slices_of(ranking.ladders).join(ranking.tiers.table, list(SLICE), "left")
-        self._table("tier_cuts").replace(with_dt(every_slice))
+        score = F.lit(ranking.tiers.rules.ranked_score)
+        tier_cuts = ranking.tiers.table.select(*SLICE, score, "tier_cuts", F.lit(None))
+        # The rows are few but the files many, so all cores share the writing.
+        cores = self.spark.sparkContext.defaultParallelism
+        rows = with_dt(ranking.ladders.union(tier_cuts)).repartition(cores, *SLICE)
+        self.table.replace(rows, gather=False)
 
-    def ladders(self) -> DataFrame:
-        """Per slice and metric, the bin edges and the points of each bin."""
-        return self._table("ladders").read(_LADDERS)
-
-    def tier_cuts(self) -> DataFrame:
-        """Per slice, the score at which each tier begins; null if the slice had no score."""
-        return self._table("tier_cuts").read(_TIER_CUTS)
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        return self.table.read(_LADDERS)
 
     def load(self, day: date, rules: RuleBook) -> FrozenCuts:
         """The cuts fitted on ``day``. ``rules`` must be the ones they were fitted with."""
-        ladders, cuts = (select_slices(t, days=[day]) for t in (self.ladders(), self.tier_cuts()))
-        return FrozenCuts(ladders, cuts.where("tier_cuts IS NOT NULL"), rules)
-
-    def _table(self, name: str) -> FolderTable:
-        return FolderTable(self.spark, f"{self.folder}/{name}")
+        stored = select_slices(self.read(), days=[day])
+        is_score = F.col("metric") == rules.ranked_score
+        tier_cuts = stored.where(is_score).selectExpr(*SLICE, "edges AS tier_cuts")
+        return FrozenCuts(stored.where(~is_score), tier_cuts, rules)

@@ -12,7 +12,7 @@ from tierwise.operators.as_of import with_state_before
 from tierwise.operators.latest import latest
 from tierwise.operators.lookup import lookup
 from tierwise.operators.percentiles import exact_percentiles
-from tierwise.operators.snapshot import rankable
+from tierwise.operators.snapshot import as_metrics
 from tierwise.plans.ranking import score_profiles, with_tiers
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import stage
@@ -35,8 +35,8 @@ def fill_gaps(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     ``from_history``, ``from_median`` and ``unfilled`` count a row's gaps by outcome. Rows without
     a gap pass through without a shuffle.
     """
-    marked = rankable(profiles.withColumn("gaps", _gap_mask(rules)), rules)
-    marked = marked.select(*_RECORD, "loaded_at", *rules.metrics, "gaps")
+    in_realms = profiles.where("realm_code IS NOT NULL").withColumn("gaps", _gap_mask(rules))
+    marked = as_metrics(in_realms, rules).select(*_RECORD, "loaded_at", *rules.metrics, "gaps")
     metrics = marked.drop("gaps")
     gappy = stage(marked.where("gaps != 0"))
     needed = stage(_masked_values(gappy, rules).select(*ACCOUNT_DAY, "metric_no").distinct())
@@ -62,7 +62,7 @@ def fill_gaps(profiles: DataFrame, rules: RuleBook) -> DataFrame:
         "bit_count(gaps & ~in_history & ~has_median) AS unfilled",
     )
     whole = marked.where("gaps = 0").withColumns(dict.fromkeys(_OUTCOMES, F.lit(0)))
-    return filled.unionByName(whole.select(filled.columns))
+    return stage(filled).unionByName(whole.select(filled.columns))
 
 
 def _gap_mask(rules: RuleBook) -> Column:

@@ -16,6 +16,7 @@ from tierwise.columns import (
     bin_column,
     points_column,
 )
+from tierwise.errors import RuleError
 from tierwise.operators.ladders import fit_ladders
 from tierwise.operators.latest import latest
 from tierwise.operators.scorecard import Scorecard
@@ -23,6 +24,7 @@ from tierwise.operators.snapshot import on_newest_day, rankable
 from tierwise.operators.tiers import TierCuts
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import checkpoint, stage
+from tierwise.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class Accuracy:
 
     def __post_init__(self) -> None:
         if not (0 <= self.metric_error < 1 and 0 <= self.tier_error < 1):
-            raise ValueError("allowed errors must be at least 0 and below 1")
+            raise RuleError("allowed errors must be at least 0 and below 1")
 
 
 EXACT = Accuracy()
@@ -48,21 +50,29 @@ class Ranking:
     rows: DataFrame
     ladders: DataFrame
     tiers: TierCuts
+    is_scattered: bool
+
+    def publish(self, target: Table) -> DataFrame:
+        """Replace the ranked slices in the target, and return the whole target.
+
+        The rows are shuffled only if writing them where they are would make many small files.
+        """
+        return target.replace(self.rows, gather=self.is_scattered)
 
 
 def rank_profiles(profiles: DataFrame, rules: RuleBook, accuracy: Accuracy = EXACT) -> Ranking:
     """Rank each slice on its own, giving every bin, all points, the scores and the tier.
 
-    Rows without a realm are left out and repeated rows count. The profile rows are never shuffled.
-    Only the score is stored for finding the tier cuts, since scoring a row again costs less than
-    writing all its bins and points twice.
+    Rows without a realm are left out and repeated rows count. Only the score is stored for finding
+    the tier cuts, since scoring a row again costs less than writing all its bins and points twice.
     """
-    metrics = rankable(profiles, rules)
-    ladders = checkpoint(fit_ladders(metrics, rules, accuracy.metric_error))
-    scored = Scorecard(ladders, rules).score(metrics)
+    snapshot = rankable(profiles, rules)
+    ladders = checkpoint(fit_ladders(snapshot, rules, accuracy.metric_error))
+    scored = Scorecard(ladders, rules).score(snapshot.rows)
     scores = stage(scored.select(*SLICE, rules.ranked_score))
     tiers = TierCuts.fit(scores, rules, error=accuracy.tier_error)
-    return Ranking(published_layout(tiers.classify(scored), rules), ladders, tiers)
+    rows = published_layout(tiers.classify(scored), rules)
+    return Ranking(rows, ladders, tiers, snapshot.is_scattered)
 
 
 def published_layout(ranked: DataFrame, rules: RuleBook) -> DataFrame:
@@ -81,8 +91,8 @@ def published_layout(ranked: DataFrame, rules: RuleBook) -> DataFrame:
 
 def score_profiles(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     """The rows that have a realm, with bins, points and scores from exact cuts, but no tier."""
-    metrics = rankable(profiles, rules)
-    return Scorecard(fit_ladders(metrics, rules), rules).score(metrics)
+    snapshot = rankable(profiles, rules)
+    return Scorecard(fit_ladders(snapshot, rules), rules).score(snapshot.rows)
 
 
 def with_tiers(scored: DataFrame, rules: RuleBook) -> DataFrame:

@@ -1,19 +1,14 @@
-"""Other ways to rank the same profiles: across realms, and with weights spread over what is known."""
+"""Other ways to rank the profiles: across realms, and with weights spread over what is known."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tierwise.columns import (
-    ACCOUNT_DAY,
-    OVERALL_SCORE,
-    bin_column,
-    points_column,
-)
+from tierwise.columns import ACCOUNT_DAY, OVERALL_SCORE, bin_column, points_column
 from tierwise.functions.formulas import double_literal, weighted_sum
-from tierwise.operators.ladders import build_ladders, fit_pooled_cuts
+from tierwise.operators.ladders import build_ladders, fit_ladders, fit_pooled_cuts
 from tierwise.operators.scorecard import Scorecard
-from tierwise.operators.snapshot import rankable, slices_of
+from tierwise.operators.snapshot import rankable
 from tierwise.operators.tiers import TierCuts
 from tierwise.plans.ranking import score_profiles, with_tiers
 from tierwise.rules import RuleBook
@@ -27,10 +22,12 @@ def rank_across_realms(profiles: DataFrame, rules: RuleBook) -> DataFrame:
 
     A row still follows its own realm's rules; only the percentiles come from the whole day.
     """
-    metrics = rankable(profiles, rules)
-    pooled = build_ladders(slices_of(metrics), fit_pooled_cuts(metrics, rules), rules)
-    in_realm = score_profiles(profiles, rules).selectExpr(
-        *_RECORD, *rules.metrics, f"{OVERALL_SCORE} AS realm_score"
+    snapshot = rankable(profiles, rules)
+    pooled = build_ladders(snapshot.slices, fit_pooled_cuts(snapshot, rules), rules)
+    in_realm = (
+        Scorecard(fit_ladders(snapshot, rules), rules)
+        .score(snapshot.rows)
+        .selectExpr(*_RECORD, *rules.metrics, f"{OVERALL_SCORE} AS realm_score")
     )
     scores = stage(
         Scorecard(pooled, rules)

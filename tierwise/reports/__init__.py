@@ -1,0 +1 @@
+"""Read-only reports on the profiles, the ranking and the support desk."""

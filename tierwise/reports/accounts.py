@@ -81,7 +81,7 @@ def account_positions(profiles: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def account_best_tier(all_standings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each account's best standing per day over all its realms, beside its class in its home realm."""
+    """Each account's best standing per day over all realms, beside its class in its home realm."""
     homes = accounts.selectExpr("spa_key", "realm_code AS home_realm")
     best_first = f"struct({OVERALL_SCORE} IS NULL, -cs_class, -{OVERALL_SCORE}, realm_code)"
     best = f"struct(realm_code best_realm, priority_class best_class, {OVERALL_SCORE} best_score)"
@@ -100,11 +100,12 @@ def account_best_tier(all_standings: DataFrame, accounts: DataFrame) -> DataFram
 def lapsing_top_accounts(
     profiles: DataFrame, rules: RuleBook, lowest_top_tier: str, idle_days: int
 ) -> DataFrame:
-    """Accounts that held a top tier in the week before, and have not logged in for ``idle_days``."""
+    """Accounts that held a top tier in the week before and have been away for ``idle_days``."""
     as_loaded = "struct(days_since_last_login, purchased_total_amt) AS own"
-    top = F.struct(F.col("day_id").alias("last_top_day"), F.col("priority_class").alias("last_top_class"))
+    top = F.expr("struct(day_id AS last_top_day, priority_class AS last_top_class)")
     is_top = F.col("cs_class") >= rules.labels.index(lowest_top_tier)
-    week_before = Window.partitionBy(*ACCOUNT).orderBy(F.unix_date("day_id")).rangeBetween(-WEEK_DAYS, -1)
+    in_time = Window.partitionBy(*ACCOUNT).orderBy(F.unix_date("day_id"))
+    week_before = in_time.rangeBetween(-WEEK_DAYS, -1)
     return (
         standings(profiles.selectExpr("*", as_loaded), rules, keep=["own"])
         .withColumn("top", F.max(F.when(is_top, top)).over(week_before))

@@ -34,7 +34,7 @@ def tier_backtest(
 
 
 def score_auc(profiles: DataFrame, purchases: DataFrame, rules: RuleBook, last: date) -> DataFrame:
-    """Per slice through ``last`` and score, how well it separates next week's payers from the rest."""
+    """Per slice through ``last`` and score, how well it picks out next week's payers."""
     followed = with_outcomes(
         standings(profiles.where(F.col("day_id") <= F.lit(last)), rules, keep=GROUP_SCORES),
         next_week_spending(purchases, None, last),

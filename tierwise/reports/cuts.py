@@ -10,7 +10,7 @@ from tierwise.functions.literals import name_at
 from tierwise.functions.rule_columns import rule_in_force
 from tierwise.operators.ladders import CUT_KEY, fit_cuts, fit_ladders, wanted_cuts
 from tierwise.operators.scorecard import per_metric
-from tierwise.operators.snapshot import rankable, slices_of
+from tierwise.operators.snapshot import rankable
 from tierwise.plans.ranking import score_profiles
 from tierwise.rules import OFF, RuleBook
 
@@ -19,8 +19,8 @@ NO_BIN = -1
 
 def metric_cuts(profiles: DataFrame, rules: RuleBook, error: float = 0.0) -> DataFrame:
     """Every cut that the rules ask for, with the number of positive values behind it."""
-    metrics = rankable(profiles, rules)
-    return complete_cuts(slices_of(metrics), fit_cuts(metrics, rules, error), rules)
+    snapshot = rankable(profiles, rules)
+    return complete_cuts(snapshot.slices, fit_cuts(snapshot, rules, error), rules)
 
 
 def complete_cuts(slices: DataFrame, cuts: DataFrame, rules: RuleBook) -> DataFrame:
@@ -30,7 +30,7 @@ def complete_cuts(slices: DataFrame, cuts: DataFrame, rules: RuleBook) -> DataFr
 
 
 def metric_edges(profiles: DataFrame, rules: RuleBook) -> DataFrame:
-    """The edges in force per slice and metric, how many equal cuts cost, and what the top bin earns."""
+    """The edges per slice and metric, how many equal cuts cost, and what the top bin earns."""
     return (
         fit_ladders(rankable(profiles, rules), rules)
         .withColumn("rule", rule_in_force(rules))

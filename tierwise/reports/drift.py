@@ -18,14 +18,14 @@ from tierwise.sources.scratch import checkpoint, stage
 
 
 def metric_drift(profiles: DataFrame, rules: RuleBook) -> DataFrame:
-    """Each metric's population stability index against the realm's first day, under that day's edges.
+    """Each metric's population stability index against its realm's first day and that day's edges.
 
     Missing values form a cell of their own. Half a row is added to every cell, so none is empty.
     """
-    metrics = rankable(profiles, rules)
-    first_days = metrics.groupBy("realm_code").agg(F.min("day_id").alias("day_id"))
-    ladders = checkpoint(fit_ladders(within_slices(metrics, first_days), rules))
-    binned = Scorecard(ladders, rules, ["realm_code"]).with_points(metrics)
+    snapshot = rankable(profiles, rules)
+    first_days = snapshot.slices.groupBy("realm_code").agg(F.min("day_id").alias("day_id"))
+    ladders = checkpoint(fit_ladders(rankable(within_slices(profiles, first_days), rules), rules))
+    binned = Scorecard(ladders, rules, ["realm_code"]).with_points(snapshot.rows)
     histograms = (
         count_bins(binned, rules)
         .groupBy(*SLICE, "metric")
@@ -34,7 +34,7 @@ def metric_drift(profiles: DataFrame, rules: RuleBook) -> DataFrame:
             F.expr("sum(row_count) AS slice_rows"),
         )
     )
-    bases = ladders.selectExpr("realm_code", "metric", "day_id AS base_day", "size(edges) AS top_bin")
+    bases = ladders.selectExpr("realm_code", "metric", "day_id base_day", "size(edges) top_bin")
     shares = f"""
         transform(sequence({NO_BIN}, top_bin),
             bin -> (coalesce(cells[bin], 0) + 0.5D) / (slice_rows + 0.5D * (top_bin + 2)))"""
@@ -52,7 +52,7 @@ def metric_drift(profiles: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def score_shift(profiles: DataFrame, rules: RuleBook) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance between each slice's scores and its realm's last ones."""
+    """The exact Kolmogorov-Smirnov distance from each slice's scores to its realm's last ones."""
     stored = stage(score_profiles(profiles, rules).groupBy(*SLICE, OVERALL_SCORE).count())
     counts = stored.where(F.isnotnull(OVERALL_SCORE))
     in_time = Window.partitionBy("realm_code").orderBy("day_id")

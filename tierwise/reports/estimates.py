@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from tierwise.columns import OVERALL_SCORE, SLICE
 from tierwise.functions.clock import week_from
 from tierwise.functions.literals import constant
-from tierwise.operators.ladders import CUT_KEY, cuts_from_sketches, positive_values, sketch_metrics
+from tierwise.operators.ladders import (
+    CUT_KEY,
+    cuts_from_sketches,
+    fit_cuts,
+    positive_values,
+    sketch_metrics,
+)
 from tierwise.operators.lookup import lookup
 from tierwise.operators.sketches import merge_sketches
 from tierwise.operators.snapshot import rankable, slices_of, with_dt
 from tierwise.operators.tiers import TierCuts, per_tier
 from tierwise.plans.ranking import score_profiles
-from tierwise.reports.cuts import complete_cuts, metric_cuts
+from tierwise.reports.cuts import complete_cuts
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import checkpoint, stage
 from tierwise.sources.tables import FolderTable
@@ -27,7 +33,9 @@ def approx_metric_cuts(profiles: DataFrame, rules: RuleBook, error: float) -> Da
     """Sketched metric cuts, each with ``rank_error``: by how many places it misses its target."""
     by = [*SLICE, "metric_no"]
     metric_no = F.array_position(constant(rules.cut_metrics, "array<string>"), F.col("metric")) - 1
-    cuts = checkpoint(metric_cuts(profiles, rules, error).withColumn("metric_no", metric_no))
+    snapshot = rankable(profiles, rules)
+    sketched = complete_cuts(snapshot.slices, fit_cuts(snapshot, rules, error), rules)
+    cuts = checkpoint(sketched.withColumn("metric_no", metric_no))
     probes = cuts.groupBy(*by).agg(F.sort_array(F.collect_set("cut_value")).alias("probes"))
 
     places = range(max(len(rule.cut_pcts) for rule in rules.metric_rules))
@@ -36,11 +44,11 @@ def approx_metric_cuts(profiles: DataFrame, rules: RuleBook, error: float) -> Da
         return f"array({', '.join(f'count_if(value {relation} get(probes, {i}))' for i in places)})"
 
     ranks = (
-        lookup(positive_values(rankable(profiles, rules), rules), probes, by)
+        lookup(positive_values(snapshot.rows, rules), probes, by)
         .groupBy(*by)
         .agg(F.expr(f"{counts('<')} AS below"), F.expr(f"{counts('<=')} AS through"))
         .join(probes, by)
-        .selectExpr(*by, "inline(arrays_zip(probes, below, through)) AS (cut_value, below, through)")
+        .selectExpr(*by, "inline(arrays_zip(probes, below, through)) (cut_value, below, through)")
     )
     target = "(cut_pct * positive_rows + 99) DIV 100"
     miss = f"greatest(below + 1 - {target}, {target} - through, 0)"
@@ -53,7 +61,7 @@ def approx_tier_cuts(profiles: DataFrame, rules: RuleBook, error: float) -> Data
     """Sketched tier cuts beside the exact ones, with the rows that lie between the two."""
     scores = stage(score_profiles(profiles, rules).select(*SLICE, OVERALL_SCORE))
     exact = TierCuts.fit(scores, rules).table.selectExpr(*SLICE, "tier_cuts AS exact")
-    sketched = TierCuts.fit(scores, rules, error=error).table.selectExpr(*SLICE, "tier_cuts AS approx")
+    sketched = TierCuts.fit(scores, rules, error=error).table.selectExpr(*SLICE, "tier_cuts approx")
     cuts = exact.join(sketched, list(SLICE))
     misplaced = ", ".join(
         f"count_if(({OVERALL_SCORE} >= exact[{i}]) != ({OVERALL_SCORE} >= approx[{i}]))"
@@ -62,7 +70,7 @@ def approx_tier_cuts(profiles: DataFrame, rules: RuleBook, error: float) -> Data
     counted = (
         lookup(scores, cuts, SLICE, "left")
         .groupBy(*SLICE)
-        .agg(F.count(OVERALL_SCORE).alias("scored_rows"), F.expr(f"array({misplaced}) AS misplaced"))
+        .agg(F.count(OVERALL_SCORE).alias("scored_rows"), F.expr(f"array({misplaced}) misplaced"))
     )
     return per_tier(counted.join(cuts, list(SLICE), "left"), rules).selectExpr(
         *SLICE,
@@ -82,9 +90,9 @@ def store_daily_sketches(
     Earlier days are neither read nor changed. A slice without any positive value is noted by a row
     without a sketch. Returns the whole table.
     """
-    metrics = rankable(profiles, rules)
-    sketches = slices_of(metrics).join(sketch_metrics(metrics, rules, error), list(SLICE), "left")
-    return table.replace(with_dt(sketches))
+    snapshot = rankable(profiles, rules)
+    sketches = sketch_metrics(snapshot.rows, rules, error)
+    return table.replace(with_dt(snapshot.slices.join(sketches, list(SLICE), "left")))
 
 
 def week_cuts(daily_sketches: DataFrame, rules: RuleBook, error: float) -> DataFrame:

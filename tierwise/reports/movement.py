@@ -118,7 +118,7 @@ def tier_grace_period(standings: DataFrame, rules: RuleBook, patience: int) -> D
     """The class to serve: promoted at once, demoted only after ``patience`` lower days in a row."""
     before = "try_element_at(served, -1)"
     holds = f"day.earned < {before}.level AND {before}.low_streak + 1 < {int(patience)}"
-    no_days = "CAST(array() AS ARRAY<STRUCT<day_id: DATE, earned: INT, level: INT, low_streak: INT>>)"
+    no_days = "CAST(array() AS ARRAY<STRUCT<day_id DATE, earned INT, level INT, low_streak INT>>)"
     served = f"""
         aggregate(days, {no_days}, (served, day) -> array_append(served, struct(
             day.day_id AS day_id,
@@ -144,12 +144,13 @@ def tier_change_causes(profiles: DataFrame, rules: RuleBook) -> DataFrame:
 
     Every row is scored twice in one pass: by its own day's cuts, and by those of the day before.
     """
-    metrics = rankable(profiles, rules)
-    ladders = checkpoint(fit_ladders(metrics, rules))
+    snapshot = rankable(profiles, rules)
+    ladders = checkpoint(fit_ladders(snapshot, rules))
     record = [*ACCOUNT_DAY, *LOAD_ORDER]
-    held = Scorecard(_a_day_later(ladders), rules).score(metrics)
+    held = Scorecard(_a_day_later(ladders), rules).score(snapshot.rows)
     held = held.selectExpr(*record, *rules.metrics, f"{OVERALL_SCORE} AS held_score")
-    scores = stage(Scorecard(ladders, rules).score(held).select(*record, "held_score", OVERALL_SCORE))
+    both = Scorecard(ladders, rules).score(held)
+    scores = stage(both.select(*record, "held_score", OVERALL_SCORE))
 
     tiers = TierCuts.fit(scores, rules)
     changed = (

@@ -52,7 +52,7 @@ def profile_consistency(profiles: DataFrame) -> DataFrame:
 
 
 def metric_health(profiles: DataFrame) -> DataFrame:
-    """Per slice and metric, how many values are positive and so feed the cuts, and what the rest are."""
+    """Per slice and metric, how many values are positive and feed the cuts, and what others are."""
     kinds = {
         "null": "value IS NULL",
         "nan": "isnan(value)",
@@ -78,7 +78,7 @@ def metric_health(profiles: DataFrame) -> DataFrame:
 
 
 def snapshot_calendar(profiles: DataFrame) -> DataFrame:
-    """Every realm on every day of the table's span, showing missing and late days and the newest."""
+    """Every realm on every day of the table's span, showing missing, late and newest days."""
     in_realms = profiles.where("realm_code IS NOT NULL")
     first, last = in_realms.agg(F.min("day_id"), F.max("day_id")).first()
     loads = in_realms.groupBy(*SLICE).agg(
@@ -104,11 +104,12 @@ def newest_days(profiles: DataFrame) -> DataFrame:
 
 
 def lifetime_total_drops(profiles: DataFrame) -> DataFrame:
-    """Every fall of a lifetime total from the account's last known value, a sign of upstream faults."""
+    """Every fall of a lifetime total from the account's last known value: an upstream fault."""
     totals = profiles.where("realm_code IS NOT NULL").selectExpr(
         *ACCOUNT_DAY, *LOAD_ORDER, *(f"CAST({name} AS DECIMAL(18,2))" for name in LIFETIME_TOTALS)
     )
-    earlier = Window.partitionBy(*ACCOUNT).orderBy("day_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy(*ACCOUNT).orderBy("day_id")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
 
     def step(name: str):
         known_on = F.when(F.isnotnull(name), F.col("day_id"))

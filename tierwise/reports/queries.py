@@ -203,7 +203,9 @@ def ticket_priority(spark: SparkSession, folder: str) -> DataFrame:
     return tickets.ticket_priority(data.tickets, _standings(data))
 
 
-def ticket_queue(spark: SparkSession, folder: str, at: datetime = datetime(2017, 10, 4)) -> DataFrame:
+def ticket_queue(
+    spark: SparkSession, folder: str, at: datetime = datetime(2017, 10, 4)
+) -> DataFrame:
     """Order each realm's open tickets: highest tier first, then longest wait."""
     data = Warehouse(spark, folder)
     return tickets.ticket_queue(data.tickets, _standings(data), data.rules, at)
@@ -250,7 +252,8 @@ def approx_week_cuts(
     table = FolderTable(spark, work_folder(spark, "sketches"), ("dt",))
     is_newest = F.col("day_id") == F.lit(newest_day(data.profiles))
     estimates.store_daily_sketches(data.profiles.where(~is_newest), table, data.rules, error)
-    stored = estimates.store_daily_sketches(data.profiles.where(is_newest), table, data.rules, error)
+    newest = data.profiles.where(is_newest)
+    stored = estimates.store_daily_sketches(newest, table, data.rules, error)
     return estimates.week_cuts(stored, data.rules, error)
 
 

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.columns import (
-    ACCOUNT_DAY,
-    LOAD_ORDER,
-    OVERALL_SCORE,
-    SCORES,
-    SLICE,
-    points_column,
-)
+from tierwise.columns import ACCOUNT_DAY, LOAD_ORDER, OVERALL_SCORE, SCORES, SLICE, points_column
 from tierwise.functions.literals import constant, name_at
 from tierwise.operators.ladders import fit_ladders
 from tierwise.operators.latest import latest
@@ -30,9 +23,10 @@ WORKLOAD_MEASURES = ("tickets_7d", "purchased_30d_amt")
 
 def score_breakdown(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     """Explain each account's newest score: every metric's value, bin, points and contribution."""
-    metrics = rankable(on_newest_day(profiles), rules)
-    standing = latest(metrics.select(*ACCOUNT_DAY, *LOAD_ORDER, *rules.metrics), ACCOUNT_DAY, LOAD_ORDER)
-    binned = Scorecard(fit_ladders(metrics, rules), rules).with_points(standing)
+    snapshot = rankable(on_newest_day(profiles), rules)
+    records = snapshot.rows.select(*ACCOUNT_DAY, *LOAD_ORDER, *rules.metrics)
+    standing = latest(records, ACCOUNT_DAY, LOAD_ORDER)
+    binned = Scorecard(fit_ladders(snapshot, rules), rules).with_points(standing)
     terms = rules.weighted_metrics
     weights = constant([rules.overall_weight(metric) for metric in terms], "array<double>")
     return per_metric(binned, ACCOUNT_DAY, terms).select(
@@ -58,8 +52,15 @@ def score_summary(profiles: DataFrame, rules: RuleBook) -> DataFrame:
         F.avg("score").alias("mean_score"),
         F.max("score").alias("max_score"),
     )
-    return levels.join(exact_percentiles(scores, by, "score", [50]), by, "left").selectExpr(
-        *by, "scored_rows", "null_rows", "min_score", "value median_score", "mean_score", "max_score"
+    medians = exact_percentiles(scores, by, "score", [50], most_values=stored.count())
+    return levels.join(medians, by, "left").selectExpr(
+        *by,
+        "scored_rows",
+        "null_rows",
+        "min_score",
+        "value AS median_score",
+        "mean_score",
+        "max_score",
     )
 
 
@@ -83,7 +84,8 @@ def weighted_tier_cuts(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     scored = score_profiles(profiles.selectExpr("*", f"struct({exact}) AS workload"), rules)
     stored = stage(scored.select(*SLICE, OVERALL_SCORE, "workload.*"))
     weighted = stored.unpivot([*SLICE, OVERALL_SCORE], list(WORKLOAD_MEASURES), "basis", "load")
-    cuts = exact_percentiles(weighted.where("load > 0"), by, OVERALL_SCORE, rules.tier_pcts, "load")
+    counted = weighted.where("load > 0")
+    cuts = exact_percentiles(counted, by, OVERALL_SCORE, rules.tier_pcts, "load", stored.count())
     return (
         per_tier(weighted.select(*by).distinct(), rules)
         .withColumn("pct", F.get(F.lit(list(rules.tier_pcts)), "tier_no"))

@@ -8,7 +8,8 @@ WITH scored AS (
 ), gaps AS (
     SELECT p.*, sum((s.day_id = p.day_id)::INT) OVER rising / scored_rows
               - sum((s.day_id = previous_day)::INT) OVER rising / previous_rows AS gap
-    FROM pairs p JOIN scored s ON s.realm_code = p.realm_code AND s.day_id IN (p.day_id, previous_day)
+    FROM pairs p
+    JOIN scored s ON s.realm_code = p.realm_code AND s.day_id IN (p.day_id, previous_day)
     WHERE previous_day IS NOT NULL
     WINDOW rising AS (PARTITION BY p.realm_code, p.day_id ORDER BY score_overall)
 )

@@ -5,7 +5,8 @@ WITH loads AS (
     FROM ${ranking}
 ), running AS (
     SELECT *, sum(weight) OVER (PARTITION BY realm_code, day_id, basis) AS total,
-           sum(weight) OVER (PARTITION BY realm_code, day_id, basis ORDER BY score_overall) AS so_far
+           sum(weight) OVER (PARTITION BY realm_code, day_id, basis ORDER BY score_overall)
+               AS so_far
     FROM loads WHERE score_overall IS NOT NULL AND weight > 0
 )
 SELECT realm_code, day_id, basis, priority_class,

@@ -28,7 +28,8 @@ def with_priority(tickets: DataFrame, standings: DataFrame, day: Column | None =
     the class is the lowest.
     """
     known = standings.select(*ACCOUNT_DAY, OVERALL_SCORE, "priority_class")
-    classed = with_state_before(tickets, F.to_date("opened_at") if day is None else day, known, ACCOUNT)
+    day = F.to_date("opened_at") if day is None else day
+    classed = with_state_before(tickets, day, known, ACCOUNT)
     return classed.withColumnRenamed("state_day", "tier_day").fillna({"priority_class": NO_STATUS})
 
 
@@ -38,11 +39,14 @@ def ticket_priority(tickets: DataFrame, standings: DataFrame) -> DataFrame:
     return classed.select(*_TICKET, "tier_day", OVERALL_SCORE, "priority_class")
 
 
-def ticket_queue(tickets: DataFrame, standings: DataFrame, rules: RuleBook, at: datetime) -> DataFrame:
+def ticket_queue(
+    tickets: DataFrame, standings: DataFrame, rules: RuleBook, at: datetime
+) -> DataFrame:
     """Each realm's open tickets at a moment, numbered by current tier and then by longest wait."""
     now = moment(at)
     is_open = (F.col("opened_at") < now) & (F.isnull("closed_at") | (F.col("closed_at") > now))
-    waiting = with_priority(tickets.where(is_open).select(*_TICKET).distinct(), standings, F.to_date(now))
+    open_tickets = tickets.where(is_open).select(*_TICKET).distinct()
+    waiting = with_priority(open_tickets, standings, F.to_date(now))
     leveled = waiting.withColumn("level", class_number(rules, "priority_class"))
     order = [F.desc("level"), "opened_at", "ticket_id"]
     return sum_before(leveled, ["realm_code"], order, ahead=F.lit(1)).select(
@@ -67,7 +71,7 @@ def reply_times_by_tier(tickets: DataFrame, standings: DataFrame) -> DataFrame:
         F.avg("wait").alias("mean_wait"),
     )
     percentiles = (
-        exact_percentiles(waits, _DESK, "wait", [50, 90])
+        exact_percentiles(waits, _DESK, "wait", [50, 90], most_values=waits.count())
         .groupBy(*_DESK)
         .agg(F.min("value").alias("median_wait"), F.max("value").alias("p90_wait"))
     )
@@ -98,6 +102,7 @@ def ticket_backlog_by_tier(
                  ceil(greatest(opened, closed)), 0, -1) AS (hour, arrivals, change)"""
     totals = [F.sum("arrivals").alias("arrivals"), F.sum("change").alias("change")]
     eventful = checkpoint(spans.selectExpr(*_DESK, events).groupBy(*_DESK, "hour").agg(*totals))
+    so_far = Window.partitionBy(*_DESK).orderBy("hour")
     every_hour = (
         eventful.select(*_DESK)
         .distinct()
@@ -107,7 +112,7 @@ def ticket_backlog_by_tier(
         eventful.unionByName(every_hour)
         .groupBy(*_DESK, "hour")
         .agg(*totals)
-        .withColumn("open_tickets", F.sum("change").over(Window.partitionBy(*_DESK).orderBy("hour")))
+        .withColumn("open_tickets", F.sum("change").over(so_far))
         .where(F.col("hour").between(0, last))
         .select(
             *_DESK,

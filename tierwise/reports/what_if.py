@@ -61,18 +61,18 @@ def weight_sensitivity(profiles: DataFrame, rules: RuleBook, factors: Sequence[i
 def rule_change_impact(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     """Per realm, the moves between classes that each of two repairs to the rules would cause.
 
-    ``fitted_divisors`` lets divisors follow the edges that equal cuts leave. ``login_recency`` stops
+    ``fitted_divisors`` lets divisors follow the edges that remain. ``login_recency`` stops
     rewarding a long absence from the game. Both keep the edges and change only the points.
     """
-    metrics = rankable(profiles, rules)
-    ladders = checkpoint(fit_ladders(metrics, rules))
+    snapshot = rankable(profiles, rules)
+    ladders = checkpoint(fit_ladders(snapshot, rules))
     recency_rules = rules.with_points_rule("days_since_last_login", RECENCY)
     scenarios = {
         "fitted_divisors": price_ladders(ladders, rules, fitted_divisors=True),
         "login_recency": price_ladders(ladders, recency_rules),
     }
 
-    rows = metrics.select(*SLICE, *rules.metrics)
+    rows = snapshot.rows.select(*SLICE, *rules.metrics)
     for name, priced in {"current": ladders, **scenarios}.items():
         scored = Scorecard(priced, rules).score(rows)
         rows = scored.selectExpr(*rows.columns, f"{OVERALL_SCORE} AS {name}")

@@ -1,0 +1 @@
+"""Reading and writing tables, the text feed and intermediate results."""

@@ -9,7 +9,9 @@ from tierwise.operators.bounded import collect_bounded
 from tierwise.rules import MetricRule, RuleBook, Tier
 
 
-def read_rules(metric_rules: DataFrame, score_weights: DataFrame, tier_rules: DataFrame) -> RuleBook:
+def read_rules(
+    metric_rules: DataFrame, score_weights: DataFrame, tier_rules: DataFrame
+) -> RuleBook:
     """Build the rule book, raising ``RuleError`` if a row names an unknown metric or score."""
     return RuleBook(_metric_rules(metric_rules), _weights(score_weights), _tiers(tier_rules))
 

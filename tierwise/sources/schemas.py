@@ -46,3 +46,7 @@ METRIC_RULES = """
 SCORE_WEIGHTS = "term string, score_name string, term_no int, weight double"
 
 TIER_RULES = "priority_class string, cs_class bigint, cut_pct int"
+
+STANDINGS = """
+    spa_key bigint, realm_code string, day_id date, score_overall double, priority_class string
+"""

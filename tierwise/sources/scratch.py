@@ -28,7 +28,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_measuring(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Checkpoint the rows and, in the same pass, compute aggregates of them; 0 if there are none."""
+    """Checkpoint the rows and, in the same pass, aggregate them; 0 if there are none."""
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *(c.alias(name) for name, c in figures.items())))
     return stored, {name: value or 0 for name, value in observation.get.items()}

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,17 +41,21 @@ class FolderTable:
                     for f in self.spark.read.parquet(self.path).schema
                 ]
             )
-        elif isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
+        schema = _as_struct(schema)
         paths = [self.path] if files.exists(self.spark, self.path) else []
         rows = self.spark.read.schema(schema).parquet(*paths)
         return restore_blanks(rows, self.partition_by).select(schema.names)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the partitions that ``rows`` fall into, and return the whole table."""
+    def replace(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Replace the partitions that ``rows`` fall into, and return the whole table.
+
+        Without ``gather``, every task writes its rows where they are, which saves a shuffle.
+        """
         if not self.partition_by:
             raise TableError(f"{self.path} has no partitions to replace")
-        writer = clustered(rows, self.partition_by).write.partitionBy(*self.partition_by)
+        if gather:
+            rows = clustered(rows, self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         return self.read(rows.schema)
 
@@ -78,19 +83,22 @@ class CatalogTable:
         stated = [row.data_type for row in details if row.col_name == "Location"]
         if stated:
             return [files.qualified(self.spark, stated[-1])]
-        return [uri.replace(":///", ":/") for uri in self.spark.table(self.name).inputFiles()]
+        uris = self.spark.table(self.name).inputFiles()
+        return [unquote(uri).replace(":///", ":/") for uri in uris]
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The table's rows, with the columns of ``schema`` in its order if one is given."""
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The table's rows as they are now, with the columns of ``schema`` if one is given."""
+        self.spark.catalog.refreshTable(self.name)
         rows = restore_blanks(self.spark.table(self.name), self.partition_by)
-        return rows.select(schema.names) if schema else rows
+        return rows.select(_as_struct(schema).names) if schema else rows
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the partitions that ``rows`` fall into, and return the whole table."""
+    def replace(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Replace the partitions that ``rows`` fall into, as ``FolderTable`` does."""
         columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        location = "LOCATION :path" if self.path else ""
         self._sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet "
-            f"PARTITIONED BY ({', '.join(self.partition_by)}) {'LOCATION :path' if self.path else ''}",
+            f"PARTITIONED BY ({', '.join(self.partition_by)}) {location}",
             path=self.path,
         )
         stored = self.spark.catalog.listColumns(self.name)
@@ -98,9 +106,10 @@ class CatalogTable:
             raise TableError(f"{self.name} is not partitioned by {', '.join(self.partition_by)}")
         if {column.name for column in stored} != set(rows.columns):
             raise TableError(f"{self.name} has other columns than the rows to be written")
-        in_table_order = clustered(rows, self.partition_by).select([c.name for c in stored])
+        if gather:
+            rows = clustered(rows, self.partition_by)
         with _dynamic_overwrite(rows.sparkSession):
-            in_table_order.write.insertInto(self.name, overwrite=True)
+            rows.select([c.name for c in stored]).write.insertInto(self.name, overwrite=True)
         return self.read(rows.schema)
 
     def withdraw(self, partitions: Iterable[Sequence[str]]) -> None:
@@ -149,7 +158,11 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def restore_blanks(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Undo Spark's reading of an empty partition value as null."""
     texts = [name for name, kind in rows.dtypes if name in partition_by and kind == "string"]
-    return rows.withColumns({name: F.expr(f"coalesce({name}, '')") for name in texts if name != "dt"})
+    return rows.withColumns({c: F.expr(f"coalesce({c}, '')") for c in texts if c != "dt"})
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 @contextmanager

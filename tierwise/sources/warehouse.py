@@ -11,6 +11,7 @@ from tierwise.rules import RuleBook
 from tierwise.sources import schemas
 from tierwise.sources.rule_tables import read_rules
 from tierwise.sources.tables import FolderTable
+from tierwise.standard_rules import STANDARD_RULES
 
 
 @dataclass(frozen=True)
@@ -77,3 +78,8 @@ class Warehouse:
     def tickets(self) -> DataFrame:
         """The support ticket log."""
         return self.table("support_tickets", schemas.TICKETS)
+
+
+def rules_from(spark: SparkSession, folder: str | None) -> RuleBook:
+    """The rules in a folder's three rule tables, or the standard rules if no folder is given."""
+    return Warehouse(spark, folder).rules if folder else STANDARD_RULES

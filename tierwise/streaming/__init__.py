@@ -1,0 +1 @@
+"""Structured Streaming jobs on files that land in a folder."""

@@ -17,10 +17,8 @@ LATE_AFTER_HOURS = 48
 _PLAY_TOTALS = ("session_count", "battles", "mplayer_battles", "play_seconds")
 
 
-def track_spending(
-    purchases: DataFrame, run: StreamRun, totals: VersionedTable
-) -> list[StreamingQuery]:
-    """Keep each account's spending over one and seven days current, in a table by ``month``.
+def track_spending(purchases: DataFrame, run: StreamRun) -> list[StreamingQuery]:
+    """Keep each account's spending over one and seven days current in the table ``spending``.
 
     A purchase counts however late it arrives, so no state is ever given up.
     """
@@ -40,19 +38,20 @@ def track_spending(
     )
 
     def update(changed: DataFrame, batch_name: str) -> None:
-        totals.upsert(changed, ACCOUNT_DAY, batch_name)
+        _spending(run).upsert(changed, ACCOUNT_DAY, batch_name)
 
     return [run.each_batch("spending", windows, update, output_mode="update")]
 
 
+def spending_windows(run: StreamRun) -> DataFrame:
+    """The totals that ``track_spending`` keeps."""
+    return _spending(run).read().drop("month")
+
+
 def total_daily_play(
-    sessions: DataFrame,
-    run: StreamRun,
-    totals: VersionedTable,
-    late_folder: str,
-    disorder: str = "3 days",
+    sessions: DataFrame, run: StreamRun, disorder: str = "3 days"
 ) -> list[StreamingQuery]:
-    """Add sessions to each account's daily totals, in a table by ``dt``, and set late ones aside.
+    """Add sessions to each account's daily totals in ``play``, and put late ones into ``late``.
 
     A session is late if it was received over 48 hours after its start, so a day's totals are final
     two days after its end. Files must land in order of ``received_at``, give or take ``disorder``.
@@ -70,7 +69,7 @@ def total_daily_play(
         return days.agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _PLAY_TOTALS))
 
     def add(batch: DataFrame, batch_name: str) -> None:
-        totals.merge(batch, added, batch_name)
+        _play(run).merge(batch, added, batch_name)
 
     counted = once(sessions.where(~is_late)).select(
         *ACCOUNT,
@@ -82,5 +81,18 @@ def total_daily_play(
     )
     return [
         run.each_batch("play", with_dt(counted), add),
-        run.append_to("late", once(sessions.where(is_late)), late_folder),
+        run.append("late", once(sessions.where(is_late))),
     ]
+
+
+def daily_play(run: StreamRun) -> DataFrame:
+    """The totals that ``total_daily_play`` keeps, those of the days still open included."""
+    return _play(run).read().drop("dt")
+
+
+def _spending(run: StreamRun) -> VersionedTable:
+    return VersionedTable(run.spark, run.path("spending"), ("month",))
+
+
+def _play(run: StreamRun) -> VersionedTable:
+    return VersionedTable(run.spark, run.path("play"), ("dt",))

@@ -1,4 +1,7 @@
-"""Streaming jobs on the text feed of profile upserts and deletes."""
+"""Streaming jobs on the text feed of profile upserts and deletes.
+
+Broken lines do not stop a job. They go to its folder ``quarantine``, each with a reason.
+"""
 
 from __future__ import annotations
 
@@ -15,10 +18,8 @@ from tierwise.sources.versioned import VersionedTable
 from tierwise.streaming.runs import StreamRun
 
 
-def score_lines(
-    lines: DataFrame, run: StreamRun, cuts: FrozenCuts, scores_folder: str, quarantine_folder: str
-) -> list[StreamingQuery]:
-    """Score every upsert against stored cuts as it arrives, and append it to a folder.
+def score_lines(lines: DataFrame, run: StreamRun, cuts: FrozenCuts) -> list[StreamingQuery]:
+    """Score every upsert against stored cuts as it arrives, and append it to ``scores``.
 
     A line may be delivered again at any later time, so the ids of all lines are kept as state.
     """
@@ -26,32 +27,39 @@ def score_lines(
     scored = cuts.apply(accepted_lines(once).where(F.col("op") == UPSERT)).select(
         "line_id", *ACCOUNT_DAY, "fitted", OVERALL_SCORE, "cs_class", "priority_class"
     )
-    return [run.append_to("scores", scored, scores_folder), _quarantine(lines, run, quarantine_folder)]
+    return [run.append("scores", scored), _quarantine(lines, run)]
+
+
+def scored_lines(run: StreamRun) -> DataFrame:
+    """The lines that ``score_lines`` has scored."""
+    return run.spark.read.parquet(run.path("scores"))
 
 
-def upsert_profiles(
-    lines: DataFrame, run: StreamRun, table: VersionedTable, quarantine_folder: str
-) -> list[StreamingQuery]:
-    """Keep each key's last line in a table by day and realm, whatever order the lines come in.
+def upsert_profiles(lines: DataFrame, run: StreamRun) -> list[StreamingQuery]:
+    """Keep each key's last line in the table ``profiles``, whatever order the lines come in.
 
     A delete stays in the table as a marker, so that an older upsert cannot bring its key back.
     """
 
-    def last_lines(rows: DataFrame) -> DataFrame:
-        return latest(rows, ACCOUNT_DAY, LINE_ORDER)
+    def last_lines(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest(stored.unionByName(new), ACCOUNT_DAY, LINE_ORDER)
 
     def merge(batch: DataFrame, batch_name: str) -> None:
-        table.merge(batch, lambda stored, new: last_lines(stored.unionByName(new)), batch_name)
+        _profiles(run).merge(batch, last_lines, batch_name)
 
     changes = with_dt(accepted_lines(lines).drop("bad_values"))
-    return [run.each_batch("profiles", changes, merge), _quarantine(lines, run, quarantine_folder)]
+    return [run.each_batch("profiles", changes, merge), _quarantine(lines, run)]
 
 
-def live_profiles(table: VersionedTable) -> DataFrame:
+def live_profiles(run: StreamRun) -> DataFrame:
     """The profiles that ``upsert_profiles`` holds, each with the line that it came from."""
-    upserts = table.read().where(F.col("op") == UPSERT)
+    upserts = _profiles(run).read().where(F.col("op") == UPSERT)
     return upserts.select(*ACCOUNT_DAY, "line_id", "received_at", *MEASURES)
 
 
-def _quarantine(lines: DataFrame, run: StreamRun, folder: str) -> StreamingQuery:
-    return run.append_to("quarantine", rejected_lines(lines).dropDuplicates(["line_id"]), folder)
+def _profiles(run: StreamRun) -> VersionedTable:
+    return VersionedTable(run.spark, run.path("profiles"))
+
+
+def _quarantine(lines: DataFrame, run: StreamRun) -> StreamingQuery:
+    return run.append("quarantine", rejected_lines(lines).dropDuplicates(["line_id"]))

@@ -7,119 +7,81 @@ and returns the table that the job has kept. To follow a landing folder, start t
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.jobs.frozen_cuts import fit_and_store_cuts
-from tierwise.operators.snapshot import with_dt
+from tierwise.jobs.publish import publish_standings
 from tierwise.plans.frozen import CutStore, FrozenCuts
-from tierwise.plans.ranking import standings
 from tierwise.sources import schemas
+from tierwise.sources.scratch import work_folder
+from tierwise.sources.tables import FolderTable
 from tierwise.sources.warehouse import Warehouse
-from tierwise.sources.workspace import Workspace
 from tierwise.streaming import activity, feed, routing, snapshots
 from tierwise.streaming.replay import History, replay
-from tierwise.streaming.runs import BATCH
 
 _FITTED_ON = date(2017, 9, 30)
-_RANKED = """
-    record_id bigint, spa_key bigint, realm_code string, day_id date, score_overall double,
-    cs_class double, priority_class string
-"""
-_ALERTS = """
-    record_id bigint, spa_key bigint, realm_code string, day_id date, loaded_at timestamp_ntz,
-    old_class string, new_class string, score_overall double
-"""
 
 
-def stream_frozen_scoring(spark: SparkSession, folder: str, fitted_on: date = _FITTED_ON) -> DataFrame:
+def stream_frozen_scoring(
+    spark: SparkSession, folder: str, fitted_on: date = _FITTED_ON
+) -> DataFrame:
     """Score feed lines against stored cuts as they arrive, without waiting for the nightly run."""
-    data, out = Warehouse(spark, folder), Workspace.temporary(spark)
-    job = partial(
-        feed.score_lines,
-        cuts=_stored_cuts(data, out, fitted_on),
-        scores_folder=out.path("scores"),
-        quarantine_folder=out.path("quarantine"),
-    )
-    replay(job, _feed(data))
-    return spark.read.parquet(out.path("scores"))
+    data = Warehouse(spark, folder)
+    run = replay(feed.score_lines, [_feed(data)], _stored_cuts(data, fitted_on))
+    return feed.scored_lines(run)
 
 
 def stream_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a live table of profiles from the feed's upserts and deletes."""
-    data, out = Warehouse(spark, folder), Workspace.temporary(spark)
-    table = out.versioned("profiles")
-    job = partial(feed.upsert_profiles, table=table, quarantine_folder=out.path("quarantine"))
-    replay(job, _feed(data))
-    return feed.live_profiles(table)
+    return feed.live_profiles(replay(feed.upsert_profiles, [_feed(Warehouse(spark, folder))]))
 
 
 def stream_slice_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the published ranking current while snapshot files land."""
-    data, out = Warehouse(spark, folder), Workspace.temporary(spark)
-    ranking, arrived = out.table("ranking"), out.table("arrived", ("dt", BATCH))
-    job = partial(snapshots.rank_arriving_slices, rules=data.rules, arrived=arrived, ranking=ranking)
-    replay(job, _profiles(data))
-    return ranking.read(_RANKED)
+    data = Warehouse(spark, folder)
+    run = replay(snapshots.rank_arriving_slices, [_profiles(data)], data.rules)
+    return snapshots.live_classes(run)
 
 
 def stream_tier_alerts(spark: SparkSession, folder: str, fitted_on: date = _FITTED_ON) -> DataFrame:
     """Alert the support desk as soon as an arriving profile moves an account to another tier."""
-    data, out = Warehouse(spark, folder), Workspace.temporary(spark)
-    alerts = out.table("alerts", (BATCH,))
-    job = partial(
-        snapshots.alert_on_tier_changes,
-        cuts=_stored_cuts(data, out, fitted_on),
-        fitted_on=fitted_on,
-        last_tiers=out.versioned("last_tiers", ("realm_code",)),
-        alerts=alerts,
-    )
-    replay(job, _profiles(data))
-    return alerts.read(_ALERTS)
+    data = Warehouse(spark, folder)
+    cuts = _stored_cuts(data, fitted_on)
+    run = replay(snapshots.alert_on_tier_changes, [_profiles(data)], cuts, fitted_on)
+    return snapshots.tier_alerts(run)
 
 
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Show per hour and realm how many of the landing rows are late or lack a scored metric."""
     data = Warehouse(spark, folder)
-    report = Workspace.temporary(spark).versioned("loads", ("dt",))
-    replay(partial(snapshots.monitor_loads, rules=data.rules, report=report), _profiles(data))
-    return report.read().drop("dt")
+    return snapshots.load_report(replay(snapshots.monitor_loads, [_profiles(data)], data.rules))
 
 
 def stream_spend_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each account's one-day and seven-day spending current from the purchase stream."""
-    totals = Workspace.temporary(spark).versioned("spending", ("month",))
-    replay(partial(activity.track_spending, totals=totals), _purchases(Warehouse(spark, folder)))
-    return totals.read().drop("month")
+    purchases = _purchases(Warehouse(spark, folder))
+    return activity.spending_windows(replay(activity.track_spending, [purchases]))
 
 
 def stream_daily_play(spark: SparkSession, folder: str) -> DataFrame:
     """Total each account's daily play from the session stream, setting late sessions aside."""
-    data, out = Warehouse(spark, folder), Workspace.temporary(spark)
-    totals = out.versioned("play", ("dt",))
-    job = partial(activity.total_daily_play, totals=totals, late_folder=out.path("late"))
-    replay(job, History(data.sessions, schemas.SESSIONS, "received_at"))
-    return totals.read().drop("dt")
+    sessions = History(Warehouse(spark, folder).sessions, schemas.SESSIONS, "received_at")
+    return activity.daily_play(replay(activity.total_daily_play, [sessions]))
 
 
 def stream_ticket_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Route arriving tickets by the published tier, with the purchases made just before."""
-    data, out = Warehouse(spark, folder), Workspace.temporary(spark)
-    published = out.table("standings", ("dt",)).replace(with_dt(standings(data.profiles, data.rules)))
-    routed = out.versioned("routed", routing.ROUTED_PARTITIONS)
-    job = partial(
-        routing.route_tickets,
-        standings=published,
-        payments=out.table("payments", routing.PAYMENT_PARTITIONS),
-        routed=routed,
-    )
-    replay(job, History(data.tickets, schemas.TICKETS, "received_at"), _purchases(data))
-    return routed.read().drop("opened_at", "month")
-
-
-def _stored_cuts(data: Warehouse, out: Workspace, day: date) -> FrozenCuts:
-    store = CutStore(data.spark, out.path("cuts"))
+    data = Warehouse(spark, folder)
+    published = FolderTable(spark, work_folder(spark, "standings"), ("dt",))
+    publish_standings(data.profile_table, published, data.rules)
+    tickets = History(data.tickets, schemas.TICKETS, "received_at")
+    run = replay(routing.route_tickets, [tickets, _purchases(data)], published)
+    return routing.routed_tickets(run)
+
+
+def _stored_cuts(data: Warehouse, day: date) -> FrozenCuts:
+    store = CutStore(data.spark, work_folder(data.spark, "cuts"))
     fit_and_store_cuts(data.profile_table, store, data.rules, day)
     return store.load(day, data.rules)
 

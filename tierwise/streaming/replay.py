@@ -26,23 +26,26 @@ class History:
 
 
 def replay(
-    start: Callable[..., Sequence[StreamingQuery]],
-    *histories: History,
+    job: Callable[..., Sequence[StreamingQuery]],
+    histories: Sequence[History],
+    *settings: object,
     deliveries: int = DELIVERIES,
-) -> None:
+) -> StreamRun:
     """Land each history in order of arrival, in deliveries of about equal size.
 
-    After every delivery, ``start(*streams, run)`` resumes the job from its recorded progress.
+    After every delivery, ``job(*streams, run, *settings)`` resumes from its recorded progress. The
+    run's folder lasts until the application ends.
     """
     spark = histories[0].rows.sparkSession
-    run = StreamRun(work_folder(spark, "progress"))
+    run = StreamRun(spark, work_folder(spark, "stream"))
     landings = [(h, work_folder(spark, "landing"), _delivery_no(h, deliveries)) for h in histories]
     streams = [arriving_files(spark, folder, history.schema) for history, folder, _ in landings]
     for number in range(deliveries):
         for history, folder, delivery_no in landings:
             delivery = history.rows.where(delivery_no == number)
             delivery.to(StructType.fromDDL(history.schema)).write.parquet(folder, mode="append")
-        finish(start(*streams, run))
+        finish(job(*streams, run, *settings))
+    return run
 
 
 def _delivery_no(history: History, deliveries: int) -> Column:

@@ -17,29 +17,24 @@ from tierwise.operators.bounded import collect_bounded
 from tierwise.operators.lookup import Lookup
 from tierwise.operators.running import sum_before
 from tierwise.reports.tickets import with_priority
+from tierwise.sources import schemas
 from tierwise.sources.scratch import stage
-from tierwise.sources.tables import FolderTable
+from tierwise.sources.tables import FolderTable, Table
 from tierwise.sources.versioned import VersionedTable
 from tierwise.streaming.runs import BATCH, StreamRun, store_batch
 
-ROUTED_PARTITIONS = ("priority_class", "month")
-PAYMENT_PARTITIONS = ("month", BATCH)
-
 _TICKET = ("ticket_id", *ACCOUNT, "priority_class", "opened_at", "month")
 
 
 def route_tickets(
-    tickets: DataFrame,
-    purchases: DataFrame,
-    run: StreamRun,
-    standings: DataFrame,
-    payments: FolderTable,
-    routed: VersionedTable,
+    tickets: DataFrame, purchases: DataFrame, run: StreamRun, standings: Table
 ) -> list[StreamingQuery]:
-    """File each ticket under its account's tier, and keep its recent purchases up to date.
+    """File each ticket in ``routed`` under its account's tier, and keep its purchases up to date.
 
-    ``standings`` is the published ranking. ``payments`` gathers the purchases so far.
+    ``standings`` is read anew for every batch, so a newly published day applies at once. The table
+    ``payments`` gathers the purchases so far.
     """
+    payments, routed = FolderTable(run.spark, run.path("payments"), ("month", BATCH)), _routed(run)
 
     def route(batch: DataFrame, batch_name: str) -> None:
         accounts = Lookup(batch.select(*ACCOUNT).distinct(), ACCOUNT)
@@ -47,7 +42,8 @@ def route_tickets(
         all_paid = store_batch(payments, _with_month(paid, "paid_at"), batch_name)
 
         opened = _with_month(batch.where("ticket_id IS NOT NULL"), "opened_at")
-        new = with_priority(opened, accounts.join(standings, "semi")).select(*_TICKET)
+        known = accounts.join(standings.read(schemas.STANDINGS), "semi")
+        new = with_priority(opened, known).select(*_TICKET)
         reached = _months(paid, "paid_at", days_away=1)
         filed = routed.read({p for p in routed.version().commits if p[1] in reached}, new.schema)
         affected = stage(accounts.join(filed, "semi").select(*_TICKET).unionByName(new).distinct())
@@ -57,11 +53,16 @@ def route_tickets(
         routed.upsert(stage(updated), ["ticket_id"], batch_name)
 
     new_tickets = tickets.select("ticket_id", *ACCOUNT, "opened_at")
-    new_payments = purchases.where("amount > 0").select("purchase_id", *ACCOUNT, "paid_at", "amount")
-    events = new_tickets.unionByName(new_payments, allowMissingColumns=True)
+    new_payments = purchases.select("purchase_id", *ACCOUNT, "paid_at", "amount")
+    events = new_tickets.unionByName(new_payments.where("amount > 0"), allowMissingColumns=True)
     return [run.each_batch("routing", events.dropDuplicates(["ticket_id", "purchase_id"]), route)]
 
 
+def routed_tickets(run: StreamRun) -> DataFrame:
+    """The tickets that ``route_tickets`` has filed."""
+    return _routed(run).read().drop("opened_at", "month")
+
+
 def with_recent_payments(tickets: DataFrame, payments: DataFrame) -> DataFrame:
     """Add ``recent_purchases`` and ``recent_spend``, from 24 hours before the opening through it.
 
@@ -91,6 +92,10 @@ def with_recent_payments(tickets: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _routed(run: StreamRun) -> VersionedTable:
+    return VersionedTable(run.spark, run.path("routed"), ("priority_class", "month"))
+
+
 def _with_month(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("month", month_of(F.to_date(time)))
 

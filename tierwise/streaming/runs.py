@@ -28,18 +28,23 @@ def arriving_files(
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a job's queries record their progress, and how often they look for new files.
+    """The folder in which one job keeps its tables and its progress, and how often it runs.
 
-    Without an ``interval`` such as ``"5 minutes"``, they work off what has arrived and end. A job
-    that is started again with the same ``progress_folder`` goes on where it stopped.
+    Without an ``interval`` such as ``"5 minutes"``, the job works off what has arrived and ends.
+    Started again on the same folder, it goes on where it stopped.
     """
 
-    progress_folder: str
+    spark: SparkSession
+    folder: str
     interval: str | None = None
 
-    def append_to(self, name: str, rows: DataFrame, folder: str) -> StreamingQuery:
-        """Start appending the rows to a Parquet folder, each exactly once."""
-        return self._writer(name, rows).format("parquet").start(folder)
+    def path(self, name: str) -> str:
+        """Where the job's table of that name lies."""
+        return f"{self.folder}/{name}"
+
+    def append(self, name: str, rows: DataFrame) -> StreamingQuery:
+        """Start appending the rows to the named Parquet folder, each exactly once."""
+        return self._writer(name, rows).format("parquet").start(self.path(name))
 
     def each_batch(
         self,
@@ -61,7 +66,7 @@ class StreamRun:
         return self._writer(name, rows).outputMode(output_mode).foreachBatch(handle_stored).start()
 
     def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", f"{self.progress_folder}/{name}")
+        writer = rows.writeStream.option("checkpointLocation", self.path(f"progress/{name}"))
         if self.interval:
             return writer.trigger(processingTime=self.interval)
         return writer.trigger(availableNow=True)
@@ -81,7 +86,7 @@ def finish(queries: Sequence[StreamingQuery]) -> None:
 
 
 def store_batch(table: FolderTable, rows: DataFrame, batch_name: str) -> DataFrame:
-    """Add a batch to a table that is partitioned by ``BATCH``, once however often it is repeated."""
+    """Add a batch to a table partitioned by ``BATCH``, once however often it is repeated."""
     return table.replace(rows.withColumn(BATCH, F.lit(batch_name))).drop(BATCH)
 
 

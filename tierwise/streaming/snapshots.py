@@ -17,44 +17,54 @@ from tierwise.operators.snapshot import with_dt, within_slices
 from tierwise.plans.frozen import FrozenCuts
 from tierwise.plans.ranking import rank_profiles
 from tierwise.rules import RuleBook
-from tierwise.sources.tables import FolderTable, Table
+from tierwise.sources.tables import FolderTable
 from tierwise.sources.versioned import VersionedTable
-from tierwise.streaming.runs import StreamRun, store_batch
+from tierwise.streaming.runs import BATCH, StreamRun, store_batch
 
 _LOAD_HOUR = ("realm_code", "load_hour")
+_CLASSES = """
+    record_id bigint, spa_key bigint, realm_code string, day_id date, score_overall double,
+    cs_class double, priority_class string
+"""
+_ALERTS = """
+    record_id bigint, spa_key bigint, realm_code string, day_id date, loaded_at timestamp_ntz,
+    old_class string, new_class string, score_overall double
+"""
 
 
 def rank_arriving_slices(
-    profiles: DataFrame, run: StreamRun, rules: RuleBook, arrived: FolderTable, ranking: Table
+    profiles: DataFrame, run: StreamRun, rules: RuleBook
 ) -> list[StreamingQuery]:
-    """Rank and publish again every slice that gains a row, however late.
+    """Rank again every slice that gains a row, however late, and publish it in ``ranking``.
 
-    ``arrived``, partitioned by ``dt`` and batch, gathers the rows so far, so that a batch reads
-    only the days that it touches.
+    The table ``arrived`` gathers the rows so far by day, so that a batch reads only its own days.
     """
+    arrived = FolderTable(run.spark, run.path("arrived"), ("dt", BATCH))
+    ranking = FolderTable(run.spark, run.path("ranking"))
 
     def republish(batch: DataFrame, batch_name: str) -> None:
         so_far = store_batch(arrived, with_dt(batch), batch_name)
-        ranking.replace(rank_profiles(within_slices(so_far, batch), rules).rows)
+        rank_profiles(within_slices(so_far, batch), rules).publish(ranking)
 
     rows = profiles.where("realm_code IS NOT NULL").select("record_id", *ACCOUNT_DAY, *MEASURES)
     return [run.each_batch("ranking", rows, republish)]
 
 
+def live_classes(run: StreamRun) -> DataFrame:
+    """Every row's score and class in the ranking that ``rank_arriving_slices`` has published."""
+    return FolderTable(run.spark, run.path("ranking")).read(_CLASSES)
+
+
 def alert_on_tier_changes(
-    profiles: DataFrame,
-    run: StreamRun,
-    cuts: FrozenCuts,
-    fitted_on: date,
-    last_tiers: VersionedTable,
-    alerts: FolderTable,
+    profiles: DataFrame, run: StreamRun, cuts: FrozenCuts, fitted_on: date
 ) -> list[StreamingQuery]:
-    """Append an alert whenever a record, taken in load order, moves its account to another class.
+    """Add to ``alerts`` whenever a record, taken in load order, moves its account to another class.
 
     Records without a score, and those for an older day than the account has reached, are ignored.
-    ``alerts`` is partitioned by batch. Each account's last class lies in ``last_tiers``, by realm,
-    and not in keyed stream state, which would send all records of the guests' key to one task.
+    Each account's last class lies in the table ``last_tiers`` and not in keyed stream state, which
+    would send all records of the guests' key to one task.
     """
+    last_tiers = VersionedTable(run.spark, run.path("last_tiers"), ("realm_code",))
 
     def alert(batch: DataFrame, batch_name: str) -> None:
         if last_tiers.version().tag == batch_name:
@@ -63,7 +73,7 @@ def alert_on_tier_changes(
         records = scored.withColumn("mark", F.struct("day_id", *LOAD_ORDER, "priority_class"))
         marks = _furthest(records)
         known = last_tiers.read(last_tiers.partitions_of(scored), marks.schema)
-        store_batch(alerts, _tier_moves(records.distinct(), known), batch_name)
+        store_batch(_alerts(run), _tier_moves(records.distinct(), known), batch_name)
         last_tiers.commit(_furthest(known.unionByName(marks)), tag=batch_name)
 
     classed = cuts.apply(profiles.where(F.col("day_id") > F.lit(fitted_on)))
@@ -71,17 +81,21 @@ def alert_on_tier_changes(
     return [run.each_batch("alerts", classed.select(*columns), alert)]
 
 
-def monitor_loads(
-    profiles: DataFrame, run: StreamRun, rules: RuleBook, report: VersionedTable
-) -> list[StreamingQuery]:
-    """Keep a report, by ``dt``, of each realm's rows per load hour: all, distinct, late and gappy."""
+def tier_alerts(run: StreamRun) -> DataFrame:
+    """The alerts that ``alert_on_tier_changes`` has raised."""
+    return _alerts(run).read(_ALERTS)
+
+
+def monitor_loads(profiles: DataFrame, run: StreamRun, rules: RuleBook) -> list[StreamingQuery]:
+    """Count each realm's rows per load hour in the table ``loads``: all, distinct, late, gappy."""
     has_gap = any_metric(rules, lambda m: f"{as_metric(m)} IS NULL", rules.weighted_metrics)
     rows = profiles.where("realm_code IS NOT NULL").withColumn("load_hour", hour_of("loaded_at"))
-    deliveries = rows.select(*_LOAD_HOUR, "day_id", is_late_load().alias("late"), has_gap.alias("gap"))
+    flags = is_late_load().alias("late"), has_gap.alias("gap")
     # A stream has no exact distinct count, so each record's first sighting is a row of its own.
     sightings = rows.select(*_LOAD_HOUR, "record_id").dropDuplicates(["record_id"])
     hours = (
-        deliveries.unionByName(sightings, allowMissingColumns=True)
+        rows.select(*_LOAD_HOUR, "day_id", *flags)
+        .unionByName(sightings, allowMissingColumns=True)
         .groupBy(*_LOAD_HOUR)
         .agg(
             F.count("day_id").alias("row_count"),
@@ -94,11 +108,24 @@ def monitor_loads(
     )
 
     def update(changed: DataFrame, batch_name: str) -> None:
-        report.upsert(changed, _LOAD_HOUR, batch_name)
+        _loads(run).upsert(changed, _LOAD_HOUR, batch_name)
 
     return [run.each_batch("loads", hours, update, output_mode="update")]
 
 
+def load_report(run: StreamRun) -> DataFrame:
+    """The report that ``monitor_loads`` keeps."""
+    return _loads(run).read().drop("dt")
+
+
+def _alerts(run: StreamRun) -> FolderTable:
+    return FolderTable(run.spark, run.path("alerts"), (BATCH,))
+
+
+def _loads(run: StreamRun) -> VersionedTable:
+    return VersionedTable(run.spark, run.path("loads"), ("dt",))
+
+
 def _furthest(records: DataFrame) -> DataFrame:
     """Each account's greatest ``mark``: its last scored record of the newest day."""
     return records.groupBy(*ACCOUNT).agg(F.max("mark").alias("mark"))
