@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_rows import write_odd_warehouse
-from tierwise.operators import lookup, percentiles, snapshot
+from tierwise.operators import lookup, percentiles
 from tierwise.session import build_session
 
 
@@ -49,7 +49,6 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(percentiles, "MAX_SORTED_VALUES", 20)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "ROWS_PER_SHARD", 25)
-    monkeypatch.setattr(snapshot, "SMALL_TABLE_ROWS", 0)
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -53,6 +53,12 @@ def test_a_refusal_is_a_message_and_an_exit_status(cli, capsys):
     assert "overlaps the source" in capsys.readouterr().err
 
 
+def test_the_audit_fails_until_every_slice_is_published(cli):
+    assert cli("audit --source ~/in --target ~/out") == 2
+    assert cli("rank --source ~/in --target ~/out") == 0
+    assert cli("audit --source ~/in --target ~/out") == 0
+
+
 def test_stored_cuts_serve_batch_and_stream_commands(spark, cli, tmp_path):
     land(tmp_path / "feed", [feed_line(8, purchased_total_amt=3)], schemas.FEED)
 

@@ -23,6 +23,7 @@ from tests.support import (
 from tierwise import STANDARD_RULES, rank_profiles
 from tierwise.errors import DataError, TableError
 from tierwise.jobs import feed, frozen_cuts, publish, tier_tables, validation
+from tierwise.jobs.audit import audit_publication
 from tierwise.jobs.backfill import backfill, finished_slices
 from tierwise.jobs.late_rows import loaded_through, publish_new_loads
 from tierwise.plans.frozen import CutStore
@@ -110,8 +111,7 @@ def test_the_nightly_job_leaves_earlier_days_alone(source, target):
     assert before < data_files(target.path)
 
 
-def test_scattered_slices_are_gathered_into_one_file_each(source, target, monkeypatch):
-    monkeypatch.setattr("tierwise.operators.snapshot.SMALL_TABLE_ROWS", 0)
+def test_scattered_slices_are_gathered_into_one_file_each(source, target):
     for _ in range(4):
         land(source.path, spenders(3) + spenders(3, "NA"))
 
@@ -156,6 +156,26 @@ def test_late_rows_republish_only_their_slices(source, target, folder_table):
     assert data_files(target.path) == second
 
 
+def test_the_audit_tells_how_a_publication_has_gone_wrong(spark):
+    def rows(realm, *records):
+        return [(record, 1, realm, DAY, score, level, None) for record, score, level in records]
+
+    loaded = [profile(1, realm, record_id=record) for realm in "ABCD" for record in (1, 2)]
+    published = [
+        *rows("A", (1, 0.1, 0), (2, None, None)),
+        *rows("B", (1, 0.1, 0), (1, 0.1, 0)),
+        *rows("C", (1, 0.9, 1), (2, 0.2, 4)),
+        *rows("E", (1, 0.1, 0)),
+    ]
+
+    report = audit_publication(
+        frame(spark, loaded), frame(spark, published, schemas.CLASSES), SPEND_RULES
+    )
+
+    statuses = ["current", "stale", "disordered", "unpublished", "orphaned"]
+    assert tuples(report, "realm_code", "status") == list(zip("ABCDE", statuses))
+
+
 def test_a_refused_slice_keeps_its_earlier_publication(source, target, folder_table):
     reports = folder_table("reports")
     land(source.path, spenders(100))

@@ -167,7 +167,8 @@ def test_a_lapse_model_that_saw_only_one_outcome_is_not_certain(spark, tmp_path)
     assert [row.lapse_chance for row in scored.collect()] == pytest.approx([0.75, 0.75])
 
 
-def test_an_odd_mix_is_flagged_and_a_big_player_is_not(spark):
+def test_an_odd_mix_is_flagged_and_a_big_player_is_not(spark, monkeypatch):
+    monkeypatch.setattr("tierwise.models.anomalies.ACCOUNTS_PER_SHARD", 100)
     noise = np.random.default_rng(4)
 
     def player(key, level, **given):

@@ -12,8 +12,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.columns import ACCOUNT_DAY
+from tierwise.errors import DataError
 from tierwise.jobs import backfill as backfilling
 from tierwise.jobs import feed, frozen_cuts, publish, tier_tables, validation
+from tierwise.jobs.audit import audit_publication
 from tierwise.jobs.compaction import compact_profiles
 from tierwise.jobs.from_logs import publish_from_logs
 from tierwise.jobs.late_rows import publish_new_loads
@@ -124,6 +126,17 @@ def catch_up(
     publish_new_loads(*tables, rules_from(spark, rules), loaded_before)
 
 
+def audit(spark: SparkSession, *, source: str, target: str, rules: str | None = None) -> None:
+    """Check that the target ranks every slice as it now is in the source, and fail if not."""
+    profiles = publish.read_profiles(open_source(spark, source))
+    published = open_target(spark, target).read(schemas.CLASSES)
+    report = audit_publication(profiles, published, rules_from(spark, rules))
+    faults = stage(report.where("status != 'current'"))
+    if count := faults.count():
+        faults.show(truncate=False)
+        raise DataError(f"{count} slices are not current")
+
+
 def rank_strict(
     spark: SparkSession, *, source: str, target: str, reports: str, rules: str | None = None
 ) -> None:

@@ -20,6 +20,13 @@ def name_at(names: Sequence[str], position: Column | str) -> Column:
     return F.get(constant(list(names), "array<string>"), position)
 
 
+def is_among(columns: Sequence[str], combinations: Iterable[Sequence[str]]) -> Column:
+    """Whether the text columns together hold one of the combinations, found by a hash lookup."""
+    key = f"concat_ws('/', {', '.join(f'hex(`{column}`)' for column in columns)})"
+    keys = ["/".join(text.encode().hex().upper() for text in texts) for texts in combinations]
+    return F.expr(f"{key} IN ({', '.join(map(repr, keys))})") if keys else F.lit(False)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A few rows, such as a model's weights, as a frame that needs no Python worker to be read."""
     names = StructType.fromDDL(schema).names

@@ -30,15 +30,17 @@ def backfill(
     *,
     days_per_step: int = 7,
     accuracy: Accuracy = EXACT,
+    run: int | None = None,
 ) -> list[date]:
     """Publish the slices from ``first`` through ``last`` that the ledger does not list as finished.
 
     A slice enters the ledger only after its rows are written, so one that was cut short is written
-    again. Returns the days that had work left; if none had, nothing is written.
+    again. Returns the days that had work left; if none had, nothing is written. ``run`` numbers the
+    run in the ledger; by default it follows the last one there.
     """
     profiles = select_slices(read_profiles(source, target, ledger), days=days_through(first, last))
     finished = finished_slices(ledger)
-    run = (finished.agg(F.max("finished_in_run")).first()[0] or 0) + 1
+    run = run or (finished.agg(F.max("finished_in_run")).first()[0] or 0) + 1
     pending = checkpoint(slices_of(profiles).join(finished, list(SLICE), "anti"))
     days = sorted(day for (day,) in collect_bounded(pending.select("day_id").distinct(), "days"))
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tierwise.measures import logs
+from tierwise.measures.logs import profiles_from_logs
 from tierwise.measures.windows import Period
 from tierwise.operators.snapshot import select_slices, with_dt
 from tierwise.plans.ranking import rank_profiles
@@ -20,12 +20,6 @@ def publish_from_logs(
 ) -> DataFrame:
     """Build and store the day's profiles, then rank them. Other days stay as they are in both."""
     refuse_overlap(profiles, ranking)
-    period = Period(day, day)
-    built = logs.combine_measures(
-        logs.purchase_measures(warehouse.purchases, period),
-        logs.play_measures(warehouse.sessions, period),
-        logs.social_measures(warehouse.posts, warehouse.accounts, period),
-        logs.support_measures(warehouse.tickets, period),
-    )
+    built = profiles_from_logs(warehouse, Period(day, day))
     stored = select_slices(profiles.replace(with_dt(built)), days=[day])
     return select_slices(rank_profiles(stored, rules).publish(ranking), days=[day])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import ACCOUNT_DAY, OVERALL_SCORE, SCORES, SLICE, SLICE_PARTITIONS
 from tierwise.jobs import feed, frozen_cuts, publish, tier_tables, validation
+from tierwise.jobs.audit import audit_publication
 from tierwise.jobs.backfill import backfill, finished_slices
 from tierwise.jobs.compaction import compact_profiles
 from tierwise.jobs.from_logs import publish_from_logs
@@ -22,16 +23,13 @@ from tierwise.operators.lookup import Lookup, lookup
 from tierwise.operators.snapshot import newest_day
 from tierwise.plans.frozen import CutStore
 from tierwise.plans.ranking import APPROXIMATE, Accuracy, standings
+from tierwise.sources import schemas
 from tierwise.sources.scratch import stage, work_folder
 from tierwise.sources.tables import CatalogTable, FolderTable
 from tierwise.sources.versioned import VersionedTable
 from tierwise.sources.warehouse import Warehouse
 
 _RESULTS = (*SCORES, "cs_class", "priority_class")
-_RANKED = """
-    record_id bigint, spa_key bigint, realm_code string, day_id date, score_overall double,
-    priority_class string
-"""
 _DELIVERY = "first"
 
 
@@ -91,11 +89,11 @@ def backfill_with_restart(
     source, rules = data.profile_table, data.rules
     target, ledger = _table(spark, "ranking"), _table(spark, "ledger", ())
 
-    backfill(source, target, ledger, rules, first, stopped_on - timedelta(days=1))
+    backfill(source, target, ledger, rules, first, stopped_on - timedelta(days=1), run=1)
     publish.publish_slices(source, target, rules, days=[stopped_on])
-    backfill(source, target, ledger, rules, first, last)
+    backfill(source, target, ledger, rules, first, last, run=2)
 
-    slices = target.read(_RANKED).groupBy(*SLICE)
+    slices = target.read(schemas.CLASSES).groupBy(*SLICE)
     summary = slices.agg(
         F.count("*").alias("row_count"),
         F.count(OVERALL_SCORE).alias("scored_rows"),
@@ -114,17 +112,27 @@ def republish_late_rows(
     target, progress = _table(spark, "ranking"), _table(spark, "progress", ())
 
     publish_new_loads(source, target, progress, rules, loaded_before=first_run_at)
-    first_classes = target.read(_RANKED).selectExpr("record_id", "priority_class AS first_class")
-    first_publication = Lookup(first_classes.distinct(), ["record_id"])
+    first = target.read(schemas.CLASSES).selectExpr("record_id", "priority_class AS first_class")
+    first_publication = Lookup(first.distinct(), ["record_id"])
     touched = publish_new_loads(source, target, progress, rules)
 
-    final = target.read(_RANKED)
+    final = target.read(schemas.CLASSES).drop("cs_class")
     compared = first_publication.join(final, "left")
     flagged = lookup(compared, touched.withColumn("republished", F.lit(True)), SLICE, "left")
     flagged = flagged.fillna({"republished": False})
     return flagged.select(*final.columns, "first_class", "republished")
 
 
+def publication_audit(
+    spark: SparkSession, folder: str, published_at: datetime = datetime(2017, 10, 2)
+) -> DataFrame:
+    """Publish what was loaded by some time, and find the slices that are out of date by now."""
+    data = Warehouse(spark, folder)
+    target, progress = _table(spark, "ranking"), _table(spark, "progress", ())
+    publish_new_loads(data.profile_table, target, progress, data.rules, published_at)
+    return audit_publication(data.profiles, target.read(schemas.CLASSES), data.rules)
+
+
 def rank_strict_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Publish only the slices that can be ranked soundly, and report on all."""
     data = Warehouse(spark, folder)
@@ -138,7 +146,7 @@ def rank_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     published, set_aside = validation.publish_valid_rows(
         data.profile_table,
         _table(spark, "ranking"),
-        _versioned_table(spark, "quarantine", ("dt",)),
+        _versioned_table(spark, "quarantine", validation.QUARANTINE_PARTITIONS),
         data.rules,
     )
     return set_aside.select("record_id", *ACCOUNT_DAY, "reason").unionByName(

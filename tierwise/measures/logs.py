@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tierwise.columns import ACCOUNT, ACCOUNT_DAY, DAYS_SINCE_METRICS, MEASURES, NEVER
 from tierwise.functions.clock import whole_seconds
 from tierwise.measures.windows import LONGEST_WINDOW_DAYS, Period, total
+from tierwise.sources.warehouse import Warehouse
 
 _MONEY = "DECIMAL(28,2)"
 
@@ -114,8 +115,14 @@ def support_measures(tickets: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def combine_measures(*parts: DataFrame) -> DataFrame:
-    """Whole profiles from the builders' rows; what an account never did is "never" or 0."""
+def profiles_from_logs(logs: Warehouse, period: Period) -> DataFrame:
+    """Whole profiles from all four builders; what an account never did is "never" or 0."""
+    parts = (
+        purchase_measures(logs.purchases, period),
+        play_measures(logs.sessions, period),
+        social_measures(logs.posts, logs.accounts, period),
+        support_measures(logs.tickets, period),
+    )
     joined = reduce(lambda left, right: left.join(right, list(ACCOUNT_DAY), "full"), parts)
     return joined.fillna(NEVER, list(DAYS_SINCE_METRICS)).fillna(0).select(*ACCOUNT_DAY, *MEASURES)
 

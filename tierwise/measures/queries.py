@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.measures import logs, referrals
+from tierwise.measures import logs, reconcile, referrals
 from tierwise.measures.windows import Period
+from tierwise.operators.snapshot import select_slices
 from tierwise.sources.warehouse import Warehouse
 
 _FIRST = date(2017, 9, 24)
@@ -43,6 +44,15 @@ def support_measures(
     return logs.support_measures(Warehouse(spark, folder).tickets, Period(first, last))
 
 
+def snapshot_versus_logs(
+    spark: SparkSession, folder: str, day: date = date(2017, 10, 1)
+) -> DataFrame:
+    """Show how far each of a day's snapshot measures agrees with the activity logs."""
+    data = Warehouse(spark, folder)
+    from_logs = logs.profiles_from_logs(data, Period(day, day))
+    return reconcile.compare_with_logs(select_slices(data.profiles, days=[day]), from_logs)
+
+
 def referral_downline_value(spark: SparkSession, folder: str) -> DataFrame:
     """Total the accounts and revenue that each player brought in, at any depth."""
     data = Warehouse(spark, folder)

@@ -7,25 +7,30 @@ metrics. Points would not do, as they treat everything beyond the last cut alike
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.columns import ACCOUNT_DAY
-from tierwise.functions.literals import name_at
-from tierwise.functions.rule_columns import is_on
-from tierwise.operators.moments import Moments, moments_by
+from tierwise.functions.rule_columns import class_number, is_on
+from tierwise.operators.lookup import Lookup
+from tierwise.operators.moments import pair_moments
 from tierwise.operators.snapshot import on_newest_day
 from tierwise.plans.ranking import standings
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import stage
 
+ACCOUNTS_PER_SHARD = 100_000
+
 _SIGNED_LOG = "signum({0}) * log1p(IF(abs({0}) > 1e9D, 1e9D, abs({0})))"
 # Added to every variance, so that a small step in a metric that hardly varies is no alarm.
 _VARIANCE_FLOOR = 0.02
+_STANDING = [*ACCOUNT_DAY, "priority_class"]
+_RATED = """
+    spa_key bigint, realm_code string, day_id date, priority_class string,
+    anomaly_score double, odd_metric string, odd_deviation double
+"""
 
 
 def profile_anomalies(
@@ -38,54 +43,58 @@ def profile_anomalies(
     explain least, and ``odd_deviation`` by how many standard deviations it is too high or low.
     ``hold_for_review`` marks the anomalies that would get ``lowest_held_tier`` or better.
     """
-    accounts = stage(standings(on_newest_day(profiles), rules, keep=rules.metrics))
-    logs = {
-        metric: F.when(is_on(rules, metric), F.expr(_SIGNED_LOG.format(metric)))
-        for metric in rules.metrics
-    }
-    logged = accounts.withColumns(logs)
-    # A metric that is off in a realm must not make all of that realm's rows incomplete.
-    complete = accounts.withColumns({metric: log.otherwise(0.0) for metric, log in logs.items()})
-    rate = _rating(moments_by(complete, F.col("realm_code"), rules.metrics))
-
-    is_anomaly = F.coalesce(F.col("rating.score") > threshold, F.lit(False))
-    is_high = F.col("cs_class") >= rules.labels.index(lowest_held_tier)
-    return logged.withColumn("rating", rate("realm_code", F.struct(*rules.metrics))).select(
-        *ACCOUNT_DAY,
-        "priority_class",
-        F.col("rating.score").alias("anomaly_score"),
-        name_at(rules.metrics, "rating.metric_no").alias("odd_metric"),
-        F.col("rating.deviation").alias("odd_deviation"),
-        is_anomaly.alias("is_anomaly"),
-        (is_anomaly & F.coalesce(is_high, F.lit(False))).alias("hold_for_review"),
+    is_high = class_number(rules, "priority_class") >= rules.class_number(lowest_held_tier)
+    logs = {m: F.when(is_on(rules, m), F.expr(_SIGNED_LOG.format(m))) for m in rules.metrics}
+    newest = standings(on_newest_day(profiles), rules, keep=rules.metrics)
+    accounts = stage(newest.withColumns(logs).select(*_STANDING, *rules.metrics))
+
+    # A realm is rated in shards of bounded size, each of which gets a copy of its moments.
+    shard_count = F.ceil(F.count("*") / ACCOUNTS_PER_SHARD).alias("shards")
+    realms = Lookup(accounts.groupBy("realm_code").agg(shard_count), ["realm_code"])
+    pairs = pair_moments(accounts, F.col("realm_code"), rules.metrics)
+    copies = realms.join(pairs.withColumnRenamed("group", "realm_code"))
+    copies = stage(copies.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")))
+    shards = realms.join(accounts).withColumn("shard", F.expr("pmod(xxhash64(spa_key), shards)"))
+
+    is_anomaly = F.coalesce(F.col("anomaly_score") > threshold, F.lit(False))
+    return (
+        shards.groupBy("realm_code", "shard")
+        .cogroup(copies.groupBy("realm_code", "shard"))
+        .applyInPandas(_shard_rating(list(rules.metrics)), _RATED)
+        .withColumns({"is_anomaly": is_anomaly, "hold_for_review": is_anomaly & is_high})
     )
 
 
-def _rating(by_realm: Mapping[str, Moments]):
-    """A vectorised function of realm and metrics. Missing metrics are left out of the distance."""
-    shapes = {
-        realm: (found.mean, found.covariance + _VARIANCE_FLOOR * np.eye(len(found.mean)))
-        for realm, found in by_realm.items()
-    }
-
-    @F.pandas_udf("score double, metric_no int, deviation double")
-    def rate(realms: pd.Series, metrics: pd.DataFrame) -> pd.DataFrame:
-        values = metrics.to_numpy(dtype=float)
-        ratings = np.full((len(values), 3), np.nan)
-        patterns = ~np.isnan(values) @ (1 << np.arange(values.shape[1]))
-        for (realm, pattern), rows in realms.groupby([realms, patterns]).indices.items():
-            if realm in shapes and pattern:
-                mean, covariance = shapes[realm]
-                known = np.flatnonzero(~np.isnan(values[rows[0]]))
+def _shard_rating(metrics: list[str]):
+    """The function that a task runs. It is self-contained, so executors need not import us."""
+    width = len(metrics)
+
+    def realm_shape(pairs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        covariance = np.zeros((width, width))
+        covariance[pairs.b, pairs.a] = (pairs.products / pairs.n).fillna(0)
+        # Covariances over different rows need not fit together; no variance may come out negative.
+        variances, axes = np.linalg.eigh(covariance)
+        covariance = axes * (variances.clip(0) + _VARIANCE_FLOOR) @ axes.T
+        return pairs[pairs.a == pairs.b].sort_values("a").mean_a.to_numpy(dtype=float), covariance
+
+    def rate(accounts: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+        mean, covariance = realm_shape(pairs)
+        gaps = accounts[metrics].to_numpy(dtype=float) - mean
+        scores, deviations = np.full((2, len(accounts)), np.nan)
+        names = np.full(len(accounts), None)
+        # Accounts with the same known metrics are rated together, on those metrics alone.
+        for rows in accounts.groupby(np.isnan(gaps) @ (1 << np.arange(width))).indices.values():
+            known = np.flatnonzero(~np.isnan(gaps[rows[0]]))
+            if known.size:
                 precision = np.linalg.inv(covariance[np.ix_(known, known)])
-                gaps = values[np.ix_(rows, known)] - mean[known]
-                pulls = gaps @ precision
-                deviations = pulls / np.sqrt(np.diag(precision))
-                oddest = np.abs(deviations).argmax(axis=1)
-                ratings[rows, 0] = (gaps * pulls).mean(axis=1)
-                ratings[rows, 1] = known[oddest]
-                ratings[rows, 2] = deviations[np.arange(len(rows)), oddest]
-        named = pd.DataFrame(ratings, columns=["score", "metric_no", "deviation"])
-        return named.astype({"metric_no": "Int32"})
+                known_gaps = gaps[np.ix_(rows, known)]
+                pulls = known_gaps @ precision
+                unexplained = pulls / np.sqrt(np.diag(precision))
+                oddest = np.abs(unexplained).argmax(axis=1)
+                scores[rows] = (known_gaps * pulls).mean(axis=1)
+                names[rows] = np.array(metrics, dtype=object)[known[oddest]]
+                deviations[rows] = unexplained[np.arange(len(rows)), oddest]
+        rated = {"anomaly_score": scores, "odd_metric": names, "odd_deviation": deviations}
+        return accounts[_STANDING].assign(**rated)
 
     return rate

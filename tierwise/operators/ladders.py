@@ -117,8 +117,9 @@ def price_ladders(ladders: DataFrame, rules: RuleBook, fitted_divisors: bool = F
 
 def _exact_cuts(snapshot: Snapshot, rules: RuleBook, by: Sequence[str], pcts: Column) -> DataFrame:
     values = positive_values(snapshot.rows, rules, by)
+    most_values = snapshot.largest_slice if by == SLICE else snapshot.size
     return (
-        exact_percentiles(values, [*by, "metric_no"], "value", pcts, most_values=snapshot.size)
+        exact_percentiles(values, [*by, "metric_no"], "value", pcts, most_values=most_values)
         .select(*by, name_at(rules.cut_metrics, "metric_no").alias("metric"), *_CUT_NAMES)
         .withColumnsRenamed(_CUT_NAMES)
     )

@@ -33,19 +33,14 @@ class Moments:
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of the rows in which no column is null."""
-    return moments_by(rows, F.lit("all"), columns).get("all", _blank(0, len(columns)))
-
-
-def moments_by(rows: DataFrame, group: Column, columns: Sequence[str]) -> dict[str, Moments]:
-    """Like ``moments``, for each of a few text groups that has a complete row."""
-    found: dict[str, Moments] = {}
-    pairs = pair_moments(rows, group, columns, complete_only=True)
-    for pair in collect_bounded(pairs, "pairs of columns"):
-        summary = found.setdefault(pair.group, _blank(pair.n, len(columns)))
-        summary.mean[pair.a] = pair.mean_a
+    width = len(columns)
+    pairs = pair_moments(rows, F.lit("all"), columns, complete_only=True)
+    count, mean, covariance = 0, np.zeros(width), np.zeros((width, width))
+    for pair in collect_bounded(pairs, "pairs of columns", limit=width * width):
+        count, mean[pair.a] = pair.n, pair.mean_a
         if pair.both_vary:
-            summary.covariance[[pair.a, pair.b], [pair.b, pair.a]] = pair.products / pair.n
-    return found
+            covariance[pair.a, pair.b] = covariance[pair.b, pair.a] = pair.products / pair.n
+    return Moments(count, mean, covariance)
 
 
 def pair_moments(
@@ -77,10 +72,6 @@ def pair_moments(
     return partials.withColumns(overall).groupBy("group", "a", "b").agg(*map(F.expr, merged))
 
 
-def _blank(count: int, width: int) -> Moments:
-    return Moments(count, np.zeros(width), np.zeros((width, width)))
-
-
 def _task_summary(columns: list[str], complete_only: bool):
     """The function that a task runs. It is self-contained, so executors need not import us."""
     width = len(columns)

@@ -45,9 +45,9 @@ def exact_percentiles(
     every group; if it is low enough to sort them, the histogram pass is saved.
     """
     wanted = pcts if isinstance(pcts, Column) else F.lit(list(pcts))
-    values = rows.selectExpr(*by, f"{value} AS value", f"{weight or '1L'} AS weight")
-    values = values.where("value IS NOT NULL")
-    if most_values is not None and most_values <= MAX_SORTED_VALUES:
+    # Nulls weigh nothing. A filter on them would be pushed down, and compute every value twice.
+    values = rows.selectExpr(*by, f"{value} AS value", f"nvl2({value}, {weight or '1L'}, 0) weight")
+    if most_values is not None and is_sortable(most_values):
         counted = values.groupBy(*by, "value").agg(F.sum("weight").alias("weight"))
         found = _at_percentiles(_with_weight_below(counted, by, "value"), by, wanted)
         return found.select(*by, "pct", "total", "value")
@@ -73,6 +73,11 @@ def exact_percentiles(
     return single_valued.unionByName(_holding_percentile(ordered).select(single_valued.columns))
 
 
+def is_sortable(most_values: int) -> bool:
+    """Whether groups of at most so many values are simply sorted, which reads them only once."""
+    return most_values <= MAX_SORTED_VALUES
+
+
 def _histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
     cells = values.groupBy(*by, "cell").agg(
         F.expr("sum(weight) AS weight"),

@@ -19,20 +19,21 @@ from tierwise.rules import RuleBook
 from tierwise.sources.scratch import checkpoint_measuring
 
 REQUIRED_COLUMNS = (*ACCOUNT_DAY, *MEASURES)
-SMALL_TABLE_ROWS = 500_000
 FEWEST_ROWS_PER_FILE = 50_000
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Profile ``rows`` with their metrics as doubles, their stored ``slices`` and their number.
+    """Profile ``rows`` with their metrics as doubles, and their stored ``slices``.
 
-    They are scattered if the tasks that read them each hold only small pieces of their slices.
+    ``size`` counts all rows and ``largest_slice`` those of one slice. The rows are scattered if the
+    tasks that read them each hold only small pieces of their slices.
     """
 
     rows: DataFrame
     slices: DataFrame
     size: int
+    largest_slice: int
     is_scattered: bool
 
 
@@ -89,25 +90,22 @@ def as_metrics(profiles: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def rankable(profiles: DataFrame, rules: RuleBook) -> Snapshot:
-    """Make the rows that have a realm ready for ranking, in one light pass over realm and day.
-
-    A small table is often a single file and so a single task; its slices are dealt out to all
-    cores. A large one is not shuffled.
-    """
+    """Make the rows that have a realm ready for ranking, in one light pass over realm and day."""
     rows = profiles.where("realm_code IS NOT NULL")
     census = (
         rows.select(*SLICE, F.spark_partition_id().alias("task"))
         .groupBy(*SLICE)
         .agg(F.expr("count(*) AS size"), F.expr("approx_count_distinct(task, 0.2D) AS pieces"))
     )
-    splits = F.expr("sum(pieces - 1)")
-    census, found = checkpoint_measuring(census, size=F.sum("size"), splits=splits)
-    is_small = found["size"] <= SMALL_TABLE_ROWS
+    census, found = checkpoint_measuring(
+        census, size=F.sum("size"), largest=F.max("size"), splits=F.expr("sum(pieces - 1)")
+    )
     return Snapshot(
-        rows=as_metrics(rows.repartition(*SLICE) if is_small else rows, rules),
+        rows=as_metrics(rows, rules),
         slices=census.select(*SLICE),
         size=found["size"],
-        is_scattered=not is_small and found["splits"] * FEWEST_ROWS_PER_FILE > found["size"],
+        largest_slice=found["largest"],
+        is_scattered=found["splits"] * FEWEST_ROWS_PER_FILE > found["size"],
     )
 
 

@@ -38,18 +38,21 @@ class TierCuts:
         score: str | None = None,
         weight: str | None = None,
         error: float = 0.0,
+        size: int | None = None,
     ) -> TierCuts:
         """Learn the cuts of every group from its non-null scores.
 
         ``weight`` names a column that counts how many accounts a row stands for. A cut may be
-        ``error`` times the number of scores places off; weighted cuts are always exact.
+        ``error`` times the number of scores places off; weighted cuts are always exact. ``size``
+        is a bound on the rows of a group; without it, the rows are counted.
         """
         score = score or rules.ranked_score
         if error >= FINEST_ERROR and weight is None:
             sketches = sketch_columns(scored, by, [score], "score_name", error)
             cuts = sketch_percentiles(sketches, by, rules.tier_pcts)
         else:
-            cuts = exact_percentiles(scored, by, score, rules.tier_pcts, weight, scored.count())
+            size = scored.count() if size is None else size
+            cuts = exact_percentiles(scored, by, score, rules.tier_pcts, weight, size)
         table = cuts.groupBy(*by).agg(
             F.max("total").alias("scored_rows"),
             F.sort_array(F.collect_list("value")).alias("tier_cuts"),

@@ -12,7 +12,7 @@ from tierwise.operators.as_of import with_state_before
 from tierwise.operators.latest import latest
 from tierwise.operators.lookup import lookup
 from tierwise.operators.percentiles import exact_percentiles
-from tierwise.operators.snapshot import as_metrics
+from tierwise.operators.snapshot import rankable
 from tierwise.plans.ranking import score_profiles, with_tiers
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import stage
@@ -35,8 +35,8 @@ def fill_gaps(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     ``from_history``, ``from_median`` and ``unfilled`` count a row's gaps by outcome. Rows without
     a gap pass through without a shuffle.
     """
-    in_realms = profiles.where("realm_code IS NOT NULL").withColumn("gaps", _gap_mask(rules))
-    marked = as_metrics(in_realms, rules).select(*_RECORD, "loaded_at", *rules.metrics, "gaps")
+    snapshot = rankable(profiles.withColumn("gaps", _gap_mask(rules)), rules)
+    marked = snapshot.rows.select(*_RECORD, "loaded_at", *rules.metrics, "gaps")
     metrics = marked.drop("gaps")
     gappy = stage(marked.where("gaps != 0"))
     needed = stage(_masked_values(gappy, rules).select(*ACCOUNT_DAY, "metric_no").distinct())
@@ -44,7 +44,8 @@ def fill_gaps(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     history = latest(_values_for(metrics, gappy, ACCOUNT, rules), needed.columns, LOAD_ORDER)
     states = history.select(*needed.columns, F.col("value").alias("earlier"))
     by = [*SLICE, "metric_no"]
-    medians = exact_percentiles(_values_for(metrics, gappy, SLICE, rules), by, "value", [50])
+    in_slices = _values_for(metrics, gappy, SLICE, rules)
+    medians = exact_percentiles(in_slices, by, "value", [50], most_values=snapshot.largest_slice)
     found = with_state_before(needed, F.col("day_id"), states, [*ACCOUNT, "metric_no"])
     found = lookup(found, medians.select(*by, F.col("value").alias("median")), by, "left")
 

@@ -19,7 +19,9 @@ from tierwise.columns import (
 from tierwise.errors import RuleError
 from tierwise.operators.ladders import fit_ladders
 from tierwise.operators.latest import latest
+from tierwise.operators.percentiles import is_sortable
 from tierwise.operators.scorecard import Scorecard
+from tierwise.operators.sketches import FINEST_ERROR
 from tierwise.operators.snapshot import on_newest_day, rankable
 from tierwise.operators.tiers import TierCuts
 from tierwise.rules import RuleBook
@@ -63,14 +65,17 @@ class Ranking:
 def rank_profiles(profiles: DataFrame, rules: RuleBook, accuracy: Accuracy = EXACT) -> Ranking:
     """Rank each slice on its own, giving every bin, all points, the scores and the tier.
 
-    Rows without a realm are left out and repeated rows count. Only the score is stored for finding
-    the tier cuts, since scoring a row again costs less than writing all its bins and points twice.
+    Rows without a realm are left out and repeated rows count. The rows themselves are not shuffled.
+    Where the tier cuts take two passes, the score alone is stored for them, since scoring a row
+    again costs less than writing all its bins and points twice.
     """
     snapshot = rankable(profiles, rules)
     ladders = checkpoint(fit_ladders(snapshot, rules, accuracy.metric_error))
     scored = Scorecard(ladders, rules).score(snapshot.rows)
-    scores = stage(scored.select(*SLICE, rules.ranked_score))
-    tiers = TierCuts.fit(scores, rules, error=accuracy.tier_error)
+    scores = scored.select(*SLICE, rules.ranked_score)
+    if accuracy.tier_error < FINEST_ERROR and not is_sortable(snapshot.size):
+        scores = stage(scores)
+    tiers = TierCuts.fit(scores, rules, error=accuracy.tier_error, size=snapshot.size)
     rows = published_layout(tiers.classify(scored), rules)
     return Ranking(rows, ladders, tiers, snapshot.is_scattered)
 

@@ -103,7 +103,7 @@ def lapsing_top_accounts(
     """Accounts that held a top tier in the week before and have been away for ``idle_days``."""
     as_loaded = "struct(days_since_last_login, purchased_total_amt) AS own"
     top = F.expr("struct(day_id AS last_top_day, priority_class AS last_top_class)")
-    is_top = F.col("cs_class") >= rules.labels.index(lowest_top_tier)
+    is_top = F.col("cs_class") >= rules.class_number(lowest_top_tier)
     in_time = Window.partitionBy(*ACCOUNT).orderBy(F.unix_date("day_id"))
     week_before = in_time.rangeBetween(-WEEK_DAYS, -1)
     return (

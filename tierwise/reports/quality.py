@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import ACCOUNT, ACCOUNT_DAY, LOAD_ORDER, METRICS, NEVER, SLICE
 from tierwise.functions.clock import is_late_load
-from tierwise.functions.formulas import as_double, is_finite
+from tierwise.functions.formulas import as_double, as_metric, is_finite
 from tierwise.functions.literals import name_at
+from tierwise.functions.rule_columns import rule_in_force
 from tierwise.operators.latest import latest
+from tierwise.rules import OFF, RuleBook
+
+_MOST = 0.5
 
 # Measures that should never fall from left to right.
 CHAINS = {
@@ -77,6 +81,34 @@ def metric_health(profiles: DataFrame) -> DataFrame:
     )
 
 
+def source_coverage(profiles: DataFrame, rules: RuleBook) -> DataFrame:
+    """Per realm and metric, whether its rule fits what the realm delivers.
+
+    A metric that counts but is missing costs every such account its tier. ``advice`` is to turn a
+    rule off or on if most rows say so, or to check the loads if only some ``thin_days`` do.
+    """
+    advice = f"""
+        CASE
+            WHEN is_off THEN IF(known_share >= {_MOST}, 'turn_on', NULL)
+            WHEN known_share < {_MOST} THEN 'turn_off'
+            WHEN thin_days > 0 THEN 'check_loads'
+        END"""
+    known = [F.expr(f"count({as_metric(metric)}) AS {metric}") for metric in rules.metrics]
+    return (
+        profiles.where("realm_code IS NOT NULL")
+        .groupBy(*SLICE)
+        .agg(F.count("*").alias("size"), *known)
+        .unpivot([*SLICE, "size"], list(rules.metrics), "metric", "known")
+        .withColumn("is_off", rule_in_force(rules)["points_rule"] == OFF)
+        .groupBy("realm_code", "metric", "is_off")
+        .agg(
+            F.expr("sum(known) / sum(size) AS known_share"),
+            F.expr(f"count_if(known < size * {_MOST}) AS thin_days"),
+        )
+        .withColumn("advice", F.expr(advice))
+    )
+
+
 def snapshot_calendar(profiles: DataFrame) -> DataFrame:
     """Every realm on every day of the table's span, showing missing, late and newest days."""
     in_realms = profiles.where("realm_code IS NOT NULL")

@@ -12,6 +12,7 @@ from tierwise.operators.snapshot import newest_day
 from tierwise.plans.ranking import APPROXIMATE, standings
 from tierwise.reports import (
     accounts,
+    advice,
     backtest,
     cuts,
     drift,
@@ -37,6 +38,12 @@ def metric_health(spark: SparkSession, folder: str) -> DataFrame:
     return quality.metric_health(Warehouse(spark, folder).profiles)
 
 
+def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the realms that lack a metric's source and so need a rule that turns it off."""
+    data = Warehouse(spark, folder)
+    return quality.source_coverage(data.profiles, data.rules)
+
+
 def snapshot_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Show each realm's missing and late days, to decide what can be ranked."""
     return quality.snapshot_calendar(Warehouse(spark, folder).profiles)
@@ -76,6 +83,12 @@ def score_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return scores.score_breakdown(data.profiles, data.rules)
 
 
+def best_next_step(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell each account which one step would add most to its score."""
+    data = Warehouse(spark, folder)
+    return advice.best_next_step(data.profiles, data.rules)
+
+
 def score_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Track the level and range of the five scores per realm and day."""
     data = Warehouse(spark, folder)

@@ -120,6 +120,11 @@ class RuleBook:
         """Class labels by class number, starting with the class below every tier."""
         return (NO_STATUS, *(tier.label for tier in self.tiers))
 
+    def class_number(self, label: str) -> int:
+        """The number of the class with this label."""
+        _require(label in self.labels, f"there is no tier {label!r}")
+        return self.labels.index(label)
+
     def rules_for(self, metric: str) -> dict[str, MetricRule]:
         """The metric's default rule and its overrides, by realm."""
         found = {rule.realm_code: rule for rule in self.metric_rules if rule.metric == metric}

@@ -12,7 +12,14 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One ranking generates nearly as many classes as the default cache of 100 holds.
+    # Streams that accept any lateness remember every id, which the heap could not hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Noting where each column was built costs several calls into the JVM per column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One ranking generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

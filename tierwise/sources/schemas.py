@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables."""
+"""Declared schemas of the input tables, and of the published columns that jobs read back."""
 
 PROFILES = """
     record_id bigint, spa_key bigint, realm_code string, day_id date,
@@ -47,6 +47,11 @@ SCORE_WEIGHTS = "term string, score_name string, term_no int, weight double"
 
 TIER_RULES = "priority_class string, cs_class bigint, cut_pct int"
 
+CLASSES = """
+    record_id bigint, spa_key bigint, realm_code string, day_id date, score_overall double,
+    cs_class double, priority_class string
+"""
+
 STANDINGS = """
     spa_key bigint, realm_code string, day_id date, score_overall double, priority_class string
 """

@@ -14,12 +14,11 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierwise.columns import SLICE_PARTITIONS
 from tierwise.errors import TableError
-from tierwise.functions.literals import constant
+from tierwise.functions.literals import is_among
 from tierwise.operators.bounded import collect_bounded
 from tierwise.sources import files
 from tierwise.sources.tables import FolderTable, restore_blanks
@@ -77,9 +76,7 @@ class VersionedTable:
         if folders:
             reader = reader.option("basePath", f"{self.path}/data")
         rows = reader.parquet(*folders)
-        is_live = F.array_contains(
-            constant(live, "array<array<string>>"), F.array("commit", *self.partition_by)
-        )
+        is_live = is_among(["commit", *self.partition_by], live)
         return restore_blanks(rows, self.partition_by).where(is_live).select(schema.names)
 
     def commit(

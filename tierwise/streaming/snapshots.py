@@ -17,15 +17,12 @@ from tierwise.operators.snapshot import with_dt, within_slices
 from tierwise.plans.frozen import FrozenCuts
 from tierwise.plans.ranking import rank_profiles
 from tierwise.rules import RuleBook
+from tierwise.sources import schemas
 from tierwise.sources.tables import FolderTable
 from tierwise.sources.versioned import VersionedTable
 from tierwise.streaming.runs import BATCH, StreamRun, store_batch
 
 _LOAD_HOUR = ("realm_code", "load_hour")
-_CLASSES = """
-    record_id bigint, spa_key bigint, realm_code string, day_id date, score_overall double,
-    cs_class double, priority_class string
-"""
 _ALERTS = """
     record_id bigint, spa_key bigint, realm_code string, day_id date, loaded_at timestamp_ntz,
     old_class string, new_class string, score_overall double
@@ -52,7 +49,7 @@ def rank_arriving_slices(
 
 def live_classes(run: StreamRun) -> DataFrame:
     """Every row's score and class in the ranking that ``rank_arriving_slices`` has published."""
-    return FolderTable(run.spark, run.path("ranking")).read(_CLASSES)
+    return FolderTable(run.spark, run.path("ranking")).read(schemas.CLASSES)
 
 
 def alert_on_tier_changes(
