@@ -60,7 +60,13 @@ def any_size(request):
 
 @pytest.fixture
 def many_tasks(spark):
-    """Keep Spark from folding the shuffle partitions of a few rows into one task."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    """Keep Spark from broadcasting a few rows, or folding their shuffle into one task."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in settings:
+        spark.conf.unset(name)

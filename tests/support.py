@@ -99,9 +99,11 @@ def frame(spark, rows, schema=schemas.PROFILES):
 
 
 def land(folder, rows, schema=schemas.PROFILES):
-    """Add the rows to a folder as one more Parquet file."""
-    Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schema), Path(folder) / f"{next(_numbers)}.parquet")
+    """Add the rows to a folder as one more Parquet file, which appears only when it is whole."""
+    draft = Path(folder) / "_draft"
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), draft)
+    draft.rename(draft.with_name(f"{next(_numbers)}.parquet"))
 
 
 class Stop(Exception):

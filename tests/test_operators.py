@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -80,6 +80,20 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
     assert tuples(lookup(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
 
 
+def test_a_salted_lookup_parts_identical_rows_the_same_way_in_any_order(
+    spark, as_if_huge, many_tasks
+):
+    table = frame(spark, [(1, "a")], "key int, name string")
+    rows = [(1, 0)] * 900 + [(1, payload) for payload in range(300)]
+
+    def placed(given):
+        joined = lookup(frame(spark, given, "key int, payload int").coalesce(1), table, ["key"])
+        return tuples(joined, F.spark_partition_id(), "payload")
+
+    assert max(Counter(task for task, _ in placed(rows)).values()) < len(rows) / 3
+    assert placed(rows) == placed(rows[::-1])
+
+
 def test_a_lookup_is_measured_by_the_true_length_of_its_texts(spark, monkeypatch):
     monkeypatch.setattr("tierwise.operators.lookup.BROADCAST_BYTES", 1000)
 

@@ -26,7 +26,7 @@ from tierwise.plans.frozen import FrozenCuts
 from tierwise.sources import files, schemas
 from tierwise.sources.tables import open_source
 from tierwise.streaming import activity, feed, routing, snapshots
-from tierwise.streaming.runs import StreamRun, arriving_files, finish
+from tierwise.streaming.runs import StreamRun, arriving_files, finish, thin_copies
 
 
 @pytest.fixture
@@ -56,6 +56,15 @@ def cuts(spark):
     return FrozenCuts(ranking.ladders, ranking.tiers.table, SPEND_RULES)
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr(f"{2**60} + IF(id < 100, id, 0) AS key")
+
+    kept = tuples(thin_copies(rows, "key"))
+
+    assert len(kept) == 102
+    assert set(kept) == {(2**60 + n,) for n in range(100)}
+
+
 def test_each_line_is_scored_or_quarantined_once(spark, deliver_to, run, cuts):
     deliver = deliver_to(feed.score_lines, schemas.FEED, cuts)
     silver, broken = feed_line(1, purchased_total_amt=55), feed_line(2, op="?")
@@ -178,3 +187,19 @@ def test_a_late_purchase_updates_a_routed_ticket(spark, run, tmp_path):
     ]
     last_month = [purchase(1, at(-22), 7), purchase(1, at(-22.1), 100)]
     assert deliver([gold], [same_moment, *last_month])[1] == (1, "Gold", 2, 12)
+
+
+def test_a_job_with_an_interval_keeps_following_its_folder(spark, tmp_path):
+    run = StreamRun(spark, str(tmp_path / "out"), interval="100 milliseconds")
+    land(tmp_path / "landing", [purchase(1, at(0), 2)], schemas.PURCHASES)
+    purchases = arriving_files(spark, str(tmp_path / "landing"), schemas.PURCHASES, 1)
+
+    (query,) = activity.track_spending(purchases, run)
+    try:
+        query.processAllAvailable()
+        land(tmp_path / "landing", [purchase(1, at(1), 3)], schemas.PURCHASES)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert tuples(activity.spending_windows(run), "purchased_7d_amt") == [(5,)] * 7

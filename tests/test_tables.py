@@ -11,7 +11,7 @@ from tests.support import Stop, data_files, frame, stop_at, tuples
 from tierwise.errors import TableError
 from tierwise.sources import files
 from tierwise.sources.scratch import short_lived_stages, stage, work_folder
-from tierwise.sources.tables import CatalogTable, FolderTable, open_source, refuse_overlap
+from tierwise.sources.tables import CatalogTable, FolderTable, open_source, refuse_overlap, replaced
 from tierwise.sources.versioned import VersionedTable
 
 SCHEMA = "key int, dt string, realm_code string, amount int"
@@ -37,10 +37,10 @@ def versioned(spark, tmp_path):
 def test_only_the_written_partitions_are_replaced(table, rows):
     table.replace(rows((1, "d1", "EU", 1), (2, "d1", "NA", 1), (3, "d2", "EU", 1)))
 
-    stored = table.replace(rows((4, "d1", "EU", 2)))
+    stored = replaced(table, rows((4, "d1", "EU", 2)))
 
     assert tuples(stored) == [(2, "d1", "NA", 1), (3, "d2", "EU", 1), (4, "d1", "EU", 2)]
-    assert tuples(table.replace(rows())) == tuples(stored)
+    assert tuples(replaced(table, rows())) == tuples(stored)
 
 
 def test_odd_partition_values_come_back_unchanged(table, rows):
@@ -72,7 +72,7 @@ def test_a_target_may_not_overlap_the_source(spark, tmp_path, target):
 def test_a_source_is_recognised_under_any_name(spark, tmp_path, rows):
     folder = tmp_path / "with space"
     table = CatalogTable(spark, tmp_path.name, str(folder))
-    table.replace(rows((1, "d1", "EU", 1))).createOrReplaceTempView("same_rows")
+    replaced(table, rows((1, "d1", "EU", 1))).createOrReplaceTempView("same_rows")
 
     for name in (f"default.{table.name.upper()}", "same_rows", str(folder)):
         with pytest.raises(TableError, match="overlaps"):

@@ -9,7 +9,7 @@ from tierwise.columns import ACCOUNT_DAY, LOAD_ORDER
 from tierwise.jobs.publish import read_profiles
 from tierwise.operators.latest import latest
 from tierwise.operators.snapshot import with_dt
-from tierwise.sources.tables import Table
+from tierwise.sources.tables import Table, replaced
 
 
 def compact_profiles(source: Table, target: Table) -> DataFrame:
@@ -23,4 +23,4 @@ def compact_profiles(source: Table, target: Table) -> DataFrame:
         F.count_distinct("record_id").alias("versions"), F.count("*").alias("deliveries")
     )
     winners = latest(profiles, ACCOUNT_DAY, LOAD_ORDER)
-    return target.replace(with_dt(winners.join(counts, list(ACCOUNT_DAY))))
+    return replaced(target, with_dt(winners.join(counts, list(ACCOUNT_DAY))))

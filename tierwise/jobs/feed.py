@@ -15,7 +15,7 @@ from tierwise.operators.snapshot import with_dt
 from tierwise.plans.ranking import rank_profiles
 from tierwise.rules import RuleBook
 from tierwise.sources.feed import DELETE, LINE_ORDER, accepted_lines, rejected_lines
-from tierwise.sources.tables import CatalogTable, FolderTable
+from tierwise.sources.tables import CatalogTable, FolderTable, replaced
 from tierwise.sources.versioned import VersionedTable
 
 
@@ -45,7 +45,7 @@ def load_feed(lines: DataFrame, archive: FeedArchive, delivery: str) -> DataFram
     """
 
     def store(table: FolderTable, rows: DataFrame) -> DataFrame:
-        stored = table.replace(rows.withColumn("delivery", F.lit(delivery)))
+        stored = replaced(table, rows.withColumn("delivery", F.lit(delivery)))
         return stored.where(F.col("delivery") == delivery).drop("delivery")
 
     once = lines.distinct()

@@ -11,7 +11,7 @@ from tierwise.measures.windows import Period
 from tierwise.operators.snapshot import select_slices, with_dt
 from tierwise.plans.ranking import rank_profiles
 from tierwise.rules import RuleBook
-from tierwise.sources.tables import Table, refuse_overlap
+from tierwise.sources.tables import Table, refuse_overlap, replaced
 from tierwise.sources.warehouse import Warehouse
 
 
@@ -21,5 +21,7 @@ def publish_from_logs(
     """Build and store the day's profiles, then rank them. Other days stay as they are in both."""
     refuse_overlap(profiles, ranking)
     built = profiles_from_logs(warehouse, Period(day, day))
-    stored = select_slices(profiles.replace(with_dt(built)), days=[day])
-    return select_slices(rank_profiles(stored, rules).publish(ranking), days=[day])
+    stored = select_slices(replaced(profiles, with_dt(built)), days=[day])
+    ranked = rank_profiles(stored, rules)
+    ranked.publish(ranking)
+    return select_slices(ranking.read(ranked.rows.schema), days=[day])

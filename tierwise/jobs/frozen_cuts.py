@@ -13,7 +13,7 @@ from tierwise.operators.snapshot import select_slices, with_dt
 from tierwise.plans.frozen import CutStore
 from tierwise.plans.ranking import EXACT, Accuracy, rank_profiles
 from tierwise.rules import RuleBook
-from tierwise.sources.tables import Table
+from tierwise.sources.tables import Table, replaced
 
 
 def fit_and_store_cuts(
@@ -37,6 +37,6 @@ def publish_with_stored_cuts(
     columns = [name for name in ("record_id", *ACCOUNT_DAY) if name in scored.columns]
     columns += ["fitted", *(s for s in SCORES if s in rules.weights), "cs_class", "priority_class"]
     rows = scored.select(*columns, F.isnotnull("realm_code").alias("has_realm"))
-    published = target.replace(with_dt(rows)).where(is_later)
+    published = replaced(target, with_dt(rows)).where(is_later)
     realm = F.when(F.col("has_realm"), F.col("realm_code"))
     return published.withColumn("realm_code", realm).select(*columns)

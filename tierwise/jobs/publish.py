@@ -23,7 +23,7 @@ from tierwise.operators.snapshot import (
 from tierwise.plans.frozen import CutStore
 from tierwise.plans.ranking import APPROXIMATE, EXACT, Accuracy, rank_profiles, standings
 from tierwise.rules import RuleBook
-from tierwise.sources.tables import Table, refuse_overlap
+from tierwise.sources.tables import Table, refuse_overlap, replaced
 
 
 def read_profiles(source: Table, *targets: Table) -> DataFrame:
@@ -56,7 +56,8 @@ def publish_slices(
     ranking = rank_profiles(profiles, rules, accuracy)
     if cut_store:
         cut_store.save(ranking)
-    return select_slices(ranking.publish(target), realms, days)
+    ranking.publish(target)
+    return select_slices(target.read(ranking.rows.schema), realms, days)
 
 
 def publish_realm_day(
@@ -88,7 +89,7 @@ def publish_standings(
 ) -> DataFrame:
     """Publish one score and class per account, realm and day, for the given days or for all."""
     profiles = select_slices(read_profiles(source, target), days=days)
-    return select_slices(target.replace(with_dt(standings(profiles, rules))), days=days)
+    return select_slices(replaced(target, with_dt(standings(profiles, rules))), days=days)
 
 
 def _refuse_nan(profiles: DataFrame, rules: RuleBook) -> None:

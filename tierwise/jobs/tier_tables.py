@@ -16,7 +16,7 @@ from tierwise.plans.ranking import standings
 from tierwise.reports.movement import realm_calendar, tier_changes
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import checkpoint, stage
-from tierwise.sources.tables import FolderTable
+from tierwise.sources.tables import FolderTable, replaced
 from tierwise.sources.versioned import VersionedTable
 
 CURRENT_PARTITIONS = ("realm_code",)
@@ -106,7 +106,7 @@ def export_tier_changes(
     )
     quiet_days = calendar.select("day_id").subtract(changes.select("day_id").distinct())
     markers = quiet_days.withColumn("change_type", F.lit(NO_CHANGES))
-    written = export.replace(with_dt(changes.unionByName(markers, allowMissingColumns=True)))
+    written = replaced(export, with_dt(changes.unionByName(markers, allowMissingColumns=True)))
     return select_slices(written, days=days).where(F.col("change_type") != NO_CHANGES).drop("dt")
 
 

@@ -14,7 +14,7 @@ from tierwise.operators.snapshot import has_nan_metric, with_dt, within_slices
 from tierwise.plans.ranking import rank_profiles
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import checkpoint
-from tierwise.sources.tables import FolderTable, Table
+from tierwise.sources.tables import FolderTable, Table, replaced
 from tierwise.sources.versioned import VersionedTable
 
 # Not by realm, since a row may be set aside for having none.
@@ -47,7 +47,7 @@ def publish_sound_slices(
         .selectExpr(*SLICE, f"{_STATUS} AS status", "input_rows")
     )
     sound = within_slices(ranking.rows, verdicts.where("status = 'published'"))
-    published = target.replace(sound, gather=ranking.is_scattered)
+    published = replaced(target, sound, gather=ranking.is_scattered)
     counts = published.groupBy(*SLICE).agg(F.count("*").alias("published_rows"))
     report = checkpoint(verdicts.join(counts, list(SLICE), "left").fillna(0, ["published_rows"]))
     reports.append(report.withColumn("reported_at", F.current_timestamp()))
@@ -68,7 +68,8 @@ def publish_valid_rows(
     quarantine.commit(bad_rows, replacing=quarantine.version().commits)
 
     ranking = rank_profiles(judged.where("reason IS NULL"), rules)
-    published = within_slices(ranking.publish(target), ranking.ladders)
+    ranking.publish(target)
+    published = within_slices(target.read(ranking.rows.schema), ranking.ladders)
     set_aside = quarantine.read()
     check_adds_up(profiles, published=published, quarantined=set_aside)
     return published, set_aside

@@ -66,27 +66,27 @@ def _bytes_of(column: str, kind: DataType) -> tuple[int, list[str]]:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    shard_count = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("shards")
-    hot_keys = rows.groupBy(*on).agg(shard_count).where("shards > 1")
+    salts = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_salts")
+    hot_keys = rows.groupBy(*on).agg(salts).where("_salts > 1")
     hot_keys, measured = checkpoint_measuring(hot_keys, size=total_bytes(hot_keys))
     if measured["size"] == 0:
         return rows.join(table, on, how)
 
     # Keys are compared as one struct, in which nulls are equal, so a hot null key is spread too.
-    hot_keys = hot_keys.select(F.struct(*on).alias("hot_key"), "shards")
+    hot_keys = hot_keys.select(F.struct(*on).alias("_key"), "_salts")
     if measured["size"] <= BROADCAST_BYTES:
         hot_keys = F.broadcast(hot_keys)
 
-    def with_shards(side: DataFrame) -> DataFrame:
-        marked = side.join(hot_keys, F.struct(*on) == F.col("hot_key"), "left")
-        return marked.drop("hot_key").fillna({"shards": 1})
+    def with_salts(side: DataFrame) -> DataFrame:
+        marked = side.join(hot_keys, F.struct(*on) == F.col("_key"), "left")
+        return marked.drop("_key").fillna({"_salts": 1})
 
     # Even identical rows must part, so the salt is a row counter. Sorting first makes a task that
     # runs again after a lost executor deal its rows to the same shards as before.
     salted = (
-        with_shards(rows)
-        .sortWithinPartitions(F.xxhash64(*rows.columns))
-        .withColumn("shard", F.expr("pmod(xxhash64(monotonically_increasing_id()), shards)"))
+        with_salts(rows)
+        .sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+        .withColumn("_salt", F.expr("pmod(xxhash64(monotonically_increasing_id()), _salts)"))
     )
-    repeated = with_shards(table).withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    return salted.join(repeated.drop("shards"), [*on, "shard"], how).drop("shard", "shards")
+    repeated = with_salts(table).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return salted.drop("_salts").join(repeated, [*on, "_salt"], how).drop("_salt", "_salts")

@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from tierwise.columns import OVERALL_SCORE, SLICE, bin_column, points_column
 from tierwise.functions.formulas import bin_number, double_literal, weighted_sum
 from tierwise.functions.literals import constant
-from tierwise.operators.lookup import Lookup
+from tierwise.operators.ladders import fit_ladders
+from tierwise.operators.lookup import Lookup, total_bytes
+from tierwise.operators.snapshot import Snapshot
 from tierwise.rules import RuleBook
+from tierwise.sources.scratch import checkpoint_measuring
 
 
 class Scorecard:
     """Ladders packed into one struct per slice, so that scoring is a join and a projection.
 
-    Every edge is a field of that struct. This is some seven times faster than searching an array
+    Every edge is a field of that struct. This is several times faster than searching an array
     per metric: Spark interprets higher-order functions, and a single generated method for all
     metrics is too long for the JVM to compile, whereas for a row this wide Spark generates many
-    short ones.
+    short ones. ``ladders`` is a stored copy of the ladders that were given.
     """
 
     def __init__(self, ladders: DataFrame, rules: RuleBook, on: Sequence[str] = SLICE):
@@ -28,7 +31,15 @@ class Scorecard:
         self._widths = {metric: max(rules.most_edges(metric), 1) for metric in rules.metrics}
         # A metric's points start with those for "no bin", followed by those of bin 0 and up.
         self._stride = max(self._widths.values()) + 2
-        self._cards = Lookup(self._pack(ladders, on), on)
+        packed = self._pack(ladders, on)
+        stored, measured = checkpoint_measuring(packed, size=total_bytes(packed.drop("ladders")))
+        self._cards = Lookup(stored.drop("ladders"), on, measured["size"])
+        self.ladders = stored.selectExpr(*on, "inline(ladders)").drop("place")
+
+    @classmethod
+    def fit(cls, snapshot: Snapshot, rules: RuleBook, error: float = 0.0) -> Scorecard:
+        """Learn every slice's ladders from its own rows, with cuts at most ``error`` off."""
+        return cls(fit_ladders(snapshot, rules, error), rules)
 
     def score(self, metrics: DataFrame) -> DataFrame:
         """Add every bin, all points and the scores; all are null in a row without ladders."""
@@ -53,24 +64,27 @@ class Scorecard:
         stride = self._stride
         spare = f"array_repeat(double('NaN'), {stride})"
         blank = f"array_repeat(double(NULL), {stride})"
-        edges = f"coalesce(concat(edges, {spare}), {blank})"
-        points = f"concat(coalesce(array_prepend(points, NULL), array(0D)), {blank})"
-        padded = F.struct(
-            F.array_position(constant(list(self._widths), "array<string>"), F.col("metric")),
-            F.expr(f"slice({edges}, 1, {stride}) AS edges"),
-            F.expr(f"slice({points}, 1, {stride}) AS points"),
-        )
-        in_order = F.sort_array(F.collect_list(padded))
-        flat = ladders.groupBy(*on).agg(
-            F.flatten(in_order["edges"]).alias("edges"),
-            F.flatten(in_order["points"]).alias("points"),
-        )
+        padded = {
+            "edges": f"coalesce(concat(l.edges, {spare}), {blank})",
+            "points": f"concat(coalesce(array_prepend(l.points, NULL), array(0D)), {blank})",
+        }
+        flat = [
+            f"flatten(transform(ladders, l -> slice({entries}, 1, {stride}))) AS {name}"
+            for name, entries in padded.items()
+        ]
         fields = ", ".join(
             f"get(edges, {place * stride + i}) AS {metric}_{i}"
             for place, (metric, width) in enumerate(self._widths.items())
             for i in range(width)
         )
-        return flat.selectExpr(*on, f"struct({fields}, points) AS card")
+        place = F.array_position(constant(list(self._widths), "array<string>"), F.col("metric"))
+        ladder = F.struct(place.alias("place"), "metric", "edges", "points")
+        return (
+            ladders.groupBy(*on)
+            .agg(F.sort_array(F.collect_list(ladder)).alias("ladders"))
+            .selectExpr("*", *flat)
+            .selectExpr(*on, "ladders", f"struct({fields}, points) AS card")
+        )
 
 
 def with_scores(

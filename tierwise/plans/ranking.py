@@ -17,7 +17,6 @@ from tierwise.columns import (
     points_column,
 )
 from tierwise.errors import RuleError
-from tierwise.operators.ladders import fit_ladders
 from tierwise.operators.latest import latest
 from tierwise.operators.percentiles import is_sortable
 from tierwise.operators.scorecard import Scorecard
@@ -25,7 +24,7 @@ from tierwise.operators.sketches import FINEST_ERROR
 from tierwise.operators.snapshot import on_newest_day, rankable
 from tierwise.operators.tiers import TierCuts
 from tierwise.rules import RuleBook
-from tierwise.sources.scratch import checkpoint, stage
+from tierwise.sources.scratch import stage
 from tierwise.sources.tables import Table
 
 
@@ -54,12 +53,12 @@ class Ranking:
     tiers: TierCuts
     is_scattered: bool
 
-    def publish(self, target: Table) -> DataFrame:
-        """Replace the ranked slices in the target, and return the whole target.
+    def publish(self, target: Table) -> None:
+        """Replace the ranked slices in the target.
 
         The rows are shuffled only if writing them where they are would make many small files.
         """
-        return target.replace(self.rows, gather=self.is_scattered)
+        target.replace(self.rows, gather=self.is_scattered)
 
 
 def rank_profiles(profiles: DataFrame, rules: RuleBook, accuracy: Accuracy = EXACT) -> Ranking:
@@ -70,14 +69,14 @@ def rank_profiles(profiles: DataFrame, rules: RuleBook, accuracy: Accuracy = EXA
     again costs less than writing all its bins and points twice.
     """
     snapshot = rankable(profiles, rules)
-    ladders = checkpoint(fit_ladders(snapshot, rules, accuracy.metric_error))
-    scored = Scorecard(ladders, rules).score(snapshot.rows)
+    card = Scorecard.fit(snapshot, rules, accuracy.metric_error)
+    scored = card.score(snapshot.rows)
     scores = scored.select(*SLICE, rules.ranked_score)
     if accuracy.tier_error < FINEST_ERROR and not is_sortable(snapshot.size):
         scores = stage(scores)
     tiers = TierCuts.fit(scores, rules, error=accuracy.tier_error, size=snapshot.size)
     rows = published_layout(tiers.classify(scored), rules)
-    return Ranking(rows, ladders, tiers, snapshot.is_scattered)
+    return Ranking(rows, card.ladders, tiers, snapshot.is_scattered)
 
 
 def published_layout(ranked: DataFrame, rules: RuleBook) -> DataFrame:
@@ -97,7 +96,7 @@ def published_layout(ranked: DataFrame, rules: RuleBook) -> DataFrame:
 def score_profiles(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     """The rows that have a realm, with bins, points and scores from exact cuts, but no tier."""
     snapshot = rankable(profiles, rules)
-    return Scorecard(fit_ladders(snapshot, rules), rules).score(snapshot.rows)
+    return Scorecard.fit(snapshot, rules).score(snapshot.rows)
 
 
 def with_tiers(scored: DataFrame, rules: RuleBook) -> DataFrame:

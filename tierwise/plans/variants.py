@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tierwise.columns import ACCOUNT_DAY, OVERALL_SCORE, bin_column, points_column
 from tierwise.functions.formulas import double_literal, weighted_sum
-from tierwise.operators.ladders import build_ladders, fit_ladders, fit_pooled_cuts
+from tierwise.operators.ladders import build_ladders, fit_pooled_cuts
 from tierwise.operators.scorecard import Scorecard
 from tierwise.operators.snapshot import rankable
 from tierwise.operators.tiers import TierCuts
@@ -25,7 +25,7 @@ def rank_across_realms(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     snapshot = rankable(profiles, rules)
     pooled = build_ladders(snapshot.slices, fit_pooled_cuts(snapshot, rules), rules)
     in_realm = (
-        Scorecard(fit_ladders(snapshot, rules), rules)
+        Scorecard.fit(snapshot, rules)
         .score(snapshot.rows)
         .selectExpr(*_RECORD, *rules.metrics, f"{OVERALL_SCORE} AS realm_score")
     )

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import ACCOUNT_DAY, DAYS_SINCE_METRICS, LOAD_ORDER, OVERALL_SCORE, SLICE
 from tierwise.functions.literals import constant, name_at
-from tierwise.operators.ladders import fit_ladders
 from tierwise.operators.latest import latest
 from tierwise.operators.lookup import lookup
 from tierwise.operators.scorecard import Scorecard
 from tierwise.operators.snapshot import on_newest_day, rankable
 from tierwise.operators.tiers import TierCuts
 from tierwise.rules import RuleBook
-from tierwise.sources.scratch import checkpoint, stage
+from tierwise.sources.scratch import stage
 
 
 def best_next_step(profiles: DataFrame, rules: RuleBook) -> DataFrame:
@@ -30,8 +29,8 @@ def best_next_step(profiles: DataFrame, rules: RuleBook) -> DataFrame:
         if group != "score_cs" and metric not in DAYS_SINCE_METRICS
     ]
     snapshot = rankable(on_newest_day(profiles), rules)
-    ladders = checkpoint(fit_ladders(snapshot, rules))
-    scored = Scorecard(ladders, rules).score(snapshot.rows)
+    card = Scorecard.fit(snapshot, rules)
+    scored = card.score(snapshot.rows)
     records = stage(scored.select(*ACCOUNT_DAY, *LOAD_ORDER, OVERALL_SCORE, *advisable))
     tiers = TierCuts.fit(records, rules, size=snapshot.size)
 
@@ -44,7 +43,7 @@ def best_next_step(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     weight = F.get(constant([rules.overall_weight(m) for m in advisable], "array<double>"), "pos")
     step = "struct(metric, metric_value, get(edges, bin) AS needed_value, score_gain)"
     best = (
-        lookup(values, ladders, [*SLICE, "metric"])
+        lookup(values, card.ladders, [*SLICE, "metric"])
         .withColumn("bin", F.expr("array_size(filter(edges, edge -> edge <= metric_value))"))
         .withColumn("score_gain", F.expr("get(points, bin + 1) - get(points, bin)") * weight)
         .where("score_gain > 0")

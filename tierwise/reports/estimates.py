@@ -23,7 +23,7 @@ from tierwise.plans.ranking import score_profiles
 from tierwise.reports.cuts import complete_cuts
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import checkpoint, stage
-from tierwise.sources.tables import FolderTable
+from tierwise.sources.tables import FolderTable, replaced
 
 # 2 ** 15 registers give a distinct count a standard error of 0.6%.
 _REGISTER_BITS = 15
@@ -92,7 +92,7 @@ def store_daily_sketches(
     """
     snapshot = rankable(profiles, rules)
     sketches = sketch_metrics(snapshot.rows, rules, error)
-    return table.replace(with_dt(snapshot.slices.join(sketches, list(SLICE), "left")))
+    return replaced(table, with_dt(snapshot.slices.join(sketches, list(SLICE), "left")))
 
 
 def week_cuts(daily_sketches: DataFrame, rules: RuleBook, error: float) -> DataFrame:

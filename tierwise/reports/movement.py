@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from tierwise.columns import ACCOUNT, ACCOUNT_DAY, LOAD_ORDER, OVERALL_SCORE, SLICE
 from tierwise.functions.literals import name_at
 from tierwise.functions.rule_columns import class_label, class_number
-from tierwise.operators.ladders import fit_ladders
 from tierwise.operators.latest import latest
 from tierwise.operators.lookup import lookup
 from tierwise.operators.scorecard import Scorecard
 from tierwise.operators.snapshot import rankable, slices_of
 from tierwise.operators.tiers import TierCuts
 from tierwise.rules import RuleBook
-from tierwise.sources.scratch import checkpoint, stage
+from tierwise.sources.scratch import stage
 
 
 def tier_transitions(standings: DataFrame) -> DataFrame:
@@ -145,12 +144,11 @@ def tier_change_causes(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     Every row is scored twice in one pass: by its own day's cuts, and by those of the day before.
     """
     snapshot = rankable(profiles, rules)
-    ladders = checkpoint(fit_ladders(snapshot, rules))
+    card = Scorecard.fit(snapshot, rules)
     record = [*ACCOUNT_DAY, *LOAD_ORDER]
-    held = Scorecard(_a_day_later(ladders), rules).score(snapshot.rows)
+    held = Scorecard(_a_day_later(card.ladders), rules).score(snapshot.rows)
     held = held.selectExpr(*record, *rules.metrics, f"{OVERALL_SCORE} AS held_score")
-    both = Scorecard(ladders, rules).score(held)
-    scores = stage(both.select(*record, "held_score", OVERALL_SCORE))
+    scores = stage(card.score(held).select(*record, "held_score", OVERALL_SCORE))
 
     tiers = TierCuts.fit(scores, rules)
     changed = (

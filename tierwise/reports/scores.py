@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import ACCOUNT_DAY, LOAD_ORDER, OVERALL_SCORE, SCORES, SLICE, points_column
 from tierwise.functions.literals import constant, name_at
-from tierwise.operators.ladders import fit_ladders
 from tierwise.operators.latest import latest
 from tierwise.operators.moments import pair_moments
 from tierwise.operators.percentiles import exact_percentiles
@@ -26,7 +25,7 @@ def score_breakdown(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     snapshot = rankable(on_newest_day(profiles), rules)
     records = snapshot.rows.select(*ACCOUNT_DAY, *LOAD_ORDER, *rules.metrics)
     standing = latest(records, ACCOUNT_DAY, LOAD_ORDER)
-    binned = Scorecard(fit_ladders(snapshot, rules), rules).with_points(standing)
+    binned = Scorecard.fit(snapshot, rules).with_points(standing)
     terms = rules.weighted_metrics
     weights = constant([rules.overall_weight(metric) for metric in terms], "array<double>")
     return per_metric(binned, ACCOUNT_DAY, terms).select(

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import OVERALL_SCORE, SLICE, points_column
 from tierwise.functions.literals import constant, name_at
-from tierwise.operators.ladders import fit_ladders, price_ladders
+from tierwise.operators.ladders import price_ladders
 from tierwise.operators.scorecard import Scorecard, with_scores
 from tierwise.operators.snapshot import on_newest_day, rankable
 from tierwise.operators.tiers import TierCuts
 from tierwise.plans.ranking import score_profiles
 from tierwise.rules import RECENCY, RuleBook
-from tierwise.sources.scratch import checkpoint, stage
+from tierwise.sources.scratch import stage
 
 
 def weight_sensitivity(profiles: DataFrame, rules: RuleBook, factors: Sequence[int]) -> DataFrame:
@@ -65,17 +65,17 @@ def rule_change_impact(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     rewarding a long absence from the game. Both keep the edges and change only the points.
     """
     snapshot = rankable(profiles, rules)
-    ladders = checkpoint(fit_ladders(snapshot, rules))
+    current = Scorecard.fit(snapshot, rules)
     recency_rules = rules.with_points_rule("days_since_last_login", RECENCY)
     scenarios = {
-        "fitted_divisors": price_ladders(ladders, rules, fitted_divisors=True),
-        "login_recency": price_ladders(ladders, recency_rules),
+        "fitted_divisors": price_ladders(current.ladders, rules, fitted_divisors=True),
+        "login_recency": price_ladders(current.ladders, recency_rules),
     }
+    cards = {name: Scorecard(priced, rules) for name, priced in scenarios.items()}
 
     rows = snapshot.rows.select(*SLICE, *rules.metrics)
-    for name, priced in {"current": ladders, **scenarios}.items():
-        scored = Scorecard(priced, rules).score(rows)
-        rows = scored.selectExpr(*rows.columns, f"{OVERALL_SCORE} AS {name}")
+    for name, card in {"current": current, **cards}.items():
+        rows = card.score(rows).selectExpr(*rows.columns, f"{OVERALL_SCORE} AS {name}")
     scores = stage(rows.select(*SLICE, "current", *scenarios))
 
     before = TierCuts.fit(scores, rules, score="current").classify(scores, "current", "old_class")

@@ -35,19 +35,18 @@ class FolderTable:
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table's rows. Given their schema, a table that was never written reads as empty."""
         if schema is None:
-            schema = StructType(
-                [
-                    StructField(f.name, StringType()) if f.name in self.partition_by else f
-                    for f in self.spark.read.parquet(self.path).schema
-                ]
-            )
+            inferred = self.spark.read.parquet(self.path)
+            if not self.partition_by:
+                return inferred
+            as_text = {name: StructField(name, StringType()) for name in self.partition_by}
+            schema = StructType([as_text.get(field.name, field) for field in inferred.schema])
         schema = _as_struct(schema)
         paths = [self.path] if files.exists(self.spark, self.path) else []
         rows = self.spark.read.schema(schema).parquet(*paths)
         return restore_blanks(rows, self.partition_by).select(schema.names)
 
-    def replace(self, rows: DataFrame, gather: bool = True) -> DataFrame:
-        """Replace the partitions that ``rows`` fall into, and return the whole table.
+    def replace(self, rows: DataFrame, gather: bool = True) -> None:
+        """Replace the partitions that ``rows`` fall into.
 
         Without ``gather``, every task writes its rows where they are, which saves a shuffle.
         """
@@ -57,13 +56,11 @@ class FolderTable:
             rows = clustered(rows, self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        return self.read(rows.schema)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows, and return the whole table."""
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows."""
         writer = clustered(rows, self.partition_by).write.partitionBy(*self.partition_by)
         writer.parquet(self.path, mode="append")
-        return self.read(rows.schema)
 
 
 @dataclass(frozen=True)
@@ -92,25 +89,17 @@ class CatalogTable:
         rows = restore_blanks(self.spark.table(self.name), self.partition_by)
         return rows.select(_as_struct(schema).names) if schema else rows
 
-    def replace(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+    def replace(self, rows: DataFrame, gather: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into, as ``FolderTable`` does."""
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        location = "LOCATION :path" if self.path else ""
-        self._sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet "
-            f"PARTITIONED BY ({', '.join(self.partition_by)}) {location}",
-            path=self.path,
-        )
-        stored = self.spark.catalog.listColumns(self.name)
-        if {column.name for column in stored if column.isPartition} != set(self.partition_by):
-            raise TableError(f"{self.name} is not partitioned by {', '.join(self.partition_by)}")
-        if {column.name for column in stored} != set(rows.columns):
-            raise TableError(f"{self.name} has other columns than the rows to be written")
+        if self.spark.catalog.tableExists(self.name):
+            self._check_shape(rows)
+        else:
+            self._create_for(rows)
         if gather:
             rows = clustered(rows, self.partition_by)
+        in_table_order = rows.select(self.spark.table(self.name).columns)
         with _dynamic_overwrite(rows.sparkSession):
-            rows.select([c.name for c in stored]).write.insertInto(self.name, overwrite=True)
-        return self.read(rows.schema)
+            in_table_order.write.insertInto(self.name, overwrite=True)
 
     def withdraw(self, partitions: Iterable[Sequence[str]]) -> None:
         """Take partitions out of the catalog, so that the table no longer shows their rows."""
@@ -121,6 +110,22 @@ class CatalogTable:
                 **dict(zip(self.partition_by, values, strict=True)),
             )
 
+    def _check_shape(self, rows: DataFrame) -> None:
+        stored = self.spark.catalog.listColumns(self.name)
+        if {column.name for column in stored if column.isPartition} != set(self.partition_by):
+            raise TableError(f"{self.name} is not partitioned by {', '.join(self.partition_by)}")
+        if {column.name for column in stored} != set(rows.columns):
+            raise TableError(f"{self.name} has other columns than the rows to be written")
+
+    def _create_for(self, rows: DataFrame) -> None:
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        location = "LOCATION :path" if self.path else ""
+        self._sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join(self.partition_by)}) {location}",
+            path=self.path,
+        )
+
     def _sql(self, statement: str, **values: str | None) -> DataFrame:
         return self.spark.sql(statement, args={"table": self.name, **values})
 
@@ -141,6 +146,12 @@ def open_target(spark: SparkSession, name_or_path: str) -> Table:
     return kind(spark, name_or_path)
 
 
+def replaced(table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
+    """Replace the partitions that ``rows`` fall into, and read the whole table back."""
+    table.replace(rows, gather)
+    return table.read(rows.schema)
+
+
 def refuse_overlap(source: Table, *targets: Table) -> None:
     """Raise ``TableError`` if a target is the source, lies inside it or contains it."""
     read = [f"{place}/" for place in source.locations()]

@@ -84,7 +84,9 @@ class VersionedTable:
     ) -> None:
         """Replace the partitions of ``rows``. Those in ``replacing`` that get no rows vanish."""
         before, commit = self.version(), uuid4().hex
-        written = FolderTable(self.spark, self._folder(commit), self.partition_by).append(rows)
+        folder = FolderTable(self.spark, self._folder(commit), self.partition_by)
+        folder.append(rows)
+        written = folder.read(rows.schema)
         commits = {p: kept for p, kept in before.commits.items() if p not in replacing}
         commits.update(dict.fromkeys(self.partitions_of(written), commit))
         version = {

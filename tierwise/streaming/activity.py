@@ -10,7 +10,7 @@ from tierwise.columns import ACCOUNT, ACCOUNT_DAY
 from tierwise.functions.clock import as_instant, month_of, week_from, whole_seconds
 from tierwise.operators.snapshot import with_dt
 from tierwise.sources.versioned import VersionedTable
-from tierwise.streaming.runs import StreamRun
+from tierwise.streaming.runs import StreamRun, once_each, thin_copies
 
 LATE_AFTER_HOURS = 48
 
@@ -26,7 +26,7 @@ def track_spending(purchases: DataFrame, run: StreamRun) -> list[StreamingQuery]
     windows = (
         purchases.where("amount IS NOT NULL")
         .select("purchase_id", *ACCOUNT, "amount", F.to_date("paid_at").alias("paid_on"))
-        .dropDuplicates(["purchase_id"])
+        .transform(once_each, "purchase_id")
         .withColumn("day_id", week_from(F.col("paid_on")))
         .groupBy(*ACCOUNT_DAY)
         .agg(
@@ -60,7 +60,7 @@ def total_daily_play(
     is_late = F.expr(f"received_at > started_at + INTERVAL {LATE_AFTER_HOURS} HOURS")
 
     def once(rows: DataFrame) -> DataFrame:
-        timed = rows.withColumn("arrival", as_instant("received_at"))
+        timed = thin_copies(rows, "session_id").withColumn("arrival", as_instant("received_at"))
         watched = timed.withWatermark("arrival", disorder)
         return watched.dropDuplicates(["session_id", "arrival"]).drop("arrival")
 

@@ -15,15 +15,12 @@ from tierwise.operators.snapshot import with_dt
 from tierwise.plans.frozen import FrozenCuts
 from tierwise.sources.feed import LINE_ORDER, UPSERT, accepted_lines, rejected_lines
 from tierwise.sources.versioned import VersionedTable
-from tierwise.streaming.runs import StreamRun
+from tierwise.streaming.runs import StreamRun, once_each
 
 
 def score_lines(lines: DataFrame, run: StreamRun, cuts: FrozenCuts) -> list[StreamingQuery]:
-    """Score every upsert against stored cuts as it arrives, and append it to ``scores``.
-
-    A line may be delivered again at any later time, so the ids of all lines are kept as state.
-    """
-    once = lines.dropDuplicates(["line_id"])
+    """Score every upsert against stored cuts as it arrives, and append it once to ``scores``."""
+    once = once_each(lines, "line_id")
     scored = cuts.apply(accepted_lines(once).where(F.col("op") == UPSERT)).select(
         "line_id", *ACCOUNT_DAY, "fitted", OVERALL_SCORE, "cs_class", "priority_class"
     )
@@ -62,4 +59,4 @@ def _profiles(run: StreamRun) -> VersionedTable:
 
 
 def _quarantine(lines: DataFrame, run: StreamRun) -> StreamingQuery:
-    return run.append("quarantine", rejected_lines(lines).dropDuplicates(["line_id"]))
+    return run.append("quarantine", once_each(rejected_lines(lines), "line_id"))

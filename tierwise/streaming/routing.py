@@ -21,7 +21,7 @@ from tierwise.sources import schemas
 from tierwise.sources.scratch import stage
 from tierwise.sources.tables import FolderTable, Table
 from tierwise.sources.versioned import VersionedTable
-from tierwise.streaming.runs import BATCH, StreamRun, store_batch
+from tierwise.streaming.runs import BATCH, StreamRun, store_batch, thin_copies
 
 _TICKET = ("ticket_id", *ACCOUNT, "priority_class", "opened_at", "month")
 
@@ -39,7 +39,8 @@ def route_tickets(
     def route(batch: DataFrame, batch_name: str) -> None:
         accounts = Lookup(batch.select(*ACCOUNT).distinct(), ACCOUNT)
         paid = batch.where("purchase_id IS NOT NULL").select(*ACCOUNT, "paid_at", "amount")
-        all_paid = store_batch(payments, _with_month(paid, "paid_at"), batch_name)
+        paid = _with_month(paid, "paid_at")
+        store_batch(payments, paid, batch_name)
 
         opened = _with_month(batch.where("ticket_id IS NOT NULL"), "opened_at")
         known = accounts.join(standings.read(schemas.STANDINGS), "semi")
@@ -48,13 +49,16 @@ def route_tickets(
         filed = routed.read({p for p in routed.version().commits if p[1] in reached}, new.schema)
         affected = stage(accounts.join(filed, "semi").select(*_TICKET).unionByName(new).distinct())
 
-        nearby = all_paid.where(F.col("month").isin(_months(affected, "opened_at", days_away=-1)))
+        months = _months(affected, "opened_at", days_away=-1)
+        nearby = payments.read(paid.schema).where(F.col("month").isin(months))
         updated = with_recent_payments(affected, accounts.join(nearby, "semi"))
         routed.upsert(stage(updated), ["ticket_id"], batch_name)
 
-    new_tickets = tickets.select("ticket_id", *ACCOUNT, "opened_at")
-    new_payments = purchases.select("purchase_id", *ACCOUNT, "paid_at", "amount")
-    events = new_tickets.unionByName(new_payments.where("amount > 0"), allowMissingColumns=True)
+    openings = tickets.select("ticket_id", *ACCOUNT, "opened_at")
+    charges = purchases.where("amount > 0").select("purchase_id", *ACCOUNT, "paid_at", "amount")
+    events = thin_copies(openings, "ticket_id").unionByName(
+        thin_copies(charges, "purchase_id"), allowMissingColumns=True
+    )
     return [run.each_batch("routing", events.dropDuplicates(["ticket_id", "purchase_id"]), route)]
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,6 +28,25 @@ def arriving_files(
     return reader.parquet(folder)
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop most repeats of a non-null integer key where they are read, ahead of an exact removal.
+
+    A stream's ``dropDuplicates`` shuffles every row, so a flood of copies would fall on one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
+def once_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, however late a copy comes. Every key is therefore kept as state."""
+    return thin_copies(rows, key).dropDuplicates([key])
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """The folder in which one job keeps its tables and its progress, and how often it runs.
@@ -85,9 +106,9 @@ def finish(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def store_batch(table: FolderTable, rows: DataFrame, batch_name: str) -> DataFrame:
+def store_batch(table: FolderTable, rows: DataFrame, batch_name: str) -> None:
     """Add a batch to a table partitioned by ``BATCH``, once however often it is repeated."""
-    return table.replace(rows.withColumn(BATCH, F.lit(batch_name))).drop(BATCH)
+    table.replace(rows.withColumn(BATCH, F.lit(batch_name)))
 
 
 def _refuse_dropped_rows(query: StreamingQuery) -> None:

@@ -20,7 +20,7 @@ from tierwise.rules import RuleBook
 from tierwise.sources import schemas
 from tierwise.sources.tables import FolderTable
 from tierwise.sources.versioned import VersionedTable
-from tierwise.streaming.runs import BATCH, StreamRun, store_batch
+from tierwise.streaming.runs import BATCH, StreamRun, once_each, store_batch
 
 _LOAD_HOUR = ("realm_code", "load_hour")
 _ALERTS = """
@@ -40,11 +40,11 @@ def rank_arriving_slices(
     ranking = FolderTable(run.spark, run.path("ranking"))
 
     def republish(batch: DataFrame, batch_name: str) -> None:
-        so_far = store_batch(arrived, with_dt(batch), batch_name)
-        rank_profiles(within_slices(so_far, batch), rules).publish(ranking)
+        store_batch(arrived, batch, batch_name)
+        rank_profiles(within_slices(arrived.read(batch.schema), batch), rules).publish(ranking)
 
     rows = profiles.where("realm_code IS NOT NULL").select("record_id", *ACCOUNT_DAY, *MEASURES)
-    return [run.each_batch("ranking", rows, republish)]
+    return [run.each_batch("ranking", with_dt(rows), republish)]
 
 
 def live_classes(run: StreamRun) -> DataFrame:
@@ -89,7 +89,7 @@ def monitor_loads(profiles: DataFrame, run: StreamRun, rules: RuleBook) -> list[
     rows = profiles.where("realm_code IS NOT NULL").withColumn("load_hour", hour_of("loaded_at"))
     flags = is_late_load().alias("late"), has_gap.alias("gap")
     # A stream has no exact distinct count, so each record's first sighting is a row of its own.
-    sightings = rows.select(*_LOAD_HOUR, "record_id").dropDuplicates(["record_id"])
+    sightings = once_each(rows.select(*_LOAD_HOUR, "record_id"), "record_id")
     hours = (
         rows.select(*_LOAD_HOUR, "day_id", *flags)
         .unionByName(sightings, allowMissingColumns=True)
