@@ -8,6 +8,7 @@ import pytest
 from tests.odd_rows import write_odd_warehouse
 from tierwise.operators import lookup, percentiles
 from tierwise.session import build_session
+from tierwise.sources import scratch
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(percentiles, "MAX_SORTED_VALUES", 20)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "ROWS_PER_SHARD", 25)
+    monkeypatch.setattr(scratch, "FEW_ROWS", 0)
 
 
 @pytest.fixture(params=["small", "huge"])

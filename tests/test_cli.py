@@ -88,6 +88,14 @@ def test_the_tier_tables_are_kept_from_the_command_line(spark, cli, tmp_path):
     assert VersionedTable(spark, f"{tmp_path}/now", ("realm_code",)).read().count() == 6
 
 
+def test_weekly_cuts_are_pooled_from_stored_summaries(spark, cli, tmp_path):
+    assert cli("store-sketches 2017-10-01 2017-10-02 --source ~/in --sketches ~/sketches") == 0
+    assert cli("pool-week-cuts 2017-10-02 --sketches ~/sketches --target ~/out") == 0
+
+    medians = spark.read.parquet(f"{tmp_path}/out").where("cut_pct = 50")
+    assert tuples(medians, "realm_code", "pooled_rows", "cut_value") == [("EU", 7, 2.0)]
+
+
 def test_a_query_is_written_to_a_folder(spark, cli, samples, tmp_path):
     assert cli(f"query latest-snapshot-day {samples}/sf0.001 --output ~/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").columns == ["realm_code", "newest_day"]

@@ -21,7 +21,7 @@ from tests.support import (
     tuples,
 )
 from tierwise import STANDARD_RULES, rank_profiles
-from tierwise.errors import DataError, TableError
+from tierwise.errors import DataError, RuleError, TableError
 from tierwise.jobs import feed, frozen_cuts, publish, tier_tables, validation
 from tierwise.jobs.audit import audit_publication
 from tierwise.jobs.backfill import backfill, finished_slices
@@ -209,12 +209,16 @@ def test_stored_cuts_apply_without_the_fitting_day(spark, source, target, folder
     frozen_cuts.fit_and_store_cuts(source, store, SPEND_RULES, DAY)
     land(later.path, [profile(1, realm, day(1), purchased_total_amt=55) for realm in ("EU", "NA")])
 
-    scored = frozen_cuts.publish_with_stored_cuts(later, target, store, SPEND_RULES, DAY)
+    scored = frozen_cuts.publish_with_stored_cuts(later, target, store.load(DAY, SPEND_RULES), DAY)
 
     assert tuples(scored, "realm_code", "fitted", "score_overall", "priority_class") == [
         ("EU", True, 7 / 12, "Silver"),
         ("NA", False, None, "No Status"),
     ]
+    with pytest.raises(RuleError, match="other metrics"):
+        store.load(DAY, STANDARD_RULES)
+    with pytest.raises(TableError, match="no cuts"):
+        store.load(day(1), SPEND_RULES, required=True)
 
 
 def test_feed_lines_are_accepted_or_set_aside_with_a_reason(spark, tmp_path):

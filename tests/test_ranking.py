@@ -162,7 +162,10 @@ def test_the_last_loaded_record_stands_but_all_move_the_cuts(spark):
     assert tuples(found, "spa_key", "priority_class") == [(1, "No Status"), (2, "Bronze")]
 
 
-def test_rows_are_ranked_by_a_pruned_scan_without_a_shuffle(spark, tmp_path, capsys):
+def test_a_large_table_is_ranked_by_a_pruned_scan_without_a_shuffle(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr("tierwise.sources.scratch.FEW_ROWS", 0)
     land(tmp_path, spenders(5))
     profiles = select_slices(spark.read.parquet(str(tmp_path)), ["EU"], [day(0)])
 

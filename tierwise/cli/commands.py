@@ -7,12 +7,13 @@ A ``source`` or ``target`` is a path if it contains a slash, and otherwise a tab
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.columns import ACCOUNT_DAY
 from tierwise.errors import DataError
+from tierwise.functions.clock import WEEK_DAYS, days_through
 from tierwise.jobs import backfill as backfilling
 from tierwise.jobs import feed, frozen_cuts, publish, tier_tables, validation
 from tierwise.jobs.audit import audit_publication
@@ -23,10 +24,16 @@ from tierwise.models import lapse
 from tierwise.operators.snapshot import select_slices, with_dt
 from tierwise.plans.frozen import CutStore
 from tierwise.plans.ranking import APPROXIMATE, EXACT, Accuracy, standings
-from tierwise.reports.estimates import store_daily_sketches
+from tierwise.reports.estimates import store_daily_sketches, week_cuts
 from tierwise.sources import schemas
 from tierwise.sources.scratch import stage
-from tierwise.sources.tables import CatalogTable, FolderTable, open_source, open_target
+from tierwise.sources.tables import (
+    CatalogTable,
+    FolderTable,
+    open_source,
+    open_target,
+    refuse_overlap,
+)
 from tierwise.sources.versioned import VersionedTable
 from tierwise.sources.warehouse import Warehouse, rules_from
 
@@ -172,8 +179,9 @@ def apply_cuts(
     rules: str | None = None,
 ) -> None:
     """Score and publish all later days against the cuts that were stored for a day."""
-    tables = open_source(spark, source), open_target(spark, target), CutStore(spark, cuts)
-    frozen_cuts.publish_with_stored_cuts(*tables, rules_from(spark, rules), fitted_on)
+    tables = open_source(spark, source), open_target(spark, target)
+    frozen = CutStore(spark, cuts).load(fitted_on, rules_from(spark, rules), required=True)
+    frozen_cuts.publish_with_stored_cuts(*tables, frozen, fitted_on)
 
 
 def compact(spark: SparkSession, *, source: str, target: str) -> None:
@@ -288,6 +296,23 @@ def store_sketches(
     store_daily_sketches(profiles, table, rules_from(spark, rules), error)
 
 
+def pool_week_cuts(
+    spark: SparkSession,
+    days: Sequence[date],
+    *,
+    sketches: str,
+    target: str,
+    rules: str | None = None,
+    error: float = APPROXIMATE.metric_error,
+) -> None:
+    """Publish cuts pooled from the stored summaries of the week ending on each given day."""
+    summaries, table = FolderTable(spark, sketches, ("dt",)), open_target(spark, target)
+    refuse_overlap(summaries, table)
+    weeks = days_through(min(days) - timedelta(days=WEEK_DAYS - 1), max(days))
+    pooled = week_cuts(select_slices(summaries.read(), days=weeks), rules_from(spark, rules), error)
+    table.replace(with_dt(select_slices(pooled, days=days)))
+
+
 def train_lapse(spark: SparkSession, day: date, *, source: str, model: str) -> None:
     """Learn from one day who stops playing in the week after; store the model in a new folder."""
     profiles = publish.read_profiles(open_source(spark, source))

@@ -11,9 +11,10 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tierwise.errors import TableError
 from tierwise.plans.frozen import CutStore
 from tierwise.sources import schemas
-from tierwise.sources.tables import open_source
+from tierwise.sources.tables import open_target
 from tierwise.sources.warehouse import rules_from
 from tierwise.streaming import activity, feed, routing, snapshots
 from tierwise.streaming.runs import StreamRun, arriving_files, finish
@@ -30,7 +31,7 @@ def stream_scores(
     interval: str | None = None,
 ) -> None:
     """Score arriving feed lines against the cuts that were stored for a day."""
-    frozen = CutStore(spark, cuts).load(fitted_on, rules_from(spark, rules))
+    frozen = CutStore(spark, cuts).load(fitted_on, rules_from(spark, rules), required=True)
     lines = arriving_files(spark, landing, schemas.FEED)
     finish(feed.score_lines(lines, StreamRun(spark, out, interval), frozen))
 
@@ -68,7 +69,7 @@ def stream_alerts(
     interval: str | None = None,
 ) -> None:
     """Write an alert whenever an arriving snapshot row moves its account to another tier."""
-    frozen = CutStore(spark, cuts).load(fitted_on, rules_from(spark, rules))
+    frozen = CutStore(spark, cuts).load(fitted_on, rules_from(spark, rules), required=True)
     profiles = arriving_files(spark, landing, schemas.PROFILES)
     run = StreamRun(spark, out, interval)
     finish(snapshots.alert_on_tier_changes(profiles, run, frozen, fitted_on))
@@ -116,5 +117,7 @@ def stream_tickets(
     """Route arriving tickets by published standings, with the purchases from a second folder."""
     tickets = arriving_files(spark, landing, schemas.TICKETS)
     paid = arriving_files(spark, purchases, schemas.PURCHASES)
-    published = open_source(spark, standings)
+    published = open_target(spark, standings)
+    if published.read(schemas.STANDINGS).isEmpty():
+        raise TableError(f"no standings were published in {standings}")
     finish(routing.route_tickets(tickets, paid, StreamRun(spark, out, interval), published))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierwise.columns import ACCOUNT_DAY, SCORES
 from tierwise.jobs.publish import read_profiles
 from tierwise.operators.snapshot import select_slices, with_dt
-from tierwise.plans.frozen import CutStore
+from tierwise.plans.frozen import CutStore, FrozenCuts
 from tierwise.plans.ranking import EXACT, Accuracy, rank_profiles
 from tierwise.rules import RuleBook
 from tierwise.sources.tables import Table, replaced
@@ -25,7 +25,7 @@ def fit_and_store_cuts(
 
 
 def publish_with_stored_cuts(
-    source: Table, target: Table, store: CutStore, rules: RuleBook, fitted_on: date
+    source: Table, target: Table, cuts: FrozenCuts, fitted_on: date
 ) -> DataFrame:
     """Score all rows after ``fitted_on`` against that day's stored cuts, in one pass.
 
@@ -33,9 +33,9 @@ def publish_with_stored_cuts(
     false. The rows are returned as read back, with their null realm restored.
     """
     is_later = F.col("day_id") > F.lit(fitted_on)
-    scored = store.load(fitted_on, rules).apply(read_profiles(source, target).where(is_later))
+    scored = cuts.apply(read_profiles(source, target).where(is_later))
     columns = [name for name in ("record_id", *ACCOUNT_DAY) if name in scored.columns]
-    columns += ["fitted", *(s for s in SCORES if s in rules.weights), "cs_class", "priority_class"]
+    columns += ["fitted", *(s for s in SCORES if s in scored.columns), "cs_class", "priority_class"]
     rows = scored.select(*columns, F.isnotnull("realm_code").alias("has_realm"))
     published = replaced(target, with_dt(rows)).where(is_later)
     realm = F.when(F.col("has_realm"), F.col("realm_code"))

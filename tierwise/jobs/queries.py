@@ -163,7 +163,8 @@ def score_frozen_cuts(
     source, rules = data.profile_table, data.rules
     store, target = CutStore(spark, work_folder(spark, "cuts")), _table(spark, "scores")
     frozen_cuts.fit_and_store_cuts(source, store, rules, fitted_on)
-    return frozen_cuts.publish_with_stored_cuts(source, target, store, rules, fitted_on)
+    cuts = store.load(fitted_on, rules)
+    return frozen_cuts.publish_with_stored_cuts(source, target, cuts, fitted_on)
 
 
 def feed_load(spark: SparkSession, folder: str) -> DataFrame:

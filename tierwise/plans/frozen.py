@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.columns import SLICE
+from tierwise.errors import RuleError, TableError
 from tierwise.operators.scorecard import Scorecard
 from tierwise.operators.snapshot import as_metrics, select_slices, with_dt
 from tierwise.operators.tiers import TierCuts
 from tierwise.plans.ranking import Ranking
 from tierwise.rules import RuleBook
+from tierwise.sources.scratch import checkpoint_measuring
 from tierwise.sources.tables import FolderTable
 
 _LADDERS = """
@@ -69,9 +71,18 @@ class CutStore:
         """All stored rows."""
         return self.table.read(_LADDERS)
 
-    def load(self, day: date, rules: RuleBook) -> FrozenCuts:
-        """The cuts fitted on ``day``. ``rules`` must be the ones they were fitted with."""
-        stored = select_slices(self.read(), days=[day])
+    def load(self, day: date, rules: RuleBook, required: bool = False) -> FrozenCuts:
+        """The cuts fitted on ``day``. ``rules`` must be the ones they were fitted with.
+
+        Without cuts for that day no realm is fitted; if ``required``, that is a ``TableError``.
+        """
+        stored, found = checkpoint_measuring(
+            select_slices(self.read(), days=[day]), metrics=F.collect_set("metric")
+        )
+        if required and not found["metrics"]:
+            raise TableError(f"{self.folder} holds no cuts for {day}")
+        if found["metrics"] and set(found["metrics"]) - {rules.ranked_score} != set(rules.metrics):
+            raise RuleError(f"the cuts of {day} were fitted for other metrics than the rules name")
         is_score = F.col("metric") == rules.ranked_score
         tier_cuts = stored.where(is_score).selectExpr(*SLICE, "edges AS tier_cuts")
         return FrozenCuts(stored.where(~is_score), tier_cuts, rules)

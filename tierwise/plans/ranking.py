@@ -24,7 +24,7 @@ from tierwise.operators.sketches import FINEST_ERROR
 from tierwise.operators.snapshot import on_newest_day, rankable
 from tierwise.operators.tiers import TierCuts
 from tierwise.rules import RuleBook
-from tierwise.sources.scratch import stage
+from tierwise.sources.scratch import are_few, checkpoint, stage
 from tierwise.sources.tables import Table
 
 
@@ -65,32 +65,34 @@ def rank_profiles(profiles: DataFrame, rules: RuleBook, accuracy: Accuracy = EXA
     """Rank each slice on its own, giving every bin, all points, the scores and the tier.
 
     Rows without a realm are left out and repeated rows count. The rows themselves are not shuffled.
-    Where the tier cuts take two passes, the score alone is stored for them, since scoring a row
+    Of a large table, at most the score is stored for finding the tier cuts, since scoring a row
     again costs less than writing all its bins and points twice.
     """
     snapshot = rankable(profiles, rules)
     card = Scorecard.fit(snapshot, rules, accuracy.metric_error)
-    scored = card.score(snapshot.rows)
+    scored = published_layout(card.score(snapshot.rows), rules)
+    if are_few(snapshot.size):
+        scored = checkpoint(scored)
     scores = scored.select(*SLICE, rules.ranked_score)
     if accuracy.tier_error < FINEST_ERROR and not is_sortable(snapshot.size):
         scores = stage(scores)
     tiers = TierCuts.fit(scores, rules, error=accuracy.tier_error, size=snapshot.size)
-    rows = published_layout(tiers.classify(scored), rules)
+    rows = tiers.classify(scored).select(*scored.columns, "cs_class", "priority_class")
     return Ranking(rows, card.ladders, tiers, snapshot.is_scattered)
 
 
-def published_layout(ranked: DataFrame, rules: RuleBook) -> DataFrame:
-    """The published columns, the same for every realm.
+def published_layout(scored: DataFrame, rules: RuleBook) -> DataFrame:
+    """The published columns up to the class, the same for every realm.
 
     Metrics that are cut at percentiles appear only as bin and points; the others keep their value.
     """
-    columns = [name for name in ("record_id", *ACCOUNT_DAY) if name in ranked.columns]
+    columns = [name for name in ("record_id", *ACCOUNT_DAY) if name in scored.columns]
     columns += ["CAST(day_id AS STRING) AS dt", UNSCORED_MEASURE]
     columns += [metric for metric in rules.metrics if metric not in rules.cut_metrics]
     for metric in rules.metrics:
         columns += [f"CAST({bin_column(metric)} AS DOUBLE)", points_column(metric)]
     columns += [score for score in SCORES if score in rules.weights]
-    return ranked.selectExpr(*columns, "cs_class", "priority_class")
+    return scored.selectExpr(*columns)
 
 
 def score_profiles(profiles: DataFrame, rules: RuleBook) -> DataFrame:
@@ -109,9 +111,11 @@ def standings_and_tiers(
     profiles: DataFrame, rules: RuleBook, keep: Sequence[str] = ()
 ) -> tuple[DataFrame, TierCuts]:
     """The standings, and the tier cuts by which they were classed."""
-    scored = score_profiles(profiles, rules)
-    stored = stage(scored.select(*ACCOUNT_DAY, *LOAD_ORDER, rules.ranked_score, *keep))
-    tiers = TierCuts.fit(stored, rules)
+    snapshot = rankable(profiles, rules)
+    scored = Scorecard.fit(snapshot, rules).score(snapshot.rows)
+    store = checkpoint if are_few(snapshot.size) else stage
+    stored = store(scored.select(*ACCOUNT_DAY, *LOAD_ORDER, rules.ranked_score, *keep))
+    tiers = TierCuts.fit(stored, rules, size=snapshot.size)
     return tiers.classify(latest(stored, ACCOUNT_DAY, LOAD_ORDER).drop(*LOAD_ORDER)), tiers
 
 

@@ -6,12 +6,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tierwise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FEW_ROWS = 250_000
 
 _stage_scope: ContextVar[ExitStack | None] = ContextVar("stage_scope", default=None)
 
@@ -27,7 +29,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, int]]:
+def checkpoint_measuring(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and, in the same pass, aggregate them; 0 if there are none."""
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *(c.alias(name) for name, c in figures.items())))
@@ -48,6 +50,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def are_few(row_count: int) -> bool:
+    """Whether so many rows cost less to checkpoint than to write as Parquet or to compute twice."""
+    return row_count <= FEW_ROWS
+
+
 @contextmanager
 def short_lived_stages() -> Iterator[None]:
     """Remove what is staged inside the block at its end, so that a stream does not pile it up."""
