@@ -1,6 +1,7 @@
 """Bins, points, scores and tiers, on rows small enough to check by hand."""
 
 import random
+import re
 from math import inf, nan
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import SPEND_RULES, day, frame, land, profile, spenders, stated, tuples
 from tierwise import STANDARD_RULES, rank_profiles, standings
 from tierwise.columns import MEASURES, METRICS, SCORES, bin_column, points_column
+from tierwise.jobs.validation import is_valid
 from tierwise.operators.snapshot import select_slices
 from tierwise.sources.warehouse import Warehouse
 
@@ -175,3 +177,18 @@ def test_a_large_table_is_ranked_by_a_pruned_scan_without_a_shuffle(
     assert "EqualTo(realm_code,EU)" in plan and "EqualTo(day_id,2017-10-01)" in plan
     for unwanted in ("agent_note", " Exchange", "Python", "NestedLoop"):
         assert unwanted not in plan
+
+
+@pytest.mark.parametrize("rules", [STANDARD_RULES, STANDARD_RULES.for_group("score_monetization")])
+def test_all_generated_methods_are_short_enough_to_be_compiled(
+    spark, tmp_path, monkeypatch, capsys, rules
+):
+    monkeypatch.setattr("tierwise.sources.scratch.FEW_ROWS", 0)
+    land(tmp_path, spenders(5))
+    ranked = rank_profiles(spark.read.parquet(str(tmp_path)).where(is_valid(rules)), rules).rows
+
+    ranked.collect()
+    ranked.explain("codegen")
+
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000

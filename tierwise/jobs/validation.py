@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+import sys
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.columns import DAYS_SINCE_METRICS, NEVER, SHARE_METRICS, SLICE
 from tierwise.errors import DataError
-from tierwise.functions.formulas import as_double, is_finite
-from tierwise.functions.rule_columns import any_metric
+from tierwise.functions.formulas import as_double, double_literal
+from tierwise.functions.literals import constant, name_at
+from tierwise.functions.rule_columns import is_on
 from tierwise.jobs.publish import read_profiles
 from tierwise.operators.snapshot import has_nan_metric, with_dt, within_slices
 from tierwise.plans.ranking import rank_profiles
@@ -20,6 +26,7 @@ from tierwise.sources.versioned import VersionedTable
 # Not by realm, since a row may be set aside for having none.
 QUARANTINE_PARTITIONS = ("dt",)
 
+_FAULTS = ("missing", "not_finite", "out_of_range")
 _STATUS = """
     CASE
         WHEN has_nan THEN 'nan_metric'
@@ -63,11 +70,11 @@ def publish_valid_rows(
     ``DataError`` if the two outputs do not add up to the input.
     """
     profiles = read_profiles(source, target, quarantine)
-    judged = profiles.withColumn("reason", rejection_reason(rules))
-    bad_rows = with_dt(judged.where("reason IS NOT NULL"))
-    quarantine.commit(bad_rows, replacing=quarantine.version().commits)
+    valid = is_valid(rules)
+    bad_rows = profiles.where(~valid.eqNullSafe(True)).withColumn("reason", rejection_reason(rules))
+    quarantine.commit(with_dt(bad_rows), replacing=quarantine.version().commits)
 
-    ranking = rank_profiles(judged.where("reason IS NULL"), rules)
+    ranking = rank_profiles(profiles.where(valid), rules)
     ranking.publish(target)
     published = within_slices(target.read(ranking.rows.schema), ranking.ladders)
     set_aside = quarantine.read()
@@ -75,14 +82,32 @@ def publish_valid_rows(
     return published, set_aside
 
 
+def is_valid(rules: RuleBook) -> Column:
+    """True if a row has a realm and each metric that counts there is in range; else false or null.
+
+    These plain comparisons run on every row and reach the scan. Reasons are sought only afterwards.
+    """
+    checks = [F.isnotnull("realm_code")]
+    for metric in rules.metrics:
+        value, (low, high) = as_double(metric), map(double_literal, _allowed_range(metric))
+        checks.append(~is_on(rules, metric) | F.expr(f"{value} >= {low} AND {value} <= {high}"))
+    return reduce(and_, checks)
+
+
 def rejection_reason(rules: RuleBook) -> Column:
     """The first reason to set a profile row aside, or null. Metrics that are off do not count."""
-    return (
-        F.when(F.isnull("realm_code"), "no_realm")
-        .when(any_metric(rules, lambda metric: f"{as_double(metric)} IS NULL"), "missing")
-        .when(any_metric(rules, lambda metric: f"NOT {is_finite(as_double(metric))}"), "not_finite")
-        .when(any_metric(rules, _out_of_range), "out_of_range")
-    )
+
+    def fault_no(value: Column, allowed: Column) -> Column:
+        return (
+            F.when(value.isNull(), 0)
+            .when(F.abs(value) >= math.inf, 1)
+            .when(~value.between(allowed[0], allowed[1]), 2)
+        )
+
+    values = [F.when(is_on(rules, m), F.expr(as_double(m))).otherwise(0.0) for m in rules.metrics]
+    ranges = constant([_allowed_range(metric) for metric in rules.metrics], "array<array<double>>")
+    first_fault = name_at(_FAULTS, F.array_min(F.zip_with(F.array(*values), ranges, fault_no)))
+    return F.when(F.isnull("realm_code"), "no_realm").otherwise(first_fault)
 
 
 def check_adds_up(whole: DataFrame, **parts: DataFrame) -> None:
@@ -92,6 +117,6 @@ def check_adds_up(whole: DataFrame, **parts: DataFrame) -> None:
         raise DataError(f"{expected} rows went in, but these came out: {counts}")
 
 
-def _out_of_range(metric: str) -> str:
-    value, lowest = as_double(metric), NEVER if metric in DAYS_SINCE_METRICS else 0
-    return f"{value} NOT BETWEEN 0 AND 1" if metric in SHARE_METRICS else f"{value} < {lowest}"
+def _allowed_range(metric: str) -> tuple[float, float]:
+    low = NEVER if metric in DAYS_SINCE_METRICS else 0
+    return low, 1 if metric in SHARE_METRICS else sys.float_info.max

@@ -1,4 +1,4 @@
-"""Exact percentiles of groups of any size, without sorting a group or holding it in one task.
+"""Exact percentiles of groups of any size, without holding a large one in one task.
 
 The first pass counts each group's values in narrow cells of a logarithmic scale. That histogram is
 small whatever the data, and tells which cell holds each percentile. The second pass keeps only the

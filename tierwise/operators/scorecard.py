@@ -16,6 +16,9 @@ from tierwise.operators.snapshot import Snapshot
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import checkpoint_measuring
 
+# The number of fields beyond which Spark, by default, generates many short methods for a row.
+_WIDE_ROW_FIELDS = 100
+
 
 class Scorecard:
     """Ladders packed into one struct per slice, so that scoring is a join and a projection.
@@ -72,18 +75,19 @@ class Scorecard:
             f"flatten(transform(ladders, l -> slice({entries}, 1, {stride}))) AS {name}"
             for name, entries in padded.items()
         ]
-        fields = ", ".join(
+        fields = [
             f"get(edges, {place * stride + i}) AS {metric}_{i}"
             for place, (metric, width) in enumerate(self._widths.items())
             for i in range(width)
-        )
+        ]
+        fields += [f"false AS spare_{i}" for i in range(len(fields), _WIDE_ROW_FIELDS)]
         place = F.array_position(constant(list(self._widths), "array<string>"), F.col("metric"))
         ladder = F.struct(place.alias("place"), "metric", "edges", "points")
         return (
             ladders.groupBy(*on)
             .agg(F.sort_array(F.collect_list(ladder)).alias("ladders"))
             .selectExpr("*", *flat)
-            .selectExpr(*on, "ladders", f"struct({fields}, points) AS card")
+            .selectExpr(*on, "ladders", f"struct({', '.join(fields)}, points) AS card")
         )
 
 
