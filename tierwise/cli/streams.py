@@ -98,11 +98,19 @@ def stream_spending(
 
 
 def stream_play(
-    spark: SparkSession, landing: str, out: str, *, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    *,
+    disorder: str = activity.DISORDER,
+    interval: str | None = None,
 ) -> None:
-    """Total daily play from arriving sessions, setting late ones aside."""
+    """Total daily play from arriving sessions, setting late ones aside.
+
+    Files must land in the order in which their sessions were received, give or take ``--disorder``.
+    """
     sessions = arriving_files(spark, landing, schemas.SESSIONS)
-    finish(activity.total_daily_play(sessions, StreamRun(spark, out, interval)))
+    finish(activity.total_daily_play(sessions, StreamRun(spark, out, interval), disorder))
 
 
 def stream_tickets(

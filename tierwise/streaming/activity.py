@@ -13,6 +13,7 @@ from tierwise.sources.versioned import VersionedTable
 from tierwise.streaming.runs import StreamRun, once_each, thin_copies
 
 LATE_AFTER_HOURS = 48
+DISORDER = "3 days"
 
 _PLAY_TOTALS = ("session_count", "battles", "mplayer_battles", "play_seconds")
 
@@ -49,13 +50,14 @@ def spending_windows(run: StreamRun) -> DataFrame:
 
 
 def total_daily_play(
-    sessions: DataFrame, run: StreamRun, disorder: str = "3 days"
+    sessions: DataFrame, run: StreamRun, disorder: str = DISORDER
 ) -> list[StreamingQuery]:
     """Add sessions to each account's daily totals in ``play``, and put late ones into ``late``.
 
     A session is late if it was received over 48 hours after its start, so a day's totals are final
     two days after its end. Files must land in order of ``received_at``, give or take ``disorder``.
-    Session ids are remembered only for that long, which keeps the state bounded.
+    Session ids are remembered only for that long, which keeps the state bounded. A session that
+    lands further out of order is not counted, and ``finish`` then fails the job.
     """
     is_late = F.expr(f"received_at > started_at + INTERVAL {LATE_AFTER_HOURS} HOURS")
 
