@@ -113,7 +113,7 @@ def test_each_tier_move_raises_one_alert(deliver_to, run, cuts, after):
     )
 
     deliver(first)
-    with stop_at(files, "create_text", after=after), pytest.raises(StreamingQueryException):
+    with stop_at(files, "create_file", after=after), pytest.raises(StreamingQueryException):
         deliver(rise, rise, stale)
     deliver(first, rise, unscored, same, top)
 
@@ -152,7 +152,7 @@ def test_sessions_count_once_wherever_a_batch_fails(spark, deliver_to, run, afte
     first, late = session(1, at(1), battles=2), session(1, at(2), received_at=at(50.1))
 
     deliver(first)
-    with stop_at(files, "create_text", after=after), pytest.raises(StreamingQueryException):
+    with stop_at(files, "create_file", after=after), pytest.raises(StreamingQueryException):
         deliver(first, session(1, at(2), ended_at=at(3), received_at=at(50)), late)
     deliver()
 

@@ -92,7 +92,7 @@ def test_a_merge_rewrites_only_the_touched_partitions(versioned, rows, tmp_path)
 def test_a_stopped_merge_leaves_the_previous_version(versioned, rows):
     versioned.commit(rows((1, "d1", "EU", 1)))
 
-    with stop_at(files, "create_text"), pytest.raises(Stop):
+    with stop_at(files, "create_file"), pytest.raises(Stop):
         versioned.upsert(rows((1, "d1", "EU", 2)), ["key"])
 
     assert tuples(versioned.read(), "amount") == [(1,)]
@@ -107,10 +107,10 @@ def test_a_repeated_merge_is_skipped(versioned, rows):
 
 
 def test_a_version_is_never_overwritten(spark, tmp_path):
-    files.create_text(spark, str(tmp_path), "1.json", "first")
+    files.create_file(spark, str(tmp_path), "1.json", b"first")
 
     with pytest.raises(FileExistsError):
-        files.create_text(spark, str(tmp_path), "1.json", "second")
+        files.create_file(spark, str(tmp_path), "1.json", b"second")
     assert files.read_text(spark, f"{tmp_path}/1.json") == "first"
 
 

@@ -40,13 +40,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small text file that readers see whole or not at all. It must not exist yet."""
+def create_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all. It must not exist yet."""
     file_system, final = _locate(spark, f"{folder}/{name}")
     _, draft = _locate(spark, f"{folder}/_draft-{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(final) or not file_system.rename(draft, final):

@@ -96,7 +96,7 @@ class VersionedTable:
             "commits": [[holder, *partition] for partition, holder in sorted(commits.items())],
         }
         name = f"{version['number']:010d}.json"
-        files.create_text(self.spark, f"{self.path}/versions", name, json.dumps(version))
+        files.create_file(self.spark, f"{self.path}/versions", name, json.dumps(version).encode())
 
     def merge(
         self,
