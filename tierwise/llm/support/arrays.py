@@ -68,6 +68,13 @@ def as_lists(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))
 
 
+def lists_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of a column of lists and their bounds; null counts as empty."""
+    column = single_array(column)
+    lengths = column.value_lengths().fill_null(0).to_numpy()
+    return column.flatten().to_numpy(zero_copy_only=False), bounds_of(lengths)
+
+
 def as_binaries(flat: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The bytes of each list as an Arrow column, without a copy."""
     offsets = pa.array(bounds * flat.itemsize, pa.int32()).buffers()[1]
