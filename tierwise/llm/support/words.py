@@ -41,6 +41,14 @@ def chunks(
             yield batch[part]
 
 
+def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bytes at which words begin, in texts that lie end to end as they are."""
+    is_blank = (data == _SPACE) | (data >= _TAB) & (data <= _CARRIAGE_RETURN)
+    follows_gap = np.concatenate([[True], is_blank])
+    follows_gap[bounds] = True
+    return np.flatnonzero(follows_gap[:-1] & ~is_blank)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, each followed by one space, end to end in ``data``.
