@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from itertools import pairwise
 
@@ -12,9 +13,14 @@ from pyspark.sql import functions as F
 from tierwise.llm.compression_bands import judge_quality
 from tierwise.llm.line_templates import drop_template_lines
 from tierwise.llm.mixing import mix_sources
+from tierwise.llm.near_copies import Similarity, find_near_copies
+from tierwise.llm.near_vectors import find_near_vectors
 from tierwise.llm.packing import ID_BYTES, pack_mixture
+from tierwise.llm.pitman_yor import fit_pitman_yor
+from tierwise.llm.repeated_spans import remove_repeated_spans
 from tierwise.llm.support import arrays
 from tierwise.llm.support.tokens import Vocabulary, token_count
+from tierwise.llm.support.words import Words, slices_by_size
 from tierwise.llm.token_store import TokenStore
 from tierwise.llm.url_filter import HostRule, judge_urls
 from tierwise.sources.scratch import work_folder
@@ -32,6 +38,23 @@ HOST_RULES = (
 )
 
 
+def pitman_yor_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model that learns from six sevenths of them."""
+    documents = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = fit_pitman_yor(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.counts.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def template_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Take lines out of the documents that follow a template which many documents share."""
     cleaned = drop_template_lines(_documents(spark, folder)).cleaned
@@ -46,6 +69,12 @@ def orc_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.read().select("doc_id", "start", "n_tokens", checksum)
 
 
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings that have a cosine of 0.9 or more, and give the audited recall."""
+    found = find_near_vectors(Warehouse(spark, folder).table("embeddings"))
+    return found.groups.withColumn("audited_recall", F.lit(found.recall))
+
+
 def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by its repeats and by how well it compresses for its length."""
     judged = judge_quality(_documents(spark, folder).select("doc_id", "text")).drop("text")
@@ -60,6 +89,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages, HOST_RULES).drop("url")
 
 
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every run of 20 words that stands earlier in the corpus, and digest what is left."""
+    cleaned = remove_repeated_spans(_documents(spark, folder)).cleaned
+    digest = F.arrow_udf(_word_digests, "string")("text").alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Draw as many tokens as the corpus has, with the sources' weights evened out."""
     n_tokens = token_count(spark, WORD_PAIRS).alias("n_tokens")
@@ -79,6 +115,12 @@ def mixture_packing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share 85% of their runs of three words."""
+    similarity = Similarity(shingle_words=3, min_percent=85)
+    return find_near_copies(_documents(spark, folder), similarity).groups.drop("same_as")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).table("documents")
 
@@ -88,3 +130,13 @@ def _checksums(ids: pa.Array) -> pa.Array:
     flat = ids.flatten().to_numpy().astype("<u4")
     bounds = arrays.bounds_of(ids.value_lengths().to_numpy()).tolist()
     return pa.array([zlib.crc32(flat[start:stop]) for start, stop in pairwise(bounds)], pa.int64())
+
+
+def _word_digests(texts: pa.Array) -> pa.Array:
+    """The SHA-256 of each text's words, joined by one space."""
+    digests = []
+    for part in slices_by_size(texts):
+        words = Words.of(texts[part])
+        bounds = pairwise(words.offsets[words.bounds].tolist())
+        digests += [hashlib.sha256(words.data[start:stop][:-1]).hexdigest() for start, stop in bounds]
+    return pa.array(digests, pa.string())
