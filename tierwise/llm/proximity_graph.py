@@ -18,6 +18,7 @@ N_MEDOIDS = 8
 
 _QUERIES_AT_ONCE = 256
 _VALUES_AT_ONCE = 1 << 21
+_SHORT_EDGE = 0.25
 # Closer vectors count as this far apart, so that rounding cannot prune near copies from each other.
 _LEAST_DISTANCE = 1e-5
 
@@ -67,10 +68,14 @@ class ProximityGraph:
         is_seen = np.zeros((len(queries), len(self.vectors) + 1), bool)
         is_seen[:, -1] = True
 
-        def meet(active: np.ndarray, met: np.ndarray) -> None:
+        def meet(active: np.ndarray, met: np.ndarray, opened: np.ndarray | None = None) -> None:
             is_new = ~is_seen[active[:, None], met]
             is_seen[active[:, None], met] = True
-            measured = np.einsum("qnd,qd->qn", self.vectors[met], queries[active])
+            vectors = self.vectors[met]
+            measured = np.einsum("qnd,qd->qn", vectors, queries[active])
+            if opened is not None:
+                along = np.einsum("qnd,qd->qn", vectors, self.vectors[nodes[active, opened]])
+                is_new &= _is_worthwhile(along, cosines[active, opened, None], measured, is_new)
             merged = np.hstack([cosines[active], np.where(is_new, measured, -np.inf)])
             best = np.argsort(-merged, axis=1, kind="stable")[:, :beam]
             cosines[active] = np.take_along_axis(merged, best, 1)
@@ -82,7 +87,7 @@ class ProximityGraph:
         while len(active := np.flatnonzero(is_waiting.any(axis=1))):
             first = is_waiting[active].argmax(axis=1)
             is_waiting[active, first] = False
-            meet(active, self.neighbours[nodes[active, first]])
+            meet(active, self.neighbours[nodes[active, first]], first)
         return nodes, cosines
 
     def range_search(
@@ -174,6 +179,19 @@ def padded(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return matrix
 
 
+def _is_worthwhile(
+    along: np.ndarray, before: np.ndarray, after: np.ndarray, is_new: np.ndarray
+) -> np.ndarray:
+    """Which edges to follow, from the cosines along them and to the query at either end.
+
+    Of edges far shorter than the way still to go, only the best is, and only if it leads closer.
+    Otherwise a clump of near copies beside the way would fill the whole beam.
+    """
+    is_short = 1 - along < _SHORT_EDGE**2 * (1 - before)
+    best_short = np.where(is_short & is_new, after, -np.inf).max(axis=1, keepdims=True)
+    return ~is_short | (after == best_short) & (after > before)
+
+
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each pair of stacks of unit vectors, the matrix of their distances."""
     return np.sqrt(np.maximum(2 - 2 * (left @ right.swapaxes(1, 2)), _LEAST_DISTANCE))
