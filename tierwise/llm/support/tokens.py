@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,10 +21,10 @@ from tierwise.llm.support import arrays
 from tierwise.llm.support.shipping import ship_library
 from tierwise.llm.support.words import chunks, slices_by_size
 
-REMEMBERED_FRAGMENTS = 600_000
+REMEMBERED_BYTES = 48 * 1024 * 1024
 
 _CHUNK_BYTES = 4 * 1024 * 1024
-_FRAGMENTS_PER_CALL = 2048
+_BYTES_PER_CALL = 96 * 1024
 _PROBE = "It's  3.14, isn't it?!\n\n One\ttwo:\r\nthree ;   é ΟΔΟΣ. 語 x.y, of the "
 
 
@@ -74,45 +74,65 @@ class Encoder:
         self._end_id = end_id
         largest = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype(np.uint16 if largest < 1 << 16 else np.uint32)
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.binary())
 
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = pa.array([_PROBE.join(["", *added, ""])])
-        self._may_cut = np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
+        added = self._tokenizer.get_added_tokens_decoder()
+        probe = _PROBE.join(["", *(token.content for token in added.values()), ""]).encode()
+        self._may_cut, self._separator = True, max(added, default=None)
+        if self._encode(pa.array([probe]))[0].tolist() != self._run([probe])[0]:
+            self._known = self._known_ids = pa.array([], pa.binary())
+            self._may_cut, self._separator = False, None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each with the end id, and their bounds. Null counts as empty."""
-        ids, bounds = self._encode(texts, self._may_cut)
+        ids, bounds = self._encode(texts)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _encode(self, texts: pa.Array, may_cut: bool) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = arrays.bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
-        if may_cut:
+        if self._may_cut:
             is_cut[_token_gaps(data)] = True
         cuts = np.flatnonzero(is_cut)
         fragments = arrays.as_binaries(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, bounds = arrays.bytes_of(self._look_up(distinct).take(fragments.indices))
+        ids, bounds = arrays.bytes_of(self._look_up(fragments.dictionary).take(fragments.indices))
         bounds = bounds[np.searchsorted(cuts, text_bounds)] // self.id_type.itemsize
         return ids.view(self.id_type), bounds
 
-    def _look_up(self, fragments: list[bytes]) -> pa.Array:
-        found = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[first : first + _FRAGMENTS_PER_CALL]
-            texts = [fragments[place].decode(errors="replace") for place in places]
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encoded, strict=True):
-                found[place] = array(self.id_type.char, encoding.ids).tobytes()
-        if len(self._known) > REMEMBERED_FRAGMENTS:
-            self._known.clear()
-            missing = range(len(fragments))
-        # Long fragments seldom come again, and leaving them out bounds the memory.
-        self._known.update((fragments[i], found[i]) for i in missing if len(fragments[i]) <= 32)
-        return pa.array(found, pa.large_binary())
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        """The ids of different fragments. When the memory is full, it starts again from these."""
+        asked = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        places = np.full(len(fragments), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+
+        parts = [self._tokenize(new[part]) for part in slices_by_size(new, _BYTES_PER_CALL)]
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, *parts])
+        ids = self._known_ids.take(places)
+        if self._known.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
+            self._known, self._known_ids = fragments, ids
+        return ids
+
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each fragment, in a single text if a special token can keep them apart."""
+        raw = fragments.to_numpy(zero_copy_only=False)
+        if self._separator is not None:
+            text = self._tokenizer.id_to_token(self._separator).encode().join(raw)
+            ids = np.array(self._run([text])[0], self.id_type)
+            gaps = np.flatnonzero(np.append(ids == self._separator, True))
+            if len(gaps) == len(raw):
+                bounds = np.append(0, gaps - np.arange(len(gaps)))
+                return arrays.as_binaries(ids[ids != self._separator], bounds)
+        packed = [np.array(ids, self.id_type).tobytes() for ids in self._run(raw)]
+        return pa.array(packed, pa.binary())
+
+    def _run(self, raw: Iterable[bytes]) -> list[list[int]]:
+        texts = [text.decode(errors="replace") for text in raw]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
 
 def token_count(spark: SparkSession, vocabulary: Vocabulary, text: Column | str = "text") -> Column:
