@@ -20,6 +20,9 @@ from tierwise.sources import schemas
 
 DAY = date(2017, 10, 1)
 
+# Made-up realm codes that cannot stand as they are in a folder name.
+UNNAMEABLE_REALMS = ["R" * 300, "%" * 90, "nul\x00", "__HIVE_DEFAULT_PARTITION__", "~"]
+
 # Rules under which the score simply rises with lifetime spending.
 SPEND_RULES = RuleBook(
     frozenset({STANDARD_RULES.rule("purchased_total_amt")}),

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_rows import ODD_REALMS
-from tests.support import Stop, data_files, frame, stop_at, tuples
+from tests.support import UNNAMEABLE_REALMS, Stop, data_files, frame, stop_at, tuples
 from tierwise.errors import TableError
 from tierwise.sources import files
 from tierwise.sources.scratch import short_lived_stages, stage, work_folder
@@ -44,13 +45,41 @@ def test_only_the_written_partitions_are_replaced(table, rows):
 
 
 def test_odd_partition_values_come_back_unchanged(table, rows):
-    given = [(i, "2017-10-01", realm, 0) for i, realm in enumerate([*ODD_REALMS, "SEA", "sea"])]
+    realms = [*ODD_REALMS, *UNNAMEABLE_REALMS, "SEA", "sea"]
+    given = [(i, "2017-10-01", realm, 0) for i, realm in enumerate(realms)]
 
     table.replace(rows(*given))
 
     assert tuples(table.read(), "key", "dt", "realm_code", "amount") == given
 
 
+def test_a_filter_on_the_realm_still_prunes_folders(spark, tmp_path, rows):
+    table = FolderTable(spark, str(tmp_path))
+    table.replace(rows((1, "d1", "EU", 1), (2, "d1", "NA", 1), (3, "d1", "R" * 300, 1)))
+    # Made unreadable on purpose: a read that touched this folder would fail.
+    next(tmp_path.glob("dt=d1/realm_code=NA/*.parquet")).write_bytes(b"broken")
+
+    assert tuples(table.read(SCHEMA).where("realm_code = 'EU'"), "key") == [(1,)]
+
+
+def test_withdrawn_partitions_are_empty_until_written_again(table, rows):
+    table.replace(rows((1, "d1", "EU", 1), (2, "d1", "NA", 1), (3, "d1", "R" * 300, 1)))
+
+    table.withdraw(rows((0, "d1", "EU", 0), (0, "d1", "R" * 300, 0), (0, "d2", "EU", 0)))
+
+    assert tuples(table.read(), "key") == [(2,)]
+    assert set(table.read().columns) == set(rows().columns)
+    assert tuples(replaced(table, rows((4, "d1", "EU", 1))), "key") == [(2,), (4,)]
+
+
+def test_a_catalog_table_made_by_hand_takes_any_realm(spark, tmp_path, rows):
+    spark.sql(f"CREATE TABLE {tmp_path.name} ({SCHEMA}) USING parquet PARTITIONED BY (dt, realm_code)")
+
+    stored = replaced(CatalogTable(spark, tmp_path.name), rows((1, "d1", "R" * 300, 1)))
+
+    assert tuples(stored) == [(1, "d1", "R" * 300, 1)]
+
+
 def test_a_catalog_table_of_another_shape_is_refused(spark, tmp_path, rows):
     table = CatalogTable(spark, tmp_path.name)
     table.replace(rows((1, "d1", "EU", 1)))
@@ -106,6 +135,19 @@ def test_a_repeated_merge_is_skipped(versioned, rows):
     assert versioned.read().count() == 1
 
 
+def test_additions_are_folded_only_now_and_then(versioned, rows, monkeypatch):
+    monkeypatch.setattr("tierwise.sources.versioned.MAX_ADDITIONS", 2)
+
+    def fold(added):
+        return added.groupBy("key", "dt", "realm_code").agg(F.expr("int(sum(amount)) AS amount"))
+
+    def add(tag):
+        versioned.add(rows((1, "d1", "EU", 1)), fold, tag)
+        return [amount for (amount,) in tuples(versioned.read(), "amount")]
+
+    assert [add(tag) for tag in "abccd"] == [[1], [1, 1], [3], [3], [1, 3]]
+
+
 def test_a_version_is_never_overwritten(spark, tmp_path):
     files.create_file(spark, str(tmp_path), "1.json", b"first")
 

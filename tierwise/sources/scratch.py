@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -31,8 +31,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_measuring(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and, in the same pass, aggregate them; 0 if there are none."""
+    return measuring(checkpoint, rows, **figures)
+
+
+def measuring(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``checkpoint_measuring``, for any way to ``keep`` the rows that computes them once."""
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, *(c.alias(name) for name, c in figures.items())))
+    stored = keep(rows.observe(observation, *(c.alias(name) for name, c in figures.items())))
     return stored, {name: value or 0 for name, value in observation.get.items()}
 
 

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tierwise.columns import SLICE_PARTITIONS
 from tierwise.errors import TableError
 from tierwise.sources import files
-
+from tierwise.sources.realm_folders import (
+    EXACT_REALM,
+    REALM,
+    with_folder_names,
+    without_folder_names,
+)
+
+_WITHDRAWN = StructField("is_withdrawn", BooleanType())
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _overwrite_mode_lock = Lock()
 
@@ -37,13 +43,16 @@ class FolderTable:
         if schema is None:
             inferred = self.spark.read.parquet(self.path)
             if not self.partition_by:
-                return inferred
+                return without_folder_names(inferred, ())
             as_text = {name: StructField(name, StringType()) for name in self.partition_by}
-            schema = StructType([as_text.get(field.name, field) for field in inferred.schema])
+            own = [field for field in inferred.schema if field not in (EXACT_REALM, _WITHDRAWN)]
+            schema = StructType([as_text.get(field.name, field) for field in own])
         schema = _as_struct(schema)
+        hidden = [_WITHDRAWN, EXACT_REALM] if REALM in self.partition_by else [_WITHDRAWN]
         paths = [self.path] if files.exists(self.spark, self.path) else []
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return restore_blanks(rows, self.partition_by).select(schema.names)
+        rows = self.spark.read.schema(StructType([*schema, *hidden])).parquet(*paths)
+        rows = rows.where(F.isnull(_WITHDRAWN.name))
+        return without_folder_names(rows, self.partition_by).select(schema.names)
 
     def replace(self, rows: DataFrame, gather: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into.
@@ -54,13 +63,23 @@ class FolderTable:
             raise TableError(f"{self.path} has no partitions to replace")
         if gather:
             rows = clustered(rows, self.partition_by)
-        writer = rows.write.partitionBy(*self.partition_by)
+        writer = with_folder_names(rows, self.partition_by).write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
-        writer = clustered(rows, self.partition_by).write.partitionBy(*self.partition_by)
-        writer.parquet(self.path, mode="append")
+        rows = with_folder_names(clustered(rows, self.partition_by), self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(self.path, mode="append")
+
+    def withdraw(self, partitions: DataFrame) -> None:
+        """Empty the listed partitions.
+
+        Spark replaces a partition only by rows, so each keeps one of nulls, with ``is_withdrawn``
+        set. ``read`` leaves those out.
+        """
+        if files.names_matching(self.spark, self.path, f"{self.partition_by[0]}=*"):
+            markers = partitions.select(*self.partition_by, F.lit(True).alias(_WITHDRAWN.name))
+            self.replace(self.read().limit(0).unionByName(markers, allowMissingColumns=True))
 
 
 @dataclass(frozen=True)
@@ -73,24 +92,24 @@ class CatalogTable:
     partition_by: tuple[str, ...] = SLICE_PARTITIONS
 
     def locations(self) -> list[str]:
-        """Where the table's files lie or will lie; for a view, the files that it reads."""
+        """Where the table's files lie or will lie; for a view, those of the tables behind it."""
         if not self.spark.catalog.tableExists(self.name):
             return [files.qualified(self.spark, self.path)] if self.path else []
         details = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)").collect()
         stated = [row.data_type for row in details if row.col_name == "Location"]
         if stated:
             return [files.qualified(self.spark, stated[-1])]
-        uris = self.spark.table(self.name).inputFiles()
-        return [unquote(uri).replace(":///", ":/") for uri in uris]
+        return _root_paths(self.spark.table(self.name))
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table's rows as they are now, with the columns of ``schema`` if one is given."""
         self.spark.catalog.refreshTable(self.name)
-        rows = restore_blanks(self.spark.table(self.name), self.partition_by)
+        rows = without_folder_names(self.spark.table(self.name), self.partition_by)
         return rows.select(_as_struct(schema).names) if schema else rows
 
     def replace(self, rows: DataFrame, gather: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into, as ``FolderTable`` does."""
+        rows = with_folder_names(rows, self.partition_by)
         if self.spark.catalog.tableExists(self.name):
             self._check_shape(rows)
         else:
@@ -101,21 +120,24 @@ class CatalogTable:
         with _dynamic_overwrite(rows.sparkSession):
             in_table_order.write.insertInto(self.name, overwrite=True)
 
-    def withdraw(self, partitions: Iterable[Sequence[str]]) -> None:
-        """Take partitions out of the catalog, so that the table no longer shows their rows."""
+    def withdraw(self, partitions: DataFrame) -> None:
+        """Take the listed partitions out of the catalog, so that the table no longer shows them."""
         spec = ", ".join(f"{name} = :{name}" for name in self.partition_by)
-        for values in partitions:
-            self._sql(
-                f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS PARTITION ({spec})",
-                **dict(zip(self.partition_by, values, strict=True)),
-            )
+        statement = f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS PARTITION ({spec})"
+        named = with_folder_names(partitions, self.partition_by).select(*self.partition_by)
+        for values in named.toLocalIterator():
+            self._sql(statement, **values.asDict())
 
     def _check_shape(self, rows: DataFrame) -> None:
+        """Refuse a table of another shape. One that only lacks the exact realm gets that column."""
         stored = self.spark.catalog.listColumns(self.name)
         if {column.name for column in stored if column.isPartition} != set(self.partition_by):
             raise TableError(f"{self.name} is not partitioned by {', '.join(self.partition_by)}")
-        if {column.name for column in stored} != set(rows.columns):
+        differing = {column.name for column in stored} ^ set(rows.columns)
+        if differing - {EXACT_REALM.name}:
             raise TableError(f"{self.name} has other columns than the rows to be written")
+        if differing:
+            self._sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMN {EXACT_REALM.name} STRING")
 
     def _create_for(self, rows: DataFrame) -> None:
         columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
@@ -166,10 +188,17 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def restore_blanks(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Undo Spark's reading of an empty partition value as null."""
-    texts = [name for name, kind in rows.dtypes if name in partition_by and kind == "string"]
-    return rows.withColumns({c: F.expr(f"coalesce({c}, '')") for c in texts if c != "dt"})
+def _root_paths(rows: DataFrame) -> list[str]:
+    """The paths under which a frame's file sources lie, without naming each of their files."""
+    leaves, paths = rows._jdf.queryExecution().analyzed().collectLeaves().iterator(), []
+    while leaves.hasNext():
+        leaf = leaves.next()
+        if leaf.nodeName() == "HiveTableRelation":
+            paths.append(leaf.tableMeta().location().toString())
+        elif leaf.nodeName() == "LogicalRelation" and "location" in dir(leaf.relation()):
+            roots = leaf.relation().location().rootPaths()
+            paths += [roots.apply(place).toString() for place in range(roots.size())]
+    return [files.qualified(rows.sparkSession, path) for path in paths]
 
 
 def _as_struct(schema: StructType | str) -> StructType:

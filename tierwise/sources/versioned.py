@@ -2,7 +2,7 @@
 
 Overwriting files in place loses rows if the job stops halfway, and a merged table, unlike a
 ranking, cannot simply be computed again. So every commit writes its partitions to a new folder,
-and then one small version file names the folder that holds each partition. Until that file exists,
+and then one small version file names the folders that hold each partition. Until that file exists,
 readers see the previous version. There must be only one writer at a time.
 """
 
@@ -21,28 +21,37 @@ from tierwise.errors import TableError
 from tierwise.functions.literals import is_among
 from tierwise.operators.bounded import collect_bounded
 from tierwise.sources import files
-from tierwise.sources.tables import FolderTable, restore_blanks
+from tierwise.sources.realm_folders import EXACT_REALM, REALM, without_folder_names
+from tierwise.sources.tables import FolderTable
+
+MAX_ADDITIONS = 32
 
 Partition = tuple[str, ...]
 
+_COMMIT = StructField("commit", StringType())
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of the table: the commit that holds each partition, and the writer's tag."""
+    """One state of the table: the commits that hold each partition, and the writer's tag."""
 
     number: int = 0
     schema: StructType | None = None
-    commits: dict[Partition, str] = field(default_factory=dict)
+    commits: dict[Partition, list[str]] = field(default_factory=dict)
     tag: str | None = None
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table under ``path``, partitioned by text columns that are never null."""
+    """A table under ``path``, partitioned by text columns that are never null.
+
+    ``split_by`` divides each partition into sub-folders, which the versions need not list.
+    """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = SLICE_PARTITIONS
+    split_by: tuple[str, ...] = ()
 
     def locations(self) -> list[str]:
         """Where the table's files lie."""
@@ -54,7 +63,9 @@ class VersionedTable:
         if not names:
             return Version()
         stored = json.loads(files.read_text(self.spark, f"{self.path}/versions/{names[-1]}"))
-        commits = {tuple(partition): commit for commit, *partition in stored["commits"]}
+        commits: dict[Partition, list[str]] = {}
+        for commit, *partition in stored["commits"]:
+            commits.setdefault(tuple(partition), []).append(commit)
         schema = StructType.fromJson(stored["schema"])
         return Version(stored["number"], schema, commits, stored["tag"])
 
@@ -68,35 +79,42 @@ class VersionedTable:
             raise TableError(f"nothing was committed to {self.path}")
         live = [
             [commit, *partition]
-            for partition, commit in version.commits.items()
+            for partition, commits in version.commits.items()
             if partitions is None or partition in partitions
+            for commit in commits
         ]
-        reader = self.spark.read.schema(StructType([*schema, StructField("commit", StringType())]))
+        hidden = [_COMMIT, EXACT_REALM] if REALM in self._folder_columns else [_COMMIT]
+        reader = self.spark.read.schema(StructType([*schema, *hidden]))
         folders = sorted({self._folder(commit) for commit, *_ in live})
         if folders:
             reader = reader.option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*folders)
-        is_live = is_among(["commit", *self.partition_by], live)
-        return restore_blanks(rows, self.partition_by).where(is_live).select(schema.names)
+        rows = without_folder_names(reader.parquet(*folders), self._folder_columns)
+        return rows.where(is_among([_COMMIT.name, *self.partition_by], live)).select(schema.names)
 
     def commit(
         self, rows: DataFrame, replacing: Collection[Partition] = (), tag: str | None = None
     ) -> None:
         """Replace the partitions of ``rows``. Those in ``replacing`` that get no rows vanish."""
-        before, commit = self.version(), uuid4().hex
-        folder = FolderTable(self.spark, self._folder(commit), self.partition_by)
-        folder.append(rows)
-        written = folder.read(rows.schema)
-        commits = {p: kept for p, kept in before.commits.items() if p not in replacing}
-        commits.update(dict.fromkeys(self.partitions_of(written), commit))
-        version = {
-            "number": before.number + 1,
-            "tag": tag,
-            "schema": written.schema.jsonValue(),
-            "commits": [[holder, *partition] for partition, holder in sorted(commits.items())],
-        }
-        name = f"{version['number']:010d}.json"
-        files.create_file(self.spark, f"{self.path}/versions", name, json.dumps(version).encode())
+        before, written = self.version(), self._write(rows)
+        kept = {p: commits for p, commits in before.commits.items() if p not in replacing}
+        self._record(Version(before.number + 1, rows.schema, kept | written, tag))
+
+    def add(
+        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], tag: str | None = None
+    ) -> None:
+        """Add rows without reading or rewriting any, for readers who ``fold`` what they read.
+
+        So that reading stays cheap, a partition is folded for good after ``MAX_ADDITIONS``. Rows
+        with the same ``tag`` as the last commit are a repeat after a stop, and are skipped.
+        """
+        before = self.version()
+        if tag is not None and tag == before.tag:
+            return
+        grown = {p: before.commits.get(p, []) + new for p, new in self._write(rows).items()}
+        self._record(Version(before.number + 1, rows.schema, before.commits | grown, tag))
+        crowded = {partition for partition in grown if len(grown[partition]) > MAX_ADDITIONS}
+        if crowded:
+            self.commit(fold(self.read(crowded)), crowded, tag)
 
     def merge(
         self,
@@ -131,9 +149,30 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The data folders that the newest version does not need, for the retention job."""
-        used = {self._folder(commit) for commit in self.version().commits.values()}
+        used = {self._folder(c) for commits in self.version().commits.values() for c in commits}
         names = files.names_matching(self.spark, f"{self.path}/data", "commit=*")
         return sorted({f"{self.path}/data/{name}" for name in names} - used)
 
+    def _write(self, rows: DataFrame) -> dict[Partition, list[str]]:
+        """Write the rows as a new commit, which no reader sees yet, and name its partitions."""
+        commit = uuid4().hex
+        folder = FolderTable(self.spark, self._folder(commit), self._folder_columns)
+        folder.append(rows)
+        return {partition: [commit] for partition in self.partitions_of(folder.read(rows.schema))}
+
+    def _record(self, version: Version) -> None:
+        content = {
+            "number": version.number,
+            "tag": version.tag,
+            "schema": version.schema.toNullable().jsonValue(),
+            "commits": [[c, *p] for p, commits in sorted(version.commits.items()) for c in commits],
+        }
+        name = f"{version.number:010d}.json"
+        files.create_file(self.spark, f"{self.path}/versions", name, json.dumps(content).encode())
+
+    @property
+    def _folder_columns(self) -> tuple[str, ...]:
+        return (*self.partition_by, *self.split_by)
+
     def _folder(self, commit: str) -> str:
         return f"{self.path}/data/commit={commit}"
