@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     SPEND_RULES,
@@ -18,9 +19,12 @@ from tests.support import (
     stated,
     tuples,
 )
-from tierwise import STANDARD_RULES, Accuracy, rank_profiles
+from tierwise import APPROXIMATE, STANDARD_RULES, Accuracy, rank_profiles
 from tierwise.columns import MEASURES
 from tierwise.jobs import queries as jobs
+from tierwise.operators.ladders import fit_cuts
+from tierwise.operators.snapshot import rankable
+from tierwise.operators.tiers import TierCuts
 from tierwise.plans.frozen import CutStore
 from tierwise.plans.ranking import score_profiles
 from tierwise.reports import estimates
@@ -37,11 +41,11 @@ def spend_of(key):
     return key * 7919 % 4001 + 1
 
 
-def crowd(spark, offset=0):
+def crowd(spark, offset=0, size=SIZE):
     """One slice that is far larger than a sketch of the allowed error."""
     measures = {name: f"id * {31 + 6 * i} % 1009" for i, name in enumerate(MEASURES)}
     measures["purchased_total_amt"] = f"id * 7919 % 4001 + 1 + {1000 * offset}"
-    return spark.range(SIZE, numPartitions=3).selectExpr(
+    return spark.range(size, numPartitions=3).selectExpr(
         "id AS spa_key",
         "'EU' AS realm_code",
         f"DATE '{day(offset)}' AS day_id",
@@ -152,3 +156,17 @@ def test_the_audit_sample_is_even_and_repeatable(spark):
         assert len(keys) == 10 and all(a < b for a, b in pairwise(keys))
     draws = [sum(key in keys for keys in strata.values()) for key in range(40)]
     assert 4 <= min(draws) and max(draws) <= 28
+
+
+def test_the_usual_errors_hold_on_a_slice_far_larger_than_its_sketches(spark):
+    """The values are 1 to a million in a mixed order, so each is its own sorted place."""
+    size = 1_000_000
+    value = F.expr(f"double(spa_key * 7919 % {size} + 1)")
+    rows = crowd(spark, size=size).withColumn("purchased_total_amt", value)
+
+    metric = fit_cuts(rankable(rows, SPEND_RULES), SPEND_RULES, APPROXIMATE.metric_error).collect()
+    tiers = TierCuts.fit(rows, SPEND_RULES, score="purchased_total_amt", error=APPROXIMATE.tier_error)
+
+    tier_cuts = zip(tiers.table.first().tier_cuts, SPEND_RULES.tier_pcts, strict=True)
+    assert 0 < max(abs(cut.cut_value - cut.cut_pct * size / 100) for cut in metric) <= 0.001 * size
+    assert 0 < max(abs(cut - pct * size / 100) for cut, pct in tier_cuts) <= 0.0001 * size

@@ -30,11 +30,6 @@ def hour_of(timestamp: str) -> Column:
     return F.to_date(timestamp).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(timestamp))
 
 
-def as_instant(timestamp: str) -> Column:
-    """The zone-less timestamp read as UTC, for watermarks, which accept only instants."""
-    return F.timestamp_seconds(seconds_between(moment(datetime(1970, 1, 1)), F.col(timestamp)))
-
-
 def month_of(day: Column) -> Column:
     """The first day of the day's month, as text."""
     return F.trunc(day, "month").cast("string")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.operators.lookup import lookup
+from tierwise.operators.lookup import Lookup
 
 
 def with_state_before(
@@ -36,4 +36,4 @@ def with_state_before(
         .where("state IS NULL AND known IS NOT NULL")
         .select(*keys, "event_day", "known.*")
     )
-    return lookup(events, answers, [*keys, "event_day"], "left").drop("event_day")
+    return Lookup.staged(answers, [*keys, "event_day"]).join(events, "left").drop("event_day")

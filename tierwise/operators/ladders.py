@@ -12,7 +12,7 @@ from tierwise.columns import SLICE
 from tierwise.functions.formulas import bin_points, is_finite
 from tierwise.functions.literals import constant, name_at
 from tierwise.functions.rule_columns import is_on, rule_in_force
-from tierwise.operators.percentiles import exact_percentiles
+from tierwise.operators.percentiles import exact_percentiles, sorting_bound
 from tierwise.operators.sketches import FINEST_ERROR, sketch_columns, sketch_percentiles
 from tierwise.operators.snapshot import Snapshot
 from tierwise.rules import RuleBook
@@ -117,7 +117,8 @@ def price_ladders(ladders: DataFrame, rules: RuleBook, fitted_divisors: bool = F
 
 def _exact_cuts(snapshot: Snapshot, rules: RuleBook, by: Sequence[str], pcts: Column) -> DataFrame:
     values = positive_values(snapshot.rows, rules, by)
-    most_values = snapshot.largest_slice if by == SLICE else snapshot.size
+    largest = snapshot.largest_slice if by == SLICE else snapshot.size
+    most_values = sorting_bound(largest, snapshot.size * len(rules.cut_metrics))
     return (
         exact_percentiles(values, [*by, "metric_no"], "value", pcts, most_values=most_values)
         .select(*by, name_at(rules.cut_metrics, "metric_no").alias("metric"), *_CUT_NAMES)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tierwise.sources.scratch import checkpoint_measuring
+from tierwise.sources.scratch import checkpoint_measuring, measuring, stage
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SHARD = 250_000
@@ -31,6 +31,12 @@ class Lookup:
         self.on = list(on)
         self.is_small = known_bytes <= BROADCAST_BYTES
 
+    @classmethod
+    def staged(cls, table: DataFrame, on: Sequence[str]) -> Lookup:
+        """A lookup for a table that grows with the data, and so is better kept as Parquet."""
+        table, measured = measuring(stage, table, size=total_bytes(table))
+        return cls(table, on, measured["size"])
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table. ``how`` is inner, left, semi or anti."""
         if self.is_small:

@@ -18,6 +18,7 @@ from tierwise.operators.lookup import Lookup, total_bytes
 from tierwise.sources.scratch import checkpoint_measuring, stage
 
 MAX_SORTED_VALUES = 1_000_000
+MAX_SHUFFLED_VALUES = 50_000_000
 
 # Cells are 1.6% wide. The logarithm of any finite double lies within 750 of zero, so the shift
 # keeps the two signs apart, and zero and each infinity get a cell of their own.
@@ -73,6 +74,11 @@ def exact_percentiles(
     return single_valued.unionByName(_holding_percentile(ordered).select(single_valued.columns))
 
 
+def sorting_bound(largest_group: int, all_values: int) -> int:
+    """The ``most_values`` to plan by. Sorting small groups shuffles them all, so both sizes count."""
+    return largest_group if all_values <= MAX_SHUFFLED_VALUES else all_values
+
+
 def is_sortable(most_values: int) -> bool:
     """Whether groups of at most so many values are simply sorted, which reads them only once."""
     return most_values <= MAX_SORTED_VALUES

@@ -91,19 +91,12 @@ class Scorecard:
         )
 
 
-def with_scores(
-    rows: DataFrame, rules: RuleBook, weight_of: Callable[[str], str] | None = None
-) -> DataFrame:
-    """Add the group scores from the points, and the overall score from the group scores.
-
-    ``weight_of`` gives SQL for a term's weight, for rows that bring their own weights.
-    """
+def with_scores(rows: DataFrame, rules: RuleBook) -> DataFrame:
+    """Add the group scores from the points, and the overall score from the group scores."""
 
     def total(score: str, column_of: Callable[[str], str]) -> str:
-        return weighted_sum(
-            (column_of(term), weight_of(term) if weight_of else double_literal(weight))
-            for term, weight in rules.weights[score].items()
-        )
+        terms = rules.weights[score].items()
+        return weighted_sum((column_of(term), double_literal(weight)) for term, weight in terms)
 
     rows = _with_sql(rows, {score: total(score, points_column) for score in rules.group_scores})
     if OVERALL_SCORE in rules.weights:

@@ -13,8 +13,8 @@ from tierwise.columns import ACCOUNT_DAY, MEASURES, SLICE
 from tierwise.errors import TableError
 from tierwise.functions.formulas import as_double, as_metric
 from tierwise.functions.rule_columns import any_metric
-from tierwise.operators.bounded import collect_bounded
 from tierwise.operators.lookup import Lookup
+from tierwise.operators.percentiles import sorting_bound
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import checkpoint_measuring
 
@@ -36,6 +36,11 @@ class Snapshot:
     largest_slice: int
     is_scattered: bool
 
+    @property
+    def score_bound(self) -> int:
+        """The size by which percentiles of one value per row and slice are planned."""
+        return sorting_bound(self.largest_slice, self.size)
+
 
 def check_columns(profiles: DataFrame) -> DataFrame:
     """Return the profiles, or raise ``TableError`` naming the required columns that they lack."""
@@ -59,11 +64,10 @@ def select_slices(
 
 
 def within_slices(profiles: DataFrame, slices: DataFrame) -> DataFrame:
-    """Keep the rows of the listed slices, reading no day or realm that is not among them."""
+    """Keep the rows of the listed slices, however many. Days without any are not read."""
     wanted = Lookup(slices_of(slices), SLICE)
-    names = collect_bounded(wanted.table, "slices")
-    realms, days = ({row[column] for row in names} for column in SLICE)
-    return wanted.join(select_slices(profiles, sorted(realms), sorted(days)), "semi")
+    days = wanted.table.agg(F.collect_set("day_id")).first()[0]
+    return wanted.join(select_slices(profiles, days=sorted(days)), "semi")
 
 
 def slices_of(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tierwise.columns import (
+    ACCOUNT,
     ACCOUNT_DAY,
     LOAD_ORDER,
     SCORES,
@@ -18,6 +19,7 @@ from tierwise.columns import (
 )
 from tierwise.errors import RuleError
 from tierwise.operators.latest import latest
+from tierwise.operators.lookup import Lookup
 from tierwise.operators.percentiles import is_sortable
 from tierwise.operators.scorecard import Scorecard
 from tierwise.operators.sketches import FINEST_ERROR
@@ -74,9 +76,9 @@ def rank_profiles(profiles: DataFrame, rules: RuleBook, accuracy: Accuracy = EXA
     if are_few(snapshot.size):
         scored = checkpoint(scored)
     scores = scored.select(*SLICE, rules.ranked_score)
-    if accuracy.tier_error < FINEST_ERROR and not is_sortable(snapshot.size):
+    if accuracy.tier_error < FINEST_ERROR and not is_sortable(snapshot.score_bound):
         scores = stage(scores)
-    tiers = TierCuts.fit(scores, rules, error=accuracy.tier_error, size=snapshot.size)
+    tiers = TierCuts.fit(scores, rules, error=accuracy.tier_error, size=snapshot.score_bound)
     rows = tiers.classify(scored).select(*scored.columns, "cs_class", "priority_class")
     return Ranking(rows, card.ladders, tiers, snapshot.is_scattered)
 
@@ -108,24 +110,29 @@ def with_tiers(scored: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def standings_and_tiers(
-    profiles: DataFrame, rules: RuleBook, keep: Sequence[str] = ()
+    profiles: DataFrame, rules: RuleBook, keep: Sequence[str] = (), of: DataFrame | None = None
 ) -> tuple[DataFrame, TierCuts]:
     """The standings, and the tier cuts by which they were classed."""
     snapshot = rankable(profiles, rules)
     scored = Scorecard.fit(snapshot, rules).score(snapshot.rows)
     store = checkpoint if are_few(snapshot.size) else stage
     stored = store(scored.select(*ACCOUNT_DAY, *LOAD_ORDER, rules.ranked_score, *keep))
-    tiers = TierCuts.fit(stored, rules, size=snapshot.size)
+    tiers = TierCuts.fit(stored, rules, size=snapshot.score_bound)
+    if of is not None:
+        stored = Lookup.staged(of.select(*ACCOUNT).distinct(), ACCOUNT).join(stored, "semi")
     return tiers.classify(latest(stored, ACCOUNT_DAY, LOAD_ORDER).drop(*LOAD_ORDER)), tiers
 
 
-def standings(profiles: DataFrame, rules: RuleBook, keep: Sequence[str] = ()) -> DataFrame:
+def standings(
+    profiles: DataFrame, rules: RuleBook, keep: Sequence[str] = (), of: DataFrame | None = None
+) -> DataFrame:
     """Where each account stands in a realm on a day: score and class of its last loaded record.
 
     All records take part in the cuts. ``keep`` names further input, bin, points or score columns
-    to carry along; metrics come as doubles.
+    to carry along; metrics come as doubles. With ``of``, only the accounts in that table are
+    shuffled and returned.
     """
-    return standings_and_tiers(profiles, rules, keep)[0]
+    return standings_and_tiers(profiles, rules, keep, of)[0]
 
 
 def newest_standings(profiles: DataFrame, rules: RuleBook, keep: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ from tierwise.functions.formulas import is_finite
 from tierwise.operators.lookup import lookup
 from tierwise.plans.ranking import score_profiles, with_tiers
 from tierwise.rules import RuleBook
+from tierwise.sources.scratch import stage
 
 _SCORE = "score_monetization"
 _SPEND_WINDOWS = {"purchased_1d_amt": 1, "purchased_7d_amt": 7, "purchased_30d_amt": 30}
@@ -55,7 +56,7 @@ def rank_by_spending(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     """Tier spending profiles on the monetization score, under the default rules."""
     spending_rules = rules.for_group(_SCORE)
     exact_total = F.col("purchased_total_amt").cast("decimal(28,2)")
-    scored = score_profiles(profiles.withColumn("total", exact_total), spending_rules)
+    scored = score_profiles(stage(profiles.withColumn("total", exact_total)), spending_rules)
     kept = scored.select("spa_key", *SLICE, "days_since_last_purchase", "total", _SCORE)
     return with_tiers(kept, spending_rules).selectExpr(
         "spa_key AS c_custkey",

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.columns import ACCOUNT_DAY, DAYS_SINCE_METRICS, LOAD_ORDER, OVERALL_SCORE, SLICE
+from tierwise.columns import ACCOUNT_DAY, LOAD_ORDER, OVERALL_SCORE, SLICE
+from tierwise.errors import RuleError
 from tierwise.functions.literals import constant, name_at
 from tierwise.operators.latest import latest
 from tierwise.operators.lookup import lookup
@@ -16,23 +19,22 @@ from tierwise.rules import RuleBook
 from tierwise.sources.scratch import stage
 
 
-def best_next_step(profiles: DataFrame, rules: RuleBook) -> DataFrame:
+def best_next_step(profiles: DataFrame, rules: RuleBook, without: Sequence[str] = ()) -> DataFrame:
     """For each scored account of the newest day, the metric whose next bin adds most to its score.
 
     ``needed_value`` is where that bin begins, and ``lifts_tier`` whether ``score_gain`` would reach
-    the next tier under the day's cuts. An account with nothing left to gain has no row. Staying
-    away and contacting support can earn points too, but are no advice to give.
+    the next tier under the day's cuts. An account with nothing left to gain has no row. All weighted
+    metrics compete, except those named in ``without``: staying away and contacting support can earn
+    points, for instance, but a desk may not want to advise them.
     """
-    advisable = [
-        metric
-        for metric, group in rules.group_of.items()
-        if group != "score_cs" and metric not in DAYS_SINCE_METRICS
-    ]
+    advisable = [metric for metric in rules.weighted_metrics if metric not in without]
+    if not advisable or not set(without) <= set(rules.metrics):
+        raise RuleError("only metrics can be left out, and a weighted one must remain")
     snapshot = rankable(on_newest_day(profiles), rules)
     card = Scorecard.fit(snapshot, rules)
     scored = card.score(snapshot.rows)
     records = stage(scored.select(*ACCOUNT_DAY, *LOAD_ORDER, OVERALL_SCORE, *advisable))
-    tiers = TierCuts.fit(records, rules, size=snapshot.size)
+    tiers = TierCuts.fit(records, rules, size=snapshot.score_bound)
 
     values = (
         latest(records, ACCOUNT_DAY, LOAD_ORDER)

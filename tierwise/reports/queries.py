@@ -83,10 +83,10 @@ def score_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return scores.score_breakdown(data.profiles, data.rules)
 
 
-def best_next_step(spark: SparkSession, folder: str) -> DataFrame:
+def best_next_step(spark: SparkSession, folder: str, without: Sequence[str] = ()) -> DataFrame:
     """Tell each account which one step would add most to its score."""
     data = Warehouse(spark, folder)
-    return advice.best_next_step(data.profiles, data.rules)
+    return advice.best_next_step(data.profiles, data.rules, without)
 
 
 def score_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +213,7 @@ def score_auc(spark: SparkSession, folder: str, last: date = date(2017, 9, 28))
 def ticket_priority(spark: SparkSession, folder: str) -> DataFrame:
     """Attach to every ticket the tier that its account held when it was opened."""
     data = Warehouse(spark, folder)
-    return tickets.ticket_priority(data.tickets, _standings(data))
+    return tickets.ticket_priority(data.tickets, _callers(data))
 
 
 def ticket_queue(
@@ -221,13 +221,13 @@ def ticket_queue(
 ) -> DataFrame:
     """Order each realm's open tickets: highest tier first, then longest wait."""
     data = Warehouse(spark, folder)
-    return tickets.ticket_queue(data.tickets, _standings(data), data.rules, at)
+    return tickets.ticket_queue(data.tickets, _callers(data), data.rules, at)
 
 
 def reply_times_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Check whether higher tiers really get faster first replies."""
     data = Warehouse(spark, folder)
-    return tickets.reply_times_by_tier(data.tickets, _standings(data))
+    return tickets.reply_times_by_tier(data.tickets, _callers(data))
 
 
 def ticket_backlog_by_tier(
@@ -238,7 +238,7 @@ def ticket_backlog_by_tier(
 ) -> DataFrame:
     """Show the hourly backlog of open tickets per realm and tier, for staffing."""
     data = Warehouse(spark, folder)
-    return tickets.ticket_backlog_by_tier(data.tickets, _standings(data), first_hour, last_hour)
+    return tickets.ticket_backlog_by_tier(data.tickets, _callers(data), first_hour, last_hour)
 
 
 def approx_metric_cuts(
@@ -275,5 +275,10 @@ def approx_tier_reach(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.tier_reach(_standings(Warehouse(spark, folder)))
 
 
+def _callers(data: Warehouse) -> DataFrame:
+    """The standings of the accounts that ever opened a ticket."""
+    return standings(data.profiles, data.rules, of=data.tickets)
+
+
 def _standings(data: Warehouse) -> DataFrame:
     return standings(data.profiles, data.rules)

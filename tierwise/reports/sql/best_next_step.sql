@@ -9,7 +9,6 @@ WITH steps AS (
     JOIN score_weights own ON own.term = metric
     JOIN score_weights overall ON overall.term = own.score_name
     WHERE s.day_id = (SELECT max(day_id) FROM account_profiles) AND s.score_overall IS NOT NULL
-      AND own.score_name != 'score_cs' AND NOT starts_with(metric, 'days_since_')
 )
 SELECT spa_key, realm_code, day_id, priority_class, metric, metric_value, needed_value,
        gain AS score_gain, coalesce(score_overall + gain >= next_cut, false) AS lifts_tier

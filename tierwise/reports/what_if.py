@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.columns import OVERALL_SCORE, SLICE, points_column
+from tierwise.functions.formulas import double_literal, weighted_sum
 from tierwise.functions.literals import constant, name_at
 from tierwise.operators.ladders import price_ladders
-from tierwise.operators.scorecard import Scorecard, with_scores
+from tierwise.operators.percentiles import sorting_bound
+from tierwise.operators.scorecard import Scorecard
 from tierwise.operators.snapshot import on_newest_day, rankable
 from tierwise.operators.tiers import TierCuts
 from tierwise.plans.ranking import score_profiles
@@ -21,35 +23,32 @@ from tierwise.sources.scratch import stage
 def weight_sensitivity(profiles: DataFrame, rules: RuleBook, factors: Sequence[int]) -> DataFrame:
     """Per realm, the newest day's moves if any one weight were multiplied by one of the factors.
 
-    Accounts with the same points are folded into one row first. All trials then run in one plan,
-    and the rows that they multiply are counted where they arise instead of being shuffled.
+    Accounts with the same points are folded into one row first. A trial computes again only the
+    group score that it changes, and the rows that the trials multiply are counted where they arise.
     """
     points = [points_column(metric) for metric in rules.weighted_metrics]
     scored = score_profiles(on_newest_day(profiles), rules)
-    kinds = stage(scored.groupBy("realm_code", OVERALL_SCORE, *points).count())
-    current = TierCuts.fit(kinds, rules, ["realm_code"], weight="count").classify(kinds)
-
-    weights = {term: w for terms in rules.weights.values() for term, w in terms.items()}
-    trials = [(term, factor) for term in weights for factor in factors]
-    trial_weights = constant(
-        [{**weights, term: weights[term] * factor} for term, factor in trials],
-        f"array<struct<{', '.join(f'{term}: double' for term in weights)}>>",
-    )
-    spread = current.select(
-        "realm_code",
-        "count",
-        F.col("cs_class").alias("current_class"),
-        *points,
-        F.posexplode(trial_weights).alias("trial", "weights"),
+    kinds = stage(scored.groupBy("realm_code", OVERALL_SCORE, *rules.group_scores, *points).count())
+    realms = kinds.groupBy("realm_code").agg(F.count("*").alias("size"))
+    largest, total = (size or 0 for size in realms.agg(F.max("size"), F.sum("size")).first())
+    size = sorting_bound(largest, total)
+    current = TierCuts.fit(kinds, rules, ["realm_code"], weight="count", size=size).classify(kinds)
+
+    trials = [(term, f) for terms in rules.weights.values() for term in terms for f in factors]
+    scores = ", ".join(_trial_score(rules, term, factor) for term, factor in trials)
+    tried = current.selectExpr(
+        "realm_code", "count", "cs_class AS current_class", f"array({scores}) AS scores"
     )
-    tried = with_scores(spread, rules, weight_of=lambda term: f"weights.{term}")
+    tried = stage(tried).select("*", F.posexplode("scores").alias("trial", OVERALL_SCORE))
+    size = sorting_bound(largest, total * len(trials))
     by = ["realm_code", "trial"]
     outcomes = {"moved_up": ">", "moved_down": "<", "unchanged": "="}
     counts = [
         F.expr(f"sum(IF(cs_class {relation} current_class, count, 0)) AS {name}")
         for name, relation in outcomes.items()
     ]
-    moves = TierCuts.fit(tried, rules, by, weight="count").classify(tried).groupBy(*by).agg(*counts)
+    tiers = TierCuts.fit(tried, rules, by, weight="count", size=size)
+    moves = tiers.classify(tried).groupBy(*by).agg(*counts)
     return moves.select(
         "realm_code",
         name_at([term for term, _ in trials], "trial").alias("term"),
@@ -58,6 +57,23 @@ def weight_sensitivity(profiles: DataFrame, rules: RuleBook, factors: Sequence[i
     )
 
 
+def _trial_score(rules: RuleBook, changed: str, factor: int) -> str:
+    """SQL for the overall score with one term's weight multiplied by the factor."""
+
+    def value_of(term: str) -> str:
+        if term not in rules.weights:
+            return points_column(term)
+        return f"({total(term)})" if changed in rules.weights[term] else term
+
+    def total(score: str) -> str:
+        return weighted_sum(
+            (value_of(term), double_literal(weight * factor if term == changed else weight))
+            for term, weight in rules.weights[score].items()
+        )
+
+    return total(OVERALL_SCORE)
+
+
 def rule_change_impact(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     """Per realm, the moves between classes that each of two repairs to the rules would cause.
 
