@@ -33,7 +33,7 @@ def test_a_day_must_be_a_date():
 @pytest.mark.parametrize(
     ("command", "rows"),
     [
-        ("rank-realm-day EU 2017-10-01 --exact --stop-on-nan", 3),
+        ("rank-realm-day EU 2017-10-01 --approximate --stop-on-nan", 3),
         ("rank --realms EU --metric-error 0.01 --cuts ~/cuts", 7),
         ("rank-latest-day", 4),
         ("backfill 2017-09-01 2017-10-01 --ledger ~/ledger", 5),

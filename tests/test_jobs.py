@@ -3,10 +3,12 @@
 from math import nan
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     DAY,
     SPEND_RULES,
+    UNNAMEABLE_REALMS,
     Stop,
     at,
     data_files,
@@ -22,7 +24,7 @@ from tests.support import (
 )
 from tierwise import STANDARD_RULES, rank_profiles
 from tierwise.errors import DataError, RuleError, TableError
-from tierwise.jobs import feed, frozen_cuts, publish, tier_tables, validation
+from tierwise.jobs import feed, frozen_cuts, publish, queries, tier_tables, validation
 from tierwise.jobs.audit import audit_publication
 from tierwise.jobs.backfill import backfill, finished_slices
 from tierwise.jobs.late_rows import loaded_through, publish_new_loads
@@ -70,6 +72,30 @@ def test_the_daily_job_replaces_its_own_slice_alone(spark, source, tmp_path):
     assert slice_sizes(target) == [("EU", DAY, 5), ("NA", DAY, 3)]
 
 
+def test_the_daily_job_gives_the_same_tiers_when_it_is_repeated(spark, source, target):
+    template = frame(spark, spenders(1)).selectExpr("*", "explode(sequence(1L, 200000L)) AS key")
+    amount = "CAST(pmod(xxhash64(key), 10000000) / 100 AS DECIMAL(18,2))"
+    varied = {"record_id": "key", "spa_key": "key", "purchased_total_amt": amount}
+    rows = template.withColumns({name: F.expr(sql) for name, sql in varied.items()})
+    rows.drop("key").repartition(4).write.parquet(source.path)
+
+    first, second = (
+        publish.publish_realm_day(source, target, SPEND_RULES, "EU", DAY)
+        .agg(F.bit_xor(F.xxhash64(*CLASSES)), F.count("*"))
+        .first()
+        for _ in range(2)
+    )
+
+    assert first == second and first[1] == 200_000
+
+
+def test_the_daily_query_leaves_nothing_in_the_catalog(spark, samples):
+    before = spark.catalog.listTables()
+
+    assert queries.rank_realm_day(spark, f"{samples}/sf0.001").count() > 0
+    assert spark.catalog.listTables() == before
+
+
 def test_a_realm_is_only_ever_a_value(source, target):
     land(source.path, spenders(3))
 
@@ -156,6 +182,18 @@ def test_late_rows_republish_only_their_slices(source, target, folder_table):
     assert data_files(target.path) == second
 
 
+def test_rows_are_caught_up_whatever_their_load_time(source, target, folder_table):
+    progress = folder_table("progress")
+    land(source.path, spenders(4) + spenders(2, "NA") + spenders(2, "OCE"))
+    publish_new_loads(source, target, progress, SPEND_RULES)
+    land(source.path, [profile(5), profile(6), profile(3, "NA", loaded_at=at(1))])
+
+    touched = publish_new_loads(source, target, progress, SPEND_RULES, loaded_before=at(2))
+
+    assert tuples(touched, "realm_code") == [("EU",), ("NA",)]
+    assert tuples(target.read(), *CLASSES) == ranked_at_once(source)
+
+
 def test_the_audit_tells_how_a_publication_has_gone_wrong(spark):
     def rows(realm, *records):
         return [(record, 1, realm, DAY, score, level, None) for record, score, level in records]
@@ -203,6 +241,28 @@ def test_quarantining_again_doubles_nothing(spark, source, target, tmp_path):
     ]
 
 
+def test_a_slice_that_turns_wholly_bad_leaves_the_ranking(spark, folder_table, target, tmp_path):
+    quarantine = VersionedTable(spark, str(tmp_path / "bad"), validation.QUARANTINE_PARTITIONS)
+
+    for name, amount in [("before", 1), ("after", -1)]:
+        source = folder_table(name)
+        land(source.path, spenders(3) + spenders(2, "NA", purchased_total_amt=amount))
+        good, set_aside = validation.publish_valid_rows(source, target, quarantine, SPEND_RULES)
+
+    assert (good.count(), set_aside.count()) == (3, 2)
+    assert slice_sizes(target) == [("EU", DAY, 3)]
+
+
+def test_stored_cuts_can_be_applied_to_single_days(spark, source, target, tmp_path):
+    store = CutStore(spark, str(tmp_path / "cuts"))
+    land(source.path, [row for offset in range(3) for row in spenders(2, day_id=day(offset))])
+    frozen_cuts.fit_and_store_cuts(source, store, SPEND_RULES, DAY)
+
+    frozen_cuts.publish_with_stored_cuts(source, target, store.load(DAY, SPEND_RULES), DAY, [day(2)])
+
+    assert slice_sizes(target) == [("EU", day(2), 2)]
+
+
 def test_stored_cuts_apply_without_the_fitting_day(spark, source, target, folder_table, tmp_path):
     store, later = CutStore(spark, str(tmp_path / "cuts")), folder_table("later")
     land(source.path, spenders(100))
@@ -245,10 +305,10 @@ def test_feed_lines_are_accepted_or_set_aside_with_a_reason(spark, tmp_path):
 
 
 def test_a_feed_update_that_stopped_after_merging_ends_the_same(spark, tmp_path):
-    profiles = VersionedTable(spark, str(tmp_path / "profiles"))
+    profiles = feed.profile_store(spark, str(tmp_path / "profiles"))
     ranking, archive = CatalogTable(spark, tmp_path.name), feed.FeedArchive(spark, str(tmp_path))
     feed.seed_profiles(frame(spark, spenders(2) + spenders(1, "NA") + spenders(1, "OCE")), profiles)
-    rank_profiles(profiles.read(), SPEND_RULES).publish(ranking)
+    rank_profiles(feed.merged_profiles(profiles), SPEND_RULES).publish(ranking)
     lines = frame(spark, [feed_line(2), feed_line(3), feed_line(1, "D", "NA")], schemas.FEED)
 
     with stop_at(CatalogTable, "replace"), pytest.raises(Stop):
@@ -256,10 +316,41 @@ def test_a_feed_update_that_stopped_after_merging_ends_the_same(spark, tmp_path)
     feed.update_from_feed(lines, archive, profiles, ranking, SPEND_RULES, "monday")
 
     assert slice_sizes(ranking) == [("EU", DAY, 3), ("OCE", DAY, 1)]
-    in_europe = profiles.read().where("realm_code = 'EU'")
+    in_europe = feed.merged_profiles(profiles).where("realm_code = 'EU'")
     assert tuples(in_europe, "spa_key", "origin") == [(1, "kept"), (2, "updated"), (3, "inserted")]
 
 
+def test_an_older_delivery_does_not_undo_a_newer_one(spark, tmp_path, target):
+    profiles = feed.profile_store(spark, str(tmp_path / "profiles"))
+    tables = feed.FeedArchive(spark, str(tmp_path / "archive")), profiles, target
+    deliveries = {
+        "monday": [feed_line(1, realm="NA"), feed_line(2, tickets_7d=1)],
+        "tuesday": [
+            feed_line(1, "D", "NA", received_at=at(24)),
+            feed_line(2, tickets_7d=2, received_at=at(24)),
+        ],
+    }
+
+    for name in ("monday", "tuesday", "monday"):
+        lines = frame(spark, deliveries[name], schemas.FEED)
+        feed.update_from_feed(lines, *tables, SPEND_RULES, name)
+
+    merged = feed.merged_profiles(profiles)
+    assert tuples(merged, "spa_key", "tickets_7d", "origin") == [(2, 2.0, "updated")]
+    assert slice_sizes(target) == [("EU", DAY, 1)]
+
+
+def test_any_realm_passes_from_the_feed_to_the_ranking(spark, tmp_path):
+    lines = frame(spark, [feed_line(1, realm=realm) for realm in UNNAMEABLE_REALMS], schemas.FEED)
+    archive = feed.FeedArchive(spark, str(tmp_path / "archive"))
+    tables = feed.profile_store(spark, str(tmp_path / "profiles")), CatalogTable(spark, tmp_path.name)
+
+    ranked = feed.update_from_feed(lines, archive, *tables, SPEND_RULES, "monday")
+
+    expected = [(realm,) for realm in sorted(UNNAMEABLE_REALMS)]
+    assert tuples(ranked, "realm_code") == tuples(archive.accepted.read(), "realm_code") == expected
+
+
 def standing(spark, offset, label, score=0.5):
     return frame(spark, [(1, "EU", day(offset), score, label)], schemas.STANDINGS)
 
@@ -273,6 +364,29 @@ def test_current_tiers_do_not_depend_on_the_order_of_days(spark, tmp_path):
     assert tuples(table.read()) == [(1, "EU", day(0), day(2), None, "No Status", "Gold")]
 
 
+def test_a_day_that_is_ranked_again_sets_the_current_tier(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), tier_tables.CURRENT_PARTITIONS)
+
+    for label in ("Silver", "Gold", "Bronze"):
+        tier_tables.merge_current_tiers(standing(spark, 0, label), table, STANDARD_RULES)
+        assert tuples(table.read(), "priority_class") == [(label,)]
+
+
+def test_tier_history_takes_late_and_restated_days(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), tier_tables.HISTORY_PARTITIONS)
+
+    def after(rows):
+        tier_tables.extend_tier_history(rows, table)
+        history = tier_tables.read_tier_history(table).where("spa_key = 1")
+        return tuples(history, "valid_from", "day_count", "priority_class", "max_score")
+
+    after(standing(spark, 0, "Gold", 0.6).union(standing(spark, 2, "Gold", 0.7)))
+    assert after(standing(spark, 1, "Gold", 0.9)) == [(day(0), 3, "Gold", 0.9)]
+    outer = [(day(0), 1, "Gold", 0.6), (day(2), 1, "Gold", 0.7)]
+    assert after(standing(spark, 1, "Silver")) == sorted([*outer, (day(1), 1, "Silver", 0.5)])
+    assert after(standing(spark, 1, "Gold").withColumn("spa_key", F.lit(2).cast("long"))) == outer
+
+
 def test_tier_history_grows_day_by_day(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), tier_tables.HISTORY_PARTITIONS)
 

@@ -27,13 +27,7 @@ from tierwise.plans.ranking import APPROXIMATE, EXACT, Accuracy, standings
 from tierwise.reports.estimates import store_daily_sketches, week_cuts
 from tierwise.sources import schemas
 from tierwise.sources.scratch import stage
-from tierwise.sources.tables import (
-    CatalogTable,
-    FolderTable,
-    open_source,
-    open_target,
-    refuse_overlap,
-)
+from tierwise.sources.tables import FolderTable, open_source, open_target, refuse_overlap
 from tierwise.sources.versioned import VersionedTable
 from tierwise.sources.warehouse import Warehouse, rules_from
 
@@ -46,12 +40,12 @@ def rank_realm_day(
     source: str,
     target: str,
     rules: str | None = None,
-    exact: bool = False,
+    approximate: bool = False,
     stop_on_nan: bool = False,
 ) -> None:
     """The daily job: rank one realm for one day and publish it.
 
-    Cuts are approximate unless ``--exact`` is given. A NaN metric counts as missing unless
+    Cuts are exact unless ``--approximate`` is given. A NaN metric counts as missing unless
     ``--stop-on-nan`` is given, which stops the job before anything is written.
     """
     publish.publish_realm_day(
@@ -60,7 +54,7 @@ def rank_realm_day(
         rules_from(spark, rules),
         realm,
         day,
-        accuracy=EXACT if exact else APPROXIMATE,
+        accuracy=APPROXIMATE if approximate else EXACT,
         stop_on_nan=stop_on_nan,
     )
 
@@ -127,7 +121,7 @@ def catch_up(
     rules: str | None = None,
     loaded_before: datetime | None = None,
 ) -> None:
-    """Rank again the slices that gained rows since the load time noted in the progress folder."""
+    """Rank again the slices whose rows are no longer those noted in the progress folder."""
     reached = FolderTable(spark, progress, ())
     tables = open_source(spark, source), open_target(spark, target), reached
     publish_new_loads(*tables, rules_from(spark, rules), loaded_before)
@@ -177,11 +171,12 @@ def apply_cuts(
     target: str,
     cuts: str,
     rules: str | None = None,
+    days: Sequence[date] | None = None,
 ) -> None:
-    """Score and publish all later days against the cuts that were stored for a day."""
+    """Score and publish the given later days, or all, against the cuts stored for a day."""
     tables = open_source(spark, source), open_target(spark, target)
     frozen = CutStore(spark, cuts).load(fitted_on, rules_from(spark, rules), required=True)
-    frozen_cuts.publish_with_stored_cuts(*tables, frozen, fitted_on)
+    frozen_cuts.publish_with_stored_cuts(*tables, frozen, fitted_on, days)
 
 
 def compact(spark: SparkSession, *, source: str, target: str) -> None:
@@ -191,7 +186,7 @@ def compact(spark: SparkSession, *, source: str, target: str) -> None:
 
 def seed_profiles(spark: SparkSession, *, source: str, profiles: str) -> None:
     """Start the folder of merged profiles, which the text feed updates, from the snapshots."""
-    table = VersionedTable(spark, profiles)
+    table = feed.profile_store(spark, profiles)
     feed.seed_profiles(publish.read_profiles(open_source(spark, source), table), table)
 
 
@@ -210,12 +205,12 @@ def rank_after_feed(
     table: str,
     rules: str | None = None,
 ) -> None:
-    """Load a delivery, merge it into the profiles and publish its slices in a catalog table."""
+    """Load a delivery, merge it into the profiles and publish its slices in a table."""
     feed.update_from_feed(
         _feed_lines(spark, lines),
         feed.FeedArchive(spark, archive),
-        VersionedTable(spark, profiles),
-        CatalogTable(spark, table),
+        feed.profile_store(spark, profiles),
+        open_target(spark, table),
         rules_from(spark, rules),
         delivery,
     )

@@ -6,18 +6,26 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tierwise.columns import ACCOUNT_DAY, LOAD_ORDER, MEASURES, SLICE_PARTITIONS
+from tierwise.columns import ACCOUNT_DAY, LOAD_ORDER, MEASURES, SLICE, SLICE_PARTITIONS
 from tierwise.functions.formulas import as_double
 from tierwise.jobs.validation import check_adds_up
 from tierwise.operators.latest import latest
-from tierwise.operators.snapshot import with_dt
+from tierwise.operators.lookup import lookup
+from tierwise.operators.snapshot import slices_of, with_dt
 from tierwise.plans.ranking import rank_profiles
 from tierwise.rules import RuleBook
-from tierwise.sources.feed import DELETE, LINE_ORDER, accepted_lines, rejected_lines
-from tierwise.sources.tables import CatalogTable, FolderTable, replaced
+from tierwise.sources.feed import LINE_ORDER, UPSERT, accepted_lines, rejected_lines, with_reason
+from tierwise.sources.scratch import checkpoint, stage
+from tierwise.sources.tables import FolderTable, Table, replaced
 from tierwise.sources.versioned import VersionedTable
 
+_MERGED = f"""
+    spa_key bigint, realm_code string, day_id date, {", ".join(f"{m} double" for m in MEASURES)},
+    op string, received_at timestamp_ntz, line_id bigint, origin string, dt string, revision int
+"""
+
 
 @dataclass(frozen=True)
 class FeedArchive:
@@ -48,41 +56,61 @@ def load_feed(lines: DataFrame, archive: FeedArchive, delivery: str) -> DataFram
         stored = replaced(table, rows.withColumn("delivery", F.lit(delivery)))
         return stored.where(F.col("delivery") == delivery).drop("delivery")
 
-    once = lines.distinct()
+    once = stage(with_reason(lines.distinct()))
     accepted = store(archive.accepted, with_dt(accepted_lines(once)))
     rejected = store(archive.rejected, rejected_lines(once))
-    check_adds_up(lines.select("line_id").distinct(), accepted=accepted, rejected=rejected)
+    check_adds_up(once.select("line_id").distinct(), accepted=accepted, rejected=rejected)
     return accepted
 
 
+def profile_store(spark: SparkSession, path: str) -> VersionedTable:
+    """The table of merged profiles: versioned by day, as the feed may name any number of realms."""
+    return VersionedTable(spark, path, ("dt",), split_by=("realm_code",))
+
+
 def seed_profiles(snapshots: DataFrame, profiles: VersionedTable) -> None:
     """Fill the merged profile table with the last loaded snapshot row of every key."""
     typed = snapshots.where("realm_code IS NOT NULL").selectExpr(
         *ACCOUNT_DAY, *LOAD_ORDER, *(f"{as_double(name)} AS {name}" for name in MEASURES)
     )
-    winners = latest(typed, ACCOUNT_DAY, LOAD_ORDER).drop(*LOAD_ORDER)
-    profiles.commit(with_dt(winners.withColumn("origin", F.lit("kept"))))
+    winners = latest(typed, ACCOUNT_DAY, LOAD_ORDER).selectExpr(
+        *ACCOUNT_DAY,
+        *MEASURES,
+        f"'{UPSERT}' AS op",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS received_at",
+        "CAST(NULL AS BIGINT) AS line_id",
+        "'kept' AS origin",
+    )
+    profiles.commit(_as_next_revision(winners, profiles))
+
+
+def merged_profiles(profiles: VersionedTable, slices: DataFrame | None = None) -> DataFrame:
+    """The profiles as the feed has left them, in the listed slices or in all, with ``origin``."""
+    present = _current(profiles, slices).where(F.col("op") == UPSERT)
+    return present.select(*ACCOUNT_DAY, *MEASURES, "origin")
 
 
 def merge_feed(accepted: DataFrame, profiles: VersionedTable, delivery: str) -> None:
     """Apply each key's last line to the stored profiles, rewriting only the slices named.
 
-    A delivery that was just applied is not applied again.
+    Every key remembers the line that won, also a delete. So deliveries may come in any order, and
+    any of them again.
     """
-    profiles.merge(latest(accepted, ACCOUNT_DAY, LINE_ORDER), apply_changes, tag=delivery)
+    merged = apply_changes(_current(profiles, accepted), latest(accepted, ACCOUNT_DAY, LINE_ORDER))
+    profiles.add(_as_next_revision(merged, profiles), _newest_revisions, tag=delivery)
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert and delete by key. ``origin`` tells whether a row was kept, updated or inserted."""
-    measures = f"struct({', '.join(MEASURES)})"
-    old = stored.selectExpr(*ACCOUNT_DAY, f"{measures} AS old")
-    new = changes.selectExpr(*ACCOUNT_DAY, "op", f"{measures} AS new")
-    origin = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END"
-    return with_dt(
+    """Let each line replace what an earlier one left, noting whether it updated or inserted."""
+    content, order = ", ".join([*MEASURES, "op", *LINE_ORDER]), f"struct({', '.join(LINE_ORDER)})"
+    old = stored.selectExpr(*ACCOUNT_DAY, f"struct({content}) AS old", f"{order} AS held", "origin")
+    new = changes.selectExpr(*ACCOUNT_DAY, f"struct({content}) AS new", f"{order} AS offered")
+    wins = "held IS NULL OR offered > held"
+    origin = f"IF({wins}, IF(old.op = '{UPSERT}', 'updated', 'inserted'), origin)"
+    return (
         old.join(new, list(ACCOUNT_DAY), "full")
-        .where(f"op IS DISTINCT FROM '{DELETE}'")
-        .selectExpr(*ACCOUNT_DAY, "coalesce(new, old) AS measures", f"{origin} AS origin")
-        .select(*ACCOUNT_DAY, "measures.*", "origin")
+        .selectExpr(*ACCOUNT_DAY, f"IF({wins}, new, old) AS winner", f"{origin} AS origin")
+        .select(*ACCOUNT_DAY, "winner.*", "origin")
     )
 
 
@@ -90,20 +118,37 @@ def update_from_feed(
     lines: DataFrame,
     archive: FeedArchive,
     profiles: VersionedTable,
-    ranking: CatalogTable,
+    ranking: Table,
     rules: RuleBook,
     delivery: str,
 ) -> DataFrame:
     """Load a delivery, merge it and publish the slices it names again; returns the whole ranking.
 
-    Slices that the deletes emptied are withdrawn, which is why the ranking must be in the catalog.
-    The slices to publish follow from the delivery and not from the merge, so a run that stopped
-    after merging ends the same when it is repeated.
+    Slices that the deletes emptied are withdrawn. The slices to publish follow from the delivery and
+    not from the merge, so a run that stopped after merging ends the same when it is repeated.
     """
     accepted = load_feed(lines, archive, delivery)
     merge_feed(accepted, profiles, delivery)
-    touched = profiles.partitions_of(accepted)
-    ranked = rank_profiles(profiles.read(touched), rules)
+    ranked = rank_profiles(merged_profiles(profiles, accepted), rules)
     ranked.publish(ranking)
-    ranking.withdraw(touched - profiles.version().commits.keys())
+    ranking.withdraw(with_dt(slices_of(accepted).subtract(slices_of(ranked.ladders))))
     return ranking.read(ranked.rows.schema)
+
+
+def _current(profiles: VersionedTable, slices: DataFrame | None) -> DataFrame:
+    """The stored rows that count, delete markers included."""
+    if slices is None:
+        return _newest_revisions(profiles.read())
+    slices = checkpoint(with_dt(slices_of(slices)))
+    stored = profiles.read(profiles.partitions_of(slices), StructType.fromDDL(_MERGED))
+    return _newest_revisions(lookup(stored, slices.select(*SLICE), SLICE, "semi"))
+
+
+def _as_next_revision(rows: DataFrame, profiles: VersionedTable) -> DataFrame:
+    return with_dt(rows).withColumn("revision", F.lit(profiles.version().number + 1))
+
+
+def _newest_revisions(rows: DataFrame) -> DataFrame:
+    """A slice is always written whole, so only its last writing counts."""
+    newest = rows.groupBy(*SLICE).agg(F.max("revision").alias("revision"))
+    return lookup(rows, newest, newest.columns, "semi").select(rows.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,18 +26,27 @@ def fit_and_store_cuts(
 
 
 def publish_with_stored_cuts(
-    source: Table, target: Table, cuts: FrozenCuts, fitted_on: date
+    source: Table,
+    target: Table,
+    cuts: FrozenCuts,
+    fitted_on: date,
+    days: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Score all rows after ``fitted_on`` against that day's stored cuts, in one pass.
+    """Score the given days after ``fitted_on``, or all, against its stored cuts, in one pass.
 
     Rows without a realm are published too, unscored, under the blank realm and with ``has_realm``
     false. The rows are returned as read back, with their null realm restored.
     """
-    is_later = F.col("day_id") > F.lit(fitted_on)
-    scored = cuts.apply(read_profiles(source, target).where(is_later))
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        if "dt" in rows.columns:
+            rows = rows.where(F.col("dt") > str(fitted_on))
+        return select_slices(rows.where(F.col("day_id") > F.lit(fitted_on)), days=days)
+
+    scored = cuts.apply(chosen(read_profiles(source, target)))
     columns = [name for name in ("record_id", *ACCOUNT_DAY) if name in scored.columns]
     columns += ["fitted", *(s for s in SCORES if s in scored.columns), "cs_class", "priority_class"]
     rows = scored.select(*columns, F.isnotnull("realm_code").alias("has_realm"))
-    published = replaced(target, with_dt(rows)).where(is_later)
+    published = chosen(replaced(target, with_dt(rows)))
     realm = F.when(F.col("has_realm"), F.col("realm_code"))
     return published.withColumn("realm_code", realm).select(*columns)

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from tierwise.columns import SLICE
 from tierwise.functions.clock import moment
 from tierwise.jobs.publish import read_profiles
+from tierwise.operators.latest import latest
 from tierwise.operators.snapshot import within_slices
 from tierwise.plans.ranking import rank_profiles
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import checkpoint
 from tierwise.sources.tables import FolderTable, Table
 
-_PROGRESS = "loaded_through timestamp_ntz"
+_PROGRESS = """
+    realm_code string, day_id date, row_count bigint, loaded_through timestamp_ntz, run_no int
+"""
 
 
 def publish_new_loads(
@@ -28,23 +31,28 @@ def publish_new_loads(
 ) -> DataFrame:
     """Rank again every slice that gained a row since the last run, and return those slices.
 
-    ``progress`` records the load time up to which the ranking reaches. It moves only after the
-    slices are written, so a stopped run is simply repeated. Rows from ``loaded_before`` on are left
-    to a later run; set it to a time before which no load can still be under way.
+    ``progress`` records of each slice how many rows were ranked and the latest load time among them,
+    so a new row is noticed whatever its ``loaded_at`` says. It moves only after the slices are
+    written, so a stopped run is simply repeated. Rows from ``loaded_before`` on are left to a later
+    run, unless an earlier one went past that time.
     """
     profiles = read_profiles(source, target, progress).where("realm_code IS NOT NULL")
+    recorded = progress.read(_PROGRESS)
+    reached, last_run = recorded.agg(F.max("loaded_through"), F.max("run_no")).first()
     if loaded_before:
-        profiles = profiles.where(F.col("loaded_at") < moment(loaded_before))
-    reached = loaded_through(progress)
-    arrived = profiles.where(F.col("loaded_at") > moment(reached)) if reached else profiles
-
-    touched = checkpoint(arrived.groupBy(*SLICE).agg(F.max("loaded_at").alias("loaded_at")))
-    mark = touched.agg(F.max("loaded_at").alias("loaded_through"))
-    newest = mark.first().loaded_through
-    if newest:
-        known = within_slices(profiles.where(F.col("loaded_at") <= moment(newest)), touched)
-        rank_profiles(known, rules).publish(target)
-        progress.append(mark)
+        is_due = F.col("loaded_at") < moment(loaded_before)
+        if reached:
+            is_due |= F.col("loaded_at") <= moment(reached)
+        profiles = profiles.where(is_due)
+
+    now = profiles.groupBy("realm_code", F.col("day_id").cast("date")).agg(
+        F.count("*").alias("row_count"),
+        F.max("loaded_at").cast("timestamp_ntz").alias("loaded_through"),
+    )
+    touched = checkpoint(now.subtract(latest(recorded, SLICE, ["run_no"]).select(now.columns)))
+    if not touched.isEmpty():
+        rank_profiles(within_slices(profiles, touched), rules).publish(target)
+        progress.append(touched.withColumn("run_no", F.lit((last_run or 0) + 1)))
     return touched.select(*SLICE)
 
 

@@ -21,7 +21,7 @@ from tierwise.operators.snapshot import (
     with_dt,
 )
 from tierwise.plans.frozen import CutStore
-from tierwise.plans.ranking import APPROXIMATE, EXACT, Accuracy, rank_profiles, standings
+from tierwise.plans.ranking import EXACT, Accuracy, rank_profiles, standings
 from tierwise.rules import RuleBook
 from tierwise.sources.tables import Table, refuse_overlap, replaced
 
@@ -67,10 +67,13 @@ def publish_realm_day(
     realm: str,
     day: date,
     *,
-    accuracy: Accuracy = APPROXIMATE,
+    accuracy: Accuracy = EXACT,
     stop_on_nan: bool = False,
 ) -> DataFrame:
-    """The daily job: rank and publish one realm's accounts for one day."""
+    """The daily job: rank and publish one realm's accounts for one day.
+
+    With exact cuts, the default, a retry on the same rows moves nobody to another tier.
+    """
     return publish_slices(
         source, target, rules, [realm], [day], accuracy=accuracy, stop_on_nan=stop_on_nan
     )

@@ -6,6 +6,8 @@ storage, and returns what it reads back. To write to tables of your own, call th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from uuid import uuid4
 
@@ -41,7 +43,8 @@ def rank_realm_day(
     source = CatalogTable(spark, f"profiles_{uuid4().hex}", partition_by=())
     data.profiles.createTempView(source.name)
     try:
-        return publish.publish_realm_day(source, _named_table(spark), data.rules, realm, day)
+        with _named_table(spark) as target:
+            return stage(publish.publish_realm_day(source, target, data.rules, realm, day))
     finally:
         spark.catalog.dropTempView(source.name)
 
@@ -113,7 +116,7 @@ def republish_late_rows(
 
     publish_new_loads(source, target, progress, rules, loaded_before=first_run_at)
     first = target.read(schemas.CLASSES).selectExpr("record_id", "priority_class AS first_class")
-    first_publication = Lookup(first.distinct(), ["record_id"])
+    first_publication = Lookup.staged(first.distinct(), ["record_id"])
     touched = publish_new_loads(source, target, progress, rules)
 
     final = target.read(schemas.CLASSES).drop("cs_class")
@@ -175,21 +178,21 @@ def feed_load(spark: SparkSession, folder: str) -> DataFrame:
 def feed_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed's upserts and deletes to the stored profiles."""
     data = Warehouse(spark, folder)
-    profiles = _versioned_table(spark, "profiles")
+    profiles = feed.profile_store(spark, work_folder(spark, "profiles"))
     feed.seed_profiles(data.profiles, profiles)
     feed.merge_feed(feed.load_feed(data.feed, _archive(spark), _DELIVERY), profiles, _DELIVERY)
-    return profiles.read().drop("dt")
+    return feed.merged_profiles(profiles)
 
 
 def rank_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed, merge it into the profiles and publish the slices that it touches."""
     data = Warehouse(spark, folder)
-    profiles = _versioned_table(spark, "profiles")
+    profiles = feed.profile_store(spark, work_folder(spark, "profiles"))
     feed.seed_profiles(data.profiles, profiles)
-    published = feed.update_from_feed(
-        data.feed, _archive(spark), profiles, _named_table(spark), data.rules, _DELIVERY
-    )
-    return published.select(*ACCOUNT_DAY, *_RESULTS)
+    with _named_table(spark) as target:
+        tables = _archive(spark), profiles, target
+        published = feed.update_from_feed(data.feed, *tables, data.rules, _DELIVERY)
+        return stage(published.select(*ACCOUNT_DAY, *_RESULTS))
 
 
 def rank_from_logs(spark: SparkSession, folder: str, day: date = date(2017, 10, 1)) -> DataFrame:
@@ -244,13 +247,19 @@ def _table(
 
 
 def _versioned_table(
-    spark: SparkSession, label: str, partition_by: tuple[str, ...] = SLICE_PARTITIONS
+    spark: SparkSession, label: str, partition_by: tuple[str, ...]
 ) -> VersionedTable:
     return VersionedTable(spark, work_folder(spark, label), partition_by)
 
 
-def _named_table(spark: SparkSession) -> CatalogTable:
-    return CatalogTable(spark, f"ranking_{uuid4().hex}", work_folder(spark, "ranking"))
+@contextmanager
+def _named_table(spark: SparkSession) -> Iterator[CatalogTable]:
+    """A table under a fresh name, which leaves the catalog again after the block."""
+    table = CatalogTable(spark, f"ranking_{uuid4().hex}", work_folder(spark, "ranking"))
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table.name}")
 
 
 def _archive(spark: SparkSession) -> feed.FeedArchive:

@@ -8,10 +8,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.columns import ACCOUNT, OVERALL_SCORE
+from tierwise.columns import ACCOUNT, OVERALL_SCORE, SLICE
 from tierwise.functions.rule_columns import class_label, class_number
 from tierwise.operators.lookup import lookup
-from tierwise.operators.snapshot import select_slices, with_dt
+from tierwise.operators.snapshot import select_slices, slices_of, with_dt
 from tierwise.plans.ranking import standings
 from tierwise.reports.movement import realm_calendar, tier_changes
 from tierwise.rules import RuleBook
@@ -28,49 +28,56 @@ def merge_current_tiers(new_standings: DataFrame, table: VersionedTable, rules:
     """Merge standings into the table, partitioned by realm, of each account's current tier.
 
     It holds the account's first and last day, its latest score and class, and its best class ever.
-    All are minima or maxima, so days may be merged twice or in any order.
+    All are minima or maxima, so days may be merged twice or in any order. If an account's last day
+    was ranked again, the new score and class replace the stored ones.
     """
 
     def summarise(rows: DataFrame) -> DataFrame:
-        newest = f"max_by(struct({OVERALL_SCORE}, priority_class), last_day) AS newest"
+        newest = f"max_by(struct({OVERALL_SCORE}, priority_class), struct(last_day, is_new))"
         summary = rows.groupBy(*ACCOUNT).agg(
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
-            F.expr(newest),
+            F.expr(newest).alias("newest"),
             class_label(rules, F.max(class_number(rules, "best_class"))).alias("best_class"),
         )
         return summary.select(*ACCOUNT, "first_day", "last_day", "newest.*", "best_class")
 
+    def marked(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.withColumn("is_new", F.lit(is_new))
+
     days = new_standings.selectExpr(
         "*", "day_id AS first_day", "day_id AS last_day", "priority_class AS best_class"
     )
-    table.merge(stage(summarise(days)), lambda stored, new: summarise(stored.unionByName(new)))
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return summarise(marked(stored, False).unionByName(marked(new, True)))
+
+    table.merge(stage(summarise(marked(days, True))), combine)
 
 
 def extend_tier_history(new_standings: DataFrame, table: VersionedTable) -> None:
-    """Add days to the table of tier periods, extending open periods or starting new ones.
+    """Put whole slices of standings into the table of tier periods, in any order of days.
 
-    Days that a realm's history already reaches are ignored. The table is partitioned by ``dt``, the
-    last day of a period, so only the periods that can still grow are read and written again.
+    A slice that the history already holds is replaced. For that, a period keeps each day's score,
+    so that it can be split. The table is partitioned by ``dt``, the last day of a period, and
+    periods that ended too early to touch the given days are neither read nor written.
     """
-    one_day = new_standings.selectExpr(
-        *ACCOUNT,
-        "day_id AS valid_from",
-        "day_id AS valid_to",
-        "priority_class",
-        f"{OVERALL_SCORE} AS max_score",
-        "string(day_id) AS dt",
-    )
-    reach = _reach(table.read(schema=one_day.schema))
-    unseen = lookup(one_day, reach, ["realm_code"], "left").where("(valid_to <= reach) IS NOT TRUE")
-    added = stage(unseen.drop("reach"))
-    first_day = added.agg(F.min("valid_from")).first()[0]
-    can_grow = {
+    added = stage(_as_periods(new_standings))
+    first, last = added.agg(F.min("valid_from"), F.max("valid_to")).first()
+    touched = {
         partition
         for partition in table.version().commits
-        if first_day and partition[0] >= str(first_day - timedelta(days=1))
+        if first and partition[0] >= str(first - timedelta(days=1))
     }
-    table.commit(_join_periods(table.read(can_grow, added.schema).unionByName(added)), can_grow)
+    stored = table.read(touched, added.schema)
+
+    overlaps = (F.col("valid_from") <= F.lit(last)) & (F.col("valid_to") >= F.lit(first))
+    days = stored.where(overlaps).select("*", F.posexplode("scores").alias("nth", OVERALL_SCORE))
+    days = days.withColumn("day_id", F.date_add("valid_from", "nth"))
+    given = slices_of(added.withColumnRenamed("valid_from", "day_id"))
+    spared = _as_periods(lookup(days, given, SLICE, "anti"))
+    periods = stored.where(~overlaps).unionByName(spared).unionByName(added)
+    table.commit(_join_periods(periods), touched)
 
 
 def read_tier_history(table: VersionedTable) -> DataFrame:
@@ -82,7 +89,7 @@ def read_tier_history(table: VersionedTable) -> DataFrame:
         "valid_to",
         "priority_class",
         "datediff(valid_to, valid_from) + 1 AS day_count",
-        "max_score",
+        "array_max(scores) AS max_score",
         "valid_to = reach AS is_current",
     )
 
@@ -110,6 +117,17 @@ def export_tier_changes(
     return select_slices(written, days=days).where(F.col("change_type") != NO_CHANGES).drop("dt")
 
 
+def _as_periods(days: DataFrame) -> DataFrame:
+    return days.selectExpr(
+        *ACCOUNT,
+        "day_id AS valid_from",
+        "day_id AS valid_to",
+        "priority_class",
+        f"array({OVERALL_SCORE}) AS scores",
+        "string(day_id) AS dt",
+    )
+
+
 def _reach(periods: DataFrame) -> DataFrame:
     return periods.groupBy("realm_code").agg(F.max("valid_to").alias("reach"))
 
@@ -119,6 +137,7 @@ def _join_periods(periods: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(*ACCOUNT).orderBy("valid_from")
     follows = F.datediff("valid_from", F.lag("valid_to").over(in_time)) == 1
     same_class = F.lag("priority_class").over(in_time) == F.col("priority_class")
+    in_order = F.sort_array(F.collect_list(F.struct("valid_from", "scores")))
     return (
         periods.withColumn("opens", F.when(follows & same_class, 0).otherwise(1))
         .withColumn("period_no", F.sum("opens").over(in_time))
@@ -126,7 +145,7 @@ def _join_periods(periods: DataFrame) -> DataFrame:
         .agg(
             F.min("valid_from").alias("valid_from"),
             F.max("valid_to").alias("valid_to"),
-            F.max("max_score").alias("max_score"),
+            F.flatten(in_order["scores"]).alias("scores"),
             F.max("valid_to").cast("string").alias("dt"),
         )
         .drop("period_no")

@@ -16,7 +16,7 @@ from tierwise.functions.formulas import as_double, double_literal
 from tierwise.functions.literals import constant, name_at
 from tierwise.functions.rule_columns import is_on
 from tierwise.jobs.publish import read_profiles
-from tierwise.operators.snapshot import has_nan_metric, with_dt, within_slices
+from tierwise.operators.snapshot import has_nan_metric, slices_of, with_dt, within_slices
 from tierwise.plans.ranking import rank_profiles
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import checkpoint
@@ -66,8 +66,9 @@ def publish_valid_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """Quarantine the bad rows, rank and publish the others, and return both as read back.
 
-    The quarantine holds exactly this run's bad rows, unchanged, with their ``reason``. Raises
-    ``DataError`` if the two outputs do not add up to the input.
+    The quarantine holds exactly this run's bad rows, unchanged, with their ``reason``. A slice
+    without a valid row is withdrawn from the target. Raises ``DataError`` if the two outputs do not
+    add up to the input.
     """
     profiles = read_profiles(source, target, quarantine)
     valid = is_valid(rules)
@@ -76,7 +77,9 @@ def publish_valid_rows(
 
     ranking = rank_profiles(profiles.where(valid), rules)
     ranking.publish(target)
-    published = within_slices(target.read(ranking.rows.schema), ranking.ladders)
+    slices = checkpoint(slices_of(profiles))
+    target.withdraw(with_dt(slices.subtract(slices_of(ranking.ladders))))
+    published = within_slices(target.read(ranking.rows.schema), slices)
     set_aside = quarantine.read()
     check_adds_up(profiles, published=published, quarantined=set_aside)
     return published, set_aside

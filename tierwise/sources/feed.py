@@ -40,7 +40,7 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     finite = f"IF({is_finite('n')}, n, NULL)"
     given = f"size(filter(texts, t -> t NOT IN {_NULL_MARKS}))"
     return (
-        _with_reason(lines)
+        with_reason(lines)
         .where("reason IS NULL")
         .selectExpr("*", f"{_FIELDS} AS fields")
         .selectExpr("*", f"slice(fields, {_KEY_FIELDS + 1}, {len(MEASURES)}) AS texts")
@@ -60,10 +60,13 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The other lines, unchanged, each with the first ``reason`` that speaks against it."""
-    return _with_reason(lines).where("reason IS NOT NULL")
+    return with_reason(lines).where("reason IS NOT NULL")
 
 
-def _with_reason(lines: DataFrame) -> DataFrame:
+def with_reason(lines: DataFrame) -> DataFrame:
+    """The lines with the ``reason`` to reject each, or null. Lines that have one are left alone."""
+    if "reason" in lines.columns:
+        return lines
     # Binding the fields to a lambda variable splits each line once, even inside a pushed filter.
     reason = f"transform(array({_FIELDS}), f -> {_REASON})[0]"
     return lines.selectExpr(*_LINE_COLUMNS, f"{reason} AS reason")
