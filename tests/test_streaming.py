@@ -1,11 +1,15 @@
 """The streaming jobs under late, repeated and reordered deliveries, and across failures."""
 
+from contextlib import contextmanager
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     DAY,
     SPEND_RULES,
+    UNNAMEABLE_REALMS,
     at,
     data_files,
     day,
@@ -21,7 +25,6 @@ from tests.support import (
     tuples,
 )
 from tierwise import rank_profiles
-from tierwise.errors import DataError
 from tierwise.plans.frozen import FrozenCuts
 from tierwise.sources import files, schemas
 from tierwise.sources.tables import open_source
@@ -56,6 +59,15 @@ def cuts(spark):
     return FrozenCuts(ranking.ladders, ranking.tiers.table, SPEND_RULES)
 
 
+@contextmanager
+def writes_rows(count, folder):
+    """Check that the block writes just so many rows under the folder."""
+    before = data_files(folder)
+    yield
+    added = data_files(folder) - before
+    assert sum(pq.read_metadata(f"{folder}/{file}").num_rows for file in added) == count
+
+
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
     rows = spark.range(30_000, numPartitions=3).selectExpr(f"{2**60} + IF(id < 100, id, 0) AS key")
 
@@ -86,6 +98,42 @@ def test_an_older_upsert_does_not_undo_a_delete(deliver_to, run):
     assert tuples(feed.live_profiles(run), "spa_key", "tickets_7d") == [(2, 5.0)]
 
 
+def test_no_realm_stops_the_feed(deliver_to, run):
+    deliver = deliver_to(feed.upsert_profiles, schemas.FEED)
+
+    deliver(*(feed_line(1, realm=realm) for realm in UNNAMEABLE_REALMS))
+    deliver(feed_line(1))
+
+    realms = {realm for (realm,) in tuples(feed.live_profiles(run), "realm_code")}
+    assert realms == {*UNNAMEABLE_REALMS, "EU"}
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "table", "event"),
+    [
+        (feed.upsert_profiles, schemas.FEED, "profiles", feed_line),
+        (activity.track_spending, schemas.PURCHASES, "spending", lambda key: purchase(key, at(1), 5)),
+        (activity.total_daily_play, schemas.SESSIONS, "play", lambda key: session(key, at(1))),
+    ],
+    ids=["feed", "spending", "play"],
+)
+def test_one_event_writes_one_row(deliver_to, run, job, schema, table, event):
+    deliver = deliver_to(job, schema)
+    deliver(*map(event, range(2000)))
+
+    with writes_rows(1, run.path(table)):
+        deliver(event(7))
+
+
+def test_one_profile_writes_one_last_tier(deliver_to, run, cuts):
+    deliver = deliver_to(snapshots.alert_on_tier_changes, schemas.PROFILES, cuts, DAY)
+    deliver(*spenders(2000, day_id=day(1)))
+
+    with writes_rows(1, run.path("last_tiers")):
+        deliver(profile(7, day_id=day(2), purchased_total_amt=55))
+    assert tuples(snapshots.tier_alerts(run), "spa_key", "new_class") == [(7, "Silver")]
+
+
 def test_a_batch_that_fails_halfway_is_ranked_once(spark, deliver_to, run):
     deliver = deliver_to(snapshots.rank_arriving_slices, schemas.PROFILES, SPEND_RULES)
     early, late = spenders(4) + spenders(2, "NA"), [profile(9, purchased_total_amt=9)] * 2
@@ -146,30 +194,33 @@ def test_a_late_purchase_enters_its_seven_days(deliver_to, run):
     ]
 
 
-@pytest.mark.parametrize("after", [False, True])
-def test_sessions_count_once_wherever_a_batch_fails(spark, deliver_to, run, after):
+@pytest.mark.parametrize(("call", "after"), [(1, False), (1, True), (2, True)])
+def test_sessions_count_once_wherever_a_batch_fails(deliver_to, run, call, after):
     deliver = deliver_to(activity.total_daily_play, schemas.SESSIONS)
     first, late = session(1, at(1), battles=2), session(1, at(2), received_at=at(50.1))
 
     deliver(first)
-    with stop_at(files, "create_file", after=after), pytest.raises(StreamingQueryException):
+    with stop_at(files, "create_file", call, after), pytest.raises(StreamingQueryException):
         deliver(first, session(1, at(2), ended_at=at(3), received_at=at(50)), late)
     deliver()
 
     assert tuples(activity.daily_play(run)) == [(1, "EU", DAY, 2, 2, 0, 3600)]
-    assert tuples(spark.read.parquet(run.path("late")), "session_id") == [(late["session_id"],)]
+    assert tuples(activity.late_sessions(run), "session_id") == [(late["session_id"],)]
 
 
-def test_sessions_far_out_of_order_are_not_lost_in_silence(deliver_to):
-    deliver = deliver_to(activity.total_daily_play, schemas.SESSIONS)
+def test_a_session_far_out_of_order_counts_once(deliver_to, run):
+    deliver, straggler = deliver_to(activity.total_daily_play, schemas.SESSIONS), session(1, at(0))
+
     deliver(session(1, at(1000)))
+    deliver(straggler)
+    deliver(straggler, straggler)
 
-    with pytest.raises(DataError, match="out of order"):
-        deliver(session(1, at(0)))
+    assert tuples(activity.daily_play(run), "day_id", "session_count") == [(DAY, 1), (day(41), 1)]
 
 
 def test_a_late_purchase_updates_a_routed_ticket(spark, run, tmp_path):
-    land(tmp_path / "standings", [(1, "EU", day(-1), 0.5, "Gold")], schemas.STANDINGS)
+    known = [(1, "EU", day(-1), 0.5, "Gold"), (1, "EU", day(-40), 0.1, "Bronze")]
+    land(tmp_path / "standings", [*known, (2, "EU", day(-40), 0.3, "Silver")], schemas.STANDINGS)
 
     def deliver(tickets, purchases):
         land(tmp_path / "tickets", tickets, schemas.TICKETS)
@@ -188,6 +239,10 @@ def test_a_late_purchase_updates_a_routed_ticket(spark, run, tmp_path):
     last_month = [purchase(1, at(-22), 7), purchase(1, at(-22.1), 100)]
     assert deliver([gold], [same_moment, *last_month])[1] == (1, "Gold", 2, 12)
 
+    deliver([ticket(key, at(2)) for key in range(2, 2000)] + [ticket(2, at(90))], [])
+    with writes_rows(1, run.path("routed")):
+        assert deliver([], [purchase(2, at(1), 3)])[2:4] == [(2, "Silver", 0, 0), (2, "Silver", 1, 3)]
+
 
 def test_a_job_with_an_interval_keeps_following_its_folder(spark, tmp_path):
     run = StreamRun(spark, str(tmp_path / "out"), interval="100 milliseconds")

@@ -1,4 +1,7 @@
-"""Streaming totals of what accounts spend and play."""
+"""Streaming totals of what accounts spend and play.
+
+A batch adds only its own daily sums to a table, and readers add up what they find there.
+"""
 
 from __future__ import annotations
 
@@ -7,89 +10,102 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.columns import ACCOUNT, ACCOUNT_DAY
-from tierwise.functions.clock import as_instant, month_of, week_from, whole_seconds
+from tierwise.functions.clock import month_of, week_from, whole_seconds
+from tierwise.operators.lookup import lookup
 from tierwise.operators.snapshot import with_dt
+from tierwise.sources import schemas
+from tierwise.sources.scratch import stage
+from tierwise.sources.tables import FolderTable
 from tierwise.sources.versioned import VersionedTable
-from tierwise.streaming.runs import StreamRun, once_each, thin_copies
+from tierwise.streaming.runs import BATCH, StreamRun, once_each, store_batch
 
 LATE_AFTER_HOURS = 48
-DISORDER = "3 days"
 
 _PLAY_TOTALS = ("session_count", "battles", "mplayer_battles", "play_seconds")
 
 
 def track_spending(purchases: DataFrame, run: StreamRun) -> list[StreamingQuery]:
-    """Keep each account's spending over one and seven days current in the table ``spending``.
+    """Keep each account's spending per day of payment current in the table ``spending``.
 
-    A purchase counts however late it arrives, so no state is ever given up.
+    A purchase counts however late it arrives, so the stream remembers every id, and nothing else.
     """
+
+    def add(batch: DataFrame, batch_name: str) -> None:
+        _spending(run).add(_daily_spending(batch), _daily_spending, batch_name)
+
+    paid = purchases.where("amount IS NOT NULL").select(
+        "purchase_id", *ACCOUNT, "amount", F.to_date("paid_at").alias("paid_on")
+    )
+    once = once_each(paid, "purchase_id").withColumn("purchase_count", F.lit(1))
+    return [run.each_batch("spending", once, add)]
+
+
+def spending_windows(run: StreamRun) -> DataFrame:
+    """Spending over one and seven days, from the totals that ``track_spending`` keeps."""
     same_day = "sum(IF(day_id = paid_on, amount, 0))"
-    windows = (
-        purchases.where("amount IS NOT NULL")
-        .select("purchase_id", *ACCOUNT, "amount", F.to_date("paid_at").alias("paid_on"))
-        .transform(once_each, "purchase_id")
+    return (
+        _spending(run)
+        .read()
         .withColumn("day_id", week_from(F.col("paid_on")))
         .groupBy(*ACCOUNT_DAY)
         .agg(
-            F.expr("count(*) AS purchase_count"),
+            F.expr("sum(purchase_count) AS purchase_count"),
             F.expr(f"CAST({same_day} AS DECIMAL(28,2)) AS purchased_1d_amt"),
             F.expr("CAST(sum(amount) AS DECIMAL(28,2)) AS purchased_7d_amt"),
         )
-        .withColumn("month", month_of(F.col("day_id")))
     )
 
-    def update(changed: DataFrame, batch_name: str) -> None:
-        _spending(run).upsert(changed, ACCOUNT_DAY, batch_name)
 
-    return [run.each_batch("spending", windows, update, output_mode="update")]
+def total_daily_play(sessions: DataFrame, run: StreamRun) -> list[StreamingQuery]:
+    """Add sessions to each account's daily totals in ``play``, and put late ones into ``late``.
 
+    A session is late if it was received over 48 hours after its start. Files may land in any order:
+    repeats are found among the ids that the table ``seen`` holds for the batch's days, so the stream
+    has no state and needs no watermark.
+    """
+    seen = VersionedTable(run.spark, run.path("seen"), ("dt",))
+    is_late = F.expr(f"received_at > started_at + INTERVAL {LATE_AFTER_HOURS} HOURS")
+    measures = {
+        "session_count": F.lit(1),
+        "play_seconds": whole_seconds(F.col("started_at"), F.col("ended_at")),
+    }
 
-def spending_windows(run: StreamRun) -> DataFrame:
-    """The totals that ``track_spending`` keeps."""
-    return _spending(run).read().drop("month")
+    def add(batch: DataFrame, batch_name: str) -> None:
+        ids = batch.select("session_id", "dt")
+        stored = seen.read(seen.partitions_of(ids), ids.schema)
+        repeats = lookup(stored, ids.select("session_id").distinct(), ["session_id"], "semi")
+        new = stage(batch.distinct().join(repeats, "session_id", "anti"))
+        store_batch(_late(run), new.where(is_late).select(sessions.columns), batch_name)
+        counted = _daily_play(new.where(~is_late).withColumns(measures))
+        _play(run).add(counted, _daily_play, batch_name)
+        # Noted last, so that a batch which stopped halfway finds the same sessions to be new.
+        seen.add(new.select(ids.columns), lambda rows: rows, batch_name)
 
+    dated = with_dt(sessions.withColumn("day_id", F.to_date("started_at")))
+    return [run.each_batch("play", dated, add)]
 
-def total_daily_play(
-    sessions: DataFrame, run: StreamRun, disorder: str = DISORDER
-) -> list[StreamingQuery]:
-    """Add sessions to each account's daily totals in ``play``, and put late ones into ``late``.
 
-    A session is late if it was received over 48 hours after its start, so a day's totals are final
-    two days after its end. Files must land in order of ``received_at``, give or take ``disorder``.
-    Session ids are remembered only for that long, which keeps the state bounded. A session that
-    lands further out of order is not counted, and ``finish`` then fails the job.
-    """
-    is_late = F.expr(f"received_at > started_at + INTERVAL {LATE_AFTER_HOURS} HOURS")
+def daily_play(run: StreamRun) -> DataFrame:
+    """The totals that ``total_daily_play`` keeps, those of the days still open included."""
+    return _daily_play(_play(run).read()).drop("dt")
 
-    def once(rows: DataFrame) -> DataFrame:
-        timed = thin_copies(rows, "session_id").withColumn("arrival", as_instant("received_at"))
-        watched = timed.withWatermark("arrival", disorder)
-        return watched.dropDuplicates(["session_id", "arrival"]).drop("arrival")
 
-    def added(stored: DataFrame, new: DataFrame) -> DataFrame:
-        days = stored.unionByName(new).groupBy(*ACCOUNT_DAY, "dt")
-        return days.agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _PLAY_TOTALS))
+def late_sessions(run: StreamRun) -> DataFrame:
+    """The sessions that ``total_daily_play`` has set aside, each once."""
+    return _late(run).read(schemas.SESSIONS)
 
-    def add(batch: DataFrame, batch_name: str) -> None:
-        _play(run).merge(batch, added, batch_name)
-
-    counted = once(sessions.where(~is_late)).select(
-        *ACCOUNT,
-        F.to_date("started_at").alias("day_id"),
-        F.lit(1).alias("session_count"),
-        "battles",
-        "mplayer_battles",
-        whole_seconds(F.col("started_at"), F.col("ended_at")).alias("play_seconds"),
+
+def _daily_spending(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ACCOUNT, "paid_on").agg(
+        month_of(F.col("paid_on")).alias("month"),
+        F.sum("purchase_count").alias("purchase_count"),
+        F.sum("amount").cast("decimal(28,2)").alias("amount"),
     )
-    return [
-        run.each_batch("play", with_dt(counted), add),
-        run.append("late", once(sessions.where(is_late))),
-    ]
 
 
-def daily_play(run: StreamRun) -> DataFrame:
-    """The totals that ``total_daily_play`` keeps, those of the days still open included."""
-    return _play(run).read().drop("dt")
+def _daily_play(rows: DataFrame) -> DataFrame:
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _PLAY_TOTALS)
+    return rows.groupBy(*ACCOUNT_DAY, "dt").agg(*totals)
 
 
 def _spending(run: StreamRun) -> VersionedTable:
@@ -98,3 +114,7 @@ def _spending(run: StreamRun) -> VersionedTable:
 
 def _play(run: StreamRun) -> VersionedTable:
     return VersionedTable(run.spark, run.path("play"), ("dt",))
+
+
+def _late(run: StreamRun) -> FolderTable:
+    return FolderTable(run.spark, run.path("late"), (BATCH,))

@@ -20,11 +20,10 @@ from tierwise.streaming.runs import StreamRun, once_each
 
 def score_lines(lines: DataFrame, run: StreamRun, cuts: FrozenCuts) -> list[StreamingQuery]:
     """Score every upsert against stored cuts as it arrives, and append it once to ``scores``."""
-    once = once_each(lines, "line_id")
-    scored = cuts.apply(accepted_lines(once).where(F.col("op") == UPSERT)).select(
+    scored = cuts.apply(accepted_lines(lines).where(F.col("op") == UPSERT)).select(
         "line_id", *ACCOUNT_DAY, "fitted", OVERALL_SCORE, "cs_class", "priority_class"
     )
-    return [run.append("scores", scored), _quarantine(lines, run)]
+    return [run.append("scores", once_each(scored, "line_id")), _quarantine(lines, run)]
 
 
 def scored_lines(run: StreamRun) -> DataFrame:
@@ -35,14 +34,12 @@ def scored_lines(run: StreamRun) -> DataFrame:
 def upsert_profiles(lines: DataFrame, run: StreamRun) -> list[StreamingQuery]:
     """Keep each key's last line in the table ``profiles``, whatever order the lines come in.
 
-    A delete stays in the table as a marker, so that an older upsert cannot bring its key back.
+    A batch adds only its own lines, and readers take each key's last. A delete stays in the table
+    as a marker, so that an older upsert cannot bring its key back.
     """
 
-    def last_lines(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest(stored.unionByName(new), ACCOUNT_DAY, LINE_ORDER)
-
     def merge(batch: DataFrame, batch_name: str) -> None:
-        _profiles(run).merge(batch, last_lines, batch_name)
+        _profiles(run).add(_last_lines(batch), _last_lines, batch_name)
 
     changes = with_dt(accepted_lines(lines).drop("bad_values"))
     return [run.each_batch("profiles", changes, merge), _quarantine(lines, run)]
@@ -50,12 +47,16 @@ def upsert_profiles(lines: DataFrame, run: StreamRun) -> list[StreamingQuery]:
 
 def live_profiles(run: StreamRun) -> DataFrame:
     """The profiles that ``upsert_profiles`` holds, each with the line that it came from."""
-    upserts = _profiles(run).read().where(F.col("op") == UPSERT)
+    upserts = _last_lines(_profiles(run).read()).where(F.col("op") == UPSERT)
     return upserts.select(*ACCOUNT_DAY, "line_id", "received_at", *MEASURES)
 
 
+def _last_lines(lines: DataFrame) -> DataFrame:
+    return latest(lines, ACCOUNT_DAY, LINE_ORDER)
+
+
 def _profiles(run: StreamRun) -> VersionedTable:
-    return VersionedTable(run.spark, run.path("profiles"))
+    return VersionedTable(run.spark, run.path("profiles"), ("dt",))
 
 
 def _quarantine(lines: DataFrame, run: StreamRun) -> StreamingQuery:

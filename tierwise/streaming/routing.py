@@ -2,19 +2,21 @@
 
 Joining the two streams would pair every ticket of the guests' key with every purchase of that key,
 and would hold both forever, since a purchase may be any time late. So both go into tables, and each
-batch works out anew just the tickets that it can affect.
+batch works out anew just the tickets that it can affect, and writes just those that it changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tierwise.columns import ACCOUNT
 from tierwise.functions.clock import month_of
 from tierwise.operators.bounded import collect_bounded
-from tierwise.operators.lookup import Lookup
+from tierwise.operators.latest import latest
+from tierwise.operators.lookup import Lookup, lookup
 from tierwise.operators.running import sum_before
 from tierwise.reports.tickets import with_priority
 from tierwise.sources import schemas
@@ -24,6 +26,11 @@ from tierwise.sources.versioned import VersionedTable
 from tierwise.streaming.runs import BATCH, StreamRun, store_batch, thin_copies
 
 _TICKET = ("ticket_id", *ACCOUNT, "priority_class", "opened_at", "month")
+_ROUTED = """
+    ticket_id bigint, spa_key bigint, realm_code string, priority_class string,
+    opened_at timestamp_ntz, month string, recent_purchases bigint, recent_spend decimal(28,2)
+"""
+_RECENT_DAYS = 3
 
 
 def route_tickets(
@@ -43,16 +50,17 @@ def route_tickets(
         store_batch(payments, paid, batch_name)
 
         opened = _with_month(batch.where("ticket_id IS NOT NULL"), "opened_at")
-        known = accounts.join(standings.read(schemas.STANDINGS), "semi")
-        new = with_priority(opened, known).select(*_TICKET)
+        new = _classed(opened, standings.read(schemas.STANDINGS))
         reached = _months(paid, "paid_at", days_away=1)
-        filed = routed.read({p for p in routed.version().commits if p[1] in reached}, new.schema)
-        affected = stage(accounts.join(filed, "semi").select(*_TICKET).unionByName(new).distinct())
+        partitions = {p for p in routed.version().commits if p[1] in reached}
+        filed = stage(accounts.join(routed.read(partitions, StructType.fromDDL(_ROUTED)), "semi"))
+        affected = stage(filed.select(*_TICKET).unionByName(new).distinct())
 
         months = _months(affected, "opened_at", days_away=-1)
         nearby = payments.read(paid.schema).where(F.col("month").isin(months))
         updated = with_recent_payments(affected, accounts.join(nearby, "semi"))
-        routed.upsert(stage(updated), ["ticket_id"], batch_name)
+        changed = updated.join(filed, ["ticket_id", "recent_purchases"], "anti")
+        routed.add(changed.select(updated.columns), _last_filings, batch_name)
 
     openings = tickets.select("ticket_id", *ACCOUNT, "opened_at")
     charges = purchases.where("amount > 0").select("purchase_id", *ACCOUNT, "paid_at", "amount")
@@ -64,7 +72,12 @@ def route_tickets(
 
 def routed_tickets(run: StreamRun) -> DataFrame:
     """The tickets that ``route_tickets`` has filed."""
-    return _routed(run).read().drop("opened_at", "month")
+    return _last_filings(_routed(run).read()).drop("opened_at", "month")
+_ROUTED = """
+    ticket_id bigint, spa_key bigint, realm_code string, priority_class string,
+    opened_at timestamp_ntz, month string, recent_purchases bigint, recent_spend decimal(28,2)
+"""
+_RECENT_DAYS = 3
 
 
 def with_recent_payments(tickets: DataFrame, payments: DataFrame) -> DataFrame:
@@ -96,6 +109,28 @@ def with_recent_payments(tickets: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _classed(tickets: DataFrame, standings: DataFrame) -> DataFrame:
+    """Look in the last few days' standings first, and in older ones only for the tickets left."""
+
+    def classed_by(some: DataFrame, days: Column) -> DataFrame:
+        callers = some.select(*ACCOUNT).dropna().distinct()
+        return with_priority(some, lookup(standings.where(days), callers, ACCOUNT, "semi"))
+
+    first = tickets.agg(F.min(F.to_date("opened_at")).cast("string")).first()[0]
+    is_recent = F.col("day_id") >= F.date_sub(F.lit(first).cast("date"), _RECENT_DAYS)
+    classed = stage(classed_by(tickets, is_recent))
+    is_left = F.isnull("tier_day") & F.isnotnull("spa_key")
+    if not classed.where(is_left).isEmpty():
+        older = classed_by(classed.where(is_left).select(tickets.columns), ~is_recent)
+        classed = classed.where(~is_left).unionByName(older)
+    return classed.select(*_TICKET)
+
+
+def _last_filings(filings: DataFrame) -> DataFrame:
+    """Purchases only ever add to a ticket, so its last filing is that with the most."""
+    return latest(filings, ["ticket_id"], ["recent_purchases"])
+
+
 def _routed(run: StreamRun) -> VersionedTable:
     return VersionedTable(run.spark, run.path("routed"), ("priority_class", "month"))
 

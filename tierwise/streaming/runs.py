@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tierwise.errors import DataError
 from tierwise.sources.scratch import short_lived_stages, stage
 from tierwise.sources.tables import FolderTable
 
@@ -94,13 +93,11 @@ class StreamRun:
 
 
 def finish(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for a job's queries to end. If one fails, or drops a row as too old, all are stopped."""
+    """Wait for a job's queries to end. If one fails, all are stopped."""
     running = list(queries)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
-            for query in queries:
-                _refuse_dropped_rows(query)
     finally:
         for query in queries:
             query.stop()
@@ -109,10 +106,3 @@ def finish(queries: Sequence[StreamingQuery]) -> None:
 def store_batch(table: FolderTable, rows: DataFrame, batch_name: str) -> None:
     """Add a batch to a table partitioned by ``BATCH``, once however often it is repeated."""
     table.replace(rows.withColumn(BATCH, F.lit(batch_name)))
-
-
-def _refuse_dropped_rows(query: StreamingQuery) -> None:
-    operators = [state for progress in query.recentProgress for state in progress.stateOperators]
-    dropped = sum(state.numRowsDroppedByWatermark for state in operators)
-    if dropped:
-        raise DataError(f"{dropped} rows arrived too far out of order to be counted")

@@ -12,12 +12,14 @@ from tierwise.columns import ACCOUNT, ACCOUNT_DAY, LOAD_ORDER, MEASURES, OVERALL
 from tierwise.functions.clock import hour_of, is_late_load
 from tierwise.functions.formulas import as_metric
 from tierwise.functions.rule_columns import any_metric
+from tierwise.operators.lookup import lookup
 from tierwise.operators.running import max_before
 from tierwise.operators.snapshot import with_dt, within_slices
 from tierwise.plans.frozen import FrozenCuts
 from tierwise.plans.ranking import rank_profiles
 from tierwise.rules import RuleBook
 from tierwise.sources import schemas
+from tierwise.sources.scratch import stage
 from tierwise.sources.tables import FolderTable
 from tierwise.sources.versioned import VersionedTable
 from tierwise.streaming.runs import BATCH, StreamRun, once_each, store_batch
@@ -59,7 +61,8 @@ def alert_on_tier_changes(
 
     Records without a score, and those for an older day than the account has reached, are ignored.
     Each account's last class lies in the table ``last_tiers`` and not in keyed stream state, which
-    would send all records of the guests' key to one task.
+    would send all records of the guests' key to one task. A batch sorts and writes only its own
+    accounts' rows of that table.
     """
     last_tiers = VersionedTable(run.spark, run.path("last_tiers"), ("realm_code",))
 
@@ -69,9 +72,10 @@ def alert_on_tier_changes(
         scored = batch.where(F.isnotnull(OVERALL_SCORE))
         records = scored.withColumn("mark", F.struct("day_id", *LOAD_ORDER, "priority_class"))
         marks = _furthest(records)
-        known = last_tiers.read(last_tiers.partitions_of(scored), marks.schema)
+        stored = last_tiers.read(last_tiers.partitions_of(scored), marks.schema)
+        known = stage(_furthest(lookup(stored, marks.select(*ACCOUNT), ACCOUNT, "semi")))
         store_batch(_alerts(run), _tier_moves(records.distinct(), known), batch_name)
-        last_tiers.commit(_furthest(known.unionByName(marks)), tag=batch_name)
+        last_tiers.add(marks, _furthest, batch_name)
 
     classed = cuts.apply(profiles.where(F.col("day_id") > F.lit(fitted_on)))
     columns = ["record_id", *ACCOUNT_DAY, "loaded_at", OVERALL_SCORE, "priority_class"]
