@@ -6,14 +6,15 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests.support import at, day, frame, profile, stated, tuples
-from tierwise import STANDARD_RULES
+from tests.support import at, day, frame, profile, purchase, session, stated, tuples
+from tierwise import STANDARD_RULES, standings
 from tierwise.columns import GROUP_SCORES, MEASURES, METRICS, points_column
 from tierwise.models import queries
 from tierwise.models.anomalies import profile_anomalies
-from tierwise.models.effect import step_at_zero
-from tierwise.models.lapse import LapseModel, account_measures, lapse_examples
+from tierwise.models.effect import priority_effect, step_at_zero
+from tierwise.models.lapse import FEATURES, LapseModel, account_measures, lapse_examples
 from tierwise.models.segments import fit_centres
+from tierwise.sources import schemas
 from tierwise.sources.warehouse import Warehouse
 
 ACCOUNT = ["spa_key", "realm_code"]
@@ -196,6 +197,61 @@ def test_an_odd_mix_is_flagged_and_a_big_player_is_not(spark, monkeypatch):
     ]
 
 
+def test_farms_cannot_hide_behind_their_own_numbers(spark):
+    noise, rows = np.random.default_rng(5), []
+    for farm_size in (0, 20, 50, 100):
+        for key in range(1000):
+            level, pays = noise.lognormal(3.5, 0.8), noise.random() < 0.1
+            measures = {name: int(level * noise.lognormal(0, 0.2)) for name in MEASURES}
+            measures["purchased_1d_amt"] *= pays
+            if key < farm_size:
+                measures["num_referrals_total"] = 30_000
+            rows.append(profile(key, str(farm_size), **measures))
+
+    rated = profile_anomalies(frame(spark, rows), STANDARD_RULES, 4.0, "Gold").toPandas()
+
+    in_farm = rated.spa_key < rated.realm_code.astype(int)
+    assert rated[in_farm].groupby("realm_code").is_anomaly.mean().min() >= 0.9
+    assert rated[~in_farm].groupby("realm_code").is_anomaly.mean().max() <= 0.01
+
+
+def test_large_measures_are_not_flattened(spark):
+    amounts = frame(spark, [(1e5,), (1e7,), (math.inf,)], "purchased_total_amt double")
+
+    logs = amounts.selectExpr(FEATURES["log_purchased_total_amt"])
+
+    assert [log for (log,) in tuples(logs)] == pytest.approx([0, math.log1p(1e5), math.log1p(1e7)])
+
+
+def test_an_effect_planted_in_the_tables_is_found_over_all_full_weeks(spark):
+    """Reaching Silver adds one to log spend on two days. The third day's week is not over yet."""
+    noise = np.random.default_rng(7)
+    rows = [
+        profile(key, day_id=day(key % 3), **{m: int(noise.integers(1, 200)) for m in MEASURES})
+        for key in range(4500)
+    ]
+    profiles = frame(spark, rows).checkpoint()
+    paid = [
+        purchase(key, at(24 * (key % 3) + 30), round(math.expm1(log_spend), 2))
+        for key, score, level in standings(profiles, STANDARD_RULES)
+        .select("spa_key", "score_overall", "cs_class")
+        .collect()
+        for log_spend in [4 * score + (level >= 2) * (key % 3 < 2) + noise.normal(0, 0.2)]
+    ]
+    logs = (
+        frame(spark, paid, schemas.PURCHASES),
+        frame(spark, [session(0, at(24 * 8))], schemas.SESSIONS),
+        frame(spark, [], schemas.TICKETS),
+    )
+
+    effects = priority_effect(profiles, *logs, STANDARD_RULES, 0.05).where("outcome = 'log_spend'")
+
+    found = {row.priority_class: row for row in effects.collect()}
+    assert found["Silver"].effect == pytest.approx(1, abs=0.06)
+    assert found["Gold"].effect == pytest.approx(0, abs=0.08)
+    assert 1400 < found["Silver"].accounts <= 1500
+
+
 def test_a_planted_step_is_found_and_a_mere_slope_is_not(spark):
     noise = np.random.default_rng(6)
     rows = [
@@ -204,11 +260,15 @@ def test_a_planted_step_is_found_and_a_mere_slope_is_not(spark):
         for margin in noise.uniform(-0.05, 0.05, 4000)
     ]
     rows += [("few", -0.01, 1.0), ("few", 0.01, 2.0)]
+    rows = [(key, *row) for key, row in enumerate(rows)]
+    rows += [(key, "repeated", *case) for key, name, *case in rows * 4 if name == "slope"]
+    cases = frame(spark, rows, "spa_key long, name string, margin double, y double")
 
-    steps = step_at_zero(frame(spark, rows, "name string, margin double, y double"), ["name"])
+    steps = step_at_zero(cases, ["name"])
 
     found = {row.name: row for row in steps.collect()}
     assert 0 < found["step"].low_95 < 0.5 < found["step"].high_95
     assert found["slope"].low_95 < 0 < found["slope"].high_95
     assert found["slope"].standard_error == pytest.approx(0.3 * 4 / math.sqrt(4000), rel=0.1)
+    assert found["repeated"].standard_error == pytest.approx(found["slope"].standard_error)
     assert (found["few"].effect, found["few"].standard_error) == (None, None)

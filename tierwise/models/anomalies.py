@@ -3,10 +3,16 @@
 A high value alone is not suspicious; a high value without what normally comes with it is. So each
 account is placed by its Mahalanobis distance from its realm's accounts, over the logarithms of the
 metrics. Points would not do, as they treat everything beyond the last cut alike.
+
+A farm of many accounts would stretch the covariance until it fits in. So the first fit leaves out
+all that are far from their realm's median in some metric, which a minority cannot move, and the
+second fit takes those that the first did not flag.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,8 +20,9 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import ACCOUNT_DAY
 from tierwise.functions.rule_columns import class_number, is_on
-from tierwise.operators.lookup import Lookup
+from tierwise.operators.lookup import Lookup, lookup
 from tierwise.operators.moments import pair_moments
+from tierwise.operators.percentiles import exact_percentiles
 from tierwise.operators.snapshot import on_newest_day
 from tierwise.plans.ranking import standings
 from tierwise.rules import RuleBook
@@ -23,7 +30,13 @@ from tierwise.sources.scratch import stage
 
 ACCOUNTS_PER_SHARD = 100_000
 
-_SIGNED_LOG = "signum({0}) * log1p(IF(abs({0}) > 1e9D, 1e9D, abs({0})))"
+# The logarithm of every finite double is below 710, so only infinity is replaced.
+_SIGNED_LOG = "signum({0}) * least(log1p(abs({0})), 710)"
+# A value is far beyond so many distances between the quartiles from the median.
+_FAR_SPREADS = 3
+# Where the median is also a quartile, most accounts heap on one value, as non-payers do, and that
+# distance says nothing about the others. This spread, a factor of 7, then stands in for it.
+_HEAPED_SPREAD = 2.0
 # Added to every variance, so that a small step in a metric that hardly varies is no alarm.
 _VARIANCE_FLOOR = 0.02
 _STANDING = [*ACCOUNT_DAY, "priority_class"]
@@ -48,21 +61,41 @@ def profile_anomalies(
     newest = standings(on_newest_day(profiles), rules, keep=rules.metrics)
     accounts = stage(newest.withColumns(logs).select(*_STANDING, *rules.metrics))
 
-    # A realm is rated in shards of bounded size, each of which gets a copy of its moments.
     shard_count = F.ceil(F.count("*") / ACCOUNTS_PER_SHARD).alias("shards")
     realms = Lookup(accounts.groupBy("realm_code").agg(shard_count), ["realm_code"])
-    pairs = pair_moments(accounts, F.col("realm_code"), rules.metrics)
+    is_anomaly = F.coalesce(F.col("anomaly_score") > threshold, F.lit(False))
+    first = _rated(accounts, _near_medians(accounts, rules.metrics), realms, rules.metrics)
+    final = _rated(accounts, first.where(~is_anomaly), realms, rules.metrics).drop(*rules.metrics)
+    return final.withColumns({"is_anomaly": is_anomaly, "hold_for_review": is_anomaly & is_high})
+
+
+def _near_medians(accounts: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The accounts that are in no metric far from their realm's median."""
+    values = accounts.select("realm_code", F.posexplode(F.array(*metrics)).alias("no", "value"))
+    low, median, high = (f"max(IF(pct = {pct}, value, NULL))" for pct in (25, 50, 75))
+    spread = f"greatest({high} - {low}, IF({median} IN ({low}, {high}), {_HEAPED_SPREAD}, 0))"
+    usual = (
+        exact_percentiles(values, ["realm_code", "no"], "value", [25, 50, 75])
+        .groupBy("realm_code", "no")
+        .agg(F.expr(f"struct({median} AS median, {_FAR_SPREADS} * {spread} AS reach) AS band"))
+        .groupBy("realm_code")
+        .agg(F.expr("map_from_entries(collect_list(struct(no, band))) AS bands"))
+    )
+    far = f"filter(array({', '.join(metrics)}), (x, i) -> abs(x - bands[i].median) > bands[i].reach)"
+    return lookup(accounts, usual, ["realm_code"], "left").where(f"size({far}) = 0").drop("bands")
+
+
+def _rated(
+    accounts: DataFrame, ordinary: DataFrame, realms: Lookup, metrics: Sequence[str]
+) -> DataFrame:
+    """Rate accounts against their realm's ordinary ones, in shards that each get the moments."""
+    pairs = pair_moments(ordinary, F.col("realm_code"), metrics)
     copies = realms.join(pairs.withColumnRenamed("group", "realm_code"))
     copies = stage(copies.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")))
     shards = realms.join(accounts).withColumn("shard", F.expr("pmod(xxhash64(spa_key), shards)"))
-
-    is_anomaly = F.coalesce(F.col("anomaly_score") > threshold, F.lit(False))
-    return (
-        shards.groupBy("realm_code", "shard")
-        .cogroup(copies.groupBy("realm_code", "shard"))
-        .applyInPandas(_shard_rating(list(rules.metrics)), _RATED)
-        .withColumns({"is_anomaly": is_anomaly, "hold_for_review": is_anomaly & is_high})
-    )
+    schema = ", ".join([_RATED, *(f"{metric} double" for metric in metrics)])
+    paired = shards.groupBy("realm_code", "shard").cogroup(copies.groupBy("realm_code", "shard"))
+    return paired.applyInPandas(_shard_rating(list(metrics)), schema)
 
 
 def _shard_rating(metrics: list[str]):
@@ -75,7 +108,9 @@ def _shard_rating(metrics: list[str]):
         # Covariances over different rows need not fit together; no variance may come out negative.
         variances, axes = np.linalg.eigh(covariance)
         covariance = axes * (variances.clip(0) + _VARIANCE_FLOOR) @ axes.T
-        return pairs[pairs.a == pairs.b].sort_values("a").mean_a.to_numpy(dtype=float), covariance
+        mean, own = np.full(width, np.nan), pairs[pairs.a == pairs.b]
+        mean[own.a] = own.mean_a
+        return mean, covariance
 
     def rate(accounts: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
         mean, covariance = realm_shape(pairs)
@@ -95,6 +130,6 @@ def _shard_rating(metrics: list[str]):
                 names[rows] = np.array(metrics, dtype=object)[known[oddest]]
                 deviations[rows] = unexplained[np.arange(len(rows)), oddest]
         rated = {"anomaly_score": scores, "odd_metric": names, "odd_deviation": deviations}
-        return accounts[_STANDING].assign(**rated)
+        return accounts[[*_STANDING, *metrics]].assign(**rated)
 
     return rate

@@ -7,16 +7,16 @@ two lines at the cut. Comparing the two sides' means instead would mistake the s
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.columns import OVERALL_SCORE
+from tierwise.functions.clock import WEEK_DAYS
 from tierwise.functions.literals import name_at
 from tierwise.measures import outcomes
 from tierwise.operators.lookup import lookup
-from tierwise.operators.snapshot import select_slices
 from tierwise.plans.ranking import standings_and_tiers
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import stage
@@ -33,21 +33,24 @@ def priority_effect(
     sessions: DataFrame,
     tickets: DataFrame,
     rules: RuleBook,
-    day: date,
     bandwidth: float,
 ) -> DataFrame:
-    """Per tier and ``outcome``, the effect of just reaching the tier on ``day``, over all realms.
+    """Per tier and ``outcome``, the effect of just reaching the tier, over all realms and days.
 
     Compared are the accounts of the tier and of the class below it whose scores lie within
     ``bandwidth`` of their realm's cut. Those exactly on it are left out: idle accounts heap up on
-    one score, and a heap on a cut has no like on the other side.
+    one score, and a heap on a cut has no like on the other side. Every day counts whose following
+    week the logs reach through. An account's weeks overlap, so errors are clustered by account.
     """
-    accounts, tiers = standings_and_tiers(select_slices(profiles, days=[day]), rules)
+    last = _last_logged_day(paid_at=purchases, started_at=sessions, opened_at=tickets)
+    last -= timedelta(days=WEEK_DAYS)
+    accounts, tiers = standings_and_tiers(profiles.where(F.col("day_id") <= F.lit(last)), rules)
+    first = tiers.table.agg(F.min("day_id")).first()[0]
     followed = outcomes.with_outcomes(
         accounts,
-        outcomes.next_week_spending(purchases, day, day),
-        outcomes.next_week_sessions(sessions, day, day),
-        outcomes.next_week_tickets(tickets, day, day),
+        outcomes.next_week_spending(purchases, first, last),
+        outcomes.next_week_sessions(sessions, first, last),
+        outcomes.next_week_tickets(tickets, first, last),
     )
     near_cuts = (
         tiers.attach(followed)
@@ -57,16 +60,18 @@ def priority_effect(
         .where(F.abs("margin") <= bandwidth)
         .select(
             name_at(rules.labels[1:], "tier_no").alias("priority_class"),
+            "spa_key",
             "margin",
             *(F.log1p(column).alias(name) for name, column in _OUTCOMES.items()),
         )
     )
-    cases = stage(near_cuts).unpivot(["priority_class", "margin"], list(_OUTCOMES), "outcome", "y")
+    keys = ["priority_class", "spa_key", "margin"]
+    cases = stage(near_cuts).unpivot(keys, list(_OUTCOMES), "outcome", "y")
     return step_at_zero(cases, ["priority_class", "outcome"])
 
 
 def step_at_zero(cases: DataFrame, by: list[str]) -> DataFrame:
-    """Per group, the step in ``y`` where ``margin`` reaches 0, with a robust standard error.
+    """Per group, the step in ``y`` where ``margin`` reaches 0, and its error clustered by account.
 
     Levels and ``effect`` are null if a side has too few cases, or a single margin, to fit a line.
     """
@@ -82,16 +87,23 @@ def step_at_zero(cases: DataFrame, by: list[str]) -> DataFrame:
     )
     # Each case moves its side's level by its leverage times its residual.
     leverage = "1 / size - try_divide(centre * (margin - centre), spread)"
-    variance = f"sum(pow(({leverage}) * (y - level - slope * margin), 2))"
+    pull = f"IF(above, 1, -1) * ({leverage}) * (y - level - slope * margin)"
     return (
         lookup(cases, lines, side)
-        .groupBy(*by)
+        .groupBy(*by, "spa_key")
         .agg(
-            F.expr("count_if(NOT above) AS accounts_below"),
-            F.expr("count_if(above) AS accounts_above"),
+            F.expr("count_if(NOT above) AS cases_below"),
+            F.expr("count_if(above) AS cases_above"),
             F.expr("max(level) FILTER (WHERE NOT above) AS level_below"),
             F.expr("max(level) FILTER (WHERE above) AS level_above"),
-            F.expr(f"{variance} AS variance"),
+            F.expr(f"sum({pull}) AS pull"),
+        )
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("accounts"),
+            *(F.sum(name).alias(name) for name in ("cases_below", "cases_above")),
+            *(F.max(name).alias(name) for name in ("level_below", "level_above")),
+            F.expr("sum(pull * pull) AS variance"),
         )
         .selectExpr("*", "level_above - level_below AS effect")
         .selectExpr("* EXCEPT (variance)", "nvl2(effect, sqrt(variance), NULL) AS standard_error")
@@ -101,3 +113,10 @@ def step_at_zero(cases: DataFrame, by: list[str]) -> DataFrame:
             f"effect + {_NORMAL_95}D * standard_error AS high_95",
         )
     )
+
+
+def _last_logged_day(**logs: DataFrame) -> date:
+    """The last day with an event, each log under the name of its time; arrival caps a wrong time."""
+    ends = [F.max(F.to_date(F.least(time, "received_at"))) for time in logs]
+    days = [log.agg(end).first()[0] for log, end in zip(logs.values(), ends, strict=True)]
+    return max(filter(None, days), default=date(1970, 1, 1))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import ACCOUNT, ACCOUNT_DAY, DAYS_SINCE_METRICS, LOAD_ORDER, MEASURES
 from tierwise.functions.clock import WEEK_DAYS
-from tierwise.functions.formulas import as_metric, linear_function
+from tierwise.functions.formulas import as_metric, is_finite, linear_function
 from tierwise.functions.literals import small_table
 from tierwise.models.holdout import TEST, TRAIN, holdout_role
 from tierwise.operators.auc import area_under_curve
@@ -23,11 +23,10 @@ from tierwise.operators.snapshot import select_slices
 from tierwise.sources.scratch import stage
 
 _ACTIVITY = ("sessions_7d_cnt", "sessions_30d_cnt", "days_since_last_login")
-_LARGEST_VALUE = 100_000
 
-# Every feature is finite whatever the measure holds; a missing value counts as 0.
+# Every feature is finite whatever the measure holds; a missing or infinite value counts as 0.
 FEATURES = {
-    **{f"log_{m}": f"log1p(least(greatest({m}, 0), {_LARGEST_VALUE}))" for m in MEASURES},
+    **{f"log_{m}": f"log1p(IF({m} > 0 AND {is_finite(m)}, {m}, 0))" for m in MEASURES},
     **{f"never_{m}": f"IF({m} < 0, 1D, 0D)" for m in DAYS_SINCE_METRICS},
     **{f"zero_{m}": f"IF({m} = 0, 1D, 0D)" for m in _ACTIVITY},
     **{f"missing_{m}": f"IF({m} IS NULL, 1D, 0D)" for m in _ACTIVITY},

@@ -69,11 +69,8 @@ def profile_anomalies(
     return anomalies.profile_anomalies(data.profiles, data.rules, threshold, lowest_held_tier)
 
 
-def priority_effect(
-    spark: SparkSession, folder: str, day: date = date(2017, 9, 28), bandwidth: float = 0.05
-) -> DataFrame:
+def priority_effect(spark: SparkSession, folder: str, bandwidth: float = 0.05) -> DataFrame:
     """Estimate whether a higher tier itself changes later spending, play and tickets."""
     data = Warehouse(spark, folder)
-    return effect.priority_effect(
-        data.profiles, data.purchases, data.sessions, data.tickets, data.rules, day, bandwidth
-    )
+    logs = data.purchases, data.sessions, data.tickets
+    return effect.priority_effect(data.profiles, *logs, data.rules, bandwidth)
