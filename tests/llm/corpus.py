@@ -60,7 +60,8 @@ def table(spark, rows, partitions=3, schema=DOCUMENTS):
 
 def with_clashing_columns(rows, *names):
     """The table with more columns, named like those that an operator uses itself."""
-    return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in ("row", "count", "a.b", *names)))
+    clashing = ("row", "count", "a.b", *names)
+    return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in clashing))
 
 
 def by_id(rows, key="doc_id"):

@@ -35,7 +35,8 @@ def encoded(n_bytes):
 
 
 def listing(n_lines):
-    return "\n".join(f"row {n} the_same_long_status_message: nothing_to_report" for n in range(n_lines))
+    status = "the_same_long_status_message: nothing_to_report"
+    return "\n".join(f"row {n} {status}" for n in range(n_lines))
 
 
 def test_counts_and_ratios_of_odd_texts(spark):

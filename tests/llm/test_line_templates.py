@@ -74,8 +74,9 @@ def test_odd_rows_and_columns_come_back(spark):
 
     cleaned = drop_template_lines(docs).documents
 
+    texts = [row.text for row in cleaned.collect()]
     assert cleaned.dtypes == docs.dtypes
-    assert Counter(row.text for row in cleaned.collect()) == Counter([*corpus.ODD_TEXTS, *NAMES[:5]])
+    assert Counter(texts) == Counter([*corpus.ODD_TEXTS, *NAMES[:5]])
 
 
 def test_an_empty_table(spark):

@@ -30,26 +30,29 @@ def test_the_entropy_is_met_and_budgets_are_drawn_block_by_block(spark, without_
     for source in sources:
         own = [draw for draw in draws if draw.source == source.source]
         times = Counter(draw.row.doc_id for draw in own)
-        epochs = source.budget / SIZES[source.source]
+        epochs = source.budget // SIZES[source.source]
         turns = [(draw.epoch, draw.block_no) for draw in own]
         assert source.weight == pytest.approx(powers[source.source] / sum(powers.values()))
         assert sum(draw.n_tokens for draw in own) == pytest.approx(30_000 * source.weight, abs=10.5)
-        assert {times[i] for i, name, _ in ROWS if name == source.source} <= {int(epochs), int(epochs) + 1}
+        assert {times[i] for i, name, _ in ROWS if name == source.source} <= {epochs, epochs + 1}
         assert all(a.drawn_before + a.n_tokens == b.drawn_before for a, b in zip(own, own[1:]))
         assert sum(a != b for a, b in zip(turns, turns[1:])) == len(set(turns)) - 1
 
-    first, second = ([d.block_no for d in draws if (d.source, d.epoch) == (None, e)] for e in (0, 1))
+    unnamed = [draw for draw in draws if draw.source is None]
+    first, second = ([draw.block_no for draw in unnamed if draw.epoch == e] for e in (0, 1))
     assert first != second and sorted(first) == sorted(second)
 
 
 def test_the_repetition_limit_wins_and_partitioning_does_not_matter(spark):
     target = MixTarget(entropy=2, max_epochs=3)
-    mixture, again, reseeded = mixed(spark, target), mixed(spark, target, 7), mixed(spark, target, seed=1)
+    mixture, again = mixed(spark, target), mixed(spark, target, partitions=7)
+    reseeded = mixed(spark, target, seed=1)
 
     most = max(row.budget / row.source_tokens for row in mixture.sources.collect())
 
     assert most == pytest.approx(3, abs=0.01) and 0 < mixture.exponent < 1
-    assert set(mixture.draws.collect()) == set(again.draws.collect()) != set(reseeded.draws.collect())
+    drawn = [set(each.draws.collect()) for each in (mixture, again, reseeded)]
+    assert drawn[0] == drawn[1] != drawn[2]
 
 
 def test_odd_rows_and_a_budget_beyond_the_limit(spark):

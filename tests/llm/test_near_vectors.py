@@ -60,7 +60,8 @@ def test_clumps_chains_and_copies_over_many_shards(spark, without_broadcasts):
 def test_the_audit_widens_a_search_that_misses_pairs_at_the_limit(spark):
     rng = np.random.default_rng(1)
     spread = units(rng.normal(size=(1200, 48)))
-    above, below = at_cosine(rng, spread[:600], 0.9 + 1e-9), at_cosine(rng, spread[600:], 0.9 - 1e-9)
+    above = at_cosine(rng, spread[:600], 0.9 + 1e-9)
+    below = at_cosine(rng, spread[600:], 0.9 - 1e-9)
     vectors = np.vstack([spread, above, below])
     true_counts, _ = all_pairs(vectors)
     rows, narrow = embeddings(spark, vectors.tolist()), GraphIndex(cell_size=100, probes=2, beam=4)
@@ -106,4 +107,5 @@ def test_greedy_search_from_the_medoids_escapes_a_dense_clump():
     nodes, _ = graph.greedy_search(queries, np.full((500, 1), -1), beam=16)
 
     assert (nodes[:, 0] == np.arange(500)).mean() > 0.95
-    assert all(len(set(row[row >= 0]) - {node}) == (row >= 0).sum() for node, row in enumerate(graph.neighbours))
+    for node, listed in enumerate(graph.neighbours):
+        assert len(set(listed) - {node, -1}) == (listed >= 0).sum()

@@ -39,7 +39,7 @@ def test_the_deal_is_deficit_round_robin(quanta):
             while deficits[queue] >= 1 and order.count(queue) < sizes[queue]:
                 deficits[queue] -= 1
                 order.append(queue)
-    given = np.array([[order[:n].count(queue) for queue in range(4)] for n in range(len(order) + 1)])
+    given = np.array([[order[:n].count(q) for q in range(4)] for n in range(len(order) + 1)])
     deal, dealt = RoundRobin(np.array(sizes), np.array(quanta)), np.arange(len(order))
 
     assert np.array_equal(deal.after_ids(np.arange(len(order) + 1)), given)
@@ -80,7 +80,9 @@ def test_odd_rows_and_more_sources_than_queues(spark, monkeypatch):
     assert unpacked(sequences) == expected(rows)
 
 
-@pytest.mark.parametrize(("n_documents", "ids"), [(0, []), (3, [[2, 2, 2, 9, 9, 9]]), (4, [[2] * 4])])
+@pytest.mark.parametrize(
+    ("n_documents", "ids"), [(0, []), (3, [[2, 2, 2, 9, 9, 9]]), (4, [[2] * 4])]
+)
 def test_the_last_sequence_is_padded_unless_at_a_power_of_two(spark, n_documents, ids):
     docs = corpus.table(spark, [(i, None, None) for i in range(n_documents)])
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from tierwise.llm.support.steps import passing_folder, store
 from tierwise.llm.support.words import Words
 from tierwise.sources import files
 
-FRAGMENTS = [*"ab Z9.,!:'<|>\n\r\t\x0b\x1c\x00\x85\xa0\u2003\u3000\u0301éΣ語😀", "'s", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z9.,!:'<|>\n\r\t\x0b\x1c\x00\x85\xa0\u2003\u3000\u0301éΣ語😀"]
+FRAGMENTS += ["'s", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
 QUICKLY = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
@@ -39,8 +41,8 @@ def test_runs_of_words_are_equal_exactly_when_their_fingerprints_are(texts, lowe
 
 @pytest.fixture(scope="module", params=[BYTE_PAIRS, WORD_PAIRS], ids=["bytes", "words"])
 def vocabulary_and_encoder(request):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], request.param.file), encoding="utf-8") as file:
-        return request.param, tokens.Encoder(file.read(), request.param.end_id)
+    definition = Path(os.environ["TOKENIZER_DIR"], request.param.file).read_text(encoding="utf-8")
+    return request.param, tokens.Encoder(definition, request.param.end_id)
 
 
 @QUICKLY

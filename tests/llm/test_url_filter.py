@@ -18,7 +18,7 @@ def judged(spark, urls, *settings):
 
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
-        "https://WWW.Example.ORG/es/1?q=/x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "http://M.Example.ORG/es/1?q=/#y": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/casino": ("notexample.org", "/es/casino", "org/", "allow"),
@@ -71,7 +71,9 @@ def test_hits_are_those_of_a_search_for_each_term(spark):
 def test_empty_inputs_and_repeated_rows(spark):
     pages = corpus.table(spark, [(None, "casino")] * 2, schema="page_id long, url string")
 
-    assert [row.verdict for row in judge_urls(pages, (), UrlVocabulary([], {})).collect()] == ["allow"] * 2
+    without_terms = judge_urls(pages, (), UrlVocabulary([], {}))
+
+    assert [row.verdict for row in without_terms.collect()] == ["allow"] * 2
     assert judged(spark, []) == []
     with pytest.raises(ValueError, match="allows or blocks"):
         HostRule("maybe", "org")

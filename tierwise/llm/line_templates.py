@@ -36,8 +36,8 @@ _UNUSUAL_GAPS = ("  ", "\t", "\x0b", "\x0c", "\r")
 class TemplateTree:
     """How lines are parsed, and when a template is dropped.
 
-    ``depth`` leading words choose the leaf. At least ``similarity`` of a line's words, and more than
-    the leading ones, stay as they are. A template is dropped if ``min_documents`` hold it;
+    ``depth`` leading words choose the leaf. At least ``similarity`` of a line's words, and more
+    than the leading ones, stay as they are. A template is dropped if ``min_documents`` hold it;
     ``keep_first`` spares it in the document with the smallest id, so that a text which was copied
     many times is not lost altogether.
     """

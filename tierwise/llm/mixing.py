@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from tierwise.llm.support.steps import join_side, store, whole_row
 from tierwise.operators.running import sum_before
 
+_PLACE = ("epoch", "block_no", "drawn_before", "progress")
+
 
 @dataclass(frozen=True)
 class MixTarget:
@@ -49,10 +51,11 @@ class MixTarget:
 class Mixture:
     """A solved mix.
 
-    ``sources`` has ``source``, ``source_tokens``, ``weight`` and ``budget``. ``draws`` has a row for
-    each time that a document is drawn: ``row`` (all its columns, untouched), ``source``, ``weight``,
-    ``n_tokens``, ``epoch``, ``block_no``, ``drawn_before`` (tokens of its source) and ``progress``.
-    Sorting by ``progress``, ``source`` and ``drawn_before`` interleaves the blocks evenly.
+    ``sources`` has ``source``, ``source_tokens``, ``weight`` and ``budget``. ``draws`` has a row
+    for each time that a document is drawn: ``row`` (all its columns, untouched), ``source``,
+    ``weight``, ``n_tokens``, ``epoch``, ``block_no``, ``drawn_before`` (tokens of its source) and
+    ``progress``. Sorting by ``progress``, ``source`` and ``drawn_before`` interleaves the blocks
+    evenly.
     """
 
     exponent: float
@@ -72,7 +75,7 @@ def mix_sources(
     block_tokens: int = 65_536,
     seed: int = 0,
 ) -> Mixture:
-    """Mix documents by their ``source``. ``n_tokens`` gives each one's size and is computed once."""
+    """Mix documents by their ``source``. ``n_tokens``, each one's size, is computed once."""
     # In a struct, a null source joins and groups like any other.
     key = F.struct(F.col("source").cast("string").alias("source")).alias("key")
     counted = store(
@@ -93,7 +96,7 @@ def mix_sources(
 
 
 def _solve(sizes: DataFrame, target: MixTarget) -> tuple[float, float, float]:
-    """The exponent, the sum of the sources' sizes raised to it, and the number of tokens to draw."""
+    """The exponent, the sum of the sources' sizes raised to it, and the tokens to draw."""
     # However many sources there are, n tokens allow no more than sqrt(2n) different sizes.
     histogram = sizes.groupBy("source_tokens").count().toArrow()
     if not histogram.num_rows:
@@ -154,7 +157,5 @@ def _draw(dealt: DataFrame, blocks: DataFrame) -> DataFrame:
         .join(join_side(blocks), ["key", "block_no"])
         .withColumn("drawn_before", F.col("block_start") + F.col("offset"))
         .where("2 * drawn_before + n_tokens <= 2 * budget")
-        .select(
-            "row", "key.source", "weight", "n_tokens", "epoch", "block_no", "drawn_before", "progress"
-        )
+        .select("row", "key.source", "weight", "n_tokens", *_PLACE)
     )

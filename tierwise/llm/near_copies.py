@@ -5,7 +5,8 @@
 3. Each bucket's first document is compared with the others on the full sets. That connects a large
    group of copies with work in proportion to its size.
 4. Where a bucket's other documents still lie in several groups, all pairs between those groups are
-   compared, in tiles of bounded size. So no bucket is capped, and no pair that shares one is missed.
+   compared, in tiles of bounded size. So no bucket is capped, and no pair that shares one is
+   missed.
 5. Union-find turns the confirmed links into groups.
 
 Shingles are compared by 64-bit fingerprints. Null and empty texts link with nothing, and long ones
@@ -45,6 +46,7 @@ SHINGLES_PER_BLOCK = 250_000
 # What a document costs a tile besides its shingles, so that very short ones cannot crowd it.
 _DOCUMENT_COST = 200
 _SKETCHES = "doc_id long, n_shingles long, set_id binary, buckets array<long>"
+_TILE_ORDER = [("challenges", "descending"), ("block", "ascending"), ("doc_id", "ascending")]
 _LINKS = "doc_id long, other_id long, similarity double"
 
 
@@ -179,8 +181,9 @@ def _between_groups(members: DataFrame, roots: DataFrame, folder: str) -> DataFr
 
 
 def _pools(entries: DataFrame, challenges: Column) -> DataFrame:
-    members = entries.groupBy("pool", "doc_id", "group", "n_shingles")
-    return members.agg(F.collect_set("bucket").alias("buckets")).withColumn("challenges", challenges)
+    buckets = F.collect_set("bucket").alias("buckets")
+    members = entries.groupBy("pool", "doc_id", "group", "n_shingles").agg(buckets)
+    return members.withColumn("challenges", challenges)
 
 
 def _confirmed_links(
@@ -207,8 +210,9 @@ def _confirmed_links(
         pools.join(join_side(sizes.where("front > 1 OR back > 1"), folder), "pool", "left")
         .fillna({"front": 1, "back": 1})
         .join(texts, "doc_id")
-        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), last_partner)).alias("with"))
-        .withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")})
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("pool", "low", "high")
         .applyInArrow(lambda tile: _links_in_tile(similarity, tile), _LINKS)
     )
@@ -216,7 +220,7 @@ def _confirmed_links(
 
 def _links_in_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Links that connect all that can be connected here; pairs in one group already are skipped."""
-    tile = tile.sort_by([("challenges", "descending"), ("block", "ascending"), ("doc_id", "ascending")])
+    tile = tile.sort_by(_TILE_ORDER)
     ids, blocks, groups = (tile[name].to_numpy().copy() for name in ("doc_id", "block", "group"))
     challengers = np.flatnonzero(tile["challenges"].to_numpy() & (blocks == tile["low"][0].as_py()))
     opposite = np.flatnonzero(blocks == tile["high"][0].as_py())

@@ -112,8 +112,8 @@ def _groups(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFrame:
         .withColumn("point", F.coalesce("point", "vec_id"))
         .join(counts, "point", "left")
         .join(roots.toDF("point", "root"), "point", "left")
-        .select("vec_id", n_links.alias("n_links"), F.coalesce("root", "point").alias("component_id"))
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .withColumns({"n_links": n_links, "component_id": F.coalesce("root", "point")})
+        .selectExpr("vec_id", "n_links", "component_id", "vec_id = component_id AS kept")
     )
 
 
@@ -124,7 +124,8 @@ def _audited_search(
     size, lot = max(index.fit_sample, index.audit_sample), F.xxhash64("vec_id")
     sample = points.where(F.pmod(lot, F.lit(count)) < 2 * size + 100).orderBy(lot).limit(size)
     sample = sample.toArrow()
-    cells = Cells.fit(_units(sample["vector"][: index.fit_sample]), count * index.homes / index.cell_size)
+    n_cells = count * index.homes / index.cell_size
+    cells = Cells.fit(_units(sample["vector"][: index.fit_sample]), n_cells)
     graph = store(_united_graph(points, cells, min_cosine, index))
     truth = _true_counts(points, sample[: index.audit_sample], min_cosine)
 
@@ -137,7 +138,9 @@ def _audited_search(
     return found, recall
 
 
-def _united_graph(points: DataFrame, cells: Cells, min_cosine: float, index: GraphIndex) -> DataFrame:
+def _united_graph(
+    points: DataFrame, cells: Cells, min_cosine: float, index: GraphIndex
+) -> DataFrame:
     """The points with ``homes``, ``neighbours``, and ``onward``: the homes of those in range."""
     homed = store(points.withColumn("homes", _nearest_cells(cells, index.homes)))
     members = homed.withColumn("cell", F.explode("homes"))
@@ -163,7 +166,7 @@ def _build_shard(shard: pa.Table, min_cosine: float, index: GraphIndex) -> pa.Ta
     ids, vectors = shard["vec_id"].to_numpy(), _units(shard["vector"])
     graph = ProximityGraph.build(vectors, index.degree, index.build_beam, index.alpha)
     is_edge = graph.neighbours >= 0
-    cosines = np.stack([(vectors * vectors[column]).sum(axis=1) for column in graph.neighbours.T], 1)
+    cosines = np.stack([(vectors * vectors[ends]).sum(axis=1) for ends in graph.neighbours.T], 1)
     is_close, homes = is_edge & (cosines >= min_cosine), _matrix(shard["homes"])
     onward_bounds = arrays.bounds_of(is_close.sum(axis=1)) * homes.shape[1]
     neighbour_bounds = arrays.bounds_of(is_edge.sum(axis=1))
@@ -200,7 +203,7 @@ def _search(graph: DataFrame, cells: Cells, min_cosine: float, index: GraphIndex
 
 
 def _search_shard(rows: pa.Table, min_cosine: float, beam: int) -> pa.Table:
-    """For each vector with links that count here: their number, and the least id connected to it."""
+    """For each vector with links that count here: their number, and the id of their tree."""
     rows = rows.sort_by([("asks", "ascending"), ("vec_id", "ascending")])
     ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
     counts, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
@@ -227,11 +230,13 @@ def _verified_pairs(
     local = padded(places[places >= 0], arrays.bounds_of(arrays.count_within(places >= 0, bounds)))
     graph = ProximityGraph(units[:n_members], local[:n_members])
 
-    for asking, found in graph.range_search(units[n_members:], local[n_members:], beam, min_cosine - _SLACK):
+    queries, hints = units[n_members:], local[n_members:]
+    for asking, found in graph.range_search(queries, hints, beam, min_cosine - _SLACK):
         asking = asking + n_members
         counts_here = _is_agreed_search(cell, ids, homes, probes, asking, found)
         asking, found = asking[counts_here], found[counts_here]
-        cosines = np.einsum("nd,nd->n", exact[asking], exact[found]) / (norms[asking] * norms[found])
+        products = np.einsum("nd,nd->n", exact[asking], exact[found])
+        cosines = products / (norms[asking] * norms[found])
         yield asking[cosines >= min_cosine], found[cosines >= min_cosine]
 
 
@@ -245,7 +250,8 @@ def _is_agreed_search(
 ) -> np.ndarray:
     """Whether this is the one search, of all in which two vectors can meet, that counts the pair.
 
-    A common home goes first, as searches there are the surest; then the lower cell, then the lower id.
+    A common home goes first, as searches there are the surest; then the lower cell, then the lower
+    id.
     """
     away = 1 << 48
 

@@ -1,17 +1,17 @@
 """Packing documents into training windows that each hold the sources in target proportions.
 
 Each source is a queue of token ids, its documents in a seeded random order. Deficit round-robin
-deals from the queues, and every ``window`` ids make a sequence. A queue's deficit, the credit that it
-has not spent yet, is never reset, so a source too small for one id per window still gets its share.
-When a queue runs dry, the others fill its place. Only the last sequence is not full.
+deals from the queues, and every ``window`` ids make a sequence. A queue's deficit, the credit that
+it has not spent yet, is never reset, so a source too small for one id per window still gets its
+share. When a queue runs dry, the others fill its place. Only the last sequence is not full.
 
 The deficits after any number of rounds follow from that number alone. So each task takes up the
 deal for its stretch of windows exactly where the stretch before it ends, without waiting for it.
 
 Every row is packed, also if its id is null or repeated; equal rows are numbered by ``copy`` and
 placed apart. A null or empty text is just the end id, and a long text runs through as many windows
-as it needs. Other columns than ``doc_id``, ``text`` and ``source`` are ignored. An empty table gives
-no sequences. The result does not depend on how the input is partitioned.
+as it needs. Other columns than ``doc_id``, ``text`` and ``source`` are ignored. An empty table
+gives no sequences. The result does not depend on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -113,8 +113,8 @@ def pack_mixture(
 
     A sequence has ``sequence_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers)
     and ``pieces``. Each piece says that ``length`` ids from ``start`` of document ``doc_id`` stand
-    at ``offset``, and gives its ``copy``, ``source`` and ``doc_tokens``. The last sequence is padded
-    to the window, unless its length is a power of two.
+    at ``offset``, and gives its ``copy``, ``source`` and ``doc_tokens``. The last sequence is
+    padded to the window, unless its length is a power of two.
     """
     shares = shares or {}
     if window < 1 or not all(0 < share < np.inf for share in shares.values()):

@@ -46,7 +46,7 @@ class ProximityGraph:
 
     @cached_property
     def medoids(self) -> np.ndarray:
-        """The most central nodes of a few far-apart parts, so that no dense clump traps a search."""
+        """The most central nodes of a few far-apart parts, so that no clump traps a search."""
         seeds = [np.argmax(self.vectors @ self.vectors.mean(axis=0))]
         while len(seeds) < N_MEDOIDS:
             seeds.append(np.argmin((self.vectors @ self.vectors[seeds].T).max(axis=1)))
@@ -80,7 +80,8 @@ class ProximityGraph:
             best = np.argsort(-merged, axis=1, kind="stable")[:, :beam]
             cosines[active] = np.take_along_axis(merged, best, 1)
             nodes[active] = np.take_along_axis(np.hstack([nodes[active], met]), best, 1)
-            is_waiting[active] = np.take_along_axis(np.hstack([is_waiting[active], is_new]), best, 1)
+            waiting = np.hstack([is_waiting[active], is_new])
+            is_waiting[active] = np.take_along_axis(waiting, best, 1)
 
         meet(np.arange(len(queries)), np.tile(self.medoids, (len(queries), 1)))
         meet(np.arange(len(queries)), hints)
@@ -110,7 +111,8 @@ class ProximityGraph:
                 is_seen |= is_reached
                 for start in range(0, len(frontier), portion):
                     rows, met = np.divmod(frontier[start : start + portion], len(self.vectors))
-                    near = np.einsum("nd,nd->n", queries[first + rows], self.vectors[met]) >= min_cosine
+                    measured = np.einsum("nd,nd->n", queries[first + rows], self.vectors[met])
+                    near = measured >= min_cosine
                     if near.any():
                         yield first + rows[near], met[near]
                         self._reach_from(is_reached, rows[near], met[near])

@@ -127,8 +127,8 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def _checksums(ids: pa.Array) -> pa.Array:
     """The CRC-32 of each list, as little-endian unsigned 32-bit integers."""
-    flat = ids.flatten().to_numpy().astype("<u4")
-    bounds = arrays.bounds_of(ids.value_lengths().to_numpy()).tolist()
+    flat, bounds = arrays.lists_of(ids)
+    flat = flat.astype("<u4")
     return pa.array([zlib.crc32(flat[start:stop]) for start, stop in pairwise(bounds)], pa.int64())
 
 
@@ -138,5 +138,5 @@ def _word_digests(texts: pa.Array) -> pa.Array:
     for part in slices_by_size(texts):
         words = Words.of(texts[part])
         bounds = pairwise(words.offsets[words.bounds].tolist())
-        digests += [hashlib.sha256(words.data[start:stop][:-1]).hexdigest() for start, stop in bounds]
+        digests += [hashlib.sha256(words.data[a:b][:-1]).hexdigest() for a, b in bounds]
     return pa.array(digests, pa.string())

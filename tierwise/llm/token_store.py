@@ -62,7 +62,7 @@ class TokenStore:
     def write(
         self, documents: DataFrame, vocabulary: Vocabulary, layout: OrcLayout = OrcLayout()
     ) -> None:
-        """Encode and store the documents, in one shuffle. An existing store is never overwritten."""
+        """Encode and store the documents, in one shuffle. An existing store is refused."""
         texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         tokenized = tokenize_in_order(texts, vocabulary, ["doc_id", F.xxhash64("text")])
         tokenized.write.options(**layout.options()).orc(f"{self.path}/documents")

@@ -87,8 +87,8 @@ def judge_urls(
     """Add a verdict on each ``url``, replacing columns of the same names. No shuffle.
 
     The new columns are ``host``, ``path``, ``rule``, ``verdict`` (allow or block), ``strict_hits``,
-    ``soft_hits`` (different terms), ``soft_weight`` and ``terms``. The longest fitting rule decides,
-    and of equally long ones the first; without one, the vocabulary does.
+    ``soft_hits`` (different terms), ``soft_weight`` and ``terms``. The longest fitting rule
+    decides, and of equally long ones the first; without one, the vocabulary does.
     """
     ship_library(pages.sparkSession)
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))

@@ -24,7 +24,7 @@ class Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_cells: float) -> Cells:
-        """About ``n_cells`` cells, as far as the sample, which is in random order, supports them."""
+        """About ``n_cells`` cells, as far as a sample in random order supports them."""
         k = min(math.ceil(math.sqrt(n_cells)), len(sample))
         return cls(_k_means(sample[:, 0::2], k), _k_means(sample[:, 1::2], k))
 
@@ -51,7 +51,7 @@ class Cells:
 def _k_means(points: np.ndarray, k: int) -> np.ndarray:
     centres = points[:k].copy()
     for _ in range(_ITERATIONS):
-        owners = np.concatenate([_costs(some, centres).argmin(axis=1) for some in _portions(points)])
+        owners = np.concatenate([_costs(some, centres).argmin(1) for some in _portions(points)])
         sums, sizes = np.zeros_like(centres), np.bincount(owners, minlength=k)
         np.add.at(sums, owners, points)
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
