@@ -165,7 +165,8 @@ def test_the_usual_errors_hold_on_a_slice_far_larger_than_its_sketches(spark):
     rows = crowd(spark, size=size).withColumn("purchased_total_amt", value)
 
     metric = fit_cuts(rankable(rows, SPEND_RULES), SPEND_RULES, APPROXIMATE.metric_error).collect()
-    tiers = TierCuts.fit(rows, SPEND_RULES, score="purchased_total_amt", error=APPROXIMATE.tier_error)
+    scored = rows.withColumn("score_overall", value)
+    tiers = TierCuts.fit(scored, SPEND_RULES, error=APPROXIMATE.tier_error)
 
     tier_cuts = zip(tiers.table.first().tier_cuts, SPEND_RULES.tier_pcts, strict=True)
     assert 0 < max(abs(cut.cut_value - cut.cut_pct * size / 100) for cut in metric) <= 0.001 * size

@@ -257,8 +257,9 @@ def test_stored_cuts_can_be_applied_to_single_days(spark, source, target, tmp_pa
     store = CutStore(spark, str(tmp_path / "cuts"))
     land(source.path, [row for offset in range(3) for row in spenders(2, day_id=day(offset))])
     frozen_cuts.fit_and_store_cuts(source, store, SPEND_RULES, DAY)
+    cuts = store.load(DAY, SPEND_RULES)
 
-    frozen_cuts.publish_with_stored_cuts(source, target, store.load(DAY, SPEND_RULES), DAY, [day(2)])
+    frozen_cuts.publish_with_stored_cuts(source, target, cuts, DAY, [day(2)])
 
     assert slice_sizes(target) == [("EU", day(2), 2)]
 
@@ -343,9 +344,10 @@ def test_an_older_delivery_does_not_undo_a_newer_one(spark, tmp_path, target):
 def test_any_realm_passes_from_the_feed_to_the_ranking(spark, tmp_path):
     lines = frame(spark, [feed_line(1, realm=realm) for realm in UNNAMEABLE_REALMS], schemas.FEED)
     archive = feed.FeedArchive(spark, str(tmp_path / "archive"))
-    tables = feed.profile_store(spark, str(tmp_path / "profiles")), CatalogTable(spark, tmp_path.name)
+    profiles = feed.profile_store(spark, str(tmp_path / "profiles"))
+    target = CatalogTable(spark, tmp_path.name)
 
-    ranked = feed.update_from_feed(lines, archive, *tables, SPEND_RULES, "monday")
+    ranked = feed.update_from_feed(lines, archive, profiles, target, SPEND_RULES, "monday")
 
     expected = [(realm,) for realm in sorted(UNNAMEABLE_REALMS)]
     assert tuples(ranked, "realm_code") == tuples(archive.accepted.read(), "realm_code") == expected

@@ -29,7 +29,7 @@ def results(request, spark, odd_warehouse):
         rows = QUERIES[name](spark, odd_warehouse)
         return rows.dtypes, tuples(rows)
 
-    items = [item for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if "results" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {name: pool.submit(run, name) for name in (i.callspec.params["name"] for i in items)}
         pool.shutdown(cancel_futures=True)
@@ -46,3 +46,10 @@ def test_query_matches_its_statement(name, results, odd_warehouse):
     ]
     assert rows
     assert_same_rows(rows, expected.fetchall())
+
+
+@pytest.mark.parametrize("name", ["tier_cuts", "ticket_priority", "feed_merge"])
+def test_query_matches_on_the_paths_for_huge_tables(name, spark, odd_warehouse, as_if_huge):
+    rows = tuples(QUERIES[name](spark, odd_warehouse))
+
+    assert_same_rows(rows, stated(name, odd_warehouse).fetchall())

@@ -112,8 +112,8 @@ def test_no_realm_stops_the_feed(deliver_to, run):
     ("job", "schema", "table", "event"),
     [
         (feed.upsert_profiles, schemas.FEED, "profiles", feed_line),
-        (activity.track_spending, schemas.PURCHASES, "spending", lambda key: purchase(key, at(1), 5)),
-        (activity.total_daily_play, schemas.SESSIONS, "play", lambda key: session(key, at(1))),
+        (activity.track_spending, schemas.PURCHASES, "spending", lambda k: purchase(k, at(1), 5)),
+        (activity.total_daily_play, schemas.SESSIONS, "play", lambda k: session(k, at(1))),
     ],
     ids=["feed", "spending", "play"],
 )
@@ -241,7 +241,8 @@ def test_a_late_purchase_updates_a_routed_ticket(spark, run, tmp_path):
 
     deliver([ticket(key, at(2)) for key in range(2, 2000)] + [ticket(2, at(90))], [])
     with writes_rows(1, run.path("routed")):
-        assert deliver([], [purchase(2, at(1), 3)])[2:4] == [(2, "Silver", 0, 0), (2, "Silver", 1, 3)]
+        routed = deliver([], [purchase(2, at(1), 3)])
+    assert routed[2:4] == [(2, "Silver", 0, 0), (2, "Silver", 1, 3)]
 
 
 def test_a_job_with_an_interval_keeps_following_its_folder(spark, tmp_path):

@@ -73,7 +73,8 @@ def test_withdrawn_partitions_are_empty_until_written_again(table, rows):
 
 
 def test_a_catalog_table_made_by_hand_takes_any_realm(spark, tmp_path, rows):
-    spark.sql(f"CREATE TABLE {tmp_path.name} ({SCHEMA}) USING parquet PARTITIONED BY (dt, realm_code)")
+    layout = "USING parquet PARTITIONED BY (dt, realm_code)"
+    spark.sql(f"CREATE TABLE {tmp_path.name} ({SCHEMA}) {layout}")
 
     stored = replaced(CatalogTable(spark, tmp_path.name), rows((1, "d1", "R" * 300, 1)))
 

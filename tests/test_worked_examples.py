@@ -42,7 +42,7 @@ FOUR_CLASSES = ["Bronze", "Silver", "Gold", "Diamond"]
 
 def rules_of(weights):
     """The standard rules for the given terms of groups, which all weigh 1."""
-    chosen = frozenset(STANDARD_RULES.rule(metric) for terms in weights.values() for metric in terms)
+    chosen = frozenset(STANDARD_RULES.rule(term) for terms in weights.values() for term in terms)
     overall = {"score_overall": dict.fromkeys(weights, 1)}
     return RuleBook(chosen, weights | overall, STANDARD_RULES.tiers)
 
@@ -115,9 +115,9 @@ def test_trade_customers_are_scored_on_orders_before_the_day(spark):
 
 
 def test_an_account_in_any_log_is_ranked(spark, tmp_path):
-    paid = purchase(1, at(1), 5)
+    paid = [purchase(1, at(1), 5)] * 2 + [purchase(2, at(1), 7), purchase(9, at(24), 1)]
     for name, schema, rows in [
-        ("purchases", schemas.PURCHASES, [paid, paid, purchase(2, at(1), 7), purchase(9, at(24), 1)]),
+        ("purchases", schemas.PURCHASES, paid),
         ("game_sessions", schemas.SESSIONS, [session(3, at(-900))]),
         ("support_tickets", schemas.TICKETS, []),
         ("forum_posts", schemas.POSTS, []),
@@ -159,7 +159,9 @@ def test_referrals_count_in_the_referrer_s_home_realm(spark):
     accounts = [(1, "EU", at(0), 1), (2, "NA", at(0), 1), (3, "NA", at(24), 1), (4, "NA", None, 1)]
     tables = frame(spark, posts, schemas.POSTS), frame(spark, accounts, schemas.ACCOUNTS)
 
-    assert tuples(logs.social_measures(*tables, TODAY)) == [(1, "EU", DAY, 0, 1), (1, "NA", DAY, 1, 0)]
+    measures = logs.social_measures(*tables, TODAY)
+
+    assert tuples(measures) == [(1, "EU", DAY, 0, 1), (1, "NA", DAY, 1, 0)]
 
 
 def test_openings_and_later_replies_are_interactions(spark):
@@ -254,9 +256,10 @@ def test_a_tier_changes_by_behaviour_by_moved_cuts_or_by_both(spark):
 
 
 def test_a_weight_that_decides_between_two_accounts(spark, any_size):
-    """The first scores 1 + 0.2 and the second 0.2 + 0.8. Of two scores, one is Silver, one Diamond."""
+    """The first scores 1 + 0.2 and is Diamond; the second scores 0.2 + 0.8 and is Silver."""
     rules = rules_of({"score_play": {"titles_played_7d_cnt": 1}, "score_cs": {"tickets_7d": 1}})
-    rows = [profile(1, titles_played_7d_cnt=4), profile(2, tickets_7d=3), profile(3, tickets_7d=None)]
+    rows = [profile(1, titles_played_7d_cnt=4), profile(2, tickets_7d=3)]
+    rows += [profile(3, tickets_7d=None)]
 
     trials = what_if.weight_sensitivity(frame(spark, rows), rules, (0, 2))
 

@@ -124,8 +124,8 @@ def update_from_feed(
 ) -> DataFrame:
     """Load a delivery, merge it and publish the slices it names again; returns the whole ranking.
 
-    Slices that the deletes emptied are withdrawn. The slices to publish follow from the delivery and
-    not from the merge, so a run that stopped after merging ends the same when it is repeated.
+    Slices that the deletes emptied are withdrawn. The slices to publish follow from the delivery
+    and not from the merge, so a run that stopped after merging ends the same when it is repeated.
     """
     accepted = load_feed(lines, archive, delivery)
     merge_feed(accepted, profiles, delivery)

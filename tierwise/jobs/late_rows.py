@@ -31,10 +31,10 @@ def publish_new_loads(
 ) -> DataFrame:
     """Rank again every slice that gained a row since the last run, and return those slices.
 
-    ``progress`` records of each slice how many rows were ranked and the latest load time among them,
-    so a new row is noticed whatever its ``loaded_at`` says. It moves only after the slices are
-    written, so a stopped run is simply repeated. Rows from ``loaded_before`` on are left to a later
-    run, unless an earlier one went past that time.
+    ``progress`` records of each slice how many rows were ranked and the latest load time among
+    them, so a new row is noticed whatever its ``loaded_at`` says. It moves only after the slices
+    are written, so a stopped run is simply repeated. Rows from ``loaded_before`` on are left to a
+    later run, unless an earlier one went past that time.
     """
     profiles = read_profiles(source, target, progress).where("realm_code IS NOT NULL")
     recorded = progress.read(_PROGRESS)

@@ -81,7 +81,8 @@ def _near_medians(accounts: DataFrame, metrics: Sequence[str]) -> DataFrame:
         .groupBy("realm_code")
         .agg(F.expr("map_from_entries(collect_list(struct(no, band))) AS bands"))
     )
-    far = f"filter(array({', '.join(metrics)}), (x, i) -> abs(x - bands[i].median) > bands[i].reach)"
+    is_far = "(value, no) -> abs(value - bands[no].median) > bands[no].reach"
+    far = f"filter(array({', '.join(metrics)}), {is_far})"
     return lookup(accounts, usual, ["realm_code"], "left").where(f"size({far}) = 0").drop("bands")
 
 

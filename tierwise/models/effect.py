@@ -116,7 +116,7 @@ def step_at_zero(cases: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _last_logged_day(**logs: DataFrame) -> date:
-    """The last day with an event, each log under the name of its time; arrival caps a wrong time."""
+    """The last day with an event that has arrived. Each log is named by its time column."""
     ends = [F.max(F.to_date(F.least(time, "received_at"))) for time in logs]
     days = [log.agg(end).first()[0] for log, end in zip(logs.values(), ends, strict=True)]
     return max(filter(None, days), default=date(1970, 1, 1))

@@ -75,7 +75,7 @@ def exact_percentiles(
 
 
 def sorting_bound(largest_group: int, all_values: int) -> int:
-    """The ``most_values`` to plan by. Sorting small groups shuffles them all, so both sizes count."""
+    """The ``most_values`` to plan by. Sorting shuffles all groups, so both sizes count."""
     return largest_group if all_values <= MAX_SHUFFLED_VALUES else all_values
 
 

@@ -23,9 +23,9 @@ def best_next_step(profiles: DataFrame, rules: RuleBook, without: Sequence[str]
     """For each scored account of the newest day, the metric whose next bin adds most to its score.
 
     ``needed_value`` is where that bin begins, and ``lifts_tier`` whether ``score_gain`` would reach
-    the next tier under the day's cuts. An account with nothing left to gain has no row. All weighted
-    metrics compete, except those named in ``without``: staying away and contacting support can earn
-    points, for instance, but a desk may not want to advise them.
+    the next tier under the day's cuts. An account with nothing left to gain has no row. All
+    weighted metrics compete, except those named in ``without``: staying away and contacting support
+    can earn points, for instance, but a desk may not want to advise them.
     """
     advisable = [metric for metric in rules.weighted_metrics if metric not in without]
     if not advisable or not set(without) <= set(rules.metrics):

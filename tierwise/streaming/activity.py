@@ -60,8 +60,8 @@ def total_daily_play(sessions: DataFrame, run: StreamRun) -> list[StreamingQuery
     """Add sessions to each account's daily totals in ``play``, and put late ones into ``late``.
 
     A session is late if it was received over 48 hours after its start. Files may land in any order:
-    repeats are found among the ids that the table ``seen`` holds for the batch's days, so the stream
-    has no state and needs no watermark.
+    repeats are found among the ids that the table ``seen`` holds for the batch's days, so the
+    stream has no state and needs no watermark.
     """
     seen = VersionedTable(run.spark, run.path("seen"), ("dt",))
     is_late = F.expr(f"received_at > started_at + INTERVAL {LATE_AFTER_HOURS} HOURS")
