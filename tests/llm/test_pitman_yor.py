@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm import corpus
 from tierwise.llm import pair_counts, queries, seating
-from tierwise.llm.pair_counts import cells_of
+from tierwise.llm.pair_counts import cells_of, rows_and_columns
 from tierwise.llm.pitman_yor import fit_pitman_yor
 from tierwise.llm.support import bundles
 from tierwise.llm.support.bundles import unpack
@@ -58,7 +58,8 @@ def seatings(model):
 
     def named(tile, packed):
         contexts, dishes = lexicon[tile // n], lexicon[tile % n]
-        return [(contexts[c // len(dishes)], dishes[c % len(dishes)]) for c in cells_of(packed)]
+        places = zip(*rows_and_columns(cells_of(packed), len(dishes)), strict=True)
+        return [(contexts[row], dishes[column]) for row, column in places]
 
     found = []
     for sample in model.samples:

@@ -59,6 +59,10 @@ class TokenPairs:
         prints = Words.of(self.words[:-1]).prints
         return np.append((prints >> np.uint64(33)).astype(np.int32), np.int32(0))
 
+    def spelled(self, places: np.ndarray) -> pa.DictionaryArray:
+        """The words at the given places."""
+        return pa.DictionaryArray.from_arrays(places.astype(np.int32), self.words)
+
     def tiles(self, n_buckets: int, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
         """The tile of each given pair."""
         buckets = self.lots().astype(np.int64) % n_buckets
@@ -107,7 +111,7 @@ def count_pairs(texts: DataFrame) -> PairCounts:
             codes = pairs.contexts.astype(np.int64) * len(pairs.words) + pairs.dishes
             codes, counts = np.unique(codes, return_counts=True)
             contexts, dishes = np.divmod(codes, len(pairs.words))
-            columns = [pairs.words.take(contexts), pairs.words.take(dishes), counts]
+            columns = [pairs.spelled(contexts), pairs.spelled(dishes), counts]
             yield pairs.tiles(n_buckets, contexts, dishes), columns
 
     sides = at_tiles(lexicon, n_buckets, ["words"], ["words"]).groupBy("tile")
@@ -126,14 +130,27 @@ def at_tiles(buckets: DataFrame, n_buckets: int, contexts: list, dishes: list) -
     return rows.join(columns.hint("merge"), "tile").hint("merge")
 
 
-def locate(
-    tile: dict[str, Any], contexts: pa.Array, dishes: pa.Array
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, column and cell of each pair of words in a tile; -1 where a word is unknown."""
-    known_contexts, known_dishes = unpack(tile["contexts"]["words"]), unpack(tile["dishes"]["words"])
-    rows = pc.index_in(contexts, known_contexts).fill_null(-1).to_numpy().astype(np.int64)
-    columns = pc.index_in(dishes, known_dishes).fill_null(-1).to_numpy().astype(np.int64)
-    return rows, columns, np.where((rows < 0) | (columns < 0), -1, rows * len(known_dishes) + columns)
+class TileWords:
+    """The words that name the rows and columns of a tile, from a row of ``at_tiles``."""
+
+    def __init__(self, tile: dict[str, Any]):
+        self.contexts = unpack(tile["contexts"]["words"])
+        self.dishes = unpack(tile["dishes"]["words"])
+
+    def cells(self, contexts: pa.DictionaryArray, dishes: pa.DictionaryArray) -> np.ndarray:
+        """The cell of each pair of words."""
+
+        def places(words: pa.DictionaryArray, known: pa.Array) -> np.ndarray:
+            found = pc.index_in(words.dictionary, known).fill_null(len(known))
+            return found.to_numpy()[words.indices.to_numpy()]
+
+        width = np.int64(len(self.dishes) + 1)
+        return places(contexts, self.contexts) * width + places(dishes, self.dishes)
+
+
+def rows_and_columns(cells: np.ndarray, n_dishes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where cells lie in a tile. Unknown words have the row and column after the known ones."""
+    return np.divmod(cells, n_dishes + 1)
 
 
 def cells_of(packed: bytes) -> np.ndarray:
@@ -156,13 +173,13 @@ def _bucket(bucket: pa.Table, words: pa.Table) -> pa.Table:
 
 def _tile(sides: pa.Table, bundles: pa.Table) -> pa.Table:
     (tile,) = sides.to_pylist()
-    cells, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    words, cells, counts = TileWords(tile), np.empty(0, np.int64), np.empty(0, np.int64)
     for contexts, dishes, more in unbundle(bundles):
-        met, which = np.unique(locate(tile, contexts, dishes)[2], return_inverse=True)
-        new = met[arrays.places_in(cells, met) < 0]
-        gaps = np.searchsorted(cells, new)
-        cells, counts = np.insert(cells, gaps, new), np.insert(counts, gaps, 0)
-        np.add.at(counts, np.searchsorted(cells, met)[which], more)
+        cells, counts = np.append(cells, words.cells(contexts, dishes)), np.append(counts, more)
+        order = np.argsort(cells, kind="stable")
+        cells, counts = cells[order], counts[order]
+        firsts = arrays.run_bounds(cells)[:-1]
+        cells, counts = cells[firsts], np.add.reduceat(counts, firsts)
     counted = {
         "tile": tile["tile"],
         "n_tokens": counts.sum(),

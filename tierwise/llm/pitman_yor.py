@@ -17,9 +17,9 @@ ignored. A model of no documents knows only the unknown word and gives every tok
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from typing import Any
 
 import numpy as np
@@ -28,7 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm import pair_counts, seating
-from tierwise.llm.pair_counts import PairCounts, TokenPairs, at_tiles, cells_of, locate
+from tierwise.llm.pair_counts import (
+    PairCounts,
+    TileWords,
+    TokenPairs,
+    at_tiles,
+    cells_of,
+    rows_and_columns,
+)
 from tierwise.llm.seating import Prior
 from tierwise.llm.support import arrays, bundles
 from tierwise.llm.support.bundles import pack, unpack
@@ -36,6 +43,7 @@ from tierwise.llm.support.shipping import ship_library
 from tierwise.llm.support.steps import identified_texts, store, store_measuring
 
 _CONTEXT_DRAWS, _DISH_DRAWS, _TILE_DRAWS, _PARENT_DRAWS, _SHARED_DRAWS = range(5)
+_TOKENS_AT_ONCE = 1 << 17
 _BYTES_PER_SUM_SHARD = 64 * 1024 * 1024
 
 _SEATED = "tile long, tables binary, by_context binary, by_dish binary, evidence binary"
@@ -91,7 +99,7 @@ class PitmanYorModel:
         def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[bundles.KeyedColumns]:
             for pairs in TokenPairs.of(batches):
                 tiles = pairs.tiles(n_buckets, pairs.contexts, pairs.dishes)
-                words = pairs.words.take(pairs.contexts), pairs.words.take(pairs.dishes)
+                words = pairs.spelled(pairs.contexts), pairs.spelled(pairs.dishes)
                 yield keys[tiles] + _lot(pairs.doc_ids, lanes[tiles]), [*words, pairs.doc_ids]
 
         scorer = _Scorer(
@@ -233,7 +241,7 @@ class _Sweep:
             self._rng(_CONTEXT_DRAWS, row), unpack(tile["contexts"]["context_tables"])
         )
         chances = self._draw_parent_chances(self._rng(_DISH_DRAWS, column), tile["dishes"])
-        contexts, dishes = np.divmod(cells_of(tile["again"]), len(chances))
+        contexts, dishes = rows_and_columns(cells_of(tile["again"]), len(chances))
         weights = openness[contexts] * chances[dishes]
         rng = self._rng(_TILE_DRAWS, tile["tile"])
         tables = seating.draw_tables(rng, prior.discount, customers, weights)
@@ -269,39 +277,61 @@ class _Scorer:
     def partial_sums(self, model: pa.Table, tokens: pa.Table) -> pa.Table:
         """Bundles of ``doc_id`` and this tile's part of each of its sums."""
         (tile,) = model.to_pylist()
-        parts = (
-            [doc_ids, *self._terms(tile, contexts, dishes)]
-            for contexts, dishes, doc_ids in bundles.unbundle(tokens)
-        )
-        doc_ids, *sums = (column.to_numpy() for column in _sum_by_document(parts).columns)
+        totals = _sum_by_document(self._sums(tile, tokens))
+        doc_ids, *sums = (column.to_numpy() for column in totals.columns)
         return pa.table(bundles.bundle(_lot(doc_ids, self.n_shards), [doc_ids, *sums]))
 
-    def _terms(self, tile: dict[str, Any], contexts: pa.Array, dishes: pa.Array) -> list[np.ndarray]:
-        rows, columns, cells = locate(tile, contexts, dishes)
-        distinct, which = np.unique(cells, return_inverse=True)
-        is_once = (arrays.places_in(cells_of(tile["once"]), distinct) >= 0)[which]
-        again = arrays.places_in(cells_of(tile["again"]), distinct)[which]
+    def _sums(self, tile: dict[str, Any], tokens: pa.Table) -> Iterator[list[np.ndarray]]:
+        """``doc_id`` and the sums over each run of tokens that come from one document."""
+        words, predict = TileWords(tile), self._predictor(tile)
+        smoothed = self.n_tokens + self.n_distinct + 1
+
+        def sums(cells: np.ndarray, doc_ids: np.ndarray) -> list[np.ndarray]:
+            distinct, which = np.unique(cells, return_inverse=True)
+            seen, chances = predict(distinct)
+            terms = np.minimum(seen, 1), np.log10((seen + 1) / smoothed), np.log10(chances)
+            runs = arrays.run_bounds(doc_ids)
+            summed = (np.add.reduceat(term[which], runs[:-1]) for term in terms)
+            return [doc_ids[runs[:-1]], np.diff(runs), *summed]
+
+        for contexts, dishes, doc_ids in bundles.unbundle(tokens):
+            cuts = range(_TOKENS_AT_ONCE, len(doc_ids), _TOKENS_AT_ONCE)
+            parts = map(sums, np.split(words.cells(contexts, dishes), cuts), np.split(doc_ids, cuts))
+            yield [np.concatenate(column) for column in zip(*parts, strict=True)]
+
+    def _predictor(self, tile: dict[str, Any]) -> Callable[[np.ndarray], tuple]:
+        """From cells to the training count of their dish, and their mean predictive probability."""
         context, dish = tile["contexts"], tile["dishes"]
+        once, again = cells_of(tile["once"]), cells_of(tile["again"])
+
+        @cache
+        def vector(packed: bytes) -> np.ndarray:
+            counts = np.append(unpack(packed), 0)
+            return counts.astype(np.min_scalar_type(counts.max()))
 
         def at(packed: bytes, places: np.ndarray) -> np.ndarray:
-            return np.append(unpack(packed), 0)[places]
-
-        customers, visitors = at(tile["customers"], again) + is_once, at(context["counts"], rows)
-        chances = np.zeros(len(cells))
-        for i, levels in enumerate(self.samples):
-            parent = levels.parent.predict(
-                (at(dish["parent_customers"][i], columns), at(dish["parent_tables"][i], columns)),
-                (levels.parent_customers, levels.parent_tables),
-                1 / (self.n_distinct + 1),
-            )
-            chances += levels.contexts.predict(
-                (customers, at(tile["tables"][i], again) + is_once),
-                (visitors, at(context["context_tables"][i], rows)),
-                parent,
-            )
-        seen = at(dish["counts"], columns)
-        base = np.log10((seen + 1) / (self.n_tokens + self.n_distinct + 1))
-        return [np.ones_like(seen), np.minimum(seen, 1), base, np.log10(chances / len(self.samples))]
+            """The counts at these places, with 0 for the last, which stands for the unknown."""
+            return vector(packed)[places].astype(np.int64)
+
+        def predict(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            rows, columns = rows_and_columns(cells, len(vector(dish["counts"])) - 1)
+            is_once, pairs = arrays.places_in(once, cells) >= 0, arrays.places_in(again, cells)
+            customers, visitors = at(tile["customers"], pairs) + is_once, at(context["counts"], rows)
+            chances = np.zeros(len(cells))
+            for i, levels in enumerate(self.samples):
+                parent = levels.parent.predict(
+                    [at(dish[name][i], columns) for name in ("parent_customers", "parent_tables")],
+                    (levels.parent_customers, levels.parent_tables),
+                    1 / (self.n_distinct + 1),
+                )
+                chances += levels.contexts.predict(
+                    (customers, at(tile["tables"][i], pairs) + is_once),
+                    (visitors, at(context["context_tables"][i], rows)),
+                    parent,
+                )
+            return at(dish["counts"], columns), chances / len(self.samples)
+
+        return predict
 
 
 def _listed(frames: Sequence[DataFrame], key: str, names: Sequence[str]) -> DataFrame:

@@ -13,12 +13,13 @@ that is drawn, the restaurant's dishes are independent and can be reseated by di
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 from tierwise.llm.support import arrays
 
@@ -28,9 +29,7 @@ MAX_TABULATED = 256
 
 _CHOICES = 64
 _REFINEMENT = 16
-_DISHES_AT_ONCE = 20_000
-
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+_DISHES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,7 @@ class Prior:
         """The gamma variable that parts a restaurant's dishes; its mean is ``new_table_weight``."""
         return self.discount * rng.standard_gamma(self.strength / self.discount + tables)
 
-    def predict(self, dish: tuple, restaurant: tuple, parent: np.ndarray | float) -> np.ndarray:
+    def predict(self, dish: Sequence, restaurant: Sequence, parent: ArrayLike) -> np.ndarray:
         """The chance of a dish, from the customers and tables of the dish and of its restaurant."""
         (customers, tables), (all_customers, all_tables) = dish, restaurant
         weight = customers - self.discount * tables + self.new_table_weight(all_tables) * parent
@@ -63,9 +62,8 @@ def draw_tables(
     Up to 64 customers, all choices are weighed. For more, a draw among 64 evenly spaced choices is
     refined by draws among ever closer ones, so that a dish costs little however common it is.
     """
-    tables = np.empty_like(customers)
-    for first in range(0, len(customers), _DISHES_AT_ONCE):
-        dishes = np.arange(first, min(first + _DISHES_AT_ONCE, len(customers)))
+    tables, choosing = np.ones_like(customers), np.flatnonzero(customers > 1)
+    for dishes in np.split(choosing, range(_DISHES_AT_ONCE, len(choosing), _DISHES_AT_ONCE)):
         stride = -(-customers[dishes] // _CHOICES)
         lowest = 1 + rng.integers(stride)
         while len(dishes):
@@ -152,6 +150,14 @@ def _tilted(discount: float, logits: np.ndarray) -> tuple[np.ndarray, ...]:
     return log_z, log_mass, mean, mean * (1 + (1 - discount) * np.exp(logits) - mean)
 
 
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    """Stirling's series, taken six steps further up, where it is good to nine places."""
+    x = values + 6.0
+    series = (1 / 12 - (1 / 360 - 1 / (1260 * x * x)) / (x * x)) / x
+    steps = values * (x - 5) * (x - 4) * (x - 3) * (x - 2) * (x - 1)
+    return (x - 0.5) * np.log(x) - x + np.log(2 * np.pi) / 2 + series - np.log(steps)
+
+
 def _draw_one_each(rng: np.random.Generator, log_odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """One place in each list, by its odds."""
     bounds = arrays.bounds_of(counts)

@@ -15,37 +15,40 @@ from tierwise.llm.support import arrays
 
 BUNDLES = "key long, n_rows long, columns array<binary>"
 MAX_FAN_OUT = 4096
-ROWS_AT_ONCE = 600_000
+ROWS_AT_ONCE = 1_300_000
 
-Values = np.ndarray | pa.BinaryArray
+Values = np.ndarray | pa.BinaryArray | pa.DictionaryArray
 KeyedColumns = tuple[np.ndarray, Sequence[Values]]
 
-_BINARY = b"S"
+_STRINGS, _CODED = b"S", b"C"
 
 
 def pack(values: Values) -> bytes:
-    """A column of numbers or of byte strings as one compressed value."""
+    """A column of numbers, of byte strings or of dictionary-coded ones as one compressed value."""
+    if isinstance(values, pa.DictionaryArray):
+        used = values.indices.dictionary_encode()
+        codes, strings = used.indices.to_numpy(), values.dictionary.take(used.dictionary)
+        return _in_two_parts(_CODED, pack(codes), pack(strings))
     if isinstance(values, pa.Array):
         data, bounds = arrays.bytes_of(values)
-        lengths = pack(np.diff(bounds))
-        return _BINARY + len(lengths).to_bytes(4) + lengths + _compressor().compress(data)
+        return _in_two_parts(_STRINGS, pack(np.diff(bounds)), pack(data))
     if values.dtype.kind in "iu" and values.min(initial=0) >= 0:
         values = values.astype(np.min_scalar_type(values.max(initial=0)))
     # The numbers' first bytes go together, then their second bytes, and so on: high bytes vary little.
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return values.dtype.char.encode() + _compressor().compress(planes.tobytes())
+    return values.dtype.char.encode() + _compressor().compress(planes.ravel())
 
 
 def unpack(packed: bytes) -> Values:
     """The column that ``pack`` was given; integers come back with 64 bits."""
-    if packed[:1] == _BINARY:
+    if packed[:1] in (_STRINGS, _CODED):
         end = 5 + int.from_bytes(packed[1:5])
-        data = np.frombuffer(_decompressor().decompress(packed[end:]), np.uint8)
-        return arrays.as_binaries(data, arrays.bounds_of(unpack(packed[5:end])))
-    kind = np.dtype(packed[:1].decode())
-    planes = np.frombuffer(_decompressor().decompress(packed[1:]), np.uint8)
-    values = planes.reshape(kind.itemsize, -1).T.flatten().view(kind)
-    return values.astype(np.int64) if kind.kind in "iu" else values
+        first, second = _numbers(packed[5:end]), packed[end:]
+        if packed[:1] == _CODED:
+            return pa.DictionaryArray.from_arrays(first.astype(np.int32), unpack(second))
+        return arrays.as_binaries(_numbers(second), arrays.bounds_of(first))
+    values = _numbers(packed)
+    return values.astype(np.int64) if values.dtype.kind in "iu" else values
 
 
 def bundle(keys: np.ndarray, columns: Sequence[Values]) -> pa.RecordBatch:
@@ -94,13 +97,23 @@ def map_to_bundles(
     return ranges.hint("rebalance", "key").sortWithinPartitions("key").mapInArrow(by_key, BUNDLES)
 
 
+def _in_two_parts(mark: bytes, first: bytes, second: bytes) -> bytes:
+    return mark + len(first).to_bytes(4) + first + second
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    kind = np.dtype(packed[:1].decode())
+    planes = np.frombuffer(_decompressor().decompress(packed[1:]), np.uint8)
+    return np.stack(np.split(planes, kind.itemsize), axis=1).reshape(-1).view(kind)
+
+
 def _joined(parts: list[Values]) -> Values:
     return pa.concat_arrays(parts) if isinstance(parts[0], pa.Array) else np.concatenate(parts)
 
 
 @cache
 def _compressor() -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(level=3)
+    return zstandard.ZstdCompressor(level=1)
 
 
 @cache
