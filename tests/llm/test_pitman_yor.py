@@ -148,7 +148,7 @@ def test_held_out_perplexity_is_near_that_of_the_source(spark, model):
 
 def test_empty_tables_and_odd_ids(spark):
     model = fit_pitman_yor(corpus.documents(spark, []), burn_in=0, n_samples=1)
-    rows = [(None, "x", None), (-1, "a b", None), (-1, "a b", None), (2, "a", None), (2, "b c", None)]
+    rows = [(None, "x", None), *[(-1, "a b", None)] * 2, (2, "a", None), (2, "b c", None)]
 
     scored = corpus.by_id(model.score(corpus.table(spark, rows)))
 

@@ -31,12 +31,13 @@ BYTES_PER_BUCKET = 64 * 1024 * 1024
 _CHUNK_BYTES = 4 * 1024 * 1024
 _ENTRY_BYTES = 16
 _END = b"\n"
+_LEXICON = "bucket long, words binary, counts binary"
 _TILES = "tile long, n_tokens long, once binary, again binary, customers binary"
 
 
 @dataclass(frozen=True)
 class TokenPairs:
-    """Every token of some documents: its document, and its context's and its own place in ``words``."""
+    """Each token's document, and its context's and its own place in ``words``."""
 
     words: pa.BinaryArray
     doc_ids: np.ndarray
@@ -49,7 +50,8 @@ class TokenPairs:
         for chunk in chunks(batches, _CHUNK_BYTES):
             words = Words.of(chunk["text"], lower=True)
             coded = arrays.as_binaries(words.data, words.offsets).dictionary_encode()
-            distinct = pa.concat_arrays([pc.binary_slice(coded.dictionary, 0, -1), pa.array([_END])])
+            without_spaces = pc.binary_slice(coded.dictionary, 0, -1)
+            distinct = pa.concat_arrays([without_spaces, pa.array([_END])])
             dishes = np.insert(coded.indices.to_numpy(), words.bounds[1:], len(distinct) - 1)
             doc_ids = np.repeat(chunk["doc_id"].to_numpy(), words.counts + 1)
             yield cls(distinct, doc_ids, np.roll(dishes, 1), dishes)
@@ -103,8 +105,7 @@ def count_pairs(texts: DataFrame) -> PairCounts:
         n_buckets = math.ceil(max(*needed, 1))
         dealt = words.withColumn("bucket", F.col("lot").cast("long") % n_buckets).groupBy("bucket")
         buckets = spark.range(n_buckets, numPartitions=1).toDF("bucket").groupBy("bucket")
-        lexicon = buckets.cogroup(dealt).applyInArrow(_bucket, "bucket long, words binary, counts binary")
-        lexicon = store(lexicon)
+        lexicon = store(buckets.cogroup(dealt).applyInArrow(_bucket, _LEXICON))
 
     def distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[KeyedColumns]:
         for pairs in TokenPairs.of(batches):
@@ -121,7 +122,7 @@ def count_pairs(texts: DataFrame) -> PairCounts:
 
 
 def at_tiles(buckets: DataFrame, n_buckets: int, contexts: list, dishes: list) -> DataFrame:
-    """A row per ``tile``, with the named columns of its two buckets as ``contexts`` and ``dishes``."""
+    """Each ``tile``, with the named columns of its buckets as ``contexts`` and ``dishes``."""
     crossed = buckets.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
     own, other = F.col("bucket"), F.col("other").cast("long")
     rows = crossed.select(own * n_buckets + other, F.struct(*contexts)).toDF("tile", "contexts")

@@ -168,8 +168,8 @@ def _run_sweep(sweep: _Sweep, counts: PairCounts, buckets: DataFrame, keep: bool
     if keep:
         seated = store(seated)
 
-    row = f"named_struct('bucket', tile DIV {n_buckets}, 'shared', by_context, 'evidence', evidence)"
-    column = f"named_struct('bucket', tile % {n_buckets}, 'shared', by_dish, 'evidence', NULL)"
+    row = f"struct(tile DIV {n_buckets} AS bucket, by_context AS shared, evidence)"
+    column = f"struct(tile % {n_buckets} AS bucket, by_dish AS shared, NULL AS evidence)"
     margins = seated.selectExpr(f"inline(array({row}, {column}))").groupBy("bucket")
     words = counts.lexicon.select("bucket", "counts").groupBy("bucket")
     parent = words.cogroup(margins).applyInArrow(lambda a, b: sweep.reseat_parent(a, b), _BUCKETS)
@@ -295,8 +295,9 @@ class _Scorer:
             return [doc_ids[runs[:-1]], np.diff(runs), *summed]
 
         for contexts, dishes, doc_ids in bundles.unbundle(tokens):
+            cells = words.cells(contexts, dishes)
             cuts = range(_TOKENS_AT_ONCE, len(doc_ids), _TOKENS_AT_ONCE)
-            parts = map(sums, np.split(words.cells(contexts, dishes), cuts), np.split(doc_ids, cuts))
+            parts = map(sums, np.split(cells, cuts), np.split(doc_ids, cuts))
             yield [np.concatenate(column) for column in zip(*parts, strict=True)]
 
     def _predictor(self, tile: dict[str, Any]) -> Callable[[np.ndarray], tuple]:
@@ -316,7 +317,8 @@ class _Scorer:
         def predict(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             rows, columns = rows_and_columns(cells, len(vector(dish["counts"])) - 1)
             is_once, pairs = arrays.places_in(once, cells) >= 0, arrays.places_in(again, cells)
-            customers, visitors = at(tile["customers"], pairs) + is_once, at(context["counts"], rows)
+            customers = at(tile["customers"], pairs) + is_once
+            visitors = at(context["counts"], rows)
             chances = np.zeros(len(cells))
             for i, levels in enumerate(self.samples):
                 parent = levels.parent.predict(

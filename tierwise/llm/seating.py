@@ -81,7 +81,7 @@ def draw_tables(
 
 
 def dish_evidence(customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-    """The dishes' part of the log likelihood, for each of ``DISCOUNTS`` by each of ``STRENGTHS``."""
+    """The dishes' part of the log likelihood, on the grid of ``DISCOUNTS`` by ``STRENGTHS``."""
     kinds = pa.table({"c": customers, "t": tables}).group_by(["c", "t"], use_threads=False)
     c, t, count = (column.to_numpy() for column in kinds.aggregate([([], "count_all")]).columns)
     by_discount = [log_stirling(discount, c, t) @ count for discount in DISCOUNTS]
@@ -101,7 +101,7 @@ def restaurant_evidence(customers: np.ndarray, tables: np.ndarray) -> np.ndarray
 
 
 def draw_prior(rng: np.random.Generator, evidence: np.ndarray) -> Prior:
-    """Draw a level's discount and strength, all pairs of the grid being equally likely beforehand."""
+    """Draw a level's discount and strength, from a flat prior on the grid."""
     noisy = evidence + rng.gumbel(size=evidence.shape)
     row, column = divmod(int(np.argmax(noisy)), len(STRENGTHS))
     return Prior(float(DISCOUNTS[row]), float(STRENGTHS[column]))
@@ -128,7 +128,7 @@ def _stirling_table(discount: float) -> np.ndarray:
 
 
 def _saddle_point(discount: float, c: np.ndarray, t: np.ndarray) -> np.ndarray:
-    """``S(c, t)`` is ``c! / (t! d^t)`` times the coefficient of ``z^c`` in ``(1 - (1 - z)^d)^t``."""
+    """``S`` is ``c! / (t! d^t)`` times the coefficient of ``z^c`` in ``(1 - (1 - z)^d)^t``."""
     logits, log_means = _saddle_grid(discount)
     log_z, log_mass, _, variance = _tilted(discount, np.interp(np.log(c / t), log_means, logits))
     # The sixth keeps the formula right where nearly every customer sits alone.
@@ -158,7 +158,9 @@ def _log_gamma(values: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + np.log(2 * np.pi) / 2 + series - np.log(steps)
 
 
-def _draw_one_each(rng: np.random.Generator, log_odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _draw_one_each(
+    rng: np.random.Generator, log_odds: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
     """One place in each list, by its odds."""
     bounds = arrays.bounds_of(counts)
     odds = np.exp(log_odds - np.repeat(np.maximum.reduceat(log_odds, bounds[:-1]), counts))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ def pack(values: Values) -> bytes:
         return _in_two_parts(_STRINGS, pack(np.diff(bounds)), pack(data))
     if values.dtype.kind in "iu" and values.min(initial=0) >= 0:
         values = values.astype(np.min_scalar_type(values.max(initial=0)))
-    # The numbers' first bytes go together, then their second bytes, and so on: high bytes vary little.
+    # The numbers' first bytes go together, then their second, and so on: high bytes vary little.
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
     return values.dtype.char.encode() + _compressor().compress(planes.ravel())
 
@@ -85,7 +85,7 @@ def map_to_bundles(
     ranges of keys first, and are bundled by key once enough of each range have met.
     """
     if n_keys <= MAX_FAN_OUT:
-        return rows.mapInArrow(lambda batches: (bundle(*made) for made in produce(batches)), BUNDLES)
+        return rows.mapInArrow(lambda batches: starmap(bundle, produce(batches)), BUNDLES)
 
     def by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[KeyedColumns]:
         return ((keys // MAX_FAN_OUT, [keys, *columns]) for keys, columns in produce(batches))
