@@ -15,6 +15,7 @@ from tierwise.reports import (
     advice,
     backtest,
     cuts,
+    desk_replay,
     drift,
     estimates,
     movement,
@@ -230,6 +231,12 @@ def reply_times_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     return tickets.reply_times_by_tier(data.tickets, _callers(data))
 
 
+def priority_desk_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what each ticket gains or loses when the same replies go to higher tiers first."""
+    data = Warehouse(spark, folder)
+    return desk_replay.priority_desk_replay(data.tickets, _callers(data), data.rules)
+
+
 def ticket_backlog_by_tier(
     spark: SparkSession,
     folder: str,

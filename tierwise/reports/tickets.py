@@ -16,6 +16,8 @@ from tierwise.operators.running import sum_before
 from tierwise.rules import NO_STATUS, RuleBook
 from tierwise.sources.scratch import checkpoint, stage
 
+FIRST_REPLY = "array_min(filter(reply_times, reply -> reply >= opened_at))"
+
 _TICKET = ("ticket_id", *ACCOUNT, "opened_at")
 _DESK = ("realm_code", "priority_class")
 _HOUR_SECONDS = 3600
@@ -61,8 +63,7 @@ def ticket_queue(
 
 def reply_times_by_tier(tickets: DataFrame, standings: DataFrame) -> DataFrame:
     """Per realm and class, the mean, median and 90th percentile of seconds to the first reply."""
-    first_reply = F.expr("array_min(filter(reply_times, reply -> reply >= opened_at))")
-    wait = whole_seconds(F.col("opened_at"), first_reply).alias("wait")
+    wait = whole_seconds(F.col("opened_at"), F.expr(FIRST_REPLY)).alias("wait")
     classed = with_priority(tickets.select(*_TICKET, wait).distinct(), standings)
     waits = stage(classed.select(*_DESK, "wait"))
     counts = waits.groupBy(*_DESK).agg(
