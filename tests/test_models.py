@@ -204,6 +204,7 @@ def test_farms_cannot_hide_behind_their_own_numbers(spark):
             level, pays = noise.lognormal(3.5, 0.8), noise.random() < 0.1
             measures = {name: int(level * noise.lognormal(0, 0.2)) for name in MEASURES}
             measures["purchased_1d_amt"] *= pays
+            measures["avg_session_time_in_mins_30d"] = noise.normal(40, 5) * (key % 6 > 0)
             if key < farm_size:
                 measures["num_referrals_total"] = 30_000
             rows.append(profile(key, str(farm_size), **measures))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.columns import ACCOUNT_DAY
+from tierwise.columns import ACCOUNT_DAY, NEVER
 from tierwise.functions.rule_columns import class_number, is_on
 from tierwise.operators.lookup import Lookup, lookup
 from tierwise.operators.moments import pair_moments
@@ -70,7 +70,10 @@ def profile_anomalies(
 
 
 def _near_medians(accounts: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The accounts that are in no metric far from their realm's median."""
+    """The accounts that are in no metric far from their realm's median.
+
+    Zero and the marker for never are not far from anything: to be idle is ordinary everywhere.
+    """
     values = accounts.select("realm_code", F.posexplode(F.array(*metrics)).alias("no", "value"))
     low, median, high = (f"max(IF(pct = {pct}, value, NULL))" for pct in (25, 50, 75))
     spread = f"greatest({high} - {low}, IF({median} IN ({low}, {high}), {_HEAPED_SPREAD}, 0))"
@@ -81,7 +84,8 @@ def _near_medians(accounts: DataFrame, metrics: Sequence[str]) -> DataFrame:
         .groupBy("realm_code")
         .agg(F.expr("map_from_entries(collect_list(struct(no, band))) AS bands"))
     )
-    is_far = "(value, no) -> abs(value - bands[no].median) > bands[no].reach"
+    is_active = f"value NOT IN (0, {_SIGNED_LOG.format(NEVER)})"
+    is_far = f"(value, no) -> {is_active} AND abs(value - bands[no].median) > bands[no].reach"
     far = f"filter(array({', '.join(metrics)}), {is_far})"
     return lookup(accounts, usual, ["realm_code"], "left").where(f"size({far}) = 0").drop("bands")
 
