@@ -150,7 +150,8 @@ def _permuted_blocks(dealt: DataFrame, seed: int) -> DataFrame:
 
 def _draw(dealt: DataFrame, blocks: DataFrame) -> DataFrame:
     """The documents of the drawn blocks, as far as their middle lies within the budget."""
-    in_block = Window.partitionBy("key", "block_no").orderBy("lot", F.col("row").cast("string"))
+    content = F.xxhash64(F.col("row").cast("string"))
+    in_block = Window.partitionBy("key", "block_no").orderBy("lot", content)
     earlier = F.sum("n_tokens").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
     return (
         dealt.withColumn("offset", F.zeroifnull(earlier))
