@@ -11,7 +11,7 @@ import pytest
 from tests.llm import corpus
 from tierwise.llm import pair_counts, queries, seating
 from tierwise.llm.pair_counts import cells_of, rows_and_columns
-from tierwise.llm.pitman_yor import fit_pitman_yor
+from tierwise.llm.pitman_yor import PitmanYorModel, fit_pitman_yor
 from tierwise.llm.support import bundles
 from tierwise.llm.support.bundles import unpack
 
@@ -134,12 +134,15 @@ def test_scores_are_the_mean_prediction_of_the_seatings(spark, model, seatings):
         assert row.perplexity == pytest.approx(10 ** (-score / row.n_tokens))
 
 
-def test_held_out_perplexity_is_near_that_of_the_source(spark, model):
+def test_a_saved_model_s_perplexity_is_near_that_of_the_source(spark, model, tmp_path):
     text = chain_text(1000, 3000)
     shuffled = " ".join(random.Random(0).sample(text.split(), 3000))
+    docs = corpus.documents(spark, [text, shuffled])
+    model.save(str(tmp_path))
 
-    scored = corpus.by_id(model.score(corpus.documents(spark, [text, shuffled])))
+    scored = corpus.by_id(PitmanYorModel.load(spark, str(tmp_path)).score(docs))
 
+    assert scored[0].score == pytest.approx(corpus.by_id(model.score(docs))[0].score)
     favourite, other = 0.3 + 0.1 / 40, 0.1 / 40
     best_possible = favourite ** (-3 * favourite) * other ** (-37 * other)
     assert scored[0].perplexity < 1.1 * best_possible

@@ -16,15 +16,16 @@ ignored. A model of no documents knows only the unknown word and gives every tok
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cache, reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm import pair_counts, seating
@@ -41,11 +42,13 @@ from tierwise.llm.support import arrays, bundles
 from tierwise.llm.support.bundles import pack, unpack
 from tierwise.llm.support.shipping import ship_library
 from tierwise.llm.support.steps import identified_texts, store, store_measuring
+from tierwise.sources import files
 
 _CONTEXT_DRAWS, _DISH_DRAWS, _TILE_DRAWS, _PARENT_DRAWS, _SHARED_DRAWS = range(5)
 _TOKENS_AT_ONCE = 1 << 17
 _BYTES_PER_SUM_SHARD = 64 * 1024 * 1024
 
+_FIGURES = "figures.json"
 _SEATED = "tile long, tables binary, by_context binary, by_dish binary, evidence binary"
 _BUCKETS = (
     "bucket long, counts binary, context_tables binary, parent_customers binary, "
@@ -79,11 +82,40 @@ class Seating:
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """The counts of the training texts and the kept seatings, stored until Spark exits."""
+    """The training counts and the kept seatings. Unless saved, they last until Spark exits."""
 
     counts: PairCounts
     samples: Sequence[Seating]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PitmanYorModel:
+        """The model that ``save`` wrote to a folder."""
+        figures, read = json.loads(files.read_text(spark, f"{path}/{_FIGURES}")), spark.read.parquet
+        samples = [
+            Seating(
+                Levels(Prior(*contexts), Prior(*parent), *totals),
+                read(f"{path}/sample-{number}/buckets"),
+                read(f"{path}/sample-{number}/tiles"),
+            )
+            for number, (contexts, parent, *totals) in enumerate(figures["samples"])
+        ]
+        counts = PairCounts(*figures["sizes"], read(f"{path}/lexicon"), read(f"{path}/tiles"))
+        return cls(counts, samples)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, as Parquet tables and, last, one small file."""
+        counts = self.counts
+        counts.lexicon.write.parquet(f"{path}/lexicon")
+        counts.tiles.write.parquet(f"{path}/tiles")
+        for number, sample in enumerate(self.samples):
+            sample.buckets.write.parquet(f"{path}/sample-{number}/buckets")
+            sample.tiles.select("tile", "tables").write.parquet(f"{path}/sample-{number}/tiles")
+        figures = {
+            "sizes": [counts.n_tokens, counts.n_distinct, counts.n_bytes, counts.n_buckets],
+            "samples": [astuple(sample.levels) for sample in self.samples],
+        }
+        files.create_file(counts.tiles.sparkSession, path, _FIGURES, json.dumps(figures).encode())
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Score any documents.
 
@@ -91,6 +123,7 @@ class PitmanYorModel:
         (log10 of the text's probability), ``perplexity``, and for comparison ``base_score``, the
         same under single-token counts with one added to each.
         """
+        ship_library(documents.sparkSession)
         texts, counts = identified_texts(documents), self.counts
         n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 2)).first()[0] or 1
         lanes = self._lanes(n_bytes / max(counts.n_bytes, 1))
