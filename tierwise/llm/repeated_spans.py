@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.support import arrays
 from tierwise.llm.support.shipping import ship_library
-from tierwise.llm.support.steps import identified_texts, join_side, passing_folder, store
+from tierwise.llm.support.steps import identified_texts, passing_folder, shuffled_side, store
 from tierwise.llm.support.words import Words, chunks, word_starts
 
 _RANGE = "doc_id long, start int, length int"
@@ -68,7 +68,7 @@ def remove_repeated_spans(documents: DataFrame, window: int = 20) -> SpanRemoval
         stretches = _stretches_that_may_recur(texts, width, folder)
         visits = _visits_to_recurring_paths(texts, stretches, width, folder)
         spans = store(_verified_repeats(texts, visits, folder))
-    marked = texts.join(join_side(_per_document(spans)), "doc_id", "left")
+    marked = texts.join(shuffled_side(_per_document(spans)), "doc_id", "left")
     return SpanRemoval(spans, marked.mapInArrow(_cut_out, _CLEANED))
 
 
@@ -76,8 +76,9 @@ def _stretches_that_may_recur(texts: DataFrame, width: int, folder: str) -> Data
     """Per document, the ranges of nodes whose minimizer occurs more than once."""
     runs = texts.mapInArrow(partial(_minimizer_runs, width), f"{_RANGE}, minimizer long")
     with passing_folder(texts.sparkSession) as passing:
-        recurring = _with_recurring(store(runs, passing), "minimizer", passing)
-        return join_side(_per_document(recurring), folder)
+        runs = store(runs, passing)
+        recurring = runs.join(_recurring(runs, "minimizer", passing), "minimizer", "semi")
+        return shuffled_side(_per_document(recurring), folder)
 
 
 def _visits_to_recurring_paths(
@@ -86,34 +87,34 @@ def _visits_to_recurring_paths(
     """Per document, the ranges of words that spell a compacted path with several visits."""
     steps = texts.join(stretches, "doc_id").mapInArrow(partial(_steps, width), _STEPS)
     turn = F.xxhash64("word_in", "word_out")
-    next_junction = F.lead("start").over(Window.partitionBy("doc_id").orderBy("start"))
     with passing_folder(texts.sparkSession) as passing:
         steps = store(steps, passing)
         nodes = steps.groupBy("node").agg((F.min(turn) != F.max(turn)).alias("branches"))
-        junctions = join_side(nodes.where("branches").select("node"), passing)
-        visits = steps.join(junctions, "node", "semi").select(
-            "doc_id",
-            "start",
-            (next_junction - F.col("start") + width).alias("length"),
-            F.xxhash64("node", "word_out").alias("first_edge"),
-        )
-        visits = store(visits.where("length IS NOT NULL"), folder)
-    return join_side(_per_document(_with_recurring(visits, "first_edge", folder)), folder)
+        junctions = shuffled_side(nodes.where("branches").select("node"), passing)
+        # A few bits tell a junction's ways out apart; verification parts any that they confuse.
+        narrow = steps.selectExpr("doc_id", "start", "node", "word_out & 255 AS way_out")
+        first_edge = F.xxhash64("node", "way_out").alias("first_edge")
+        stops = narrow.join(junctions, "node", "semi").select("doc_id", "start", first_edge)
+        stops = store(stops, folder)
+
+    next_stop = F.lead("start").over(Window.partitionBy("doc_id").orderBy("start"))
+    visits = stops.withColumn("length", next_stop - F.col("start") + width).dropna()
+    recurring = visits.join(_recurring(stops, "first_edge", folder), "first_edge", "semi")
+    return shuffled_side(_per_document(recurring), folder)
 
 
 def _verified_repeats(texts: DataFrame, visits: DataFrame, folder: str) -> DataFrame:
     """The visits whose words are those of an earlier visit, with the earliest one's place."""
     spelled = texts.join(visits, "doc_id").mapInArrow(_spell, f"{_RANGE}, digest binary")
     spelled, place = store(spelled, folder), F.struct("doc_id", "start")
-    origins = join_side(spelled.groupBy("digest").agg(F.min(place).alias("origin")), folder)
+    origins = shuffled_side(spelled.groupBy("digest").agg(F.min(place).alias("origin")), folder)
     later = spelled.join(origins, "digest").where(place != F.col("origin"))
     spans = later.select("doc_id", "start", "length", "origin.*")
     return spans.toDF("doc_id", "start", "length", "origin_id", "origin_start")
 
 
-def _with_recurring(rows: DataFrame, key: str, folder: str) -> DataFrame:
-    recurring = rows.groupBy(key).count().where("count > 1").select(key)
-    return rows.join(join_side(recurring, folder), key, "semi")
+def _recurring(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    return shuffled_side(rows.groupBy(key).count().where("count > 1").select(key), folder)
 
 
 def _per_document(ranges: DataFrame) -> DataFrame:

@@ -61,6 +61,11 @@ def join_side(table: DataFrame, folder: str | None = None) -> DataFrame:
     return F.broadcast(stored) if measured["size"] <= BROADCAST_BYTES else stored.hint("merge")
 
 
+def shuffled_side(table: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``join_side``, for a table that grows with the number of words and is never broadcast."""
+    return store(table, folder).hint("merge")
+
+
 def whole_row() -> Column:
     """All columns as one struct, in which they pass an operator without clashing with its own."""
     return F.struct("*").alias("row")
