@@ -208,7 +208,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed, counts = np.flatnonzero(is_removed), arrays.count_within(is_removed, word_bounds)
         ends = np.minimum(offsets[removed + 1], np.repeat(byte_bounds[1:], counts))
         gone = arrays.ranges(offsets[removed], ends - offsets[removed])
-        left = arrays.as_binaries(np.delete(data, gone), byte_bounds - gone.searchsorted(byte_bounds))
+        new_bounds = byte_bounds - np.searchsorted(gone, byte_bounds)
+        left = arrays.as_binaries(np.delete(data, gone), new_bounds)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],

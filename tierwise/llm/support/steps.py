@@ -1,4 +1,4 @@
-"""Intermediate tables of corpus jobs, in the shared checkpoint folder so as to outlive executors."""
+"""Intermediate tables of corpus jobs, kept in the shared checkpoint folder to outlive executors."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators.lookup import total_bytes
 from tierwise.sources import files
-from tierwise.sources.scratch import work_folder
+from tierwise.sources.scratch import measuring, work_folder
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -44,10 +44,7 @@ def store_measuring(
     rows: DataFrame, folder: str | None = None, **figures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Store the rows and, in the same pass, aggregate them; 0 if there are none."""
-    observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
-    stored = store(rows.observe(observation, *named), folder)
-    return stored, {name: value or 0 for name, value in observation.get.items()}
+    return measuring(lambda observed: store(observed, folder), rows, **figures)
 
 
 def join_side(table: DataFrame, folder: str | None = None) -> DataFrame:
@@ -62,7 +59,7 @@ def join_side(table: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def shuffled_side(table: DataFrame, folder: str | None = None) -> DataFrame:
-    """Like ``join_side``, for a table that grows with the number of words and is never broadcast."""
+    """Like ``join_side``, for a table that grows with the number of words: never broadcast."""
     return store(table, folder).hint("merge")
 
 
