@@ -28,7 +28,7 @@ def plain_removal(texts, tree):
         counts = [support[slot] for slot in slots(words)]
         constant = max(math.ceil(len(words) * tree.similarity), tree.depth + 1)
         level = min(sorted(counts, reverse=True)[:constant], default=0)
-        template = tuple(w if 2 * n >= level else "<*>" for w, n in zip(words, counts))
+        template = tuple(w if n >= level else "<*>" for w, n in zip(words, counts))
         if level >= tree.min_documents and set(template) != {"<*>"}:
             holders[template].add(place)
     dropped = set().union(*(h for h in holders.values() if len(dict(h)) >= tree.min_documents))
@@ -56,6 +56,14 @@ def test_variable_fields_are_generalised(spark, without_broadcasts):
     assert [row.text for row in removal.documents.orderBy("doc_id").collect()] == bodies
 
 
+def test_a_field_is_variable_even_if_one_value_prevails(spark):
+    texts = [f"Comments are now {state} here" for state in ["closed"] * 30 + ["open"]]
+
+    removal = drop_template_lines(corpus.documents(spark, texts))
+
+    assert [row[:2] for row in removal.templates.collect()] == [("Comments are now <*> here", 31)]
+
+
 def test_documents_are_counted_and_the_first_can_be_spared(spark):
     long = corpus.prose("long", 20_000, line_words=20_000)
     rows = [(i, f"in five\n{long}" + "\nin four" * (i > 1), None) for i in range(1, 6)]

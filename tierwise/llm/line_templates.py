@@ -3,7 +3,7 @@
 Lines are parsed as log parsers do it, by a tree of fixed depth. Words that look like data become
 the wildcard ``<*>``; then the number of words and the first few words lead each line to a leaf. In
 the leaf, a word's *support* is how often it stands at its position. A line's best supported words
-are its constant part, and words with less than half their support are generalised to wildcards.
+are its constant part, and words with less support than any of those are generalised to wildcards.
 Unlike a parser that reads one line after another, this gives the same templates in any order.
 
 Only built-in functions are used. Equal lines are parsed once, and leaves are only ever counted,
@@ -135,7 +135,7 @@ def _templates_of(lines: DataFrame, tree: TemplateTree, folder: str) -> DataFram
         "leaf", "line_id", "count", F.posexplode(F.split("line", " ")).alias("position", "word")
     ).withColumn("slot", F.xxhash64("leaf", "position", "word"))
     supports = words.groupBy("slot").agg(F.sum("count").alias("support"))
-    notable = supports.where(2 * F.col("support") >= tree.min_documents)
+    notable = supports.where(F.col("support") >= tree.min_documents)
     supported = (
         words.join(join_side(notable, folder), "slot", "left")
         .select("line_id", F.struct("position", "word", F.zeroifnull("support").alias("support")))
@@ -149,8 +149,9 @@ def _templates_of(lines: DataFrame, tree: TemplateTree, folder: str) -> DataFram
     level = F.element_at(F.sort_array("words.support", asc=False), n_constant.cast("int"))
 
     def generalised(word: Column) -> Column:
-        return F.when(2 * word["support"] >= F.col("level"), word["word"]).otherwise(WILDCARD)
+        return F.when(word["support"] >= F.col("level"), word["word"]).otherwise(WILDCARD)
 
+    # Exploding keeps the optimizer from computing the level again for every word.
     return (
         supported.withColumn("level", F.explode(F.array(level)))
         .where(F.col("level") >= tree.min_documents)
