@@ -55,6 +55,8 @@ def test_clumps_chains_and_copies_over_many_shards(spark, without_broadcasts):
     assert (counts <= true_counts).all() and counts.sum() >= 0.999 * true_counts.sum()
     assert dict(enumerate(roots)) == true_roots
     assert (kept == (roots == np.arange(len(vectors)))).all()
+    degrees = [len(row.neighbours) for row in found.graph.collect()]
+    assert len(degrees) == len(np.unique(vectors, axis=0)) and 24 < max(degrees) <= 48
 
 
 def test_the_audit_widens_a_search_that_misses_pairs_at_the_limit(spark):

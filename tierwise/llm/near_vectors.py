@@ -26,7 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm.proximity_graph import ProximityGraph, padded
@@ -69,10 +69,12 @@ class NearVectors:
     """The groups, and the audited recall: 1 if the audited vectors have no partners to miss.
 
     ``groups`` has ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
-    smallest id reachable by links) and ``kept``.
+    smallest id reachable by links) and ``kept``. ``graph`` has the ``vec_id`` and the united
+    ``neighbours`` of each indexed vector.
     """
 
     groups: DataFrame
+    graph: DataFrame
     recall: float
 
 
@@ -94,12 +96,17 @@ def find_near_vectors(
         _audited_search(points.where(F.size("vector") == length), count, min_cosine, index)
         for length, count in points.groupBy(F.size("vector")).count().where("count > 1").collect()
     ]
-    none = spark.range(0).selectExpr("id AS vec_id", "id AS n_links", "id AS root")
-    found = reduce(DataFrame.union, (found for found, _ in searches), none)
-    recall = min((recall for _, recall in searches), default=1.0)
+    graphs, founds, recalls = zip(_nothing_found(spark), *searches, strict=True)
+    recall = min(recalls)
     if recall < index.min_recall:
         warnings.warn(f"recall is {recall:.3f} even with the widest search", stacklevel=2)
-    return NearVectors(_groups(rows, points, found), recall)
+    groups = _groups(rows, points, reduce(DataFrame.union, founds))
+    return NearVectors(groups, reduce(DataFrame.union, graphs), recall)
+
+
+def _nothing_found(spark: SparkSession) -> tuple[DataFrame, DataFrame, float]:
+    none = spark.range(0).selectExpr("id vec_id", "array(id) neighbours", "id n_links", "id root")
+    return none.select("vec_id", "neighbours"), none.drop("neighbours"), 1.0
 
 
 def _groups(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFrame:
@@ -119,8 +126,8 @@ def _groups(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFrame:
 
 def _audited_search(
     points: DataFrame, count: int, min_cosine: float, index: GraphIndex
-) -> tuple[DataFrame, float]:
-    """Index and search different vectors of one length."""
+) -> tuple[DataFrame, DataFrame, float]:
+    """The graph of different vectors of one length, what its search found, and the recall."""
     size, lot = max(index.fit_sample, index.audit_sample), F.xxhash64("vec_id")
     sample = points.where(F.pmod(lot, F.lit(count)) < 2 * size + 100).orderBy(lot).limit(size)
     sample = sample.toArrow()
@@ -135,7 +142,7 @@ def _audited_search(
         if recall >= index.min_recall:
             break
         index = replace(index, probes=2 * index.probes, beam=2 * index.beam)
-    return found, recall
+    return graph.select("vec_id", "neighbours"), found, recall
 
 
 def _united_graph(
