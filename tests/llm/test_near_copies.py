@@ -50,9 +50,11 @@ def test_chains_limits_and_odd_texts(spark):
     assert {tuple(sorted(link[:2])) for link in found.links.collect()} <= set(links)
 
 
-def test_a_crowded_bucket_loses_no_link(spark, without_broadcasts, monkeypatch):
+@pytest.mark.parametrize("unfiltered", [0, 1000])
+def test_a_crowded_bucket_loses_no_link(spark, without_broadcasts, monkeypatch, unfiltered):
     """Most of these share buckets without being close enough, but each has one close partner."""
     monkeypatch.setattr(near_copies, "SHINGLES_PER_BLOCK", 12_000)
+    monkeypatch.setattr(near_copies, "MAX_UNFILTERED_CHALLENGERS", unfiltered)
     base = corpus.prose("crowd", 200)
     cousins = [corpus.edited(base, seed, 5) for seed in range(60)]
     partners = [corpus.edited(text, 100 + seed, 4) for seed, text in enumerate(cousins)]
@@ -65,6 +67,20 @@ def test_a_crowded_bucket_loses_no_link(spark, without_broadcasts, monkeypatch):
     assert groups.where("kept").count() > 40
 
 
+def test_the_prefix_filter_clears_a_common_passage_but_not_a_pair_at_the_limit(spark, tmp_path):
+    passage, limit = corpus.prose("passage", 100), corpus.words(corpus.prose("limit", 104))
+    texts = [" ".join(limit), " ".join(limit[:84])]
+    texts += [f"{passage} {corpus.prose(seed, 30)}" for seed in range(50)]
+    rows = [(i, i, len(shingles(text, 5)), text) for i, text in enumerate(texts)]
+    schema = "doc_id long, group long, n_shingles long, text string"
+
+    passed = near_copies._sharing_rare_shingles(
+        corpus.table(spark, rows, schema=schema), Similarity(), str(tmp_path)
+    )
+
+    assert corpus.by_id(passed).keys() == {0, 1}
+
+
 def test_one_row_of_each_group_stays_as_it_is(spark):
     text, other = corpus.prose(1, 100), corpus.prose(2, 100)
     rows = [(3, text, "a"), (3, text, "a"), (-4, corpus.edited(text, 0, 1), None)]

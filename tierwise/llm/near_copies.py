@@ -4,9 +4,9 @@
 2. Signatures are cut into bands, and documents that agree in a band share a *bucket*.
 3. Each bucket's first document is compared with the others on the full sets. That connects a large
    group of copies with work in proportion to its size.
-4. Where a bucket's other documents still lie in several groups, all pairs between those groups are
-   compared, in tiles of bounded size. So no bucket is capped, and no pair that shares one is
-   missed.
+4. Where a bucket's other documents still lie in several groups, the pairs between those groups are
+   compared, in tiles of bounded size. If they are many, an exact prefix filter first takes out the
+   documents that cannot link. So no bucket is capped, and no pair that shares one is missed.
 5. Union-find turns the confirmed links into groups.
 
 Shingles are compared by 64-bit fingerprints. Null and empty texts link with nothing, and long ones
@@ -24,7 +24,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.llm.superminhash import band_keys, shingle_sets, signatures
@@ -36,16 +36,19 @@ from tierwise.llm.support.steps import (
     join_side,
     one_row_per_id,
     passing_folder,
+    shuffled_side,
     store,
     store_measuring,
 )
 from tierwise.llm.support.words import chunks
 
 SHINGLES_PER_BLOCK = 250_000
+MAX_UNFILTERED_CHALLENGERS = 200
 
 # What a document costs a tile besides its shingles, so that very short ones cannot crowd it.
 _DOCUMENT_COST = 200
 _SKETCHES = "doc_id long, n_shingles long, set_id binary, buckets array<long>"
+_SHINGLES = "doc_id long, group long, n_shingles long, shingle long"
 _TILE_ORDER = [("challenges", "descending"), ("block", "ascending"), ("doc_id", "ascending")]
 _LINKS = "doc_id long, other_id long, similarity double"
 
@@ -105,6 +108,7 @@ def find_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
             _between_groups(members, roots, folder), folder, size=F.count("*")
         )
         if measured["size"]:
+            unsettled = _thin_crowded_pools(unsettled, texts, similarity, folder)
             links = links.union(store(_confirmed_links(unsettled, texts, similarity, folder)))
             roots = smallest_reachable(links.select("doc_id", "other_id"))
 
@@ -186,6 +190,48 @@ def _pools(entries: DataFrame, challenges: Column) -> DataFrame:
     return members.withColumn("challenges", challenges)
 
 
+def _thin_crowded_pools(
+    pools: DataFrame, texts: DataFrame, similarity: Similarity, folder: str
+) -> DataFrame:
+    """Of pools with many challengers, keep only the members that may link with another group."""
+    sizes = pools.where("challenges").groupBy("pool").count()
+    crowded = join_side(sizes.where(F.col("count") > MAX_UNFILTERED_CHALLENGERS), folder)
+    if crowded.isEmpty():
+        return pools
+    members = pools.join(crowded, "pool", "semi")
+    suspects = members.select("doc_id", "group", "n_shingles").distinct().join(texts, "doc_id")
+    hopeful = join_side(_sharing_rare_shingles(suspects, similarity, folder), folder)
+    others = pools.join(crowded, "pool", "anti")
+    return members.join(hopeful, "doc_id", "semi").unionByName(others)
+
+
+def _sharing_rare_shingles(suspects: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
+    """The ids that pass the prefix filter (Chaudhuri et al., 2006) against some other group.
+
+    A set's *prefix* is its rarest shingles, one more than a linked set can lack. Linked sets share
+    one in their prefixes. Documents that have only a common passage alike do not.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            prints, bounds = shingle_sets(chunk["text"], similarity.shingle_words)
+            rows = chunk.drop_columns("text").take(arrays.owners_of(np.diff(bounds)))
+            yield rows.append_column("shingle", pa.array(prints.view(np.int64)))
+
+    shingles = store(suspects.mapInArrow(listed, _SHINGLES), folder)
+    rarity = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "shingle"))
+    prefixes = store(
+        shingles.join(shuffled_side(shingles.groupBy("shingle").count(), folder), "shingle")
+        .withColumn("rarer", (rarity - 1).cast("long"))
+        .where(f"count > 1 AND 100 * rarer <= {100 - similarity.min_percent} * n_shingles")
+        .select("doc_id", "group", "shingle"),
+        folder,
+    )
+    holders = prefixes.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("differ"))
+    shared = shuffled_side(holders.where("differ"), folder)
+    return prefixes.join(shared, "shingle", "semi").select("doc_id").distinct()
+
+
 def _confirmed_links(
     pools: DataFrame, texts: DataFrame, similarity: Similarity, folder: str
 ) -> DataFrame:
@@ -197,7 +243,7 @@ def _confirmed_links(
 
     def blocks_for(chosen: Column) -> Column:
         cost = F.sum(F.when(chosen, F.col("n_shingles") + _DOCUMENT_COST))
-        return F.least(F.ceil(cost / SHINGLES_PER_BLOCK), F.count_if(chosen))
+        return F.greatest(F.least(F.ceil(cost / SHINGLES_PER_BLOCK), F.count_if(chosen)), F.lit(1))
 
     challenges, front, back = F.col("challenges"), F.col("front"), F.col("back")
     sizes = pools.groupBy("pool").agg(
