@@ -21,6 +21,7 @@ from tierwise.operators.nearest import with_nearest
 from tierwise.operators.percentiles import exact_percentiles
 from tierwise.operators.running import max_before, sum_before
 from tierwise.operators.sketches import sketch_columns, sketch_percentiles
+from tierwise.operators.snapshot import within_slices
 from tierwise.operators.top import top_rows
 
 PCTS = [1, 7, 25, 50, 70, 99, 100]
@@ -221,3 +222,9 @@ def test_more_rows_than_expected_are_not_collected(spark):
     assert len(collect_bounded(spark.range(3), "things", limit=3)) == 3
     with pytest.raises(TableError, match="more than 3 things"):
         collect_bounded(spark.range(4), "things", limit=3)
+
+
+def test_any_number_of_slices_can_be_selected(spark):
+    rows = spark.range(220_000).selectExpr("id", "string(id) realm_code", "DATE '2017' day_id")
+
+    assert within_slices(rows, rows.where("id % 2 = 0")).count() == 110_000

@@ -20,6 +20,7 @@ from tierwise.sources.scratch import checkpoint_measuring
 
 REQUIRED_COLUMNS = (*ACCOUNT_DAY, *MEASURES)
 FEWEST_ROWS_PER_FILE = 50_000
+MOST_REALMS_IN_FILTER = 1000
 
 
 @dataclass(frozen=True)
@@ -64,10 +65,15 @@ def select_slices(
 
 
 def within_slices(profiles: DataFrame, slices: DataFrame) -> DataFrame:
-    """Keep the rows of the listed slices, however many. Days without any are not read."""
+    """Keep the rows of the listed slices, however many.
+
+    Other days are not read at all, and neither are other realms, unless very many are listed.
+    """
     wanted = Lookup(slices_of(slices), SLICE)
-    days = wanted.table.agg(F.collect_set("day_id")).first()[0]
-    return wanted.join(select_slices(profiles, days=sorted(days)), "semi")
+    some_realms = F.slice(F.collect_set("realm_code"), 1, MOST_REALMS_IN_FILTER + 1)
+    realms, days = wanted.table.agg(some_realms, F.collect_set("day_id")).first()
+    realms = sorted(realms) if len(realms) <= MOST_REALMS_IN_FILTER else None
+    return wanted.join(select_slices(profiles, realms, sorted(days)), "semi")
 
 
 def slices_of(rows: DataFrame) -> DataFrame:

@@ -73,11 +73,6 @@ def route_tickets(
 def routed_tickets(run: StreamRun) -> DataFrame:
     """The tickets that ``route_tickets`` has filed."""
     return _last_filings(_routed(run).read()).drop("opened_at", "month")
-_ROUTED = """
-    ticket_id bigint, spa_key bigint, realm_code string, priority_class string,
-    opened_at timestamp_ntz, month string, recent_purchases bigint, recent_spend decimal(28,2)
-"""
-_RECENT_DAYS = 3
 
 
 def with_recent_payments(tickets: DataFrame, payments: DataFrame) -> DataFrame:
