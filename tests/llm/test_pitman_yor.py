@@ -38,6 +38,21 @@ def pairs(text):
 TRAINING = [*(chain_text(seed, 150) for seed in range(60)), *corpus.ODD_TEXTS]
 
 
+def spellings(counts):
+    """Each bucket's words, and a function that names the pairs in a tile's packed cells."""
+    lexicon = {
+        row.bucket: [word.decode() for word in unpack(row.words).to_pylist()]
+        for row in counts.lexicon.collect()
+    }
+
+    def named(tile, packed):
+        contexts, dishes = (lexicon[bucket] for bucket in divmod(tile, counts.n_buckets))
+        places = zip(*rows_and_columns(cells_of(packed), len(dishes)), strict=True)
+        return [(contexts[row], dishes[column]) for row, column in places]
+
+    return lexicon, named
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """A model in nine tiles, with the relayed shuffle that very many tiles would get."""
@@ -50,17 +65,7 @@ def model(spark):
 @pytest.fixture(scope="module")
 def seatings(model):
     """Each kept seating as plain tables: of each pair, and of each word in the parent."""
-    n = model.counts.n_buckets
-    lexicon = {
-        row.bucket: [word.decode() for word in unpack(row.words).to_pylist()]
-        for row in model.counts.lexicon.collect()
-    }
-
-    def named(tile, packed):
-        contexts, dishes = lexicon[tile // n], lexicon[tile % n]
-        places = zip(*rows_and_columns(cells_of(packed), len(dishes)), strict=True)
-        return [(contexts[row], dishes[column]) for row, column in places]
-
+    lexicon, named = spellings(model.counts)
     found = []
     for sample in model.samples:
         tables, parent = Counter(), Counter()
@@ -104,6 +109,19 @@ def test_every_pair_is_seated_and_samples_differ(model, seatings):
     assert seatings[0][1] != seatings[1][1]
 
 
+def test_the_tile_of_a_word_that_is_half_of_all_is_counted_in_lanes(spark, monkeypatch):
+    monkeypatch.setattr(pair_counts, "TOKENS_PER_TILE", 300)
+    texts = [" the ".join(corpus.words(corpus.prose(seed % 15, 100))) for seed in range(20)]
+
+    counts = pair_counts.count_pairs(corpus.documents(spark, texts))
+
+    (_, named), found = spellings(counts), Counter()
+    for row in corpus.by_id(counts.tiles, "tile").values():
+        found.update(named(row.tile, row.once))
+        found.update(dict(zip(named(row.tile, row.again), unpack(row.customers), strict=True)))
+    assert found == Counter(pair for text in texts for pair in pairs(text))
+
+
 def test_predictions_add_up_to_one(seatings):
     chance = predictor(*seatings[0])
     dishes = {*(token for text in TRAINING for token in tokens(text)), "unknown"}

@@ -5,13 +5,15 @@ as the context of the first word. The vocabulary is dealt into *buckets*, and a
 pairs whose context lies in one bucket and whose next token, the *dish*, lies in another. The pairs
 of a very common word are thus spread over a whole row and column of tiles, and a tile needs only
 two buckets of the vocabulary. Both stay of bounded size, as the number of buckets follows the data.
+Where common words bring a tile too many tokens all the same, several tasks share it, as *lanes*.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.support import arrays
 from tierwise.llm.support.bundles import KeyedColumns, map_to_bundles, pack, unbundle, unpack
+from tierwise.llm.support.shipping import ship_library
 from tierwise.llm.support.steps import passing_folder, store, store_measuring
 from tierwise.llm.support.words import Words, chunks
 
@@ -31,7 +34,7 @@ BYTES_PER_BUCKET = 64 * 1024 * 1024
 _CHUNK_BYTES = 4 * 1024 * 1024
 _ENTRY_BYTES = 16
 _END = b"\n"
-_LEXICON = "bucket long, words binary, counts binary"
+_LEXICON = "bucket long, n_tokens long, words binary, counts binary"
 _TILES = "tile long, n_tokens long, once binary, again binary, customers binary"
 
 
@@ -56,6 +59,7 @@ class TokenPairs:
             doc_ids = np.repeat(chunk["doc_id"].to_numpy(), words.counts + 1)
             yield cls(distinct, doc_ids, np.roll(dishes, 1), dishes)
 
+    @cached_property
     def lots(self) -> np.ndarray:
         """For each of ``words``, the number whose remainder is its bucket."""
         prints = Words.of(self.words[:-1]).prints
@@ -67,10 +71,37 @@ class TokenPairs:
 
     def tiles(self, n_buckets: int, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
         """The tile of each given pair."""
-        buckets = self.lots().astype(np.int64) % n_buckets
+        buckets = self.lots.astype(np.int64) % n_buckets
         return buckets[contexts] * n_buckets + buckets[dishes]
 
 
+class Lanes:
+    """How many tasks share each tile, given the number of tokens that it is expected to get."""
+
+    def __init__(self, loads: np.ndarray):
+        self.counts = np.ceil(np.maximum(loads, 1) / (2 * TOKENS_PER_TILE)).astype(np.int64)
+        self._bounds = arrays.bounds_of(self.counts)
+
+    def keys(self, tiles: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        """The lane that each lot chooses in its tile, numbered over all tiles."""
+        return self._bounds[tiles] + lots % self.counts[tiles]
+
+    def run(
+        self,
+        tiles: DataFrame,
+        texts: DataFrame,
+        produce: Callable[[Iterator[pa.RecordBatch]], Iterator[KeyedColumns]],
+        work: Callable[[dict[str, Any], pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Let ``work`` meet each lane's tile with the bundles that the texts ``produce`` for it."""
+        n_keys = int(self._bounds[-1])
+        routes = pa.table({"tile": arrays.owners_of(self.counts), "key": np.arange(n_keys)})
+        copies = tiles.join(texts.sparkSession.createDataFrame(routes), "tile").groupBy("key")
+        paired = copies.cogroup(map_to_bundles(texts, produce, n_keys).groupBy("key"))
+        return paired.applyInArrow(lambda tile, bundles: work(*tile.to_pylist(), bundles), schema)
+
+
 @dataclass(frozen=True)
 class PairCounts:
     """The matrix. Its binary columns are compressed vectors.
@@ -91,6 +122,7 @@ class PairCounts:
 def count_pairs(texts: DataFrame) -> PairCounts:
     """Count the tokens and pairs of all texts; each task adds up its own before any shuffle."""
     spark, word_bytes = texts.sparkSession, F.octet_length("word") + 1
+    ship_library(spark)
     words = texts.mapInArrow(_word_counts, "word binary, lot int, count long")
     with passing_folder(spark) as folder:
         words, size = store_measuring(
@@ -107,17 +139,7 @@ def count_pairs(texts: DataFrame) -> PairCounts:
         buckets = spark.range(n_buckets, numPartitions=1).toDF("bucket").groupBy("bucket")
         lexicon = store(buckets.cogroup(dealt).applyInArrow(_bucket, _LEXICON))
 
-    def distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[KeyedColumns]:
-        for pairs in TokenPairs.of(batches):
-            codes = pairs.contexts.astype(np.int64) * len(pairs.words) + pairs.dishes
-            codes, counts = np.unique(codes, return_counts=True)
-            contexts, dishes = np.divmod(codes, len(pairs.words))
-            columns = [pairs.spelled(contexts), pairs.spelled(dishes), counts]
-            yield pairs.tiles(n_buckets, contexts, dishes), columns
-
-    sides = at_tiles(lexicon, n_buckets, ["words"], ["words"]).groupBy("tile")
-    bundles = map_to_bundles(texts, distinct_pairs, n_buckets**2).groupBy("key")
-    tiles = store(sides.cogroup(bundles).applyInArrow(_tile, _TILES))
+    tiles = _count_tiles(texts, lexicon, n_buckets)
     return PairCounts(size["tokens"], size["distinct"], size["text"], n_buckets, lexicon, tiles)
 
 
@@ -159,30 +181,69 @@ def cells_of(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed))
 
 
+def _count_tiles(texts: DataFrame, lexicon: DataFrame, n_buckets: int) -> DataFrame:
+    sizes = lexicon.select("bucket", "n_tokens").toArrow().sort_by("bucket")["n_tokens"].to_numpy()
+    lanes = Lanes(np.outer(sizes, sizes / max(sizes.sum(), 1)).ravel())
+
+    def distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[KeyedColumns]:
+        for pairs in TokenPairs.of(batches):
+            codes = pairs.contexts.astype(np.int64) * len(pairs.words) + pairs.dishes
+            codes, counts = np.unique(codes, return_counts=True)
+            contexts, dishes = np.divmod(codes, len(pairs.words))
+            lots = pairs.lots // n_buckets
+            tiles = pairs.tiles(n_buckets, contexts, dishes)
+            keys = lanes.keys(tiles, lots[contexts] ^ lots[dishes])
+            yield keys, [pairs.spelled(contexts), pairs.spelled(dishes), counts]
+
+    sides = at_tiles(lexicon, n_buckets, ["words"], ["words"])
+    tiles = lanes.run(sides, texts, distinct_pairs, _count_lane, _TILES)
+    if lanes.counts.max() > 1:
+        tiles = tiles.groupBy("tile").applyInArrow(_join_lanes, _TILES)
+    return store(tiles)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in TokenPairs.of(batches):
         counts = np.bincount(pairs.dishes)
-        yield pa.record_batch({"word": pairs.words, "lot": pairs.lots(), "count": counts})
+        yield pa.record_batch({"word": pairs.words, "lot": pairs.lots, "count": counts})
 
 
 def _bucket(bucket: pa.Table, words: pa.Table) -> pa.Table:
     """Common words come first, which makes the differences between occupied cells small."""
     words = words.sort_by([("count", "descending"), ("word", "ascending")])
-    packed = pack(arrays.single_array(words["word"])), pack(words["count"].to_numpy())
-    return pa.table({"bucket": bucket["bucket"], "words": packed[:1], "counts": packed[1:]})
-
-
-def _tile(sides: pa.Table, bundles: pa.Table) -> pa.Table:
-    (tile,) = sides.to_pylist()
-    words, cells, counts = TileWords(tile), np.empty(0, np.int64), np.empty(0, np.int64)
-    for contexts, dishes, more in unbundle(bundles):
-        cells, counts = np.append(cells, words.cells(contexts, dishes)), np.append(counts, more)
-        order = np.argsort(cells, kind="stable")
-        cells, counts = cells[order], counts[order]
-        firsts = arrays.run_bounds(cells)[:-1]
-        cells, counts = cells[firsts], np.add.reduceat(counts, firsts)
+    counts = words["count"].to_numpy()
+    packed = {"words": pack(arrays.single_array(words["word"])), "counts": pack(counts)}
+    return pa.Table.from_pylist([bucket.to_pylist()[0] | {"n_tokens": counts.sum()} | packed])
+
+
+def _count_lane(tile: dict[str, Any], bundles: pa.Table) -> pa.Table:
+    words = TileWords(tile)
+    found = ((words.cells(*pair), counts) for *pair, counts in unbundle(bundles))
+    return _summed_tile(tile["tile"], found)
+
+
+def _join_lanes(lanes: pa.Table) -> pa.Table:
+    def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for lane in lanes.to_pylist():
+            once = cells_of(lane["once"])
+            yield once, np.ones_like(once)
+            yield cells_of(lane["again"]), unpack(lane["customers"])
+
+    return _summed_tile(lanes["tile"][0].as_py(), parts())
+
+
+def _summed_tile(number: int, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """A tile's row, from portions of cells and their counts."""
+    cells, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for more_cells, more_counts in parts:
+        met, which = np.unique(more_cells, return_inverse=True)
+        new = met[arrays.places_in(cells, met) < 0]
+        gaps = np.searchsorted(cells, new)
+        cells = np.insert(cells, gaps, new)
+        counts = np.insert(counts, gaps, 0)
+        np.add.at(counts, np.searchsorted(cells, met)[which], more_counts)
     counted = {
-        "tile": tile["tile"],
+        "tile": number,
         "n_tokens": counts.sum(),
         "once": pack(np.diff(cells[counts == 1], prepend=0)),
         "again": pack(np.diff(cells[counts > 1], prepend=0)),

@@ -28,13 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm import pair_counts, seating
+from tierwise.llm import seating
 from tierwise.llm.pair_counts import (
+    Lanes,
     PairCounts,
     TileWords,
     TokenPairs,
     at_tiles,
     cells_of,
+    count_pairs,
     rows_and_columns,
 )
 from tierwise.llm.seating import Prior
@@ -126,14 +128,15 @@ class PitmanYorModel:
         ship_library(documents.sparkSession)
         texts, counts = identified_texts(documents), self.counts
         n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 2)).first()[0] or 1
-        lanes = self._lanes(n_bytes / max(counts.n_bytes, 1))
-        keys, n_buckets = arrays.bounds_of(lanes), counts.n_buckets
+        loads = counts.tiles.select("tile", "n_tokens").toArrow().sort_by("tile")["n_tokens"]
+        lanes = Lanes(np.maximum(loads.to_numpy(), 1) * (n_bytes / max(counts.n_bytes, 1)))
+        n_buckets = counts.n_buckets
 
         def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[bundles.KeyedColumns]:
             for pairs in TokenPairs.of(batches):
                 tiles = pairs.tiles(n_buckets, pairs.contexts, pairs.dishes)
                 words = pairs.spelled(pairs.contexts), pairs.spelled(pairs.dishes)
-                yield keys[tiles] + _lot(pairs.doc_ids, lanes[tiles]), [*words, pairs.doc_ids]
+                yield lanes.keys(tiles, _lots(pairs.doc_ids)), [*words, pairs.doc_ids]
 
         scorer = _Scorer(
             [sample.levels for sample in self.samples],
@@ -141,25 +144,13 @@ class PitmanYorModel:
             counts.n_distinct,
             math.ceil(n_bytes / _BYTES_PER_SUM_SHARD),
         )
-        routes = pa.table({"tile": arrays.owners_of(lanes), "key": np.arange(keys[-1])})
-        routes = texts.sparkSession.createDataFrame(routes)
         return (
-            self._tiles()
-            .join(routes, "tile")
-            .groupBy("key")
-            .cogroup(bundles.map_to_bundles(texts, tokens, int(keys[-1])).groupBy("key"))
-            .applyInArrow(lambda tile, held: scorer.partial_sums(tile, held), bundles.BUNDLES)
+            lanes.run(self._tiles(), texts, tokens, scorer.partial_sums, bundles.BUNDLES)
             .groupBy("key")
             .applyInArrow(_totals, f"doc_id long, {', '.join(map(' '.join, _SUMS.items()))}")
             .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
         )
 
-    def _lanes(self, scale: float) -> np.ndarray:
-        """How many tasks share each tile's tokens, so that a very common pair is spread out."""
-        loads = self.counts.tiles.select("tile", "n_tokens").toArrow().sort_by("tile")
-        expected = np.maximum(loads["n_tokens"].to_numpy(), 1) * scale
-        return np.ceil(expected / (2 * pair_counts.TOKENS_PER_TILE)).astype(np.int64)
-
     def _tiles(self) -> DataFrame:
         """All that scoring needs of each tile, with a list over the samples for what they vary."""
         of_dish = ["parent_customers", "parent_tables"]
@@ -180,8 +171,7 @@ def fit_pitman_yor(
     """Count all the documents' tokens, and run ``burn_in + n_samples`` Gibbs sweeps over them."""
     if burn_in < 0 or n_samples < 1:
         raise ValueError("at least one seating must be kept")
-    ship_library(documents.sparkSession)
-    counts = pair_counts.count_pairs(identified_texts(documents))
+    counts = count_pairs(identified_texts(documents))
 
     # The sampler starts with every customer at a table of their own.
     alone = dict.fromkeys(["context_tables", "parent_customers", "parent_tables"], F.col("counts"))
@@ -307,12 +297,11 @@ class _Scorer:
     n_distinct: int
     n_shards: int
 
-    def partial_sums(self, model: pa.Table, tokens: pa.Table) -> pa.Table:
+    def partial_sums(self, tile: dict[str, Any], tokens: pa.Table) -> pa.Table:
         """Bundles of ``doc_id`` and this tile's part of each of its sums."""
-        (tile,) = model.to_pylist()
         totals = _sum_by_document(self._sums(tile, tokens))
         doc_ids, *sums = (column.to_numpy() for column in totals.columns)
-        return pa.table(bundles.bundle(_lot(doc_ids, self.n_shards), [doc_ids, *sums]))
+        return pa.table(bundles.bundle(_lots(doc_ids) % self.n_shards, [doc_ids, *sums]))
 
     def _sums(self, tile: dict[str, Any], tokens: pa.Table) -> Iterator[list[np.ndarray]]:
         """``doc_id`` and the sums over each run of tokens that come from one document."""
@@ -377,8 +366,8 @@ def _listed(frames: Sequence[DataFrame], key: str, names: Sequence[str]) -> Data
     return listed.select(key, *(f"values.{name}" for name in names))
 
 
-def _lot(doc_ids: np.ndarray, choices: np.ndarray | int) -> np.ndarray:
-    return arrays.scramble(doc_ids).view(np.int64) % choices
+def _lots(doc_ids: np.ndarray) -> np.ndarray:
+    return arrays.scramble(doc_ids).view(np.int64)
 
 
 def _totals(partial_sums: pa.Table) -> pa.Table:
