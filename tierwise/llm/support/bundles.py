@@ -15,7 +15,7 @@ from tierwise.llm.support import arrays
 
 BUNDLES = "key long, n_rows long, columns array<binary>"
 MAX_FAN_OUT = 4096
-ROWS_AT_ONCE = 1_300_000
+ROWS_AT_ONCE = 800_000
 
 Values = np.ndarray | pa.BinaryArray | pa.DictionaryArray
 KeyedColumns = tuple[np.ndarray, Sequence[Values]]
