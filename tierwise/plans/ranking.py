@@ -118,7 +118,9 @@ def standings_and_tiers(
     store = checkpoint if are_few(snapshot.size) else stage
     stored = store(scored.select(*ACCOUNT_DAY, *LOAD_ORDER, rules.ranked_score, *keep))
     tiers = TierCuts.fit(stored, rules, size=snapshot.score_bound)
-    if of is not None:
+    if of is not None and are_few(snapshot.size):
+        stored = stored.join(of.select(*ACCOUNT).distinct(), list(ACCOUNT), "semi")
+    elif of is not None:
         stored = Lookup.staged(of.select(*ACCOUNT).distinct(), ACCOUNT).join(stored, "semi")
     return tiers.classify(latest(stored, ACCOUNT_DAY, LOAD_ORDER).drop(*LOAD_ORDER)), tiers
 

@@ -9,9 +9,9 @@ from tierwise.columns import ACCOUNT_DAY, LOAD_ORDER, OVERALL_SCORE, SCORES, SLI
 from tierwise.functions.literals import constant, name_at
 from tierwise.operators.latest import latest
 from tierwise.operators.moments import pair_moments
-from tierwise.operators.percentiles import exact_percentiles
+from tierwise.operators.percentiles import exact_percentiles, is_sortable
 from tierwise.operators.scorecard import Scorecard, per_metric
-from tierwise.operators.snapshot import on_newest_day, rankable, slices_of
+from tierwise.operators.snapshot import on_newest_day, rankable
 from tierwise.operators.tiers import TierCuts, per_tier
 from tierwise.plans.ranking import score_profiles
 from tierwise.rules import RuleBook
@@ -65,8 +65,12 @@ def score_summary(profiles: DataFrame, rules: RuleBook) -> DataFrame:
 
 def tier_cuts(profiles: DataFrame, rules: RuleBook) -> DataFrame:
     """The score needed for each tier per slice; ``unreachable`` if the next tier needs no more."""
-    scores = stage(score_profiles(profiles, rules).select(*SLICE, OVERALL_SCORE))
-    cuts = TierCuts.fit(scores, rules).lookup.join(slices_of(scores), "left")
+    snapshot = rankable(profiles, rules)
+    scores = Scorecard.fit(snapshot, rules).score(snapshot.rows).select(*SLICE, OVERALL_SCORE)
+    if not is_sortable(snapshot.score_bound):
+        scores = stage(scores)
+    tiers = TierCuts.fit(scores, rules, size=snapshot.score_bound)
+    cuts = tiers.lookup.join(snapshot.slices, "left")
     return per_tier(cuts, rules).selectExpr(
         *SLICE,
         "priority_class",
