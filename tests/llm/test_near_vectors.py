@@ -78,6 +78,44 @@ def test_the_audit_widens_a_search_that_misses_pairs_at_the_limit(spark):
     assert counts.sum() / true_counts.sum() == pytest.approx(found.recall, abs=0.03)
 
 
+def test_the_audit_grows_until_it_meets_rare_pairs(spark):
+    rng = np.random.default_rng(3)
+    spread = units(rng.normal(size=(2000, 64)))
+    rows = embeddings(spark, np.vstack([spread, at_cosine(rng, spread[:30], 0.901)]).tolist())
+    narrow = GraphIndex(cell_size=60, homes=1, probes=1, audit_sample=4, max_widenings=0)
+
+    with pytest.warns(UserWarning, match="recall"):
+        found = find_near_vectors(rows, index=narrow)
+
+    (counts,) = columns(found.groups, "n_links")
+    assert found.recall == pytest.approx(counts.sum() / 60)
+
+
+def test_a_clump_does_not_hide_the_misses_of_lone_pairs(spark):
+    rng = np.random.default_rng(4)
+    spread = units(rng.normal(size=(1000, 64)))
+    clump = at_cosine(rng, np.repeat(spread[-1:], 500, axis=0), 0.99999)
+    vectors = np.vstack([spread, at_cosine(rng, spread[:12], 0.901), clump])
+    narrow = GraphIndex(cell_size=300, homes=1, probes=1, max_widenings=0)
+
+    with pytest.warns(UserWarning, match="recall"):
+        found = find_near_vectors(embeddings(spark, vectors.tolist()), index=narrow)
+
+    (counts,) = columns(found.groups, "n_links")
+    assert found.recall == pytest.approx(counts[:12].mean())
+
+
+def test_the_first_search_probes_more_among_many_cells(spark):
+    rng = np.random.default_rng(5)
+    spread = units(rng.normal(size=(1500, 64)))
+    rows = embeddings(spark, np.vstack([spread, at_cosine(rng, spread, 0.901)]).tolist())
+
+    found = find_near_vectors(rows, index=GraphIndex(cell_size=12, fit_sample=300, max_widenings=0))
+
+    (counts,) = columns(found.groups, "n_links")
+    assert counts.mean() >= 0.97
+
+
 def test_odd_vectors_and_ids(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [-inf, 1.0]]

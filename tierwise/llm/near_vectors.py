@@ -5,11 +5,13 @@
 2. Each shard builds a robust-pruned graph, and a vector's lists from its shards are united.
 3. Every vector searches the cells that it *probes*: the nearest ones, and those that its close
    neighbours in the united graph live in. There the search walks the united lists from the medoids
-   and from the vector's own neighbours, and widens until nothing new is in range.
+   and from the vector's own neighbours, and widens until nothing new is in range. The more cells
+   there are, the more are probed: enough for a lone pair at the very limit to meet in one.
 4. What it finds is verified in double precision. A pair counts in one agreed cell, for both its
    ends, so tasks return counts and spanning links and never the pairs of a large group.
-5. A sample of vectors is compared with all others. If recall falls short, the search is repeated
-   with twice the probes and beam.
+5. A share of the vectors is compared with all others. It grows until it holds enough vectors with
+   few partners, whose links are the easiest to miss, or else all vectors. If recall falls short,
+   overall or for those, the search is repeated with twice the probes and beam.
 
 A vector that is null or zero, or holds a null or a number that is not finite, links with nothing.
 Vectors link only with those of their own length. Rows without an id are left out, and rows that
@@ -19,6 +21,7 @@ an empty result.
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -33,13 +36,20 @@ from tierwise.llm.proximity_graph import ProximityGraph, padded
 from tierwise.llm.support import arrays
 from tierwise.llm.support.components import smallest_reachable, union_find
 from tierwise.llm.support.shipping import ship_library
-from tierwise.llm.support.steps import join_side, one_row_per_id, store
+from tierwise.llm.support.steps import join_side, one_row_per_id, store, store_measuring
 from tierwise.llm.vector_cells import Cells
 
 # The search also opens nodes this far outside the range, through which others in it are reached.
 _SLACK = 0.03
 _NOWHERE = np.iinfo(np.int64).max
 _FOUND = "vec_id long, n_links long, root long"
+_FEW_PARTNERS = 3
+_LEAST_PROBES = 5
+# Of the misses that the recall allows, the part that pairs without a common cell may take up.
+_CELL_MISSES = 0.2
+_TRIAL_PAIRS = 4096
+_AUDITED_AT_ONCE = 16_384
+_TILE = 512
 
 
 @dataclass(frozen=True)
@@ -47,13 +57,15 @@ class GraphIndex:
     """How the graph is built, searched and audited.
 
     Cells are fitted on at most ``fit_sample`` vectors, so as to hold about ``cell_size`` each, and
-    shards hold up to about three times as many. At most ``audit_sample`` vectors are audited. The
-    search is widened up to ``max_widenings`` times to reach ``min_recall``.
+    shards hold up to about three times as many. Without ``probes``, their number is fitted to the
+    cells. The audit takes at least ``audit_sample`` vectors and ``audit_share`` of all, and goes on
+    until ``audit_evidence`` of them have a few partners; in a table with fewer such vectors it
+    compares all pairs. The search is widened up to ``max_widenings`` times to reach ``min_recall``.
     """
 
     cell_size: int = 1024
     homes: int = 2
-    probes: int = 5
+    probes: int | None = None
     degree: int = 24
     alpha: float = 1.2
     build_beam: int = 32
@@ -62,11 +74,13 @@ class GraphIndex:
     audit_sample: int = 1000
     min_recall: float = 0.95
     max_widenings: int = 3
+    audit_share: float = 0.01
+    audit_evidence: int = 400
 
 
 @dataclass(frozen=True)
 class NearVectors:
-    """The groups, and the audited recall: 1 if the audited vectors have no partners to miss.
+    """The groups, and the audited recall, which rests on enough links or on the whole table.
 
     ``groups`` has ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest id reachable by links) and ``kept``. ``graph`` has the ``vec_id`` and the united
@@ -128,13 +142,14 @@ def _audited_search(
     points: DataFrame, count: int, min_cosine: float, index: GraphIndex
 ) -> tuple[DataFrame, DataFrame, float]:
     """The graph of different vectors of one length, what its search found, and the recall."""
-    size, lot = max(index.fit_sample, index.audit_sample), F.xxhash64("vec_id")
-    sample = points.where(F.pmod(lot, F.lit(count)) < 2 * size + 100).orderBy(lot).limit(size)
-    sample = sample.toArrow()
     n_cells = count * index.homes / index.cell_size
-    cells = Cells.fit(_units(sample["vector"][: index.fit_sample]), n_cells)
+    cells = Cells.fit(_sample(points, count, index.fit_sample, F.xxhash64("vec_id")), n_cells)
+    if index.probes is None:
+        # A draw of its own, as the vectors that the cells were fitted on lie too safely in them.
+        trial = _sample(points, count, _TRIAL_PAIRS, F.xxhash64("vec_id", F.lit("probes")))
+        index = replace(index, probes=_fitted_probes(cells, trial, min_cosine, index))
     graph = store(_united_graph(points, cells, min_cosine, index))
-    truth = _true_counts(points, sample[: index.audit_sample], min_cosine)
+    truth = _audit(points, count, min_cosine, index)
 
     for _ in range(index.max_widenings + 1):
         found = store(_search(graph, cells, min_cosine, index))
@@ -145,6 +160,35 @@ def _audited_search(
     return graph.select("vec_id", "neighbours"), found, recall
 
 
+def _sample(points: DataFrame, count: int, size: int, lot: Column) -> np.ndarray:
+    """The unit vectors of up to ``size`` points, drawn and ordered by their lot."""
+    drawn = points.where(F.pmod(lot, F.lit(count)) < 2 * size + 100).orderBy(lot).limit(size)
+    return _units(drawn.toArrow()["vector"])
+
+
+def _fitted_probes(cells: Cells, sample: np.ndarray, min_cosine: float, index: GraphIndex) -> int:
+    """How many probes let sampled vectors meet a partner at the limit, in a random direction."""
+    if len(cells) <= _LEAST_PROBES or sample.shape[1] == 1:
+        return _LEAST_PROBES
+    ones = sample[np.arange(_TRIAL_PAIRS) % len(sample)]
+    sideways = np.random.default_rng(len(sample)).normal(size=ones.shape)
+    sideways -= ones * (sideways * ones).sum(axis=1, keepdims=True)
+    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True)
+    others = min_cosine * ones + math.sqrt(1 - min_cosine**2) * sideways.astype(np.float32)
+
+    def reaches(asking: np.ndarray, sought: np.ndarray, probes: int) -> np.ndarray:
+        homes = cells.nearest(sought, index.homes)
+        return (cells.nearest(asking, probes)[:, :, None] == homes[:, None, :]).any(axis=(1, 2))
+
+    probes = _LEAST_PROBES
+    while probes < len(cells):
+        is_met = reaches(ones, others, probes) | reaches(others, ones, probes)
+        if np.mean(~is_met) <= _CELL_MISSES * (1 - index.min_recall):
+            break
+        probes += probes // 4
+    return probes
+
+
 def _united_graph(
     points: DataFrame, cells: Cells, min_cosine: float, index: GraphIndex
 ) -> DataFrame:
@@ -272,32 +316,62 @@ def _is_agreed_search(
     return (own % away == cell) & ((own < reverse) | (own == reverse) & (ids[asking] < ids[found]))
 
 
-def _true_counts(points: DataFrame, audited: pa.Table, min_cosine: float) -> dict[int, int]:
-    """By brute force, the number of partners of each audited vector that has any."""
+def _audit(points: DataFrame, count: int, min_cosine: float, index: GraphIndex) -> DataFrame:
+    """The true counts of random blocks of vectors, until they say enough or none is left."""
+    lot = F.pmod(F.xxhash64("vec_id", F.lit("audit")), F.lit(count))
+    least = max(index.audit_sample, math.ceil(count * index.audit_share), 1)
+    truth, done, evidence = None, 0, 0
+    while done < count and (done < least or evidence < index.audit_evidence):
+        size = min(max(least, 3 * done), _AUDITED_AT_ONCE)
+        block = points.where(lot.between(done, done + size - 1)).toArrow()
+        done += size
+        if len(block):
+            counts = _true_counts(points, block, min_cosine)
+            truth, measured = store_measuring(
+                counts if truth is None else truth.union(counts), evidence=F.count_if("has_few")
+            )
+            evidence = measured["evidence"]
+        else:
+            least += size
+    return truth
+
+
+def _true_counts(points: DataFrame, audited: pa.Table, min_cosine: float) -> DataFrame:
+    """By brute force, ``true_links`` and ``has_few`` of each audited vector that has partners."""
     ids, targets = audited["vec_id"].to_numpy(), _units(audited["vector"], np.float64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(ids), np.int64)
-        for batch in batches:
-            for first in range(0, len(batch), 1024):
-                some = batch[first : first + 1024]
-                is_near = _units(some["vector"], np.float64) @ targets.T >= min_cosine
-                rows, columns = np.nonzero(is_near & (some["vec_id"].to_numpy()[:, None] != ids))
-                np.add.at(counts, columns, some["copies"].to_numpy()[rows])
-        yield pa.record_batch({"vec_id": ids, "n_links": counts}).filter(counts > 0)
-
-    counts = points.mapInArrow(count, "vec_id long, n_links long")
-    return dict(counts.groupBy("vec_id").sum("n_links").collect())
-
-
-def _recall(found: DataFrame, truth: dict[int, int]) -> float:
-    """The lower of the share of all true links found and the mean share per audited vector."""
-    if not truth:
-        return 1.0
-    audited = found.where(f"vec_id IN ({', '.join(map(str, truth))})")
-    counts = dict(audited.groupBy("vec_id").sum("n_links").collect())
-    true, seen = np.array([(n, min(counts.get(vec_id, 0), n)) for vec_id, n in truth.items()]).T
-    return float(min(seen.sum() / true.sum(), np.mean(seen / true)))
+        links, partners = np.zeros((2, len(ids)), np.int64)
+        for some in (b[at : at + _TILE] for b in batches for at in range(0, len(b), _TILE)):
+            units = _units(some["vector"], np.float64)
+            own_ids, copies = some["vec_id"].to_numpy(), some["copies"].to_numpy()
+            for first in range(0, len(ids), _TILE):
+                is_near = targets[first : first + _TILE] @ units.T >= min_cosine
+                places, rows = np.divmod(np.flatnonzero(is_near), len(some))
+                is_other = ids[first + places] != own_ids[rows]
+                np.add.at(links, first + places[is_other], copies[rows[is_other]])
+                np.add.at(partners, first + places[is_other], 1)
+        counted = pa.record_batch({"vec_id": ids, "links": links, "partners": partners})
+        yield counted.filter(links > 0)
+
+    counts = points.mapInArrow(count, "vec_id long, links long, partners long")
+    return counts.groupBy("vec_id").agg(
+        F.sum("links").alias("true_links"), (F.sum("partners") <= _FEW_PARTNERS).alias("has_few")
+    )
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    """The lowest share of true links found: of all, per vector, and per vector with few partners.
+
+    An audit without any link has covered the whole table, so there was none to miss.
+    """
+    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    seen = F.least(F.zeroifnull("n_links"), "true_links")
+    share = seen / F.col("true_links")
+    lowest = F.least(
+        F.sum(seen) / F.sum("true_links"), F.avg(share), F.avg(F.when(F.col("has_few"), share))
+    )
+    return truth.join(counts, "vec_id", "left").agg(F.coalesce(lowest, F.lit(1.0))).first()[0]
 
 
 def _nearest_cells(cells: Cells, count: int) -> Column:
