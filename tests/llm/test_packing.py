@@ -68,8 +68,41 @@ def test_every_window_has_the_target_shares_across_tasks(spark, without_broadcas
         assert all(abs(so_far[name] - 100 * filled * share) <= 2 for name, share in shares.items())
 
 
-def test_odd_rows_and_more_sources_than_queues(spark, monkeypatch):
-    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+def test_each_of_many_sources_keeps_its_share_in_every_window(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TOKENS_PER_TASK", 5000)
+    rows = [(i, corpus.prose(i, 5 + i % 17), f"s{i % 400}") for i in range(800)]
+    rows += [(800, corpus.prose(800, 3000), "one long text"), (801, corpus.prose(801, 500), None)]
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(corpus.token_ids(WORD_PAIRS, text))
+    names = [None, *sorted(sizes.keys() - {None})]
+    counts = np.array([sizes[name] for name in names])
+    deal = RoundRobin.weighted(counts, counts / counts.sum())
+
+    packed = pack_mixture(corpus.table(spark, rows), WORD_PAIRS, window=1000)
+
+    sequences, so_far = packed.orderBy("sequence_id").collect(), Counter()
+    assert unpacked(sequences) == expected(rows)
+    for sequence in sequences:
+        for piece in sequence.pieces:
+            so_far[piece.source] += piece.length
+        given = np.array([so_far[name] for name in names])
+        progress = so_far["one long text"] / sizes["one long text"]
+        assert np.abs(given - progress * counts).max() <= 2
+        assert np.array_equal(given, deal.after_ids(np.array([given.sum()]))[0])
+
+
+@pytest.mark.parametrize("quantum", [1, 0.1, 1 / 3, 0.7, 1e-9, 1e-13, 1e-15])
+def test_an_id_is_due_in_the_round_that_completes_its_credit(quantum):
+    deal, places = RoundRobin(np.array([2000]), np.array([quantum])), np.arange(2000)
+
+    rounds = deal.rounds_before(np.zeros_like(places), places)
+
+    assert np.array_equal(deal.after_rounds(rounds)[:, 0], places)
+    assert np.array_equal(deal.after_rounds(rounds + 1)[:, 0], places + 1)
+
+
+def test_odd_rows_and_sources(spark, monkeypatch):
     monkeypatch.setattr(packing, "TOKENS_PER_TASK", 10_000)
     rows = [(i, text, f"s{i % 5}") for i, text in enumerate(corpus.ODD_TEXTS)]
     rows += [(None, "no id", None), (-1, corpus.prose(0, 50_000), None), *[(99, "again", "")] * 3]

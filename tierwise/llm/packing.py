@@ -7,6 +7,8 @@ share. When a queue runs dry, the others fill its place. Only the last sequence
 
 The deficits after any number of rounds follow from that number alone. So each task takes up the
 deal for its stretch of windows exactly where the stretch before it ends, without waiting for it.
+Within a stretch, ids are ordered by the round in which each is due, without regard to other
+queues. So there may be any number of sources; the deal holds three numbers for each.
 
 Every row is packed, also if its id is null or repeated; equal rows are numbered by ``copy`` and
 placed apart. A null or empty text is just the end id, and a long text runs through as many windows
@@ -18,11 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm.support import arrays
@@ -30,7 +32,6 @@ from tierwise.llm.support.steps import has_repeats, join_side, store
 from tierwise.llm.support.tokens import Vocabulary, part_starts, tokenize_in_order
 from tierwise.llm.support.words import chunks
 
-MAX_QUEUES = 256
 TOKENS_PER_TASK = 2 * 1024 * 1024
 ID_BYTES = 4
 
@@ -39,6 +40,8 @@ _LABEL_TYPES = "doc_id long, copy long, source string, doc_tokens long"
 _PORTIONS = f"{_LABEL_TYPES}, stretch long, position long, start long, length long, ids binary"
 _PIECE = f"struct<{_LABEL_TYPES}, start long, length long, offset long>"
 _SEQUENCES = f"sequence_id long, n_tokens long, ids binary, pieces array<{_PIECE}>"
+# Ids are dealt in the order of these pairs.
+_TURN = np.dtype([("rounds", np.int64), ("position", np.int64)])
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,16 @@ class RoundRobin:
         # The lower limit keeps the number of rounds within 64 bits.
         return cls(sizes, np.maximum(weights / weights.max(), (sizes + 1) / 2.0**61))
 
+    @cached_property
+    def bounds(self) -> np.ndarray:
+        """The *position* at which each queue begins, if all lie end to end."""
+        return arrays.bounds_of(self.sizes)
+
+    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queue of each position, and the place in it."""
+        queues = np.searchsorted(self.bounds, positions, "right") - 1
+        return queues, positions - self.bounds[queues]
+
     def after_rounds(self, rounds: np.ndarray) -> np.ndarray:
         """For each number of whole rounds, how many ids each queue has given."""
         credit = rounds[:, None] * self.quanta
@@ -72,10 +85,20 @@ class RoundRobin:
         room = (dealt - given.sum(1))[:, None] - (np.cumsum(turns, axis=1) - turns)
         return given + np.clip(room, 0, turns)
 
+    def rounds_before(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """How many whole rounds pass before the id at each place of each queue is dealt."""
+        quanta, due = self.quanta[queues], places + 1.0
+        rounds = (due / quanta).astype(np.int64)
+        # The quotient is rounded, so its last bits are settled by the credit itself.
+        doubt = 1 + (int(rounds.max(initial=0)) >> 50)
+        rounds -= doubt
+        for bit in reversed(range((2 * doubt).bit_length())):
+            rounds += ((rounds + (1 << bit)) * quanta < due) * (1 << bit)
+        return rounds
+
     def dealt_before(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
         """How many ids are dealt in all before the one at each place of each queue."""
-        quanta = self.quanta[queues]
-        rounds = self._most_rounds(len(places), lambda r: np.floor(r * quanta) <= places)
+        rounds = self.rounds_before(queues, places)
         turn = np.arange(len(self.sizes)) - queues[:, None]
         others = self.after_rounds(rounds + 1) * (turn < 0) + self.after_rounds(rounds) * (turn > 0)
         return others.sum(1) + places
@@ -107,9 +130,8 @@ def pack_mixture(
 ) -> DataFrame:
     """Pack all documents. ``shares`` are target shares of each window, by source.
 
-    A source without a target gets its share of all tokens, and then the shares are normalised. The
-    named sources and the ``MAX_QUEUES`` commonest have queues of their own; any others, and
-    documents without a source, stand in one more.
+    A source without a target gets its share of all tokens, and then the shares are normalised.
+    Every source has a queue of its own, and documents without a source stand in one more.
 
     A sequence has ``sequence_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers)
     and ``pieces``. Each piece says that ``length`` ids from ``start`` of document ``doc_id`` stand
@@ -120,24 +142,16 @@ def pack_mixture(
     if window < 1 or not all(0 < share < np.inf for share in shares.values()):
         raise ValueError("the window and all shares must be positive")
     copies = _numbered_copies(documents)
-    names = sorted({*shares, *_commonest_sources(documents)})
-    queue = F.zeroifnull(F.array_position(F.lit(names).cast("array<string>"), F.col("source")))
-    order = ["queue", F.xxhash64("doc_id", "source", "text", "copy", F.lit(seed)), "doc_id"]
-    queued = store(tokenize_in_order(copies.withColumn("queue", queue), vocabulary, order, True))
-
-    sizes = np.zeros(len(names) + 1, np.int64)
-    for number, size in queued.groupBy("queue").agg(F.sum("n_tokens")).collect():
-        sizes[number] = size
-    natural = np.maximum(sizes, 1) / max(sizes.sum(), 1)
-    weights = np.array([shares.get(name, natural[i]) for i, name in enumerate([None, *names])])
-    plan = _Plan(
-        RoundRobin.weighted(sizes, weights), window, max(TOKENS_PER_TASK // window, 1), pad_id
-    )
+    order = ["source", F.xxhash64("doc_id", "source", "text", "copy", F.lit(seed)), "doc_id"]
+    queued = store(tokenize_in_order(copies, vocabulary, order, True))
+
+    plan = _Plan(_deal_of(queued, shares), window, max(TOKENS_PER_TASK // window, 1), pad_id)
+    openings = _opening_turns(documents.sparkSession, plan)
 
     placed = queued.join(join_side(part_starts(queued)), "part").withColumns(
         {"position": F.col("part_start") + F.col("offset"), "doc_tokens": F.col("n_tokens")}
     )
-    portions = placed.mapInArrow(partial(_cut_at_stretches, plan), _PORTIONS)
+    portions = placed.mapInArrow(partial(_cut_at_stretches, plan, openings), _PORTIONS)
     return portions.groupBy("stretch").applyInArrow(lambda rows: _fill(plan, rows), _SEQUENCES)
 
 
@@ -151,34 +165,64 @@ def _numbered_copies(documents: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).count().select(*rows.columns, copy)
 
 
-def _commonest_sources(documents: DataFrame) -> list[str]:
-    counts = documents.groupBy(F.col("source").cast("string").alias("source")).count().dropna()
-    return [row.source for row in counts.orderBy(F.desc("count"), "source").take(MAX_QUEUES)]
+def _deal_of(queued: DataFrame, shares: Mapping[str, float]) -> RoundRobin:
+    """One queue for each source in their order, after an empty one, so that there always is one."""
+    named = F.array_position(F.lit(list(shares)).cast("array<string>"), F.col("source"))
+    sources = queued.groupBy("source").agg(F.sum("n_tokens").alias("size")).orderBy("source")
+    sources = sources.select("size", F.zeroifnull(named).alias("named")).toArrow()
+    sizes, named = (np.append(0, column.to_numpy()) for column in sources.columns)
+    natural = np.maximum(sizes, 1) / max(sizes.sum(), 1)
+    targets = np.array([0, *shares.values()])[named]
+    return RoundRobin.weighted(sizes, np.where(named > 0, targets, natural))
+
+
+def _turns(deal: RoundRobin, positions: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays([deal.rounds_before(*deal.locate(positions)), positions], _TURN)
+
+
+def _opening_turns(spark: SparkSession, plan: _Plan) -> np.ndarray:
+    """The turn of each stretch's first id. Only this step looks at all queues together."""
 
+    def position(dealt: int) -> int:
+        before, after = plan.deal.after_ids(np.array([dealt, dealt + 1]))
+        queue = np.argmax(after - before)
+        return plan.deal.bounds[queue] + before[queue]
 
-def _cut_at_stretches(plan: _Plan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [position(dealt) for dealt in batch["id"].to_pylist()]
+            yield pa.record_batch({"position": pa.array(found, pa.int64())})
+
+    firsts = spark.range(0, int(plan.deal.sizes.sum()), plan.window * plan.stretch_windows)
+    positions = firsts.mapInArrow(find, "position long").toArrow()["position"].to_numpy()
+    return np.sort(_turns(plan.deal, positions))
+
+
+def _cut_at_stretches(
+    plan: _Plan, openings: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Cut each document into the portions that fall into the same stretch of windows.
 
     A ``position`` counts the ids of all earlier queues and those earlier in the own queue.
     """
-    queue_starts = arrays.bounds_of(plan.deal.sizes)
-    span = plan.window * plan.stretch_windows
+    deal = plan.deal
     for chunk in chunks(batches, column="ids"):
-        queues, sizes = chunk["queue"].to_numpy(), chunk["doc_tokens"].to_numpy()
-        places = chunk["position"].to_numpy() - queue_starts[queues]
-        first = plan.deal.dealt_before(queues, places) // span
-        counts = plan.deal.dealt_before(queues, places + sizes - 1) // span - first + 1
+        positions, sizes = chunk["position"].to_numpy(), chunk["doc_tokens"].to_numpy()
+        first = np.searchsorted(openings, _turns(deal, positions), "right") - 1
+        counts = np.searchsorted(openings, _turns(deal, positions + sizes - 1), "right") - first
         rows, stretches = arrays.owners_of(counts), arrays.ranges(first, counts)
 
-        distinct, which = np.unique(stretches, return_inverse=True)
-        given = plan.deal.after_ids(distinct * span)[which, queues[rows]]
-        starts = np.maximum(given - places[rows], 0)
+        # A stretch opens within a round, in which the queues before its first id had their turn.
+        (queues, places), opening = deal.locate(positions[rows]), openings[stretches]
+        credits = ((opening["rounds"] + [[0], [1]]) * deal.quanta[queues]).astype(np.int64)
+        given = np.clip(opening["position"] - deal.bounds[queues], *credits)
+        starts = np.maximum(given - places, 0)
         cuts = np.append(arrays.bounds_of(sizes)[rows] + starts, sizes.sum())
         yield pa.record_batch(
             {name: chunk[name].take(rows) for name in _LABELS}
             | {
                 "stretch": stretches,
-                "position": chunk["position"].to_numpy()[rows] + starts,
+                "position": positions[rows] + starts,
                 "start": starts,
                 "length": np.diff(cuts),
                 "ids": arrays.as_binaries(_unpacked(chunk["ids"], cuts[-1]), cuts),
@@ -189,17 +233,21 @@ def _cut_at_stretches(plan: _Plan, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _fill(plan: _Plan, portions: pa.Table) -> pa.Table:
     """Deal one stretch's portions into its windows, where each queue's ids stand together."""
     portions = portions.sort_by("position")
-    portion_bounds = arrays.bounds_of(portions["length"].to_numpy())
+    sizes = portions["length"].to_numpy()
+    portion_bounds = arrays.bounds_of(sizes)
     total = portion_bounds[-1]
     window_bounds = np.append(np.arange(0, total, plan.window), total)
     first_window = portions["stretch"][0].as_py() * plan.stretch_windows
-    given = plan.deal.after_ids(first_window * plan.window + window_bounds)
 
-    # The portions lie queue after queue, and each queue gives to window after window.
+    # The portions lie queue after queue, so a stable sort by round puts the ids in dealing order.
+    queues, places = plan.deal.locate(portions["position"].to_numpy())
+    rounds = plan.deal.rounds_before(np.repeat(queues, sizes), arrays.ranges(places, sizes))
+    window_of_id = np.empty(total, np.int32)
+    window_of_id[np.argsort(rounds, kind="stable")] = arrays.owners_of(np.diff(window_bounds))
+
     n_windows = len(window_bounds) - 1
-    gift_bounds = arrays.bounds_of(np.diff(given, axis=0).T.ravel())
-    cuts = np.union1d(portion_bounds, gift_bounds)
-    windows = (np.searchsorted(gift_bounds, cuts[:-1], "right") - 1) % n_windows
+    cuts = np.union1d(portion_bounds, arrays.run_bounds(window_of_id))
+    windows = window_of_id[cuts[:-1]]
     by_window = np.argsort(windows, kind="stable")
     starts, lengths = cuts[by_window], np.diff(cuts)[by_window]
     rows = np.searchsorted(portion_bounds, starts, "right") - 1
