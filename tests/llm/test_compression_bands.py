@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -34,6 +35,13 @@ def encoded(n_bytes):
     return base64.encodebytes(random.Random(n_bytes).randbytes(n_bytes)).decode()
 
 
+def random_words(alphabet, n_bytes):
+    # Noise that is made up for the test.
+    rng = random.Random(n_bytes)
+    words = ("".join(rng.choices(alphabet, k=rng.randint(2, 9))) for _ in range(n_bytes // 3))
+    return " ".join(words)[:n_bytes]
+
+
 def listing(n_lines):
     status = "the_same_long_status_message: nothing_to_report"
     return "\n".join(f"row {n} {status}" for n in range(n_lines))
@@ -69,6 +77,17 @@ def test_each_kind_of_junk_gets_its_reason(spark):
     ]
 
 
+def test_words_of_random_letters_or_hex_digits_are_rejected(spark):
+    shortest = {string.ascii_letters: 512, string.ascii_lowercase: 2048, "0123456789abcdef": 4096}
+    texts = [random_words(signs, n) for signs, least in shortest.items() for n in (least, 10**6)]
+    texts.append(f"{corpus.prose(0, 1200)} {random_words(string.ascii_letters, 6000)}")
+
+    judged = corpus.by_id(judge_quality(corpus.documents(spark, texts)))
+
+    reasons = [judged[i].reason for i in range(len(texts))]
+    assert reasons == ["incompressible"] * 6 + ["incompressible_chunks"]
+
+
 def test_limits_follow_the_length():
     low, high = QualityRules(bands=((100, 0.4, 1.0), (10_000, 0.2, 0.6))).limits([0, 1000, 10**9])
 

@@ -29,9 +29,9 @@ PROSE_BANDS = (
     (16, 0.50, 10.0),
     (128, 0.38, 1.10),
     (256, 0.33, 0.88),
-    (1024, 0.26, 0.75),
-    (4096, 0.22, 0.68),
-    (65536, 0.17, 0.62),
+    (1024, 0.26, 0.65),
+    (4096, 0.22, 0.52),
+    (65536, 0.17, 0.48),
 )
 SYMBOLS = b"#*$%&|<>"
 
@@ -99,12 +99,15 @@ def _word_reason(measures: Column, rules: QualityRules) -> Column:
 
 
 def _reason(measures: Column, rules: QualityRules) -> Column:
+    # Where only a part of the text is noise, the reason names the chunks and not the whole.
+    noise = measures["high_chunk_share"]
+    is_part_noise = (noise > rules.max_chunk_share) & (noise < 1 - rules.max_chunk_share)
     return (
         _word_reason(measures, rules)
         .when(measures["ratio"] < measures["low_limit"], "repetitive")
-        .when(measures["ratio"] > measures["high_limit"], "incompressible")
+        .when((measures["ratio"] > measures["high_limit"]) & ~is_part_noise, "incompressible")
         .when(measures["low_chunk_share"] > rules.max_chunk_share, "repetitive_chunks")
-        .when(measures["high_chunk_share"] > rules.max_chunk_share, "incompressible_chunks")
+        .when(noise > rules.max_chunk_share, "incompressible_chunks")
     )
 
 
