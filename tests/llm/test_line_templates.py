@@ -29,7 +29,11 @@ def plain_removal(texts, tree):
         constant = max(math.ceil(len(words) * tree.similarity), tree.depth + 1)
         level = min(sorted(counts, reverse=True)[:constant], default=0)
         template = tuple(w if n >= level else "<*>" for w, n in zip(words, counts))
-        if level >= tree.min_documents and set(template) != {"<*>"}:
+        if set(template) == {"<*>"}:
+            template = tuple(words)
+        if set(template) == {"<*>"}:
+            template = tuple(corpus.words(texts[place[0]].split("\n")[place[1]]))
+        if level >= tree.min_documents:
             holders[template].add(place)
     dropped = set().union(*(h for h in holders.values() if len(dict(h)) >= tree.min_documents))
     return {
@@ -64,6 +68,20 @@ def test_a_field_is_variable_even_if_one_value_prevails(spark):
     assert [row[:2] for row in removal.templates.collect()] == [("Comments are now <*> here", 31)]
 
 
+def test_wildcards_alone_give_way_to_the_masked_or_the_exact_line(spark):
+    bodies = [f"{name}\n\nposts/{i}" for i, name in enumerate(NAMES[:5])]
+    texts = [f"Home/About\n{body}\n2024-01-05 10:32 4{i} views" for i, body in enumerate(bodies)]
+    others = ["2024-01-06 09:00 7 comments", *["in/four"] * 4]
+
+    removal = drop_template_lines(corpus.documents(spark, texts + others))
+
+    assert sorted(map(tuple, removal.templates.collect())) == [
+        ("<*> <*> <*> views", 5, 5, 0),
+        ("Home/About", 5, 5, 0),
+    ]
+    assert [row.text for row in removal.documents.orderBy("doc_id").collect()] == bodies + others
+
+
 def test_documents_are_counted_and_the_first_can_be_spared(spark):
     long = corpus.prose("long", 20_000, line_words=20_000)
     rows = [(i, f"in five\n{long}" + "\nin four" * (i > 1), None) for i in range(1, 6)]

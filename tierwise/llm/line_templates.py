@@ -5,13 +5,15 @@ the wildcard ``<*>``; then the number of words and the first few words lead each
 the leaf, a word's *support* is how often it stands at its position. A line's best supported words
 are its constant part, and words with less support than any of those are generalised to wildcards.
 Unlike a parser that reads one line after another, this gives the same templates in any order.
+Wildcards alone would match unrelated lines. Where nothing else is left, the template is the line
+with just its data masked or, if it holds only data, the line itself.
 
 Only built-in functions are used. Equal lines are parsed once, and leaves are only ever counted,
 never gathered, so a line that a third of the documents hold costs no more than any other.
 
-Every row comes back. Null and empty texts, blank lines and lines that hold only data are left
-alone, and lines of any length are parsed whole. Rows with the same id and text count as one
-document and are treated alike; ids may be null. An empty table gives empty results.
+Every row comes back. Null and empty texts and blank lines are left alone, and lines of any length
+are parsed whole. Rows with the same id and text count as one document and are treated alike; ids
+may be null. An empty table gives empty results.
 """
 
 from __future__ import annotations
@@ -75,7 +77,8 @@ def drop_template_lines(documents: DataFrame, tree: TemplateTree = TemplateTree(
     with passing_folder(documents.sparkSession) as folder:
         lines = store(_lines_in_busy_leaves(documents, tree, folder), folder)
         parsed = join_side(_templates_of(lines, tree, folder), folder)
-        uses = store(lines.join(parsed, "line_id").select("template", "doc", "line_no"), folder)
+        template = F.coalesce("template", "bare_data", "line").alias("template")
+        uses = store(lines.join(parsed, "line_id").select(template, "doc", "line_no"), folder)
         recurring = join_side(
             uses.groupBy("template", "doc")
             .count()
@@ -104,7 +107,10 @@ def _document_key() -> Column:
 
 
 def _lines_in_busy_leaves(documents: DataFrame, tree: TemplateTree, folder: str) -> DataFrame:
-    """The lines whose leaf has enough lines for a template to recur, with their data masked."""
+    """The lines whose leaf has enough lines for a template to recur, with their data masked.
+
+    ``bare_data`` is the unmasked line if it holds nothing but data, and otherwise null.
+    """
     raw, line = F.col("raw"), F.col("line")
     has_unusual_gap = reduce(or_, (raw.contains(gap) for gap in _UNUSUAL_GAPS))
     spaced = F.when(has_unusual_gap, F.regexp_replace(raw, r"[ \t-\r]+", " ")).otherwise(raw)
@@ -119,7 +125,8 @@ def _lines_in_busy_leaves(documents: DataFrame, tree: TemplateTree, folder: str)
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
     return (
         lines.join(join_side(busy.select("leaf"), folder), "leaf", "semi")
-        .withColumn("line", _masked(line))
+        .withColumns({"line": _masked(line), "bare_data": line})
+        .withColumn("bare_data", F.when(~_has_constant(line), F.col("bare_data")))
         .withColumn("line_id", F.unhex(F.md5(line)))
     )
 
@@ -128,9 +135,16 @@ def _masked(words: Column) -> Column:
     return F.regexp_replace(words, _DATA_WORD, WILDCARD)
 
 
+def _has_constant(words: Column) -> Column:
+    return F.trim(F.replace(words, F.lit(WILDCARD))) != ""
+
+
 def _templates_of(lines: DataFrame, tree: TemplateTree, folder: str) -> DataFrame:
-    """``line_id`` and ``template`` of each distinct line whose constant words could recur."""
-    distinct = store(lines.groupBy("leaf", "line_id", "line").count(), folder)
+    """``line_id`` and ``template`` of each distinct line whose constant words could recur.
+
+    The template is null if it would be wildcards alone.
+    """
+    distinct = store(lines.where("line != ''").groupBy("leaf", "line_id", "line").count(), folder)
     words = distinct.select(
         "leaf", "line_id", "count", F.posexplode(F.split("line", " ")).alias("position", "word")
     ).withColumn("slot", F.xxhash64("leaf", "position", "word"))
@@ -156,7 +170,7 @@ def _templates_of(lines: DataFrame, tree: TemplateTree, folder: str) -> DataFram
         supported.withColumn("level", F.explode(F.array(level)))
         .where(F.col("level") >= tree.min_documents)
         .select("line_id", F.array_join(F.transform("words", generalised), " ").alias("template"))
-        .where(F.trim(F.replace("template", F.lit(WILDCARD))) != "")
+        .withColumn("template", F.when(_has_constant(F.col("template")), F.col("template")))
     )
 
 
