@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -109,6 +110,19 @@ def land(folder, rows, schema=schemas.PROFILES):
     draft.rename(draft.with_name(f"{next(_numbers)}.parquet"))
 
 
+@contextmanager
+def traffic(spark):
+    """Count the rows that the block's stages shuffle and write."""
+    context = spark.sparkContext._jsc.sc()
+    counts = Counter()
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        done = context.statusStore().lastStageAttempt(number)
+        counts.update(shuffled=done.shuffleWriteRecords(), written=done.outputRecords())
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, frame, percentile, places_off, tuples
+from tests.support import assert_same_rows, day, frame, percentile, places_off, traffic, tuples
 from tierwise.errors import TableError
+from tierwise.operators import nearest
 from tierwise.operators.as_of import with_state_before
 from tierwise.operators.auc import area_under_curve
 from tierwise.operators.bounded import collect_bounded
@@ -194,6 +195,38 @@ def test_matches_are_within_the_slack_of_the_nearest(spark, chance, any_size, sl
             assert (row.match_key, row.distance) == (None, None)
 
 
+def test_matching_stores_few_rows_however_many_boxes_are_near(spark, chance, as_if_huge):
+    schema = "key bigint, realm string, x double, y double"
+    ring = [(i, "EU", math.cos(i), math.sin(i)) for i in range(300)]
+    queries = [(i, "EU", chance.gauss(0, 0.01), chance.gauss(0, 0.01)) for i in range(300)]
+
+    with traffic(spark) as moved:
+        found = with_nearest(
+            frame(spark, queries, schema), frame(spark, ring, schema), ["realm"], "xy", "key", 0.0
+        ).collect()
+
+    closest = {q[0]: min(ring, key=lambda t: math.dist(q[2:], t[2:]))[0] for q in queries}
+    assert {row.key: row.match_key for row in found} == closest
+    assert moved["written"] <= 3 * (len(queries) + len(ring))
+
+
+def test_targets_too_many_for_a_task_are_searched_box_by_box(spark, chance, monkeypatch):
+    monkeypatch.setattr(nearest, "POINTS_PER_TASK", 20)
+    monkeypatch.setattr(nearest, "QUERIES_PER_SHARD", 10)
+    schema = "key bigint, realm string, x double, y double"
+    targets = [(i, "EU" if i < 48 else "NA", chance.random(), chance.random()) for i in range(60)]
+    queries = [(i, ("EU", "NA")[i % 2], chance.uniform(-1, 2), chance.random()) for i in range(200)]
+
+    found = with_nearest(
+        frame(spark, queries, schema), frame(spark, targets, schema), ["realm"], "xy", "key", 0.0
+    )
+
+    assert sorted(tuples(found, "key", "match_key")) == [
+        (q[0], min((math.dist(q[2:], t[2:]), t[0]) for t in targets if t[1] == q[1])[1])
+        for q in queries
+    ]
+
+
 def test_descendants_are_totalled_through_chains_stars_and_loops(spark, chance):
     parents = {node: chance.randrange(150) for node in range(150)}
     parents |= {node: node - 1 for node in range(200, 270)}

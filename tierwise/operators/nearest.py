@@ -1,21 +1,31 @@
 """A nearest-neighbour join in a few dimensions, with a guaranteed bound and no table of all pairs.
 
-The targets are split into ever smaller boxes, one table per level, until each box holds one point.
-Every query walks down the levels by joins. A box offers one of its points as a match, and is opened
-only if it could hold a point that beats the best match so far by more than the allowed slack. How
-many boxes of one size can do so depends on the slack and the dimension, not on the number of rows.
+The targets are split into ever smaller boxes, and every query walks down the levels. A box offers
+one of its points as a match, and is opened only if it could hold a point that beats the best match
+so far by more than the allowed slack. How many boxes of one size can do so depends on the slack and
+the dimension, not on the number of rows, but it can be hundreds. So only boxes that are too large
+for a task are opened by joins. A smaller one is sent to the queries that reach it, and the rest of
+their walk makes no rows for Spark to sort and spill.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.lookup import Lookup, lookup, total_bytes
+from tierwise.functions.formulas import is_finite
+from tierwise.operators.lookup import Lookup, total_bytes
 from tierwise.sources.scratch import checkpoint_measuring, stage
 
+POINTS_PER_TASK = 250_000
+QUERIES_PER_SHARD = 10_000
+_QUERIES_PER_STEP = 256
+
 
 def with_nearest(
     queries: DataFrame,
@@ -34,48 +44,139 @@ def with_nearest(
     to_sample = _length([f"{axis} - sample.{axis}" for axis in axes])
     to_box = _length([f"greatest({axis}_low - {axis}, {axis} - {axis}_high, 0D)" for axis in axes])
     offer = f"IF(sample IS NULL, NULL, struct({to_sample} AS distance, sample.match_key))"
-    promising = f"filter(boxes, b -> b.gap * {1 + slack!r}D < best.distance).box"
+    promising = f"filter(boxes, b -> b.gap * {1 + slack!r}D < best.distance)"
     no_match = "CAST(NULL AS STRUCT<distance: DOUBLE, match_key: BIGINT>) AS best"
 
-    search = queries.select(*point).distinct().selectExpr("*", no_match, "array('') AS boxes")
-    for level in _levels(targets, by, axes, key):
-        opened = search.select(*point, "best", F.explode_outer("boxes").alias("parent"))
-        search = (
+    search = queries.select(*point).distinct().selectExpr("*", no_match, "array('') AS large")
+    found = []
+    for level, points in _levels(targets, by, axes, key):
+        opened = search.select(*point, "best", F.explode_outer("large").alias("parent"))
+        search = stage(
             level.join(opened if level.is_small else stage(opened), "left")
             .groupBy(*point)
             .agg(
                 F.expr(f"min(least(best, {offer})) AS best"),
-                F.expr(f"collect_list(struct(box, {to_box} AS gap)) FILTER (WHERE size > 1) boxes"),
+                F.expr(f"collect_list(IF(size > 1, struct(box, size, {to_box} gap), NULL)) boxes"),
+            )
+            .selectExpr(
+                *point,
+                "best",
+                f"filter({promising}, b -> b.size > {POINTS_PER_TASK}).box AS large",
+                f"filter({promising}, b -> b.size <= {POINTS_PER_TASK}) AS small",
             )
-            .withColumn("boxes", F.expr(promising))
         )
-    return lookup(queries, search.select(*point, "best.match_key", "best.distance"), point)
+        visits = search.select(*point, F.inline("small")).drop("gap")
+        found.append(_search_boxes(visits, points, [*by, "box"], axes, slack))
+    offers = reduce(DataFrame.unionByName, found, search.select(*point, "best"))
+    best = offers.groupBy(*point).agg(F.min("best").alias("best"))
+    matches = best.select(*point, "best.match_key", "best.distance")
+    return Lookup.staged(matches, point).join(queries)
 
 
-def _levels(targets: DataFrame, by: Sequence[str], axes: Sequence[str], key: str) -> list[Lookup]:
-    """Each level's boxes by ``parent``. A box is named by the halves that lead to it."""
+def _levels(
+    targets: DataFrame, by: Sequence[str], axes: Sequence[str], key: str
+) -> Iterator[tuple[Lookup, DataFrame]]:
+    """Each level's boxes by ``parent``, and their points, until every box fits a task.
+
+    A box is named by the halves that lead to it.
+    """
     extent = [f"min({axis}) AS {axis}_low" for axis in axes]
     extent += [f"max({axis}) AS {axis}_high" for axis in axes]
     sample = f"min(struct(match_key, {', '.join(axes)})) AS sample"
     halves = [f"IF({axis} - {axis}_low > {axis}_high - {axis}, '1', '0')" for axis in axes]
 
-    points = targets.groupBy(*by, *axes).agg(F.min(key).alias("match_key"))
+    finite = targets.where(" AND ".join(map(is_finite, axes)))
+    points = finite.groupBy(*by, *axes).agg(F.min(key).cast("bigint").alias("match_key"))
     points = points.selectExpr("*", "'' AS parent", "'/' AS box")
-    levels = []
     while True:
         points = stage(points)
         boxes = points.groupBy(*by, "parent", "box").agg(
             *map(F.expr, ["count(*) AS size", sample, *extent])
         )
         boxes, measured = checkpoint_measuring(boxes, size=total_bytes(boxes), most=F.max("size"))
-        levels.append(Lookup(boxes, [*by, "parent"], measured["size"]))
-        if measured["most"] <= 1:
-            return levels
-        crowded = Lookup(boxes.where("size > 1").drop("parent"), [*by, "box"], measured["size"])
+        yield Lookup(boxes, [*by, "parent"], measured["size"]), points
+        if measured["most"] <= POINTS_PER_TASK:
+            return
+        large = boxes.where(F.col("size") > POINTS_PER_TASK).drop("parent")
+        crowded = Lookup(large, [*by, "box"], measured["size"])
         points = crowded.join(points).selectExpr(
             *by, *axes, "match_key", "box AS parent", f"concat(box, {', '.join(halves)}) AS box"
         )
 
 
+def _search_boxes(
+    visits: DataFrame, points: DataFrame, box: Sequence[str], axes: Sequence[str], slack: float
+) -> DataFrame:
+    """The ``best`` match of each visit of a query to a box that fits a task.
+
+    A box's visits are dealt into shards, each with a copy of its points. The shards grow with the
+    box, so that all further copies together hold fewer rows than the visits.
+    """
+    shard_count = f"ceil(count(*) / greatest(max(size), {QUERIES_PER_SHARD})) AS shards"
+    shards = Lookup(visits.groupBy(*box).agg(F.expr(shard_count)), box)
+    own_shard = f"pmod(xxhash64({', '.join(axes)}), shards) AS shard"
+    every_shard = "explode(sequence(0L, shards - 1)) AS shard"
+    dealt = shards.join(visits).selectExpr(*box, *axes, own_shard)
+    copies = shards.join(points).selectExpr(*box, *axes, "match_key", every_shard)
+    best = F.expr("CAST(NULL AS STRUCT<distance: DOUBLE, match_key: BIGINT>)")
+    return (
+        dealt.groupBy(*box, "shard")
+        .cogroup(copies.groupBy(*box, "shard"))
+        .applyInArrow(_box_search(axes, slack), dealt.withColumn("best", best).schema)
+        .drop("box", "shard")
+    )
+
+
+def _box_search(axes: Sequence[str], slack: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The walk below one box. Its parts are nested, so that workers need not import the library."""
+
+    def split(points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per level, where each parent's boxes begin, and every box's sample and extent."""
+        members = np.arange(points.shape[1])
+        paths = np.zeros((1, len(members)), np.int64)
+        while len(members):
+            order = np.lexsort(paths[::-1])
+            members, paths = members[order], paths[:, order]
+            is_first = np.diff(paths, prepend=-1).any(axis=0)
+            firsts, box, at = np.flatnonzero(is_first), is_first.cumsum() - 1, points[:, members]
+            low, high = (end.reduceat(at, firsts, axis=1) for end in (np.minimum, np.maximum))
+            yield np.r_[0, np.bincount(paths[0, firsts]).cumsum()], members[firsts], low, high
+            shares_box = np.bincount(box)[box] > 1
+            paths = np.vstack([box, at - low[:, box] > high[:, box] - at])
+            members, paths = members[shares_box], paths[:, shares_box]
+
+    def walk(queries: np.ndarray, points: np.ndarray, levels: list) -> tuple[np.ndarray, ...]:
+        """Each query's distance and match. Of equally near offers, the first point wins."""
+        count, nobody = queries.shape[1], points.shape[1]
+        best, match = np.full(count, np.inf), np.full(count, nobody)
+        query, box = np.arange(count), np.zeros(count, np.int64)
+        for begins, samples, low, high in levels:
+            parts = begins[box + 1] - begins[box]
+            query = query.repeat(parts)
+            box = (begins[box + 1] - parts.cumsum()).repeat(parts) + np.arange(len(query))
+            at, sample = queries.take(query, 1), samples[box]
+            distance = np.sqrt(sum(np.square(at - points.take(sample, 1))))
+            match[query[distance < best[query]]] = nobody
+            np.minimum.at(best, query, distance)
+            is_best = distance == best[query]
+            np.minimum.at(match, query[is_best], sample[is_best])
+            gap = np.sqrt(sum(np.square(at - at.clip(low.take(box, 1), high.take(box, 1)))))
+            opens = (gap * (1 + slack) < best[query]) & (gap < distance)
+            query, box = query[opens], box[opens]
+        return best, match
+
+    def search(visits: pa.Table, targets: pa.Table) -> pa.Table:
+        by_key = [(name, "ascending") for name in ("match_key", *axes)]
+        targets = targets.sort_by(by_key, null_placement="at_start")
+        queries, points = (np.stack([t[a].to_numpy() for a in axes]) for t in (visits, targets))
+        levels = list(split(points))
+        steps = np.array_split(queries, len(visits) // _QUERIES_PER_STEP + 1, axis=1)
+        distance, match = map(np.concatenate, zip(*(walk(step, points, levels) for step in steps)))
+        best = pa.table({"distance": distance, "match_key": targets["match_key"].take(match)})
+        return visits.append_column("best", best.to_struct_array())
+
+    return search
+
+
 def _length(differences: Sequence[str]) -> str:
     return f"sqrt({' + '.join(f'({d}) * ({d})' for d in differences)})"
