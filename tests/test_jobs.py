@@ -20,6 +20,7 @@ from tests.support import (
     raw_line,
     spenders,
     stop_at,
+    traffic,
     tuples,
 )
 from tierwise import STANDARD_RULES, rank_profiles
@@ -27,9 +28,9 @@ from tierwise.errors import DataError, RuleError, TableError
 from tierwise.jobs import feed, frozen_cuts, publish, queries, tier_tables, validation
 from tierwise.jobs.audit import audit_publication
 from tierwise.jobs.backfill import backfill, finished_slices
-from tierwise.jobs.late_rows import loaded_through, publish_new_loads
+from tierwise.jobs.late_rows import loaded_through, publish_new_loads, with_first_classes
 from tierwise.plans.frozen import CutStore
-from tierwise.sources import schemas
+from tierwise.sources import schemas, scratch
 from tierwise.sources.tables import CatalogTable, FolderTable
 from tierwise.sources.versioned import VersionedTable
 
@@ -146,6 +147,21 @@ def test_scattered_slices_are_gathered_into_one_file_each(source, target):
     assert len(data_files(target.path)) == 2
 
 
+def test_large_slices_are_gathered_before_they_are_scored(source, target, monkeypatch, capsys):
+    monkeypatch.setattr(scratch, "FEW_ROWS", 0)
+    for _ in range(4):
+        land(source.path, spenders(3) + spenders(3, "NA"))
+    ranking = rank_profiles(source.read(), SPEND_RULES)
+
+    ranking.publish(target)
+    ranking.gathered.explain()
+
+    _, before_shuffle = capsys.readouterr().out.split("REBALANCE_PARTITIONS_BY_COL")
+    assert "score_overall" not in before_shuffle
+    assert len(data_files(target.path)) == 2
+    assert tuples(target.read(ranking.rows.schema)) == tuples(ranking.rows)
+
+
 def test_a_stopped_backfill_resumes_and_then_has_nothing_to_do(source, target, folder_table):
     ledger = folder_table("ledger")
     land(source.path, [row for offset in (0, 1, 3) for row in spenders(4, day_id=day(offset))])
@@ -182,6 +198,27 @@ def test_late_rows_republish_only_their_slices(source, target, folder_table):
     assert data_files(target.path) == second
 
 
+def test_only_replaced_slices_are_shuffled_to_find_first_classes(spark):
+    def rows(realm, records, label):
+        return [(record, record, realm, DAY, 0.5, 1.0, label) for record in records]
+
+    untouched, added = rows("NA", range(100, 600), "Gold"), rows("OCE", range(600, 1100), "Gold")
+    first = frame(spark, untouched + rows("EU", [1, 1], "Gold"), schemas.CLASSES)
+    final = frame(spark, untouched + added + rows("EU", [1, 1, 2], "Silver"), schemas.CLASSES)
+    touched = frame(spark, [("EU", DAY), ("OCE", DAY)], "realm_code string, day_id date")
+
+    with traffic(spark) as moved:
+        compared = with_first_classes(final, first, touched)
+        found = tuples(compared, "record_id", "first_class", "republished")
+
+    assert sorted(found) == [
+        *[(1, "Gold", True), (1, "Gold", True), (2, None, True)],
+        *((row[0], "Gold", False) for row in untouched),
+        *((row[0], None, True) for row in added),
+    ]
+    assert moved["shuffled"] < len(untouched)
+
+
 def test_rows_are_caught_up_whatever_their_load_time(source, target, folder_table):
     progress = folder_table("progress")
     land(source.path, spenders(4) + spenders(2, "NA") + spenders(2, "OCE"))

@@ -23,6 +23,16 @@ def rows(spark):
     return lambda *given: frame(spark, given, SCHEMA)
 
 
+def test_a_task_writes_one_file_per_partition_however_many_it_meets(spark, rows, tmp_path):
+    table = FolderTable(spark, str(tmp_path))
+    mixed = [(key, "2017-10-01", f"R{key % 20}", key) for key in range(60)]
+
+    written = replaced(table, rows(*mixed).coalesce(1), gather=False)
+
+    assert tuples(written) == tuples(rows(*mixed))
+    assert len(data_files(table.path)) == 20
+
+
 @pytest.fixture(params=["folder", "catalog"])
 def table(request, spark, tmp_path):
     if request.param == "folder":

@@ -11,7 +11,8 @@ from tierwise.columns import SLICE
 from tierwise.functions.clock import moment
 from tierwise.jobs.publish import read_profiles
 from tierwise.operators.latest import latest
-from tierwise.operators.snapshot import within_slices
+from tierwise.operators.lookup import Lookup, lookup
+from tierwise.operators.snapshot import slices_of, within_slices
 from tierwise.plans.ranking import rank_profiles
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import checkpoint
@@ -56,6 +57,28 @@ def publish_new_loads(
     return touched.select(*SLICE)
 
 
+def with_first_classes(final: DataFrame, first: DataFrame, touched: DataFrame) -> DataFrame:
+    """Add each row's ``first_class``, and whether its slice was ``republished`` since.
+
+    ``first`` is the ranking as it stood before the ``touched`` slices were published. Records are
+    joined only where a slice was replaced: an untouched slice still is its first publication, and
+    a new one had none. Rows of one ``record_id`` must be copies.
+    """
+    before = within_slices(first, touched)
+    replaced = checkpoint(slices_of(before))
+    classes = before.selectExpr("record_id", "priority_class AS first_class").distinct()
+    compared = Lookup.staged(classes, ["record_id"]).join(within_slices(final, replaced), "left")
+
+    others = lookup(final, replaced, SLICE, "anti")
+    flagged = lookup(others, touched.withColumn("republished", F.lit(True)), SLICE, "left")
+    return (
+        flagged.fillna({"republished": False})
+        .withColumn("first_class", F.expr("IF(republished, NULL, priority_class)"))
+        .unionByName(compared.withColumn("republished", F.lit(True)))
+        .select(*final.columns, "first_class", "republished")
+    )
+
+
 def loaded_through(progress: FolderTable) -> datetime | None:
     """The latest load time that the published ranking includes; None before the first run."""
     return progress.read(_PROGRESS).agg(F.max("loaded_through")).first()[0]

@@ -20,8 +20,7 @@ from tierwise.jobs.audit import audit_publication
 from tierwise.jobs.backfill import backfill, finished_slices
 from tierwise.jobs.compaction import compact_profiles
 from tierwise.jobs.from_logs import publish_from_logs
-from tierwise.jobs.late_rows import publish_new_loads
-from tierwise.operators.lookup import Lookup, lookup
+from tierwise.jobs.late_rows import publish_new_loads, with_first_classes
 from tierwise.operators.snapshot import newest_day
 from tierwise.plans.frozen import CutStore
 from tierwise.plans.ranking import APPROXIMATE, Accuracy, standings
@@ -115,15 +114,9 @@ def republish_late_rows(
     target, progress = _table(spark, "ranking"), _table(spark, "progress", ())
 
     publish_new_loads(source, target, progress, rules, loaded_before=first_run_at)
-    first = target.read(schemas.CLASSES).selectExpr("record_id", "priority_class AS first_class")
-    first_publication = Lookup.staged(first.distinct(), ["record_id"])
+    first = stage(target.read(schemas.CLASSES).select("record_id", *SLICE, "priority_class"))
     touched = publish_new_loads(source, target, progress, rules)
-
-    final = target.read(schemas.CLASSES).drop("cs_class")
-    compared = first_publication.join(final, "left")
-    flagged = lookup(compared, touched.withColumn("republished", F.lit(True)), SLICE, "left")
-    flagged = flagged.fillna({"republished": False})
-    return flagged.select(*final.columns, "first_class", "republished")
+    return with_first_classes(target.read(schemas.CLASSES).drop("cs_class"), first, touched)
 
 
 def publication_audit(

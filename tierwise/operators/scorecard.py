@@ -44,6 +44,11 @@ class Scorecard:
         """Learn every slice's ladders from its own rows, with cuts at most ``error`` off."""
         return cls(fit_ladders(snapshot, rules, error), rules)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the ladders are broadcast, so that scoring leaves every row in its task."""
+        return self._cards.is_small
+
     def score(self, metrics: DataFrame) -> DataFrame:
         """Add every bin, all points and the scores; all are null in a row without ladders."""
         return with_scores(self.with_points(metrics), self.rules)

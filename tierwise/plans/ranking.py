@@ -27,7 +27,7 @@ from tierwise.operators.snapshot import on_newest_day, rankable
 from tierwise.operators.tiers import TierCuts
 from tierwise.rules import RuleBook
 from tierwise.sources.scratch import are_few, checkpoint, stage
-from tierwise.sources.tables import Table
+from tierwise.sources.tables import Table, clustered
 
 
 @dataclass(frozen=True)
@@ -48,19 +48,26 @@ APPROXIMATE = Accuracy(metric_error=0.001, tier_error=0.0001)
 
 @dataclass(frozen=True)
 class Ranking:
-    """Ranked rows in the published layout, with the ladders and tier cuts that explain them."""
+    """Ranked rows in the published layout, with the ladders and tier cuts that explain them.
+
+    ``gathered`` has the same rows, brought together by slice before scoring doubles their width.
+    """
 
     rows: DataFrame
     ladders: DataFrame
     tiers: TierCuts
     is_scattered: bool
+    gathered: DataFrame | None = None
 
     def publish(self, target: Table) -> None:
         """Replace the ranked slices in the target.
 
         The rows are shuffled only if writing them where they are would make many small files.
         """
-        target.replace(self.rows, gather=self.is_scattered)
+        if self.gathered is None:
+            target.replace(self.rows, gather=self.is_scattered)
+        else:
+            target.replace(self.gathered, gather=False)
 
 
 def rank_profiles(profiles: DataFrame, rules: RuleBook, accuracy: Accuracy = EXACT) -> Ranking:
@@ -80,7 +87,12 @@ def rank_profiles(profiles: DataFrame, rules: RuleBook, accuracy: Accuracy = EXA
         scores = stage(scores)
     tiers = TierCuts.fit(scores, rules, error=accuracy.tier_error, size=snapshot.score_bound)
     rows = tiers.classify(scored).select(*scored.columns, "cs_class", "priority_class")
-    return Ranking(rows, card.ladders, tiers, snapshot.is_scattered)
+    gathered = None
+    stay_in_place = card.is_small and tiers.lookup.is_small
+    if snapshot.is_scattered and stay_in_place and not are_few(snapshot.size):
+        by_slice = published_layout(card.score(clustered(snapshot.rows, SLICE)), rules)
+        gathered = tiers.classify(by_slice).select(rows.columns)
+    return Ranking(rows, card.ladders, tiers, snapshot.is_scattered, gathered)
 
 
 def published_layout(scored: DataFrame, rules: RuleBook) -> DataFrame:

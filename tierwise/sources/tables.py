@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tierwise.sources.realm_folders import (
 _WITHDRAWN = StructField("is_withdrawn", BooleanType())
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _overwrite_mode_lock = Lock()
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 @dataclass(frozen=True)
@@ -57,14 +59,15 @@ class FolderTable:
     def replace(self, rows: DataFrame, gather: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into.
 
-        Without ``gather``, every task writes its rows where they are, which saves a shuffle.
+        Without ``gather``, every task writes its rows where they are, which saves a shuffle, and
+        as they come, which saves a sort.
         """
         if not self.partition_by:
             raise TableError(f"{self.path} has no partitions to replace")
-        if gather:
-            rows = clustered(rows, self.partition_by)
-        writer = with_folder_names(rows, self.partition_by).write.partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        by = self.partition_by
+        with nullcontext(clustered(rows, by)) if gather else _for_unsorted_write(rows) as placed:
+            writer = with_folder_names(placed, by).write.partitionBy(*by)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
@@ -205,6 +208,25 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+@contextmanager
+def _for_unsorted_write(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows in a session whose tasks fill a few partitions at once, and sort only for any more.
+
+    The caller's session is left alone: if this setting changed between the planning and the start
+    of another thread's write, that write would fail.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    own = spark.newSession()
+    for name, value in (_UNSORTED_WRITES | spark.conf.getAll).items() - own.conf.getAll.items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
     """Inserts into catalog tables take their overwrite mode from the session alone."""
