@@ -22,6 +22,7 @@ from tests.support import (
     spenders,
     stop_at,
     ticket,
+    traffic,
     tuples,
 )
 from tierwise import rank_profiles
@@ -134,6 +135,17 @@ def test_one_profile_writes_one_last_tier(deliver_to, run, cuts):
     assert tuples(snapshots.tier_alerts(run), "spa_key", "new_class") == [(7, "Silver")]
 
 
+def test_a_batch_is_stored_once_before_it_is_published(spark, deliver_to, run):
+    deliver = deliver_to(snapshots.rank_arriving_slices, schemas.PROFILES, SPEND_RULES)
+    rows = spenders(4) + spenders(2, "NA")
+
+    with traffic(spark) as moved:
+        deliver(*rows)
+
+    assert snapshots.live_classes(run).count() == len(rows)
+    assert moved["written"] == 2 * len(rows)
+
+
 def test_a_batch_that_fails_halfway_is_ranked_once(spark, deliver_to, run):
     deliver = deliver_to(snapshots.rank_arriving_slices, schemas.PROFILES, SPEND_RULES)
     early, late = spenders(4) + spenders(2, "NA"), [profile(9, purchased_total_amt=9)] * 2

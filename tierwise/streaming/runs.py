@@ -72,16 +72,18 @@ class StreamRun:
         rows: DataFrame,
         handle: Callable[[DataFrame, str], None],
         output_mode: str = "append",
+        reads_once: bool = False,
     ) -> StreamingQuery:
         """Start calling ``handle(batch, batch_name)``, which must bear a repeat of the last batch.
 
         The batch is stored first, so the handler may read it any number of times, or not at all,
-        and the stream's state still moves on exactly once.
+        and the stream's state still moves on exactly once. A handler that ``reads_once`` the whole
+        batch needs no such copy.
         """
 
         def handle_stored(batch: DataFrame, number: int) -> None:
             with short_lived_stages():
-                handle(stage(batch), f"{name}-{number}")
+                handle(batch if reads_once else stage(batch), f"{name}-{number}")
 
         return self._writer(name, rows).outputMode(output_mode).foreachBatch(handle_stored).start()
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierwise.columns import ACCOUNT, ACCOUNT_DAY, LOAD_ORDER, MEASURES, OVERALL_SCORE
+from tierwise.columns import ACCOUNT, ACCOUNT_DAY, LOAD_ORDER, MEASURES, OVERALL_SCORE, SLICE
 from tierwise.functions.clock import hour_of, is_late_load
 from tierwise.functions.formulas import as_metric
 from tierwise.functions.rule_columns import any_metric
@@ -20,7 +20,7 @@ from tierwise.plans.ranking import rank_profiles
 from tierwise.rules import RuleBook
 from tierwise.sources import schemas
 from tierwise.sources.scratch import stage
-from tierwise.sources.tables import FolderTable
+from tierwise.sources.tables import FolderTable, clustered, replaced
 from tierwise.sources.versioned import VersionedTable
 from tierwise.streaming.runs import BATCH, StreamRun, once_each, store_batch
 
@@ -37,16 +37,19 @@ def rank_arriving_slices(
     """Rank again every slice that gains a row, however late, and publish it in ``ranking``.
 
     The table ``arrived`` gathers the rows so far by day, so that a batch reads only its own days.
+    It is the only copy of a batch, and keeps a slice's rows together, ready to be published.
     """
     arrived = FolderTable(run.spark, run.path("arrived"), ("dt", BATCH))
     ranking = FolderTable(run.spark, run.path("ranking"))
 
     def republish(batch: DataFrame, batch_name: str) -> None:
-        store_batch(arrived, batch, batch_name)
-        rank_profiles(within_slices(arrived.read(batch.schema), batch), rules).publish(ranking)
+        named = clustered(batch, SLICE).withColumn(BATCH, F.lit(batch_name))
+        so_far = replaced(arrived, named, gather=False)
+        touched = within_slices(so_far, so_far.where(F.col(BATCH) == batch_name))
+        rank_profiles(touched, rules).publish(ranking)
 
     rows = profiles.where("realm_code IS NOT NULL").select("record_id", *ACCOUNT_DAY, *MEASURES)
-    return [run.each_batch("ranking", with_dt(rows), republish)]
+    return [run.each_batch("ranking", with_dt(rows), republish, reads_once=True)]
 
 
 def live_classes(run: StreamRun) -> DataFrame:
