@@ -118,7 +118,9 @@ def traffic(spark):
     first = context.dagScheduler().nextStageId()
     yield counts
     context.listenerBus().waitUntilEmpty()
-    for number in range(first, context.dagScheduler().nextStageId()):
+    # A long session forgets the stages that it skipped before any that ran.
+    is_known = spark.sparkContext.statusTracker().getStageInfo
+    for number in filter(is_known, range(first, context.dagScheduler().nextStageId())):
         done = context.statusStore().lastStageAttempt(number)
         counts.update(shuffled=done.shuffleWriteRecords(), written=done.outputRecords())
 

@@ -28,6 +28,7 @@ from tierwise.errors import DataError, RuleError, TableError
 from tierwise.jobs import feed, frozen_cuts, publish, queries, tier_tables, validation
 from tierwise.jobs.audit import audit_publication
 from tierwise.jobs.backfill import backfill, finished_slices
+from tierwise.jobs.compaction import compact_profiles
 from tierwise.jobs.late_rows import loaded_through, publish_new_loads, with_first_classes
 from tierwise.plans.frozen import CutStore
 from tierwise.sources import schemas, scratch
@@ -450,3 +451,59 @@ def test_exporting_a_day_again_replaces_it_even_by_nothing(spark, folder_table):
 
     assert exported(1) == [(1, "up"), (2, "gone")]
     assert exported(2) == []
+
+
+def test_compaction_shuffles_each_row_once_into_few_files(spark, source, target, many_tasks):
+    rows = spenders(500) + spenders(500, "NA") + spenders(500, day_id=day(1))
+    land(source.path, rows)
+
+    with traffic(spark) as moved:
+        compacted = compact_profiles(source, target)
+
+    assert tuples(compacted, *source.read().columns) == tuples(source.read())
+    assert len(rows) <= moved["shuffled"] < 1.1 * len(rows)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(data_files(target.path)) < len(slice_sizes(target)) + tasks
+
+
+def test_compaction_reduces_a_crowded_key_before_any_shuffle(spark, source, target, many_tasks):
+    flood, last = [profile(0)] * 2000, profile(0, loaded_at=at(99))
+    land(source.path, [*spenders(500), last, *flood])
+
+    with traffic(spark) as moved:
+        compacted = compact_profiles(source, target)
+
+    guests = tuples(compacted.where("spa_key = 0"), "record_id", "versions", "deliveries")
+    assert guests == [(last["record_id"], 2, 2001)]
+    assert compacted.count() == 501
+    assert moved["shuffled"] < 550
+
+
+@pytest.mark.parametrize("others", [0, 800], ids=["crowded", "ordinary"])
+def test_compaction_of_copies_ties_and_nulls(source, target, others):
+    rows = [
+        *[profile(1, record_id=5)] * 2,
+        profile(1, record_id=4, loaded_at=at(99), tickets_7d=3),
+        *(profile(2, record_id=number) for number in (7, 6, None)),
+        profile(2, record_id=8, loaded_at=None),
+        *[profile(3, "", record_id=None)] * 2,
+        profile(4, UNNAMEABLE_REALMS[0], record_id=9),
+        *(profile(None), profile(5, None), {**profile(6), "day_id": None}),
+    ]
+    land(source.path, rows + spenders(others, "NA"))
+
+    compacted = compact_profiles(source, target).where("realm_code != 'NA'")
+
+    shown = ("spa_key", "realm_code", "record_id", "tickets_7d", "versions", "deliveries")
+    assert tuples(compacted, *shown) == [
+        (1, "EU", 4, 3, 2, 3),
+        (2, "EU", 7, 0, 3, 4),
+        (3, "", None, 0, 0, 2),
+        (4, UNNAMEABLE_REALMS[0], 9, 0, 1, 1),
+    ]
+
+
+def test_compaction_of_no_rows(source, target):
+    land(source.path, [])
+
+    assert compact_profiles(source, target).isEmpty()

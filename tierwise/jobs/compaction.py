profile_compaction: shuffle each profile row once

Symptom: Compacting 41 MB of profiles (1.69M rows) shuffled 261 MB.
Evidence: Whole rows went through two exchanges, 125 MB to pick the winners and 105 MB to gather them for the write; the counts took two more and a sort-merge join.
Fix: One range shuffle by day, realm and account serves the counts, the winners and the write. Keys that would crowd a range, 5,000 at most, are still reduced before any shuffle. The tests' row counter now bears skipped stages that a long session has forgotten.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 521 -> 531 s, shuffle 2.68 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.51 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 2246 -> 1919 s, shuffle 16.13 -> 5.81 GB, spill 1.92 -> 0.00 GB, read 4.02 -> 9.06 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 1107 -> 302 MB; with hot keys, at 1 GB of input CPU 480 -> 545 s, shuffle 2.26 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.48 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -1,26 +1,69 @@
-"""Reducing repeated and restated snapshot rows to one per account, realm and day."""
+"""Reducing repeated and restated snapshot rows to one per account, realm and day.
+
+The rows are shuffled once, into even ranges of day, realm and account. That brings a key's rows
+together and leaves a task with few slices, so it writes its winners where they are. A key that
+would crowd its range, such as the one that all guests share, is reduced by all tasks instead.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.columns import ACCOUNT_DAY, LOAD_ORDER
+from tierwise.columns import ACCOUNT_DAY, LOAD_ORDER, SLICE
 from tierwise.jobs.publish import read_profiles
 from tierwise.operators.latest import latest
 from tierwise.operators.snapshot import with_dt
-from tierwise.sources.tables import Table, replaced
+from tierwise.sources.tables import Table, clustered, replaced
+
+MOST_CROWDED_KEYS = 5000
+CROWDED_SHARE_OF_TASK = 0.25
+
+_WRITE_ORDER = ("day_id", "realm_code", "spa_key")
 
 
 def compact_profiles(source: Table, target: Table) -> DataFrame:
     """Write each key's last loaded row with all its columns, and return the target.
 
-    ``versions`` counts the key's different records and ``deliveries`` all its rows. Rows without a
-    realm are left out.
+    ``versions`` counts the key's different records and ``deliveries`` all its rows. Rows without an
+    account, a realm or a day are left out.
     """
-    profiles = read_profiles(source, target).where("realm_code IS NOT NULL")
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in ACCOUNT_DAY)
+    profiles = read_profiles(source, target).where(has_key)
+    is_crowded = _has_crowded_key(profiles)
+    winners = _compact_in_all_tasks(profiles.where(is_crowded)).unionByName(
+        _compact_in_ranges(profiles.where(~is_crowded))
+    )
+    return replaced(target, with_dt(winners), gather=False)
+
+
+def _has_crowded_key(profiles: DataFrame) -> Column:
+    """Whether a row's key would fill much of a task. This estimate only chooses the plan."""
+    key = F.xxhash64(*ACCOUNT_DAY)
+    commonest = F.expr(f"approx_top_k(key, {MOST_CROWDED_KEYS})")
+    total, sizes = profiles.select(key.alias("key")).agg(F.count("*"), commonest).first()
+    task_rows = total / int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return key.isin([found for found, size in sizes if size > task_rows * CROWDED_SHARE_OF_TASK])
+
+
+def _compact_in_ranges(profiles: DataFrame) -> DataFrame:
+    """One shuffle and one sort serve the counts, the choice of the winners and the write."""
+    records = Window.partitionBy(*_WRITE_ORDER).orderBy("record_id")
+    whole_key = records.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_copy = F.col("record_id").eqNullSafe(F.lag("record_id").over(records))
+    counted = (
+        profiles.repartitionByRange(*_WRITE_ORDER)
+        .withColumn("_is_copy", is_copy)
+        .withColumn("versions", F.count_if(~F.col("_is_copy")).over(whole_key))
+        .withColumn("deliveries", F.count("*").over(whole_key))
+    )
+    return latest(counted.drop("_is_copy"), _WRITE_ORDER, LOAD_ORDER)
+
+
+def _compact_in_all_tasks(profiles: DataFrame) -> DataFrame:
+    """Every task passes on one whole row per key, and of the others only the ids."""
     counts = profiles.groupBy(*ACCOUNT_DAY).agg(
         F.count_distinct("record_id").alias("versions"), F.count("*").alias("deliveries")
     )
     winners = latest(profiles, ACCOUNT_DAY, LOAD_ORDER)
-    return replaced(target, with_dt(winners.join(counts, list(ACCOUNT_DAY))))
+    return clustered(winners.join(counts, list(ACCOUNT_DAY)), SLICE)
