@@ -112,7 +112,7 @@ def land(folder, rows, schema=schemas.PROFILES):
 
 @contextmanager
 def traffic(spark):
-    """Count the rows that the block's stages shuffle and write."""
+    """Count the rows that the block's stages read, shuffle and write."""
     context = spark.sparkContext._jsc.sc()
     counts = Counter()
     first = context.dagScheduler().nextStageId()
@@ -122,7 +122,11 @@ def traffic(spark):
     is_known = spark.sparkContext.statusTracker().getStageInfo
     for number in filter(is_known, range(first, context.dagScheduler().nextStageId())):
         done = context.statusStore().lastStageAttempt(number)
-        counts.update(shuffled=done.shuffleWriteRecords(), written=done.outputRecords())
+        counts.update(
+            read=done.inputRecords(),
+            shuffled=done.shuffleWriteRecords(),
+            written=done.outputRecords(),
+        )
 
 
 class Stop(Exception):

@@ -53,6 +53,21 @@ def deliver_to(spark, run, tmp_path):
     return for_job
 
 
+@pytest.fixture
+def route(spark, run, tmp_path):
+    """Make a function that lands tickets and purchases, and routes them by ``standings``."""
+
+    def deliver(tickets, purchases):
+        land(tmp_path / "tickets", tickets, schemas.TICKETS)
+        land(tmp_path / "purchases", purchases, schemas.PURCHASES)
+        opened = arriving_files(spark, str(tmp_path / "tickets"), schemas.TICKETS)
+        paid = arriving_files(spark, str(tmp_path / "purchases"), schemas.PURCHASES)
+        standings = open_source(spark, f"{tmp_path}/standings")
+        finish(routing.route_tickets(opened, paid, run, standings))
+
+    return deliver
+
+
 @pytest.fixture(scope="module")
 def cuts(spark):
     """Cuts by which a lifetime spend of 1 has no status, 55 is Silver and 100 Diamond."""
@@ -257,6 +272,37 @@ def test_a_late_purchase_updates_a_routed_ticket(spark, run, tmp_path):
     assert routed[2:4] == [(2, "Silver", 0, 0), (2, "Silver", 1, 3)]
 
 
+def test_routing_reads_a_batch_seldom_and_no_later_standings(spark, route, run, tmp_path):
+    later = [(key, "EU", DAY, 0.1, "Bronze") for key in range(5000)]
+    land(tmp_path / "standings", [(1, "EU", day(-1), 0.5, "Gold")], schemas.STANDINGS)
+    land(tmp_path / "standings", later, schemas.STANDINGS)
+    purchases = [purchase(1, at(1), 2) for _ in range(1000)]
+
+    with traffic(spark) as moved:
+        route([ticket(1, at(2)) for _ in range(40)], purchases)
+
+    routed = tuples(routing.routed_tickets(run), "priority_class", "recent_spend")
+    assert routed == [("Gold", 2000)] * 40
+    assert len(purchases) < moved["read"] < 8 * len(purchases)
+
+
+def test_routing_bears_nulls_copies_and_a_stop(route, run, tmp_path):
+    land(tmp_path / "standings", [(1, "EU", day(-1), 0.5, "Gold")], schemas.STANDINGS)
+    gold, paid = ticket(1, at(2)), purchase(1, at(-1), 5)
+
+    route([ticket(3, None)], [paid, paid, purchase(3, None, 7), purchase(None, at(1), 9)])
+    with stop_at(files, "create_file"), pytest.raises(StreamingQueryException):
+        route([gold, gold, ticket(None, at(2)), ticket(2, at(2), realm_code=None)], [])
+    route([], [])
+
+    assert tuples(routing.routed_tickets(run).drop("ticket_id", "realm_code")) == [
+        (None, "No Status", 0, 0),
+        (1, "Gold", 1, 5),
+        (2, "No Status", 0, 0),
+        (3, "No Status", 0, 0),
+    ]
+
+
 def test_a_job_with_an_interval_keeps_following_its_folder(spark, tmp_path):
     run = StreamRun(spark, str(tmp_path / "out"), interval="100 milliseconds")
     land(tmp_path / "landing", [purchase(1, at(0), 2)], schemas.PURCHASES)

@@ -14,13 +14,12 @@ from pyspark.sql.types import StructType
 
 from tierwise.columns import ACCOUNT
 from tierwise.functions.clock import month_of
-from tierwise.operators.bounded import collect_bounded
 from tierwise.operators.latest import latest
 from tierwise.operators.lookup import Lookup, lookup
 from tierwise.operators.running import sum_before
 from tierwise.reports.tickets import with_priority
 from tierwise.sources import schemas
-from tierwise.sources.scratch import stage
+from tierwise.sources.scratch import measuring, stage
 from tierwise.sources.tables import FolderTable, Table
 from tierwise.sources.versioned import VersionedTable
 from tierwise.streaming.runs import BATCH, StreamRun, store_batch, thin_copies
@@ -43,21 +42,31 @@ def route_tickets(
     """
     payments, routed = FolderTable(run.spark, run.path("payments"), ("month", BATCH)), _routed(run)
 
-    def route(batch: DataFrame, batch_name: str) -> None:
+    def route(arrivals: DataFrame, batch_name: str) -> None:
+        batch, span = measuring(
+            stage,
+            arrivals,
+            first_day=F.min(F.to_date("opened_at")).cast("string"),
+            last_day=F.max(F.to_date("opened_at")).cast("string"),
+            reached=_months("paid_at", days_away=1),
+        )
         accounts = Lookup(batch.select(*ACCOUNT).distinct(), ACCOUNT)
         paid = batch.where("purchase_id IS NOT NULL").select(*ACCOUNT, "paid_at", "amount")
         paid = _with_month(paid, "paid_at")
         store_batch(payments, paid, batch_name)
 
         opened = _with_month(batch.where("ticket_id IS NOT NULL"), "opened_at")
-        new = _classed(opened, standings.read(schemas.STANDINGS))
-        reached = _months(paid, "paid_at", days_away=1)
-        partitions = {p for p in routed.version().commits if p[1] in reached}
+        first_day, last_day = (F.lit(span[end] or None) for end in ("first_day", "last_day"))
+        new = _classed(opened, standings.read(schemas.STANDINGS), first_day, last_day)
+        partitions = {p for p in routed.version().commits if p[1] in (span["reached"] or [])}
         filed = stage(accounts.join(routed.read(partitions, StructType.fromDDL(_ROUTED)), "semi"))
-        affected = stage(filed.select(*_TICKET).unionByName(new).distinct())
+        affected, needed = measuring(
+            stage,
+            filed.select(*_TICKET).unionByName(new).distinct(),
+            months=_months("opened_at", days_away=-1),
+        )
 
-        months = _months(affected, "opened_at", days_away=-1)
-        nearby = payments.read(paid.schema).where(F.col("month").isin(months))
+        nearby = payments.read(paid.schema).where(F.col("month").isin(needed["months"] or []))
         updated = with_recent_payments(affected, accounts.join(nearby, "semi"))
         changed = updated.join(filed, ["ticket_id", "recent_purchases"], "anti")
         routed.add(changed.select(updated.columns), _last_filings, batch_name)
@@ -67,7 +76,8 @@ def route_tickets(
     events = thin_copies(openings, "ticket_id").unionByName(
         thin_copies(charges, "purchase_id"), allowMissingColumns=True
     )
-    return [run.each_batch("routing", events.dropDuplicates(["ticket_id", "purchase_id"]), route)]
+    once = events.dropDuplicates(["ticket_id", "purchase_id"])
+    return [run.each_batch("routing", once, route, reads_once=True)]
 
 
 def routed_tickets(run: StreamRun) -> DataFrame:
@@ -104,18 +114,25 @@ def with_recent_payments(tickets: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def _classed(tickets: DataFrame, standings: DataFrame) -> DataFrame:
-    """Look in the last few days' standings first, and in older ones only for the tickets left."""
+def _classed(
+    tickets: DataFrame, standings: DataFrame, first_day: Column, last_day: Column
+) -> DataFrame:
+    """Look in the last few days' standings first, and in older ones only for the tickets left.
+
+    The tickets were opened from ``first_day`` through ``last_day``. A standing counts from the day
+    after its own, so those of ``last_day`` and later are not read.
+    """
 
     def classed_by(some: DataFrame, days: Column) -> DataFrame:
         callers = some.select(*ACCOUNT).dropna().distinct()
         return with_priority(some, lookup(standings.where(days), callers, ACCOUNT, "semi"))
 
-    first = tickets.agg(F.min(F.to_date("opened_at")).cast("string")).first()[0]
-    is_recent = F.col("day_id") >= F.date_sub(F.lit(first).cast("date"), _RECENT_DAYS)
-    classed = stage(classed_by(tickets, is_recent))
+    is_recent = F.col("day_id") >= F.date_sub(first_day.cast("date"), _RECENT_DAYS)
+    is_known = F.col("day_id") < last_day.cast("date")
     is_left = F.isnull("tier_day") & F.isnotnull("spa_key")
-    if not classed.where(is_left).isEmpty():
+    recent = classed_by(tickets, is_recent & is_known)
+    classed, found = measuring(stage, recent, left=F.count_if(is_left))
+    if found["left"] and not standings.where(~is_recent).isEmpty():
         older = classed_by(classed.where(is_left).select(tickets.columns), ~is_recent)
         classed = classed.where(~is_left).unionByName(older)
     return classed.select(*_TICKET)
@@ -134,8 +151,8 @@ def _with_month(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("month", month_of(F.to_date(time)))
 
 
-def _months(rows: DataFrame, time: str, days_away: int) -> list[str]:
-    """The months of the rows' days, and of the days that lie ``days_away`` from them."""
+def _months(time: str, days_away: int) -> Column:
+    """An aggregate for the months of the rows' days, and of the days ``days_away`` from them."""
     day = F.to_date(time)
-    months = rows.select(F.explode(F.array(month_of(day), month_of(F.date_add(day, days_away)))))
-    return [month for (month,) in collect_bounded(months.distinct(), "months")]
+    near = F.date_add(day, days_away)
+    return F.array_union(F.collect_set(month_of(day)), F.collect_set(month_of(near)))
