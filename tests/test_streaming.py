@@ -161,6 +161,34 @@ def test_a_batch_is_stored_once_before_it_is_published(spark, deliver_to, run):
     assert moved["written"] == 2 * len(rows)
 
 
+def test_a_batch_is_not_read_again_for_its_slices(spark, deliver_to):
+    deliver = deliver_to(snapshots.rank_arriving_slices, schemas.PROFILES, SPEND_RULES)
+    rows = spenders(300) + spenders(200, "NA")
+
+    with (
+        traffic(spark) as moved,
+        stop_at(snapshots, "rank_profiles"),
+        pytest.raises(StreamingQueryException, match="Stop"),
+    ):
+        deliver(*rows)
+
+    assert len(rows) <= moved["read"] < 1.1 * len(rows)
+
+
+@pytest.mark.parametrize("most_noted", [100, 2], ids=["few", "many"])
+def test_odd_slices_are_ranked_as_at_once(spark, deliver_to, run, monkeypatch, most_noted):
+    monkeypatch.setattr(snapshots, "MOST_SLICES_NOTED", most_noted)
+    deliver = deliver_to(snapshots.rank_arriving_slices, schemas.PROFILES, SPEND_RULES)
+    rows = [profile(None, realm) for realm in ("", "EU", "eu ", *UNNAMEABLE_REALMS)] * 2
+
+    deliver(profile(1, None))
+    deliver(*rows, {**profile(2), "day_id": None})
+
+    live = snapshots.live_classes(run)
+    at_once = rank_profiles(frame(spark, rows), SPEND_RULES).rows
+    assert tuples(live) == tuples(at_once, *live.columns)
+
+
 def test_a_batch_that_fails_halfway_is_ranked_once(spark, deliver_to, run):
     deliver = deliver_to(snapshots.rank_arriving_slices, schemas.PROFILES, SPEND_RULES)
     early, late = spenders(4) + spenders(2, "NA"), [profile(9, purchased_total_amt=9)] * 2

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -85,6 +85,28 @@ class FolderTable:
             self.replace(self.read().limit(0).unionByName(markers, allowMissingColumns=True))
 
 
+@dataclass(frozen=True, kw_only=True)
+class ObservedTable(FolderTable):
+    """A folder table for one ``replace``, which also aggregates the rows into ``observation``.
+
+    An observation hears only of its own session, and an unsorted write runs in another. So the
+    caller cannot attach it beforehand.
+    """
+
+    observation: Observation
+    figure: Column
+
+    def replace(self, rows: DataFrame, gather: bool = True) -> None:
+        """Replace the partitions that ``rows`` fall into, as ``FolderTable`` does."""
+        if not self.partition_by:
+            raise TableError(f"{self.path} has no partitions to replace")
+        by = self.partition_by
+        with nullcontext(clustered(rows, by)) if gather else _for_unsorted_write(rows) as placed:
+            observed = placed.observe(self.observation, self.figure)
+            writer = with_folder_names(observed, by).write.partitionBy(*by)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """A table or view by name. A missing target is created as Parquet, under ``path`` if given."""

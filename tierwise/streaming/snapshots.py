@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.columns import ACCOUNT, ACCOUNT_DAY, LOAD_ORDER, MEASURES, OVERALL_SCORE, SLICE
 from tierwise.functions.clock import hour_of, is_late_load
 from tierwise.functions.formulas import as_metric
+from tierwise.functions.literals import small_table
 from tierwise.functions.rule_columns import any_metric
 from tierwise.operators.lookup import lookup
 from tierwise.operators.running import max_before
@@ -20,10 +21,12 @@ from tierwise.plans.ranking import rank_profiles
 from tierwise.rules import RuleBook
 from tierwise.sources import schemas
 from tierwise.sources.scratch import stage
-from tierwise.sources.tables import FolderTable, clustered, replaced
+from tierwise.sources.tables import FolderTable, ObservedTable, clustered, replaced
 from tierwise.sources.versioned import VersionedTable
 from tierwise.streaming.runs import BATCH, StreamRun, once_each, store_batch
 
+MOST_SLICES_NOTED = 10_000
+
 _LOAD_HOUR = ("realm_code", "load_hour")
 _ALERTS = """
     record_id bigint, spa_key bigint, realm_code string, day_id date, loaded_at timestamp_ntz,
@@ -43,10 +46,8 @@ def rank_arriving_slices(
     ranking = FolderTable(run.spark, run.path("ranking"))
 
     def republish(batch: DataFrame, batch_name: str) -> None:
-        named = clustered(batch, SLICE).withColumn(BATCH, F.lit(batch_name))
-        so_far = replaced(arrived, named, gather=False)
-        touched = within_slices(so_far, so_far.where(F.col(BATCH) == batch_name))
-        rank_profiles(touched, rules).publish(ranking)
+        so_far, touched = _store_noting_slices(arrived, batch, batch_name)
+        rank_profiles(within_slices(so_far, touched), rules).publish(ranking)
 
     rows = profiles.where("realm_code IS NOT NULL").select("record_id", *ACCOUNT_DAY, *MEASURES)
     return [run.each_batch("ranking", with_dt(rows), republish, reads_once=True)]
@@ -122,6 +123,30 @@ def load_report(run: StreamRun) -> DataFrame:
     return _loads(run).read().drop("dt")
 
 
+def _store_noting_slices(
+    arrived: FolderTable, batch: DataFrame, batch_name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the batch to the table. Return all rows so far, and the slices that the batch touches.
+
+    The write notes the slices as it goes. Only a batch with very many is read again for them.
+    """
+    named = clustered(batch, SLICE).withColumn(BATCH, F.lit(batch_name))
+    some = F.slice(F.collect_set(F.struct("realm_code", "dt")), 1, MOST_SLICES_NOTED + 1)
+    noted = Observation()
+    table = ObservedTable(
+        arrived.spark,
+        arrived.path,
+        arrived.partition_by,
+        observation=noted,
+        figure=some.alias("slices"),
+    )
+    so_far = replaced(table, named, gather=False)
+    slices = noted.get["slices"]
+    if len(slices) > MOST_SLICES_NOTED:
+        return so_far, so_far.where(F.col(BATCH) == batch_name)
+    return so_far, small_table(arrived.spark, slices, "realm_code string, day_id date")
+
+
 def _alerts(run: StreamRun) -> FolderTable:
     return FolderTable(run.spark, run.path("alerts"), (BATCH,))
 
